@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import NET
 from tallyworks.functions.periods import trailing_year, year_to_date
-from tallyworks.lines import party_lines, sized_lines, with_document
+from tallyworks.lines import booked_documents, party_lines, sized_lines, with_document
 from tallyworks.model import Model
 
 
@@ -20,7 +20,7 @@ def active_parties(model: Model, precision: int = 14) -> DataFrame:
     # The sketch would skip an empty id, which is an id like any other; its hash isn't skipped.
     sketch = F.hll_sketch_agg(F.xxhash64("party_id"), precision)
     months = (
-        with_document(party_lines(model.history), model.document.where("period_id IS NOT NULL"))
+        with_document(party_lines(model.history), booked_documents(model))
         .groupBy("period_id")
         .agg(F.count("*").alias("n_lines"), sketch.alias("sketch"))
     )

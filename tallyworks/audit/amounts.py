@@ -9,8 +9,8 @@ from tallyworks.functions import accounts
 from tallyworks.functions.accounts import Prefixes, account_class, in_classes
 from tallyworks.lines import postings, sized_lines
 from tallyworks.model import Model
-from tallyworks.operators.keyed import join_summary
 from tallyworks.operators.ordered import running_sums
+from tallyworks.session import scratch_table
 
 
 def amount_outliers(history: DataFrame, factor: int = 20, min_lines: int = 20) -> DataFrame:
@@ -32,7 +32,7 @@ def amount_outliers(history: DataFrame, factor: int = 20, min_lines: int = 20) -
         .selectExpr("account_id", "amount AS median_size", "account_lines")
     )
     return (
-        join_summary(lines, medians, ["account_id"], "inner")
+        lines.join(scratch_table(medians, "medians"), "account_id")
         .where(F.col("amount") > F.col("median_size") * factor)
         .selectExpr("id AS line_id", "account_id", "amount", "median_size", "account_lines")
     )

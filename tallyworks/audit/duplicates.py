@@ -22,13 +22,13 @@ def duplicate_invoices(
         journals.selectExpr("id AS journal_id"), "journal_id", "left_semi"
     )
     bills = (
-        with_document(party_items(model.history), purchases)
-        .groupBy("document_id", "party_id", "dt")
+        party_items(model.history)
+        .groupBy("document_id", "party_id")
         .agg(total(-F.col("net")).alias("amount"))
         .where("amount > 0")
     )
     in_order = previous_values(
-        bills,
+        with_document(bills, purchases.select("id", "dt")),
         group_by=["party_id", "amount"],
         order_by=["dt", "document_id"],
         values={"earlier_document_id": F.col("document_id"), "earlier_dt": F.col("dt")},

@@ -10,7 +10,7 @@ from tallyworks.functions.amounts import debit_and_credit
 from tallyworks.model import Model
 from tallyworks.operators.keyed import join_summary
 from tallyworks.operators.ordered import running_sums
-from tallyworks.session import materialize
+from tallyworks.session import scratch_table
 
 # What is observed about a document besides its accounts. Sizes fall in bands, so that each trait
 # takes few values and its frequencies can be learned even from a small journal.
@@ -35,19 +35,23 @@ def unusual_documents(model: Model) -> DataFrame:
     the surprise of its rarest value beyond what is normal for the trait, so a trait that varies
     freely in a journal marks nothing as unusual.
     """
-    documents = materialize(_observations(model))
-    observed = documents.select(*_DOCUMENT, F.inline("observations"))
+    documents = scratch_table(_observations(model), "observations")
+    profiles = scratch_table(_journal_profiles(documents), "profiles")
+
+    def finding(trait: str, value: str) -> str:
+        return f"struct({trait}_surprise[{value}] AS excess, '{trait}' AS trait, {value} AS value)"
+
+    findings = [finding(trait, trait) for trait in _TRAITS]
+    findings.append(f"array_max(transform(accounts, used -> {finding('account', 'used')}))")
     scores = (
-        join_summary(observed, _excess_surprise(observed), ["journal_id", "trait", "value"])
-        .groupBy(*_DOCUMENT)
-        .agg(
-            sum(
-                F.max(F.when(F.col("trait") == trait, F.col("excess")).otherwise(0.0))
-                for trait in ("account", *_TRAITS)
-            ).alias("score"),
-            F.max(F.struct("excess", "trait", "value")).alias("rarest"),
+        join_summary(documents, profiles, ["journal_id"])
+        .selectExpr(*_DOCUMENT, f"array({', '.join(findings)}) AS findings")
+        .selectExpr(
+            *_DOCUMENT,
+            "round(aggregate(findings.excess, 0D, (sum, excess) -> sum + excess), 6) AS score",
+            "array_max(findings).trait AS trait",
+            "array_max(findings).value AS value",
         )
-        .select(*_DOCUMENT, F.round("score", 6).alias("score"), "rarest.trait", "rarest.value")
     )
     return running_sums(
         scores, ["journal_id"], [F.desc("score"), "document_id"], {"journal_rank": F.lit(1)}
@@ -55,38 +59,50 @@ def unusual_documents(model: Model) -> DataFrame:
 
 
 def _observations(model: Model) -> DataFrame:
-    """Each document with its (trait, value) pairs: one per trait, and one per class and side."""
+    """Each document with a column per trait, and the classes it debits and credits."""
     side = F.expr("IF(coalesce(debit, 0) >= coalesce(credit, 0), 'debit ', 'credit ')")
     contents = (
         model.history.where("account_id IS NOT NULL")
         .groupBy("document_id")
         .agg(
-            F.collect_set(F.concat(side, account_class(2))).alias("classes"),
+            F.collect_set(F.concat(side, account_class(2))).alias("accounts"),
             F.count("*").alias("n_lines"),
             *debit_and_credit(),
         )
         .withColumn("size", F.expr("greatest(abs(debit), abs(credit))"))
     )
-    traits = ", ".join(
-        f"struct('{trait}' AS trait, coalesce({sql}, 'none') AS value)"
-        for trait, sql in _TRAITS.items()
-    )
-    classes = "transform(coalesce(classes, array('none')), value -> struct('account' AS trait, value))"
     return (
         model.document.withColumnRenamed("id", "document_id")
         .join(contents, "document_id", "left")
-        .selectExpr(*_DOCUMENT, f"array({traits}) || {classes} AS observations")
+        .selectExpr(
+            *_DOCUMENT,
+            *(f"coalesce({sql}, 'none') AS {trait}" for trait, sql in _TRAITS.items()),
+            "coalesce(accounts, array('none')) AS accounts",
+        )
     )
 
 
-def _excess_surprise(observed: DataFrame) -> DataFrame:
-    """Per journal, trait and value: its surprise above the trait's entropy, and at least 0."""
-    trait = Window.partitionBy("journal_id", "trait")
+def _journal_profiles(documents: DataFrame) -> DataFrame:
+    """Per journal and trait, a map from each value to its surprise above the trait's entropy."""
+    observed = documents.unpivot("journal_id", list(_TRAITS), "trait", "value").union(
+        documents.selectExpr("journal_id", "'account'", "explode(accounts)")
+    )
+    same_trait = Window.partitionBy("journal_id", "trait")
     share = F.col("share")
+    entropy = -F.sum(share * F.log(share)).over(same_trait)
+    entry = F.struct("value", "excess")
     return (
         observed.groupBy("journal_id", "trait", "value")
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(trait))
-        .withColumn("excess", F.sum(share * F.log(share)).over(trait) - F.log(share))
-        .select("journal_id", "trait", "value", F.greatest("excess", F.lit(0.0)).alias("excess"))
+        .withColumn("share", F.col("count") / F.sum("count").over(same_trait))
+        .withColumn("excess", F.greatest(-F.log(share) - entropy, F.lit(0.0)))
+        .groupBy("journal_id")
+        .agg(
+            *(
+                F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, entry))).alias(
+                    f"{trait}_surprise"
+                )
+                for trait in (*_TRAITS, "account")
+            )
+        )
     )

@@ -64,7 +64,7 @@ class Settings:
         own = [
             _own_kpi(kpi_id, entry)
             for kpi_id, entry in self.kpis.items()
-            if kpi_id not in standard and entry is not None
+            if kpi_id not in standard and (self.is_enabled(kpi_id) or "query" in (entry or {}))
         ]
         return [*STANDARD_KPIS, *own]
 
@@ -83,10 +83,13 @@ class Settings:
 
 @dataclass(frozen=True)
 class RefreshConfig:
-    """Everything a refresh needs. With ``strict``, any fault in the feeds stops it."""
+    """Everything a refresh needs. With ``strict``, any fault in the feeds stops it.
+
+    A model that is only wanted in a ``database`` needs no ``target``.
+    """
 
     feeds: Mapping[str, CsvFeed]
-    target: str
+    target: str | None
     settings: Settings
     exclude_years: tuple[int, ...] = ()
     strict: bool = False
@@ -104,16 +107,21 @@ def parse_config(text: str) -> RefreshConfig:
     years = export.get("exclude_years") or []
     if not isinstance(years, list) or any(type(year) is not int for year in years):
         raise ConfigError("exclude_years must be a list of integers")
-    connection = model.get("connection")
-    if connection is not None and not str(connection).startswith("jdbc:"):
-        raise ConfigError("model.connection must be a JDBC URL")
+    if "template" in model:
+        raise ConfigError("model.template is not supported; define reports under model.views")
+    database = None
+    if "connection" in model:
+        database = Database.at(_text(model["connection"], "model.connection"))
+    target = model.get("target")
+    if target is not None or database is None:
+        _text(target, "model.target")
     return RefreshConfig(
         feeds={feed: _csv_feed(export, name) for feed, name in EXPORT_NAMES.items()},
-        target=_text(model.get("target"), "model.target"),
+        target=target,
         settings=_settings(document),
         exclude_years=tuple(years),
         strict=_flag(model.get("strict", False), "model.strict"),
-        database=Database(connection) if connection else None,
+        database=database,
     )
 
 

@@ -13,6 +13,8 @@ CLASS_LEVELS = (1, 2, 3)
 # Classes of the Belgian and Luxembourg standard charts. They are defaults: each job that picks
 # accounts by class takes its prefixes as an argument.
 BALANCE_SHEET = ("1", "2", "3", "4", "5")
+FINANCING = ("1", "42", "43")
+INVESTMENTS = ("2", "51")
 RECEIVABLES = ("40",)
 PAYABLES = ("44",)
 CONTROL_ACCOUNTS = ("400", "440")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.amounts import AMOUNT
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
+_YEAR = r"\A *\+?0*[1-9][0-9]{0,3} *\z"
 _PLAIN_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+) *\z"
 _SCIENTIFIC_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+ *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -23,8 +24,8 @@ def parse_integer(column: str) -> Column:
 
 def parse_year(column: str) -> Column:
     """An integer from 1 to 9999."""
-    year = parse_integer(column)
-    return F.when(year.between(1, 9999), year)
+    text = F.col(column)
+    return F.when(text.rlike(_YEAR), text.try_cast("int"))
 
 
 def parse_amount(column: str) -> Column:

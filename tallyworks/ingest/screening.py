@@ -49,7 +49,8 @@ def in_excluded_year(exclude_years: Collection[int]) -> Column:
 
 def in_kept_year(exclude_years: Collection[int]) -> Column:
     """Whether a record's year is readable and not excluded."""
-    return parse_year("hyear").isNotNull() & ~in_excluded_year(exclude_years)
+    unreadable = 0
+    return ~F.coalesce(parse_year("hyear"), F.lit(unreadable)).isin(unreadable, *exclude_years)
 
 
 def own_period() -> Column:

@@ -7,6 +7,7 @@ are then worked out on that one row per period, which is finally turned into a r
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.config import Settings
+from tallyworks.errors import ConfigError
 from tallyworks.functions.amounts import KPI_VALUE, TOTAL, kpi_value, percentage, ratio
 from tallyworks.kpis.catalogue import (
+    STANDARD_KPIS,
     Constant,
     Kpi,
     Lines,
@@ -110,6 +113,20 @@ def calculate_kpis(model: Model, settings: Settings) -> DataFrame:
     return conform(values.where("present").withColumn("id", F.row_number().over(in_order)), "kpidata")
 
 
+def kpi_series(model: Model, settings: Settings, kpi_id: str) -> DataFrame:
+    """One standard KPI as ``period_id`` and ``value``, reading only the lines that it needs.
+
+    A margin takes its periods from all other KPIs, so those are calculated along with it.
+    """
+    formulas = {kpi.id: kpi.formula for kpi in STANDARD_KPIS}
+    if kpi_id not in formulas:
+        raise ConfigError(f"{kpi_id} is no standard KPI")
+    if not isinstance(formulas[kpi_id], Margin):
+        settings = replace(settings, kpis={kpi_id: settings.kpis.get(kpi_id)})
+    values = calculate_kpis(model, settings)
+    return values.where(F.col("kpi_id") == kpi_id).select("period_id", "value")
+
+
 def with_standard_kpis(model: Model, settings: Settings) -> Model:
     """The model with its ``kpi`` catalogue and a ``kpidata`` that is calculated when read."""
     catalogue = kpi_catalogue(model.document.sparkSession, settings.catalogue())

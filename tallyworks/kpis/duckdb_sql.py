@@ -134,3 +134,31 @@ SELECT *, {quotient("quick_assets", "current_liabilities")} AS quick_ratio FROM
     FROM {_UP_TO_EACH_PERIOD} GROUP BY c.period_id
 )
 """
+
+KPI_BREAKDOWN_SQL = f"""
+WITH {POSTINGS}
+SELECT 'financial.' || name AS kpi_id, c.period_id, account_id,
+    {total("direction * net", "p.period_id = c.period_id")} AS amount,
+    {total("direction * net", "p.period_id < c.period_id")} AS amount1,
+    {total("direction * if(p.period_id = c.period_id, net, -net)")} AS change
+FROM (SELECT DISTINCT period_id FROM book_documents) c
+JOIN postings p ON p.period_id IN (c.period_id, c.period_id - 100)
+JOIN {SUM_RULES} ON regexp_matches(account_id, accounts)
+WHERE name NOT IN ('assets', 'liabilities') GROUP BY ALL
+"""
+
+_TRAILING = "p.period_id > c.period_id - 100"
+
+WORKING_CAPITAL_DAYS_SQL = f"""
+WITH {POSTINGS}
+SELECT *, {quotient("365 * receivables", "sales")} AS days_receivable,
+    {quotient("365 * payables", "purchases")} AS days_payable
+FROM (
+    SELECT c.period_id,
+        {total("net", "account_id[:2] = '40'")} AS receivables,
+        {total("-net", f"account_id[:2] = '70' AND {_TRAILING}")} AS sales,
+        {total("-net", "account_id[:2] = '44'")} AS payables,
+        {total("net", f"account_id[:2] IN ('60', '61') AND {_TRAILING}")} AS purchases
+    FROM {_UP_TO_EACH_PERIOD} GROUP BY c.period_id
+)
+"""

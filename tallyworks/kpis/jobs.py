@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.config import STANDARD_SETTINGS, Settings
-from tallyworks.kpis import calculation, series
+from tallyworks.kpis import breakdown, calculation, series
 from tallyworks.kpis.catalogue import Query
 from tallyworks.kpis.custom import with_kpis
 from tallyworks.sources.books import read_books
@@ -105,3 +105,15 @@ def kpi_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
 def quick_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Measure liquidity from month-end balances: quick assets over short-term debts."""
     return series.quick_ratio(read_books(spark, folder))
+
+
+def kpi_breakdown(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Split each amount KPI by account, to see which accounts moved it since the year before."""
+    return breakdown.kpi_breakdown(read_books(spark, folder), settings)
+
+
+def working_capital_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure month by month how many days of sales and of purchases are still unpaid."""
+    return series.working_capital_days(read_books(spark, folder))

@@ -20,7 +20,7 @@ from tallyworks.functions.periods import (
     trailing_year,
 )
 from tallyworks.kpis.catalogue import STANDARD_KPIS, Kpi
-from tallyworks.lines import postings
+from tallyworks.lines import booked_documents, postings
 from tallyworks.model import Model
 from tallyworks.reports.detail import PERIOD_COLUMNS
 from tallyworks.reports.statements import cost_and_revenue_totals
@@ -46,7 +46,7 @@ def kpi_scorecard(kpidata: DataFrame, kpis: Iterable[Kpi] = STANDARD_KPIS) -> Da
 def monthly_totals(model: Model, classes: Prefixes, *aggregates: Column) -> DataFrame:
     """Aggregates over the postings in ``classes``, for every period that has a document."""
     lines = postings(model).where(in_classes(classes)).select("period_id", "account_id", "net")
-    periods = model.document.select("period_id").where("period_id IS NOT NULL")
+    periods = booked_documents(model).select("period_id")
     return lines.unionByName(periods, allowMissingColumns=True).groupBy("period_id").agg(*aggregates)
 
 
@@ -105,3 +105,35 @@ def quick_ratio(
     return balances.withColumn(
         "quick_ratio", ratio(F.col("quick_assets"), F.col("current_liabilities"))
     )
+
+
+def working_capital_days(
+    model: Model,
+    receivables: Prefixes = accounts.RECEIVABLES,
+    sales: Prefixes = accounts.SALES,
+    payables: Prefixes = accounts.PAYABLES,
+    purchases: Prefixes = accounts.PURCHASES,
+) -> DataFrame:
+    """Month-end receivables and payables, in days of the trailing year's sales and purchases."""
+    debited, credited = F.col("net"), -F.col("net")
+    movements = monthly_totals(
+        model,
+        receivables + sales + payables + purchases,
+        total(debited, where=in_classes(receivables)).alias("receivables"),
+        total(credited, where=in_classes(sales)).alias("sales"),
+        total(credited, where=in_classes(payables)).alias("payables"),
+        total(debited, where=in_classes(purchases)).alias("purchases"),
+    )
+    spans = {
+        "receivables": by_period(),
+        "sales": trailing_year(),
+        "payables": by_period(),
+        "purchases": trailing_year(),
+    }
+    sums = {name: F.sum(name).over(span).cast(TOTAL) for name, span in spans.items()}
+    return movements.withColumns(sums).withColumns(
+        {
+            "days_receivable": ratio(F.col("receivables") * 365, F.col("sales")),
+            "days_payable": ratio(F.col("payables") * 365, F.col("purchases")),
+        }
+    )

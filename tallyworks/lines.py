@@ -29,12 +29,15 @@ def sized_lines(history: DataFrame) -> DataFrame:
     return lines.withColumn("amount", F.abs("net"))
 
 
+def booked_documents(model: Model) -> DataFrame:
+    """The documents that have a period."""
+    return model.document.where("period_id IS NOT NULL")
+
+
 def postings(model: Model) -> DataFrame:
     """Valued lines of both ledgers whose document has a period, with ``period_year``."""
-    booked = model.document.where("period_id IS NOT NULL")
-    return with_document(valued_lines(model.history), booked).withColumn(
-        "period_year", period_year()
-    )
+    lines = with_document(valued_lines(model.history), booked_documents(model))
+    return lines.withColumn("period_year", period_year())
 
 
 def account_postings(model: Model) -> DataFrame:
@@ -64,4 +67,4 @@ def dated_items(model: Model) -> DataFrame:
 
 def booked_periods(model: Model) -> DataFrame:
     """The distinct periods that have a document. Months without any are not filled in."""
-    return model.document.select("period_id").where("period_id IS NOT NULL").distinct()
+    return booked_documents(model).select("period_id").distinct()

@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIM
     drawn by hash, so the graph shrinks by a constant factor whatever its shape, and the number of
     passes is logarithmic. No task ever needs a whole cluster or all links of one node.
     """
-    levels = []
+    levels, links = [], links.select("a", "b").distinct()
     for seed in count():
         proposals = materialize(_local_leaders(links, seed, links_at_a_time))
         leaders = proposals.groupBy("node").agg(F.min("proposed").alias("leader"))

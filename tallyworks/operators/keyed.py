@@ -35,13 +35,17 @@ def join_summary(
 
     Spark splits a hot key over several tasks only if both sides of a join come straight from a
     shuffle. An aggregate is already partitioned by its key and would be joined where it lies,
-    leaving the hot key to one task. Joining on the key wrapped in a struct reshuffles the small
-    side and makes the split possible.
+    leaving the hot key to one task. Joining on a hash of the key as well reshuffles the small side,
+    which makes the split possible, and lets the join sort on one integer instead of on texts.
     """
-    others = [name for name in summary.columns if name not in key]
-    wrapped = summary.select(F.struct(*key).alias("_summary_key"), *others)
-    joined = rows.join(wrapped, F.struct(*key) == F.col("_summary_key"), how)
-    return joined.drop("_summary_key")
+    ours, others = dict(rows.dtypes), dict(summary.dtypes)
+    if mismatched := [name for name in key if ours[name] != others[name]]:
+        raise TypeError(f"The key columns {mismatched} must have the same type on both sides")
+    theirs = {name: f"_summary_{name}" for name in key}
+    same_hash = F.xxhash64(*key) == F.xxhash64(*theirs.values())
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in theirs.items()))
+    joined = rows.join(summary.withColumnsRenamed(theirs), same_hash & same_key, how)
+    return joined.drop(*theirs.values())
 
 
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:

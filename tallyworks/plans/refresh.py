@@ -26,7 +26,7 @@ from tallyworks.session import concurrently
 from tallyworks.sources import files
 from tallyworks.sources.csv_feeds import read_csv_feeds
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER, SUBLEDGER, Feeds
-from tallyworks.sources.store import TableStore
+from tallyworks.sources.store import TableStore, open_store
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +53,16 @@ class Refresh:
         self,
         spark: SparkSession,
         feeds: Feeds,
-        target: str,
+        target: str | None,
         settings: Settings,
         exclude_years: Collection[int] = (),
     ):
         self.spark, self.feeds, self.settings = spark, feeds, settings
         self.exclude_years = sorted(exclude_years)
-        self.store = TableStore(spark, target)
+        self.store = open_store(spark, target)
         identity = repr((self.store.release, feeds.version(), self.exclude_years))
         series = f"drafts/{hashlib.sha256(identity.encode()).hexdigest()}"
-        self._draft = TableStore(spark, target, series)
+        self._draft = TableStore(spark, self.store.root, series)
 
     def run(self) -> dict[str, str]:
         """Do all steps that remain; return the names that can then be queried, with their kinds."""
@@ -72,14 +72,14 @@ class Refresh:
         return self.publish()
 
     def check_feeds(self) -> list[CheckResult]:
-        """Run the three feed checks in full. Their findings go to the store's ``findings`` series."""
+        """Run the three feed checks in full, and store what they find in ``<target>/findings``."""
         self._count_records()
         findings = {
             "primary_keys": checks.repeated_ids(self.feeds),
             "foreign_keys": checks.unlisted_ids(self.feeds, self.exclude_years),
             "field_types": checks.unreadable_values(self.feeds, self.exclude_years),
         }
-        report = TableStore(self.spark, self.store.root, "findings")
+        report = TableStore(self.spark, f"{self.store.root}/findings")
         report.save(findings)
 
         def summarize(name: str) -> CheckResult:
@@ -109,7 +109,7 @@ class Refresh:
             return
         ledger = import_general_ledger(self.feeds[GENERAL_LEDGER], self._known(), self.exclude_years)
         tables = {**ledger.tables(), _HEADERS: ledger.headers}
-        self._draft.save(tables, notes={"step": 2, "last_ids": ledger.last_ids})
+        self._draft.save(append=tables, notes={"step": 2, "last_ids": ledger.last_ids})
 
     def load_subledger(self) -> None:
         """Step 3: append the customer and supplier lines."""

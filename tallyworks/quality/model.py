@@ -71,6 +71,12 @@ def dangling_ids(model: Model) -> DataFrame:
     return reduce(DataFrame.union, per_parent)
 
 
+def unlisted_kpis(model: Model) -> DataFrame:
+    """KPIs that have stored values but no entry in the catalogue, with the number of values."""
+    values = model.kpidata.where("kpi_id IS NOT NULL").groupBy("kpi_id").agg(F.count("*").alias("n"))
+    return values.join(model.kpi.selectExpr("id AS kpi_id"), "kpi_id", "left_anti")
+
+
 def with_first_fault(model: Model) -> DataFrame:
     """Every line with a ``reason``: the first table it points into in vain, or null."""
     lines = model.history

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.accounts import account_class
 from tallyworks.functions.amounts import TOTAL, debit_and_credit, signed_measures
 from tallyworks.functions.periods import a_year_earlier, by_period, period_parts, period_year
-from tallyworks.lines import account_postings, booked_periods, valued_lines, with_document
+from tallyworks.lines import (
+    account_postings,
+    booked_documents,
+    booked_periods,
+    valued_lines,
+    with_document,
+)
 from tallyworks.model import Model
 from tallyworks.operators.calendar import fill_calendar
 from tallyworks.operators.ordered import running_sums
@@ -133,7 +139,7 @@ def account_flows(model: Model, level: int = 2) -> DataFrame:
         F.sum(F.greatest("net", F.lit(0.0))).alias("received"),
     )
     return (
-        with_document(sides, model.document.where("period_id IS NOT NULL"))
+        with_document(sides, booked_documents(model))
         .withColumn("giver", F.explode("givers"))
         .withColumn("receiver", F.explode("receivers"))
         .groupBy(

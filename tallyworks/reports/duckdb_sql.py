@@ -208,3 +208,52 @@ FROM active a FULL JOIN (SELECT * REPLACE (period_year + 1 AS period_year) FROM
     USING (party_id, period_year)
 WHERE period_year <= (SELECT max(period_year) FROM active)
 """
+
+CASH_FLOW_STATEMENT_SQL = f"""
+WITH {POSTINGS},
+cash_documents AS (
+    SELECT document_id, period_year, sum(net) AS imbalance FROM postings WHERE account_id IS NOT NULL
+    GROUP BY ALL HAVING sum(net) FILTER (account_id[:2] IN ('55', '57')) <> 0
+),
+flows AS (
+    SELECT period_year,
+        CASE WHEN regexp_matches(account_id[:2], '^(2|51)') THEN 'investing'
+             WHEN regexp_matches(account_id[:2], '^(1|42|43)') THEN 'financing'
+             ELSE 'operating' END AS activity,
+        account_id[:2] AS class_id, -sum(net) AS flow
+    FROM postings SEMI JOIN cash_documents USING (document_id)
+    WHERE account_id[:2] NOT IN ('55', '57') GROUP BY 1, 2, 3, document_id
+    UNION ALL SELECT period_year, 'unexplained', '', imbalance FROM cash_documents
+)
+SELECT period_year, activity, class_id, {total("flow", "flow > 0")} AS receipts,
+    {total("-flow", "flow < 0")} AS payments, {total("flow")} AS net_flow
+FROM flows WHERE flow <> 0 GROUP BY ALL
+"""
+
+AGING_HISTORY_SQL = f"""
+WITH {DATED_ITEMS},
+spans AS (
+    SELECT *, coalesce(duedt, dt) AS due,
+        CASE WHEN tallied IS NOT TRUE THEN DATE 'infinity' WHEN tally_number IS NULL THEN dt
+             ELSE max(dt) OVER (PARTITION BY party_id, tally_number, tallied) END AS settled
+    FROM items
+)
+SELECT (year(month_end) * 100 + month(month_end))::INTEGER AS period_id,
+    CASE WHEN customer AND supplier THEN 'both' WHEN customer THEN 'customer'
+         WHEN supplier THEN 'supplier' ELSE 'neither' END AS role,
+    CASE WHEN month_end - due > 90 THEN 'over_90' WHEN month_end - due > 60 THEN '61_90'
+         WHEN month_end - due > 30 THEN '31_60' WHEN month_end - due > 0 THEN '1_30'
+         ELSE 'not_due' END AS bucket,
+    count(*) AS n_items, {total("net")} AS amount
+FROM (SELECT DISTINCT last_day(dt) AS month_end FROM book_documents)
+JOIN spans ON dt <= month_end AND month_end < settled
+LEFT JOIN book_parties p ON p.id = party_id GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH yearly AS ({CUSTOMER_CONCENTRATION_SQL}),
+cohorts AS (SELECT party_id, min(period_year) AS cohort_year FROM yearly GROUP BY party_id)
+SELECT cohort_year, period_year, count(*) AS customers, {total("revenue")} AS revenue,
+    count(*) / (SELECT count(*) FROM cohorts o WHERE o.cohort_year = c.cohort_year) AS retention
+FROM yearly JOIN cohorts c USING (party_id) GROUP BY cohort_year, period_year
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.config import CLOSING_DATE, STANDARD_SETTINGS, Settings, account_filter
 from tallyworks.kpis.custom import with_kpis
-from tallyworks.reports import balances, detail, parties, statements
+from tallyworks.reports import aging, balances, detail, parties, statements
 from tallyworks.reports.views import register_model
 from tallyworks.sources.books import read_books
 
@@ -122,9 +122,19 @@ def balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return statements.balance_sheet(read_books(spark, folder))
 
 
+def cash_flow_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw up the yearly cash-flow statement from the entries that move cash."""
+    return statements.cash_flow_statement(read_books(spark, folder))
+
+
 def open_items_aging(spark: SparkSession, folder: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Age each party's open items, to see whom to chase and whom to pay."""
-    return parties.open_items_aging(read_books(spark, folder), as_of)
+    return aging.open_items_aging(read_books(spark, folder), as_of)
+
+
+def aging_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the aging of every past month-end, to see whether overdue debts are growing."""
+    return aging.aging_history(read_books(spark, folder))
 
 
 def party_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +150,8 @@ def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_spend_change(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each supplier's yearly spend with the year before, and mark who came and went."""
     return parties.supplier_spend_change(read_books(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow each year's new customers through later years, to see how many keep buying."""
+    return parties.customer_cohorts(read_books(spark, folder))

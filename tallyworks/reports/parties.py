@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,27 +14,6 @@ from tallyworks.operators.ordered import running_sums
 from tallyworks.session import materialize
 
 
-def open_items_aging(model: Model, as_of: date, limits: Sequence[int] = (30, 60, 90)) -> DataFrame:
-    """What each party has untallied on ``as_of``, by days overdue. Debts to it are negative.
-
-    An item without a due date is due on its document's date.
-    """
-    overdue = F.datediff(F.lit(as_of), F.coalesce("duedt", "dt"))
-    bucket = F.when(overdue <= 0, "not_due")
-    for low, high in pairwise((0, *limits)):
-        bucket = bucket.when(overdue <= high, f"{low + 1}_{high}")
-    aged = (
-        dated_items(model)
-        .where(~F.col("tallied").eqNullSafe(True) & (F.col("dt") <= as_of))
-        .groupBy("party_id", bucket.otherwise(f"over_{limits[-1]}").alias("bucket"))
-        .agg(F.count("*").alias("n_items"), total("net").alias("amount"))
-    )
-    parties = model.party.selectExpr("id AS party_id", "name AS party_name", "customer", "supplier")
-    return aged.join(parties, "party_id", "left").select(
-        "party_id", "bucket", "party_name", "customer", "supplier", "n_items", "amount"
-    )
-
-
 def party_statements(model: Model) -> DataFrame:
     """Per party and calendar year: opening, movements, closing, and the extreme day-end balances.
 
@@ -66,13 +41,7 @@ def party_statements(model: Model) -> DataFrame:
 
 def customer_concentration(model: Model, sales: Prefixes = accounts.SALES) -> DataFrame:
     """Every customer with positive sales in a year, ranked, with its share and the running share."""
-    customers = (
-        postings(model)
-        .where(in_classes(sales) & F.col("party_id").isNotNull())
-        .groupBy("period_year", "party_id")
-        .agg(total(-F.col("net")).alias("revenue"))
-        .where("revenue > 0")
-    )
+    customers = _yearly_customers(model, sales)
     ranked = running_sums(
         customers,
         group_by=["period_year"],
@@ -112,3 +81,26 @@ def supplier_spend_change(model: Model, costs: Prefixes = accounts.COSTS) -> Dat
         .groupBy("party_id", "period_year")
         .agg(total("now").alias("spend"), total("before").alias("spend1"), F.expr(status).alias("status"))
     )
+
+
+def customer_cohorts(model: Model, sales: Prefixes = accounts.SALES) -> DataFrame:
+    """Customers by the year of their first sale: how many buy in each later year, and for what."""
+    first_year = F.min("period_year").over(Window.partitionBy("party_id"))
+    cohort_size = F.first("customers").over(Window.partitionBy("cohort_year").orderBy("period_year"))
+    return (
+        _yearly_customers(model, sales)
+        .withColumn("cohort_year", first_year)
+        .groupBy("cohort_year", "period_year")
+        .agg(F.count("*").alias("customers"), total("revenue").alias("revenue"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
+def _yearly_customers(model: Model, sales: Prefixes) -> DataFrame:
+    return (
+        postings(model)
+        .where(in_classes(sales) & F.col("party_id").isNotNull())
+        .groupBy("period_year", "party_id")
+        .agg(total(-F.col("net")).alias("revenue"))
+        .where("revenue > 0")
+    )

@@ -9,7 +9,7 @@ from tallyworks.functions import accounts
 from tallyworks.functions.accounts import CLASS_LEVELS, Prefixes, account_class, in_classes
 from tallyworks.functions.amounts import TOTAL, or_zero, total
 from tallyworks.functions.periods import period_year
-from tallyworks.lines import booked_periods, postings
+from tallyworks.lines import booked_documents, booked_periods, postings, valued_lines, with_document
 from tallyworks.model import Model
 from tallyworks.operators.calendar import fill_calendar
 from tallyworks.reports.lookups import with_class_name, with_journal, with_party
@@ -107,3 +107,50 @@ def balance_sheet(
     return with_class_name(closed, model.account).select(
         "period_year", "class_id", "class_name", "closing", "closing1"
     )
+
+
+def cash_flow_statement(
+    model: Model,
+    cash: Prefixes = accounts.CASH,
+    investing: Prefixes = accounts.INVESTMENTS,
+    financing: Prefixes = accounts.FINANCING,
+) -> DataFrame:
+    """Where each year's cash came from and went, by activity and two-character account class.
+
+    In a document that moves cash, each other class that is credited on balance is a receipt and
+    each that is debited a payment. What an unbalanced document leaves over is ``unexplained``, so
+    a year's ``net_flow`` always adds up to the change in its cash accounts.
+    """
+    activity = (
+        F.when(in_classes(cash), "cash")
+        .when(in_classes(investing), "investing")
+        .when(in_classes(financing), "financing")
+        .otherwise("operating")
+    )
+    class_id = F.when(in_classes(cash), "").otherwise(account_class(2))
+    # One row per class, so the window stays small even for the longest document.
+    document, is_cash = Window.partitionBy("document_id"), F.col("activity") == "cash"
+    flows = (
+        valued_lines(model.history)
+        .where("account_id IS NOT NULL")
+        .groupBy("document_id", activity.alias("activity"), class_id.alias("class_id"))
+        .agg(F.sum("net").alias("net"))
+        .select(
+            "document_id",
+            "class_id",
+            F.when(is_cash, "unexplained").otherwise(F.col("activity")).alias("activity"),
+            F.when(is_cash, F.sum("net").over(document)).otherwise(-F.col("net")).alias("flow"),
+            F.bool_or(is_cash & (F.col("net") != 0)).over(document).alias("moves_cash"),
+        )
+        .where("moves_cash AND flow != 0")
+    )
+    flow = F.col("flow")
+    return (
+        with_document(flows, booked_documents(model))
+        .groupBy(period_year().alias("period_year"), "activity", "class_id")
+        .agg(
+            total(flow, where=flow > 0).alias("receipts"),
+            total(-flow, where=flow < 0).alias("payments"),
+            total(flow).alias("net_flow"),
+        )
+    )

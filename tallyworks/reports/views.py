@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tallyworks.config import Settings
@@ -29,15 +31,19 @@ def standard_reports(model: Model, settings: Settings) -> dict[str, DataFrame]:
     }
 
 
+def register_tables(model: Model, tables: Iterable[str]) -> None:
+    """Create a temporary view for each of some model tables."""
+    for name in tables:
+        model.table(name).createOrReplaceTempView(name)
+
+
 def register_model(model: Model, settings: Settings) -> dict[str, str]:
     """Create a temporary view for each table and report, and return each name with its kind.
 
     The user's reports come last and in order, so each can build on those before it.
     """
-    kinds = {}
-    for name in SCHEMAS:
-        model.table(name).createOrReplaceTempView(name)
-        kinds[name] = "table"
+    register_tables(model, SCHEMAS)
+    kinds = dict.fromkeys(SCHEMAS, "table")
     for name, report in standard_reports(model, settings).items():
         report.createOrReplaceTempView(name)
         kinds[name] = "view"

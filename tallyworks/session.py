@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import ConfigError
+
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
@@ -19,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # One party, account or document can own a large share of the lines. Split its partition
     # even where that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh generates several hundred classes. With room for them all, each is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time to build a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            raise ConfigError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyworks-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
@@ -67,6 +71,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table.
+
+    Readers then get only the columns they ask for, and Spark knows the table's true size: if it is
+    small, a join broadcasts it without first shuffling the other side.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions together, so that small ones don't idle the cluster."""
     if len(actions) < 2:

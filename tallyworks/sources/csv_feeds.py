@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
-from tallyworks.session import scratch_folder
+from tallyworks.session import scratch_table
 from tallyworks.sources import files
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
 
@@ -53,9 +53,7 @@ def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_serial"),
     )
-    folder = scratch_folder(spark, feed)
-    located.write.parquet(folder)
-    landed = spark.read.schema(located.schema).parquet(folder)
+    landed = scratch_table(located, feed)
 
     one_row_per_split = landed.groupBy("_file", "_start").agg(F.min("_serial"), F.count("*"))
     size, shifts = 0, []

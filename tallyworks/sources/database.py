@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit, urlunsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, url: str) -> Database:
+        """The database at a JDBC URL, or at one like ``postgresql://user:password@host/name``."""
+        if url.startswith("jdbc:"):
+            return cls(url)
+        parts = urlsplit(url)
+        if not parts.scheme or not parts.hostname:
+            raise ConfigError("A database URL must start with jdbc: or name a host")
+        login = {"user": parts.username, "password": parts.password}
+        host = parts.netloc.rpartition("@")[2]
+        address = urlunsplit((parts.scheme.partition("+")[0], host, parts.path, parts.query, ""))
+        return cls(f"jdbc:{address}", {key: unquote(text) for key, text in login.items() if text})
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create or replace ``table`` and load every row over several connections.
 
@@ -66,7 +80,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Database:
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        return Database(url)
+        return Database.at(url)
     if not runs_in_one_process(spark):
         raise ConfigError(f"Give a JDBC URL, or set {URL_SETTING}")
     # Derby would otherwise drop a log file in the working directory.

@@ -5,12 +5,13 @@ tables one by one would show readers a mixture, and lose the old books if the jo
 always goes to a new folder under ``data/``, and a small numbered file under ``releases/`` then
 says which folders make up each table. Readers follow the highest number.
 
-Nothing is ever deleted here; :meth:`TableStore.superseded_folders` tells a retention job what it
-may remove. A store has one writer at a time.
+Nothing is ever deleted here; :meth:`TableStore.unused_folders` tells a retention job what it may
+remove. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections.abc import Mapping
@@ -73,7 +74,7 @@ class TableStore:
         """The store as an earlier release left it."""
         if not 1 <= release <= self.release:
             raise StoreError(f"{self.root} has no release {release}")
-        earlier = TableStore(self.spark, self.root, self._series.removeprefix(f"{self.root}/"))
+        earlier = copy.copy(self)
         earlier._load(self._release_path(release))
         return earlier
 
@@ -131,14 +132,14 @@ class TableStore:
             raise StoreError(f"Another job has changed {self.root} in the meantime") from error
         self.release, self.tables, self.notes = self.release + 1, tables, notes
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that earlier releases used and the current one doesn't."""
-        used: set[str] = set()
-        for release in range(1, self.release):
-            content = json.loads(files.read_text(self.spark, self._release_path(release)))
-            used.update(*(table["folders"] for table in content["tables"].values()))
-        used.difference_update(*(table.folders for table in self.tables.values()))
-        return sorted(f"{self.root}/{folder}" for folder in used)
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current release: earlier releases and unfinished work."""
+        listed = files.glob(self.spark, f"{self.root}/data/*/*")
+        parts = files.glob(self.spark, f"{self.root}/data/*/*/part=*")
+        split = {part.path.removesuffix(f"/{part.name}") for part in parts}
+        used = tuple(f"/{folder}" for table in self.tables.values() for folder in table.folders)
+        found = (entry.path for entry in listed + parts)
+        return sorted(path for path in found if path not in split and not path.endswith(used))
 
     def _release_path(self, release: int) -> str:
         return f"{self._series}/{release:010d}.json"

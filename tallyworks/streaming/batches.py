@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -82,9 +83,16 @@ def with_running_summary(
     )
 
 
-def rows_and_summaries(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take a batch of :func:`with_running_summary` apart again."""
-    batch = materialize(batch)
+def rows_and_summaries(spark: SparkSession, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take a batch of :func:`with_running_summary` apart again, as DataFrames of ``spark``.
+
+    A stateful query runs in a session of its own without adaptive execution, where joining the
+    two parts would leave each hot key to one task.
+    """
+    name = f"batch_{uuid.uuid4().hex}"
+    materialize(batch).createGlobalTempView(name)
+    batch = spark.table(f"global_temp.{name}")
+    spark.catalog.dropGlobalTempView(name)
     return (
         batch.where("row IS NOT NULL").select("row.*"),
         batch.where("summary IS NOT NULL").select("summary.*"),

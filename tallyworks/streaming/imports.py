@@ -49,7 +49,7 @@ def import_ledger(
     """
 
     def apply(batch: DataFrame, _: int) -> Changes:
-        arrived, headers = rows_and_summaries(batch)
+        arrived, headers = rows_and_summaries(store.spark, batch)
         screened = materialize(screening.screen_general_ledger(arrived, headers, known, exclude_years))
         lines = screening.accepted(screened).select(
             "pos", "header_pos", "period_id", "dt", "account_id", "party_id", "debit", "credit"
@@ -70,7 +70,7 @@ def csv_inbox(files: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP)
     identity = ["file_name", "digest"]
 
     def apply(batch: DataFrame, _: int) -> Changes:
-        arrived, first_sent = rows_and_summaries(batch)
+        arrived, first_sent = rows_and_summaries(store.spark, batch)
         status = """CASE WHEN file_id > first_id THEN 'resent'
                          WHEN missing_columns != '' THEN 'refused' ELSE 'loaded' END"""
         screened = join_summary(csv_texts.with_layout(arrived), first_sent, identity).withColumns(
