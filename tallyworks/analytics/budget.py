@@ -53,7 +53,7 @@ def forecast_account_movements(
             "account_id",
             f"{year * ONE_YEAR} + index + 1 AS period_id",
             "actual",
-            "coalesce(level * growth * season[index], 0) AS forecast",
+            "round(coalesce(level * growth * season[index], 0), 2) AS forecast",
         )
     )
 
@@ -67,7 +67,7 @@ def _class_outlook(past: DataFrame) -> DataFrame:
     years = past.groupBy("class_id", "age", "weight").agg(
         F.expr("double(sum(abs(net)))").alias("volume"),
         F.expr("least(12, max(month) - min(month) + 1)").alias("months_covered"),
-        *(F.expr(f"double(sum(IF(month = {month}, abs(net), 0))) AS in_{month}") for month in _MONTHS),
+        *(F.expr(f"double(sum(IF(month = {n}, abs(net), 0))) AS in_{n}") for n in _MONTHS),
     )
     full_year = F.expr("volume * 12 / months_covered")
     trend = F.coalesce(F.regr_intercept(full_year, "age"), F.avg(full_year))

@@ -55,7 +55,7 @@ def suggest_cost_class(
         "line_id",
         "actual_class",
         "element_at(names, int(array_position(scores, best))) AS predicted_class",
-        "1 / aggregate(scores, 0D, (sum, score) -> sum + exp(score - best)) AS confidence",
+        "round(1 / aggregate(scores, 0D, (sum, each) -> sum + exp(each - best)), 6) AS confidence",
     )
 
 

@@ -37,7 +37,7 @@ def active_parties(model: Model, precision: int = 14) -> DataFrame:
 def amount_quantiles(history: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """The median, 90th and 99th percentile of each account's posting sizes.
 
-    Each is a size that occurs, off in rank by about ``1 / accuracy`` of the account's lines at most.
+    Each is a size that occurs, and off in rank by at most ``1 / accuracy`` of the account's lines.
     """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     # The sketch works in doubles, which hold any amount exactly only as a whole number of cents.
@@ -68,7 +68,8 @@ def busiest_pairs(history: DataFrame, share: float = 0.002) -> DataFrame:
     pairs = history.dropna(subset=["account_id", "party_id"]).select(
         F.struct("account_id", "party_id").alias("pair")
     )
-    nominees = pairs.freqItems(["pair"], share / 2).select(F.explode("pair_freqItems").alias("nominee"))
+    sketch = pairs.freqItems(["pair"], share / 2)
+    nominees = sketch.select(F.explode("pair_freqItems").alias("nominee"))
     return (
         pairs.join(F.broadcast(nominees), F.col("pair") == F.col("nominee"), "left")
         .groupBy("nominee")

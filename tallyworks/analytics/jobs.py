@@ -28,7 +28,9 @@ def approx_busiest_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.busiest_pairs(read_books(spark, folder).history)
 
 
-def suggest_cost_class(spark: SparkSession, folder: str, year: int = CLOSING_DATE.year) -> DataFrame:
+def suggest_cost_class(
+    spark: SparkSession, folder: str, year: int = CLOSING_DATE.year
+) -> DataFrame:
     """Suggest an account class for each new bill line from its wording, supplier and size."""
     return cost_classes.suggest_cost_class(read_books(spark, folder), year * ONE_YEAR)
 

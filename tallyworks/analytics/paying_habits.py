@@ -40,7 +40,8 @@ def predict_settlement_days(model: Model, first_day: date) -> DataFrame:
     for level in _LEVELS:
         trust = F.count("*") / (F.count("*") + _HALF_TRUST)
         error = F.percentile_approx(F.expr("days - predicted"), 0.5)
-        corrections = rows.where(in_training).groupBy(level).agg((trust * error).alias("correction"))
+        correction = (trust * error).alias("correction")
+        corrections = rows.where(in_training).groupBy(level).agg(correction)
         rows = (
             join_summary(rows, corrections, [level])
             .withColumn("predicted", F.expr("predicted + coalesce(correction, 0)"))

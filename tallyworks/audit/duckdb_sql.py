@@ -34,7 +34,8 @@ DOCUMENT_NUMBER_GAPS_SQL = """
 WITH used AS (
     SELECT period_id // 100 AS period_year, journal_id, number, count(*) AS uses,
         lag(number) OVER (PARTITION BY period_id // 100, journal_id ORDER BY number) AS previous
-    FROM book_documents WHERE period_id IS NOT NULL AND journal_id IS NOT NULL AND number IS NOT NULL
+    FROM book_documents
+    WHERE period_id IS NOT NULL AND journal_id IS NOT NULL AND number IS NOT NULL
     GROUP BY 1, 2, 3
 )
 SELECT period_year, journal_id, previous + 1 AS from_number, number - 1 AS to_number,
@@ -100,7 +101,8 @@ shares AS (
         n / count(*) AS share, log10(1 + 1 / digit) AS expected
     FROM (SELECT *, unnest(range(1, 10))::INTEGER AS digit FROM sizes) GROUP BY 1, 2
 )
-SELECT *, avg(abs(share - expected)) OVER (PARTITION BY account_class2) AS mean_deviation FROM shares
+SELECT *, avg(abs(share - expected)) OVER (PARTITION BY account_class2) AS mean_deviation
+FROM shares
 """
 
 AUDIT_SAMPLE_SQL = f"""
@@ -126,7 +128,8 @@ shortened AS (
     SELECT id, cut, plain[:cut - 1] || plain[cut + 1:] AS rest
     FROM (SELECT *, generate_subscripts(plain, 1) AS cut FROM named WHERE len(plain) >= 8)
 )
-SELECT x.id AS a, y.id AS b FROM named x JOIN named y USING (plain) WHERE x.id < y.id AND len(plain) > 0
+SELECT x.id AS a, y.id AS b FROM named x JOIN named y USING (plain)
+WHERE x.id < y.id AND len(plain) > 0
 UNION SELECT x.id, y.id FROM shortened x JOIN shortened y USING (cut, rest) WHERE x.id < y.id
 UNION SELECT x.id, y.id FROM shortened x JOIN named y ON plain = rest WHERE len(plain) >= 8
 """

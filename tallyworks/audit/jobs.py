@@ -42,7 +42,7 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_digit_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the first digits in each account class against Benford's law, to spot made-up amounts."""
+    """Test each account class's first digits against Benford's law, to spot made-up amounts."""
     return amounts.first_digit_test(read_books(spark, folder).history)
 
 

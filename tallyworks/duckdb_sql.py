@@ -28,8 +28,8 @@ def total(amount: str, where: str = "true") -> str:
 def quotient(numerator: str, divisor: str) -> str:
     """A quotient to four places, half away from zero. DuckDB's own division is in doubles."""
     top, bottom = (f"(({side}) * 10000)::HUGEINT" for side in (numerator, f"nullif({divisor}, 0)"))
-    rounded = f"sign({top}) * sign({bottom}) * ((20000 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
-    return f"(({rounded})::DECIMAL(19, 0) * 0.0001)::DECIMAL(15, 4)"
+    size = f"(20000 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"((sign({top}) * sign({bottom}) * ({size}))::DECIMAL(19, 0) * 0.0001)::DECIMAL(15, 4)"
 
 
 def clusters(links: str, node: str) -> str:

@@ -1 +1 @@
-"""Column expressions for field conversion, periods, amounts and account codes."""
+"""Column expressions for CSV text, field conversion, periods, amounts and account codes."""

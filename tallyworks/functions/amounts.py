@@ -44,6 +44,11 @@ def debit_and_credit() -> list[Column]:
     return [total(side).alias(side) for side in ("debit", "credit")]
 
 
+def summed_counts(*columns: str) -> list[Column]:
+    """The sums of some counts, under the same names; 0 if there are none."""
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns]
+
+
 def kpi_value(value: Column) -> Column:
     """``value`` rounded to four places. One that is too large fails the job, ANSI mode or not."""
     return F.coalesce(value.try_cast(KPI_VALUE), F.when(value.isNotNull(), _too_large(value)))

@@ -54,7 +54,8 @@ screened AS (
              WHEN r.hcussup IS DISTINCT FROM '' AND coalesce(r.hcussup, r.hid)
                   NOT IN (SELECT coalesce(cid, '') FROM feed_parties) THEN 'party' END AS reason
     FROM records r JOIN records h
-      ON h.feed = if(r.header_pos IS NULL, r.feed, 'feed_gl') AND h.pos = coalesce(r.header_pos, r.pos)
+      ON h.feed = if(r.header_pos IS NULL, r.feed, 'feed_gl')
+     AND h.pos = coalesce(r.header_pos, r.pos)
     WHERE coalesce(r.own_year, 0) NOT IN ({exclude_years})
 ),
 documents AS (
@@ -66,7 +67,8 @@ documents AS (
 ),
 lines AS (
     SELECT row_number() OVER (ORDER BY feed, pos) AS id, d.id AS document_id, s.*,
-        greatest(amount, 0)::DECIMAL(15, 2) AS debit, greatest(-amount, 0)::DECIMAL(15, 2) AS credit,
+        greatest(amount, 0)::DECIMAL(15, 2) AS debit,
+        greatest(-amount, 0)::DECIMAL(15, 2) AS credit,
         hstatus = 'T' AS tallied
     FROM screened s JOIN documents d USING (opening_feed, opening_pos)
     WHERE reason IS NULL
@@ -76,6 +78,10 @@ lines AS (
 _FIELD = r'(?:"(?:[^"]|"")*"?)?[^,\n]*'
 _QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)'
 _NAMES = [name.upper() for name in FIELDS[GENERAL_LEDGER]]
+_BY_NAME = (
+    "coalesce(fields[len(names) + 1 - list_position(list_reverse(names), '{name}')], '')"
+    " AS {column}"
+)
 
 CSV_RECORDS = rf"""
 split_files AS (
@@ -94,8 +100,7 @@ split_files AS (
 ),
 csv_records AS (
     SELECT file_id, record_no,
-        {", ".join(f"coalesce(fields[len(names) + 1 - list_position(list_reverse(names), '{name}')], '')"
-                   f" AS {name.lower()}" for name in _NAMES)}
+        {", ".join(_BY_NAME.format(name=name, column=name.lower()) for name in _NAMES)}
     FROM (SELECT file_id, names, unnest(lines[2:]) AS fields,
               generate_subscripts(lines[2:], 1) AS record_no
           FROM split_files WHERE len(missing) = 0)
@@ -151,8 +156,8 @@ totals AS (
     SELECT period_id, account_id, {total("debit")} AS debit, {total("credit")} AS credit
     FROM lines WHERE feed = 'feed_gl' GROUP BY period_id, account_id
 )
-SELECT t.period_id, t.account_id, t.account_id || ' - ' || a.name AS account_label, t.debit, t.credit,
-    coalesce(e.debit, 0) AS debit1, coalesce(e.credit, 0) AS credit1
+SELECT t.period_id, t.account_id, t.account_id || ' - ' || a.name AS account_label,
+    t.debit, t.credit, coalesce(e.debit, 0) AS debit1, coalesce(e.credit, 0) AS credit1
 FROM totals t JOIN ({ACCOUNTS_SQL}) a ON a.id = t.account_id
 LEFT JOIN totals e ON e.account_id = t.account_id AND e.period_id = t.period_id - 100
 """

@@ -84,10 +84,10 @@ def screen_general_ledger(
 
     ``reason`` is null for an accepted record; a rejected one also has its raw fields in ``record``.
     """
-    lines = _with_header(records, headers, exclude_years).withColumns(
-        {"account_id": F.col("hid"), "party_id": blank_to_null("hcussup")}
-    )
-    return _judge(_flag_known(lines, "account_id", known.accounts), known, GENERAL_LEDGER)
+    named = records.withColumns({"account_id": F.col("hid"), "party_id": blank_to_null("hcussup")})
+    chart = known.accounts.selectExpr("id AS account_id", "true AS account_listed").distinct()
+    lines = _with_header_and_party(named, headers, known.parties, exclude_years)
+    return _converted(join_summary(lines, chart, ["account_id"]), GENERAL_LEDGER)
 
 
 def screen_subledger(
@@ -98,17 +98,17 @@ def screen_subledger(
     A record that matches no general-ledger document is its own header and has ``own_document``.
     """
     own = F.col("header_pos").isNull()
-    lines = _with_header(records, headers, exclude_years).withColumns(
+    named = records.withColumn("party_id", F.col("hid"))
+    lines = _with_header_and_party(named, headers, known.parties, exclude_years).withColumns(
         {
             "own_document": own,
             "period_id": F.when(own, own_period()).otherwise(F.col("period_id")),
             "dt": F.when(own, parse_date("hdocdate")).otherwise(F.col("dt")),
             "description": F.when(own, F.col("hremint")),
-            "party_id": F.col("hid"),
-            "account_id_known": F.lit(True),
+            "account_listed": F.lit(True),
         }
     )
-    return _judge(lines, known, SUBLEDGER)
+    return _converted(lines, SUBLEDGER)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -120,43 +120,37 @@ def _key_columns() -> dict[str, Column]:
     return {"journal_id": F.col("hdbk"), "number": parse_integer("hdocno")}
 
 
-def _with_header(
-    records: DataFrame, headers: DataFrame, exclude_years: Collection[int]
+def _with_header_and_party(
+    records: DataFrame, headers: DataFrame, parties: DataFrame, exclude_years: Collection[int]
 ) -> DataFrame:
-    kept = records.where(~in_excluded_year(exclude_years))
-    narrow = headers.drop("journal_id", "number", "description")
-    return join_summary(kept, narrow, DOCUMENT_KEY).withColumns(_key_columns())
-
-
-def _flag_known(lines: DataFrame, column: str, listed: DataFrame) -> DataFrame:
-    """Add ``<column>_known``: whether the line leaves ``column`` null or names a listed id."""
-    flag = f"{column}_known"
-    ids = listed.selectExpr(f"id AS {column}").distinct().withColumn(flag, F.lit(True))
-    flagged = join_summary(lines, ids, [column])
-    return flagged.withColumn(flag, F.expr(f"{column} IS NULL OR {flag} IS NOT NULL"))
+    """Add each kept record's header, and ``party_unlisted`` if it names an unknown party.
 
-
-def _judge(lines: DataFrame, known: KnownIds, feed: str) -> DataFrame:
-    converted = _flag_known(lines, "party_id", known.parties).withColumns(
-        {
-            "amount": parse_amount("hamount"),
-            "tallied": F.expr("hstatus = 'T'"),
-            "tally_number": parse_integer("hmatchno"),
-        }
-    )
-    reason = F.expr(
-        f"""CASE WHEN NOT ({READABLE_HEADER}) THEN 'header'
-                 WHEN amount IS NULL THEN 'amount'
-                 WHEN tally_number IS NULL AND hmatchno != '' THEN 'tally'
-                 WHEN NOT account_id_known THEN 'account'
-                 WHEN NOT party_id_known THEN 'party' END"""
-    )
-    judged = converted.withColumn(
-        "reason", F.when(parse_year("hyear").isNull(), "year").otherwise(reason)
-    )
-    return judged.withColumns(
-        {
-            **debit_credit_split(F.col("amount")),
-            "record": F.when(F.col("reason").isNotNull(), raw_record(feed)),
-        }
+    The parties can be too many to broadcast, but the unknown ones rarely are. Joining with those
+    spares the records a second shuffle.
+    """
+    kept = records.where(~in_excluded_year(exclude_years))
+    named = kept.select("party_id").dropna().distinct()
+    unlisted = named.join(parties.selectExpr("id AS party_id"), "party_id", "left_anti")
+    lines = join_summary(kept, headers.drop(*_key_columns(), "description"), DOCUMENT_KEY)
+    lines = join_summary(lines, unlisted.withColumn("party_unlisted", F.lit(True)), ["party_id"])
+    return lines.withColumns(_key_columns())
+
+
+def _converted(lines: DataFrame, feed: str) -> DataFrame:
+    values = {
+        "year": parse_year("hyear"),
+        "amount": parse_amount("hamount"),
+        "tallied": F.expr("hstatus = 'T'"),
+        "tally_number": parse_integer("hmatchno"),
+    }
+    first_fault = f"""CASE WHEN year IS NULL THEN 'year'
+                           WHEN NOT ({READABLE_HEADER}) THEN 'header'
+                           WHEN amount IS NULL THEN 'amount'
+                           WHEN tally_number IS NULL AND hmatchno != '' THEN 'tally'
+                           WHEN account_listed IS NULL THEN 'account'
+                           WHEN party_unlisted THEN 'party' END"""
+    return (
+        lines.withColumns(values)
+        .withColumns({"reason": F.expr(first_fault), **debit_credit_split(F.col("amount"))})
+        .withColumn("record", F.when(F.col("reason").isNotNull(), raw_record(feed)))
     )

@@ -110,7 +110,8 @@ def calculate_kpis(model: Model, settings: Settings) -> DataFrame:
     )
     # At most fourteen rows a month, however large the ledger.
     in_order = Window.orderBy("place", F.col("period_id").asc_nulls_last())
-    return conform(values.where("present").withColumn("id", F.row_number().over(in_order)), "kpidata")
+    numbered = values.where("present").withColumn("id", F.row_number().over(in_order))
+    return conform(numbered, "kpidata")
 
 
 def kpi_series(model: Model, settings: Settings, kpi_id: str) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.model import SCHEMAS
+from tallyworks.session import small_table
 
 
 class Lines(Enum):
@@ -126,6 +126,4 @@ STANDARD_KPIS = (
 
 def kpi_catalogue(spark: SparkSession, kpis: Iterable[Kpi] = STANDARD_KPIS) -> DataFrame:
     """The model's ``kpi`` table."""
-    kpis = list(kpis)
-    columns = {name: [getattr(kpi, name) for kpi in kpis] for name in SCHEMAS["kpi"].names}
-    return spark.createDataFrame(pa.table(columns), SCHEMAS["kpi"])
+    return small_table(spark, ((kpi.id, kpi.name, kpi.unit) for kpi in kpis), SCHEMAS["kpi"])

@@ -5,7 +5,8 @@ from tallyworks.kpis.catalogue import STANDARD_KPIS
 from tallyworks.reports.duckdb_sql import LEDGER_DETAIL_SQL, PERIOD
 
 _CATALOGUE = ", ".join(
-    f"({place}, '{kpi.id}', $${kpi.name}$$, '{kpi.unit}')" for place, kpi in enumerate(STANDARD_KPIS)
+    f"({place}, '{kpi.id}', $${kpi.name}$$, '{kpi.unit}')"
+    for place, kpi in enumerate(STANDARD_KPIS)
 )
 
 # Each sum of the standard settings: its name, the sign of debit minus credit, and its accounts.
@@ -62,7 +63,8 @@ KPI_VALUES_SQL = kpi_values("book_history", "book_documents")
 
 KPI_REPORT_SQL = f"""
 SELECT {PERIOD},
-    if(period_year BETWEEN 1 AND 9999, try(last_day(make_date(period_year, period_month, 1))), NULL) AS dt,
+    CASE WHEN period_year BETWEEN 1 AND 9999
+         THEN try(last_day(make_date(period_year, period_month, 1))) END AS dt,
     kpi_id, kpi_name, kpi_unit, value, value1
 FROM ({with_last_year(KPI_VALUES_SQL)})
 JOIN (VALUES {_CATALOGUE}) catalogue(place, kpi_id, kpi_name, kpi_unit) USING (kpi_id)
@@ -70,7 +72,8 @@ JOIN (VALUES {_CATALOGUE}) catalogue(place, kpi_id, kpi_name, kpi_unit) USING (k
 
 KPI_SCORECARD_SQL = f"""
 SELECT period_id,
-    {", ".join(f"any_value(value) FILTER (kpi_id = '{kpi.id}') AS {kpi.column}" for kpi in STANDARD_KPIS)}
+    {", ".join(f"any_value(value) FILTER (kpi_id = '{kpi.id}') AS {kpi.column}"
+               for kpi in STANDARD_KPIS)}
 FROM ({KPI_VALUES_SQL}) WHERE period_id IS NOT NULL GROUP BY period_id
 """
 
@@ -84,7 +87,8 @@ sums AS (
         WHERE account_class2 = '61' AND debit_credit >= 100
         UNION ALL SELECT 'revenue.sales', period_id, credit_debit FROM revenues
         WHERE account_class2 = '70' AND party_customer
-        UNION ALL SELECT 'profit.net', period_id, credit_debit FROM (FROM costs UNION ALL FROM revenues)
+        UNION ALL SELECT 'profit.net', period_id, credit_debit FROM costs
+        UNION ALL SELECT 'profit.net', period_id, credit_debit FROM revenues
         UNION ALL SELECT 'profit.gross', period_id, credit_debit FROM detail
         WHERE account_class2 IN ('60', '70')
     ) GROUP BY ALL
@@ -104,7 +108,8 @@ FROM book_history JOIN book_documents d ON d.id = document_id
 WHERE account_id LIKE '70%' AND period_id IS NOT NULL GROUP BY period_id
 """
 
-_UP_TO_EACH_PERIOD = """(SELECT DISTINCT period_id FROM book_documents WHERE period_id IS NOT NULL) c
+_UP_TO_EACH_PERIOD = """
+(SELECT DISTINCT period_id FROM book_documents WHERE period_id IS NOT NULL) c
 LEFT JOIN postings p ON p.period_id <= c.period_id"""
 
 _YEAR_BEFORE = "p.period_year = c.period_id // 100 - 1 AND p.period_id <= c.period_id - 100"

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.config import STANDARD_SETTINGS, Settings
+from tallyworks.config import STANDARD_SETTINGS, Settings, account_filter
 from tallyworks.kpis import breakdown, calculation, series
 from tallyworks.kpis.catalogue import Query
 from tallyworks.kpis.custom import with_kpis
@@ -48,7 +48,10 @@ SALES_PER_PARTY = {
 
 SALES_PER_PARTY_SETTINGS = replace(
     STANDARD_SETTINGS,
-    kpis={**STANDARD_SETTINGS.kpis, "financial.revenue.perparty": SALES_PER_PARTY},
+    kpis={
+        "financial.revenue.sales": {"account_filter": account_filter("70")},
+        "financial.revenue.perparty": SALES_PER_PARTY,
+    },
 )
 
 

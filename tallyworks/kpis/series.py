@@ -39,7 +39,8 @@ def kpi_report(model: Model) -> DataFrame:
 
 def kpi_scorecard(kpidata: DataFrame, kpis: Iterable[Kpi] = STANDARD_KPIS) -> DataFrame:
     """One row per period and one column per KPI; null where the KPI has no value."""
-    columns = (F.expr(f"max(IF(kpi_id = '{kpi.id}', value, NULL))").alias(kpi.column) for kpi in kpis)
+    kpi_id, value = F.col("kpi_id"), F.col("value")
+    columns = (F.max(F.when(kpi_id == kpi.id, value)).alias(kpi.column) for kpi in kpis)
     return kpidata.where("period_id IS NOT NULL").groupBy("period_id").agg(*columns)
 
 
@@ -47,7 +48,8 @@ def monthly_totals(model: Model, classes: Prefixes, *aggregates: Column) -> Data
     """Aggregates over the postings in ``classes``, for every period that has a document."""
     lines = postings(model).where(in_classes(classes)).select("period_id", "account_id", "net")
     periods = booked_documents(model).select("period_id")
-    return lines.unionByName(periods, allowMissingColumns=True).groupBy("period_id").agg(*aggregates)
+    rows = lines.unionByName(periods, allowMissingColumns=True)
+    return rows.groupBy("period_id").agg(*aggregates)
 
 
 def kpi_year_to_date(

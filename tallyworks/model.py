@@ -119,7 +119,7 @@ class Model:
 
     @property
     def history(self) -> DataFrame:
-        """The lines of both ledgers. General-ledger lines have an account; sub-ledger lines don't."""
+        """The lines of both ledgers. Only those of the general ledger have an account."""
         return self.table("history")
 
     @property

@@ -27,8 +27,8 @@ def fill_calendar(series: DataFrame, key: Sequence[str], calendar: DataFrame) ->
     following = F.lead("_index").over(Window.partitionBy(*key).orderBy("_index"))
     return (
         series.join(steps, step)
-        .withColumn("_until", F.coalesce(following - 1, F.col("_steps").cast("int")))
-        .select(*key, *amounts, F.posexplode(F.sequence("_index", "_until")).alias("_gap", "_index"))
+        .withColumn("_span", F.sequence("_index", F.coalesce(following - 1, "_steps")))
+        .select(*key, *amounts, F.posexplode("_span").alias("_gap", "_index"))
         .join(steps, "_index")
         .select(*key, step, *(F.expr(f"IF(_gap = 0, {name}, 0) AS {name}") for name in amounts))
     )

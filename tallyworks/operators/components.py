@@ -57,7 +57,7 @@ def _local_leaders(links: DataFrame, seed: int, links_at_a_time: int) -> DataFra
     """For each task, one row per node it sees, with the leader it proposes for that node."""
 
     # Self-contained, so that executors needn't have this package installed.
-    def contract(batches):
+    def merge_locally(batches):
         import numpy as np
         import pyarrow as pa
 
@@ -97,5 +97,5 @@ def _local_leaders(links: DataFrame, seed: int, links_at_a_time: int) -> DataFra
         .repartitionByRange("a", "b")
         .sortWithinPartitions("a", "b")
         .selectExpr("*", f"xxhash64({seed}, a) AS a_draw", f"xxhash64({seed}, b) AS b_draw")
-        .mapInArrow(contract, f"node {kind}, proposed {kind}")
+        .mapInArrow(merge_locally, f"node {kind}, proposed {kind}")
     )

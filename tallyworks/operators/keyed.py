@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _pick(rows, key, F.max_by, order)
 
 
-def _pick(rows: DataFrame, key: Sequence[str], choose, order: str) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], choose: Callable, order: str) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(choose(F.struct(*others), order).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)
@@ -48,6 +49,11 @@ def join_summary(
     return joined.drop(*theirs.values())
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames, by column name. A column that one lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with the rows of ``updates`` added, each replacing the row with its key."""
     untouched = join_summary(stored, updates.select(*key), key, "left_anti")

@@ -67,7 +67,10 @@ def running_sums(
             (F.col(name) + F.coalesce(f"_{name}_carried", F.lit(0))).cast(types[name]).alias(name)
             for name in sums
         ),
-        *(F.coalesce(name, subtotal[of]).cast(types[of]).alias(name) for name, of in totals.items()),
+        *(
+            F.coalesce(name, subtotal[of]).cast(types[of]).alias(name)
+            for name, of in totals.items()
+        ),
     )
 
 

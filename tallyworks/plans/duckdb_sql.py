@@ -45,7 +45,9 @@ _CONTENTS = {
         "v_history": reports.LEDGER_DETAIL_SQL,
         "v_history_cost": reports.COST_DETAIL_SQL,
         "v_history_revenue": reports.REVENUE_DETAIL_SQL,
-        "v_history_profit_loss": f"{reports.COST_DETAIL_SQL} UNION ALL {reports.REVENUE_DETAIL_SQL}",
+        "v_history_profit_loss": (
+            f"{reports.COST_DETAIL_SQL} UNION ALL {reports.REVENUE_DETAIL_SQL}"
+        ),
         "v_history_party": reports.PARTY_DETAIL_SQL,
         "v_history_customer": reports.CUSTOMER_DETAIL_SQL,
         "v_history_supplier": reports.SUPPLIER_DETAIL_SQL,
@@ -74,8 +76,8 @@ WITH records AS (
 ),
 compared AS (
     SELECT *, (name, customer, supplier, category)
-        <> lag((name, customer, supplier, category)) OVER (PARTITION BY id ORDER BY last_pos) AS changed
-    FROM records
+        <> lag((name, customer, supplier, category)) OVER in_order AS changed
+    FROM records WINDOW in_order AS (PARTITION BY id ORDER BY last_pos)
 )
 SELECT * EXCLUDE (changed), count(*) FILTER (changed) OVER (PARTITION BY id) AS changes
 FROM compared QUALIFY last_pos = max(last_pos) OVER (PARTITION BY id)

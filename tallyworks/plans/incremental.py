@@ -65,11 +65,15 @@ def merge_account_totals(store: TableStore, postings: DataFrame, increment: str)
     rows = postings.selectExpr(*columns, "1L AS n_lines", "true AS is_new")
     if ACCOUNT_TOTALS in store:
         rows = rows.union(store.read(ACCOUNT_TOTALS).selectExpr(*columns, "n_lines", "false"))
-    action = "CASE WHEN every(is_new) THEN 'inserted' WHEN any(is_new) THEN 'updated' ELSE 'unchanged' END"
+    action = (
+        F.when(F.bool_and("is_new"), "inserted")
+        .when(F.bool_or("is_new"), "updated")
+        .otherwise("unchanged")
+    )
     totals = rows.groupBy("period_id", "account_id").agg(
         F.sum("n_lines").alias("n_lines"),
         *debit_and_credit(),
-        F.expr(action).alias("merge_action"),
+        action.alias("merge_action"),
     )
     store.save({ACCOUNT_TOTALS: totals}, notes={"increments": [*applied, increment]})
 

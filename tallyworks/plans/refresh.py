@@ -19,6 +19,7 @@ from tallyworks.ingest.quarantine import QUARANTINE
 from tallyworks.ingest.screening import KnownIds
 from tallyworks.kpis.custom import with_kpis
 from tallyworks.model import SCHEMAS, Model
+from tallyworks.operators.keyed import union_all
 from tallyworks.plans.storage import publish_tables, report_notes
 from tallyworks.quality import feeds as checks
 from tallyworks.reports.views import register_model
@@ -94,20 +95,19 @@ class Refresh:
         if self._is_done(1):
             return
         records_read = self._count_records()
-        journals, accounts, parties = (import_master(self.feeds[feed], feed) for feed in MASTER_TABLES)
-        tables = {
-            "journal": journals.table,
-            "account": accounts.table,
-            "party": parties.table,
-            QUARANTINE: journals.rejected.union(accounts.rejected).union(parties.rejected),
+        imports = {
+            table: import_master(self.feeds[feed], feed) for feed, table in MASTER_TABLES.items()
         }
+        tables = {table: imported.table for table, imported in imports.items()}
+        tables[QUARANTINE] = union_all(imported.rejected for imported in imports.values())
         self._draft.save(tables, notes={"step": 1, "records_read": records_read})
 
     def load_general_ledger(self) -> None:
         """Step 2: load the documents and lines of the general ledger."""
         if self._is_done(2):
             return
-        ledger = import_general_ledger(self.feeds[GENERAL_LEDGER], self._known(), self.exclude_years)
+        records = self.feeds[GENERAL_LEDGER]
+        ledger = import_general_ledger(records, self._known(), self.exclude_years)
         tables = {**ledger.tables(), _HEADERS: ledger.headers}
         self._draft.save(append=tables, notes={"step": 2, "last_ids": ledger.last_ids})
 

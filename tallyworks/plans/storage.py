@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.config import Settings
-from tallyworks.errors import ModelError, StoreError
-from tallyworks.functions.amounts import debit_and_credit, total
-from tallyworks.model import BOOK_TABLES, SCHEMAS, Model, conform
-from tallyworks.quality.model import broken_keys, layout_faults, with_first_fault
+from tallyworks.errors import StoreError
+from tallyworks.functions.amounts import debit_and_credit
+from tallyworks.model import SCHEMAS, Model
 from tallyworks.reports.views import register_model
 from tallyworks.session import concurrently
 from tallyworks.sources.database import Database
 from tallyworks.sources.store import TableStore
 
-REJECTED_LINES = "rejected_lines"
-
-_EXAMPLES = 5
-
 
 def report_notes(settings: Settings) -> dict[str, dict]:
     """The settings that reports depend on, to be published with a model so that it is complete."""
@@ -55,58 +50,12 @@ def count_rows(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def adopt_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Store another system's five book tables as a model, and account for every row.
-
-    Tables with missing columns, unsuitable types or broken keys are refused before anything is
-    written. Lines that point to a missing row are set aside in ``rejected_lines``.
-    """
-    faults = [f"{table} is missing" for table in BOOK_TABLES if table not in tables]
-    faults = faults or [fault for table in BOOK_TABLES for fault in layout_faults(tables[table], table)]
-    if faults:
-        raise ModelError("; ".join(faults))
-    model = Model.of({table: conform(tables[table], table) for table in BOOK_TABLES})
-    if examples := broken_keys(model, BOOK_TABLES).take(_EXAMPLES):
-        listed = ", ".join(f"{row.table_name} {row.id!r}" for row in examples)
-        raise ModelError(f"Some ids are null or repeated, such as {listed}")
-
-    lines = with_first_fault(model)
-    kept = model.replace(history=lines.where("reason IS NULL").drop("reason"))
-    rejected = {REJECTED_LINES: lines.where("reason IS NOT NULL")}
-    store.save({table: kept.table(table) for table in BOOK_TABLES} | rejected)
-    return _intake(store, model)
-
-
-def _intake(store: TableStore, source: Model) -> DataFrame:
-    """Rows read, stored and rejected per table, each counted where it lies."""
-
-    def tagged(rows: DataFrame, table: str, outcome: str) -> DataFrame:
-        amounts = ["debit", "credit"] if table == "history" else ["NULL AS debit", "NULL AS credit"]
-        return rows.selectExpr(f"'{table}' AS table_name", f"'{outcome}' AS outcome", *amounts)
-
-    every_table = store.spark.range(1).select(F.explode(F.lit(list(BOOK_TABLES))).alias("table_name"))
-    rows = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [
-            tagged(store.read(REJECTED_LINES), "history", "rejected"),
-            *(tagged(source.table(table), table, "read") for table in BOOK_TABLES),
-            *(tagged(store.read(table), table, "stored") for table in BOOK_TABLES),
-            every_table,
-        ],
-    )
-    outcome, is_history = F.col("outcome"), F.col("table_name") == "history"
-    return rows.groupBy("table_name").agg(
-        *(F.count_if(outcome == each).alias(f"rows_{each}") for each in ("read", "stored", "rejected")),
-        *(
-            F.when(is_history, total(side, where=outcome == "stored")).alias(side)
-            for side in ("debit", "credit")
-        ),
-    )
-
-
-def publish_tables(spark: SparkSession, database: Database, tables: Mapping[str, DataFrame]) -> None:
+def publish_tables(
+    spark: SparkSession, database: Database, tables: Mapping[str, DataFrame]
+) -> None:
     """Replace database tables with ``tables``, unchanged and without constraints."""
-    concurrently(spark, {name: partial(database.replace, name, rows) for name, rows in tables.items()})
+    loads = {name: partial(database.replace, name, rows) for name, rows in tables.items()}
+    concurrently(spark, loads)
 
 
 def database_totals(spark: SparkSession, database: Database) -> DataFrame:

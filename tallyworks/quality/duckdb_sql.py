@@ -15,8 +15,10 @@ GROUP BY feed
 REPEATED_IDS_SQL = """
 WITH masters AS (
     SELECT 'feed_journals' AS feed, pos, dbid AS id, [heading1, dbtype] AS fields FROM feed_journals
-    UNION ALL SELECT 'feed_accounts', pos, aid, [aistitle, longheading1, abalance] FROM feed_accounts
-    UNION ALL SELECT 'feed_parties', pos, cid, [cname1, ccustype, csuptype, ccuscat] FROM feed_parties
+    UNION ALL
+    SELECT 'feed_accounts', pos, aid, [aistitle, longheading1, abalance] FROM feed_accounts
+    UNION ALL
+    SELECT 'feed_parties', pos, cid, [cname1, ccustype, csuptype, ccuscat] FROM feed_parties
 )
 SELECT feed, coalesce(id, '') AS id, count(*) AS n,
     count(DISTINCT [coalesce(field, '') FOR field IN fields]) AS versions, min(pos) AS first_pos
@@ -44,7 +46,8 @@ opening AS (SELECT * FROM kept WHERE header_pos IS NULL OR (feed = 'feed_gl' AND
 bad AS (
     SELECT feed, 'hyear' AS field, hyear AS value FROM records WHERE own_year IS NULL
     UNION ALL SELECT feed, 'hamount', hamount FROM kept WHERE amount IS NULL
-    UNION ALL SELECT feed, 'hmatchno', hmatchno FROM kept WHERE hmatchno <> '' AND tally_number IS NULL
+    UNION ALL SELECT feed, 'hmatchno', hmatchno FROM kept
+    WHERE hmatchno <> '' AND tally_number IS NULL
     UNION ALL SELECT feed, 'hmonth', hmonth FROM opening WHERE own_month IS NULL
     UNION ALL SELECT feed, 'hdocno', hdocno FROM opening WHERE number IS NULL
     UNION ALL SELECT feed, 'hdocdate', hdocdate FROM opening WHERE own_dt IS NULL

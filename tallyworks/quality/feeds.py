@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tallyworks.ingest.screening import (
     in_kept_year,
     own_period,
 )
-from tallyworks.operators.keyed import join_summary
+from tallyworks.operators.keyed import join_summary, union_all
 from tallyworks.sources.feeds import (
     FIELDS,
     GENERAL_LEDGER,
@@ -31,7 +30,7 @@ from tallyworks.sources.feeds import (
 def record_counts(feeds: Feeds, exclude_years: Collection[int]) -> DataFrame:
     """Per feed, how many records it holds and how many of them fall in an excluded year."""
     excluded = in_excluded_year(exclude_years)
-    return _stacked(
+    return union_all(
         feeds[feed].select(
             F.lit(feed).alias("feed"),
             F.count("*").alias("rows_read"),
@@ -43,7 +42,7 @@ def record_counts(feeds: Feeds, exclude_years: Collection[int]) -> DataFrame:
 
 def repeated_ids(feeds: Feeds) -> DataFrame:
     """Ids on several records of a master feed, with the number of different ``versions``."""
-    records = _stacked(
+    records = union_all(
         feeds[feed].select(
             F.lit(feed).alias("feed"),
             F.col(FIELDS[feed][0]).alias("id"),
@@ -74,7 +73,9 @@ def unlisted_ids(feeds: Feeds, exclude_years: Collection[int]) -> DataFrame:
         "stack(2, 'hid', 'account', hid, 'hcussup', 'party', nullif(hcussup, ''))"
         " AS (field, kind, id)",
     )
-    in_subledger = feeds[SUBLEDGER].where(kept).selectExpr(f"'{SUBLEDGER}'", "'hid'", "'party'", "hid")
+    in_subledger = feeds[SUBLEDGER].where(kept).selectExpr(
+        f"'{SUBLEDGER}' AS feed", "'hid' AS field", "'party' AS kind", "hid AS id"
+    )
     named = in_general_ledger.union(in_subledger).where("id IS NOT NULL")
 
     known = KnownIds.in_feeds(feeds)
@@ -107,8 +108,8 @@ def unreadable_values(feeds: Feeds, exclude_years: Collection[int]) -> DataFrame
         "hdocdate": parse_date("hdocdate").isNull(),
     }
     suspects = records.where(kept & F.greatest(*on_headers.values()))
-    starts = document_headers(feeds[GENERAL_LEDGER], exclude_years)
-    opening = join_summary(suspects, starts.select(*DOCUMENT_KEY, "header_pos"), DOCUMENT_KEY).where(
+    headers = document_headers(feeds[GENERAL_LEDGER], exclude_years)
+    opening = join_summary(suspects, headers, DOCUMENT_KEY).where(
         f"header_pos IS NULL OR (feed = '{GENERAL_LEDGER}' AND pos = header_pos)"
     )
     faults = _bad_fields(records, on_lines).union(_bad_fields(opening, on_headers))
@@ -130,7 +131,7 @@ def header_conflicts(records: DataFrame, exclude_years: Collection[int]) -> Data
 
 def repeated_records(feeds: Feeds) -> DataFrame:
     """Sets of ledger records that agree in every field. The import counts each copy."""
-    return _stacked(
+    return union_all(
         feeds[feed]
         .groupBy(*FIELDS[feed])
         .agg(
@@ -147,7 +148,7 @@ def repeated_records(feeds: Feeds) -> DataFrame:
 
 def _ledger_records(feeds: Feeds) -> DataFrame:
     shared = [name for name in FIELDS[GENERAL_LEDGER] if name in FIELDS[SUBLEDGER]]
-    return _stacked(
+    return union_all(
         feeds[feed].select(F.lit(feed).alias("feed"), "pos", *shared) for feed in LEDGER_FEEDS
     )
 
@@ -157,7 +158,3 @@ def _bad_fields(records: DataFrame, is_bad: Mapping[str, Column]) -> DataFrame:
     only_bad = (F.when(bad, F.col(field)).alias(field) for field, bad in is_bad.items())
     fields = records.select("feed", *only_bad).unpivot("feed", list(is_bad), "field", "value")
     return fields.where("value IS NOT NULL")
-
-
-def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.csv import count_fields
 from tallyworks.operators.keyed import join_summary
 from tallyworks.sources import csv_texts
 
@@ -12,7 +13,7 @@ def screen_files(files: DataFrame) -> DataFrame:
     digested = files.withColumn("digest", csv_texts.content_digest())
     first_sent = digested.groupBy("file_name", "digest").agg(F.min("file_id").alias("first_id"))
 
-    widths = F.transform("records", lambda record: F.size(csv_texts.split_fields(record)))
+    widths = F.transform("records", count_fields)
     measured = (
         csv_texts.with_layout(digested)
         .withColumns({"widths": widths, "expected": F.size("header")})

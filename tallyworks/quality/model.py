@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from tallyworks.functions.amounts import debit_and_credit
+from tallyworks.functions.amounts import debit_and_credit, summed_counts
 from tallyworks.model import SCHEMAS, Model
+from tallyworks.operators.keyed import union_all
+from tallyworks.session import scratch_table
 
 # The tables that a history line points to, each through the column ``<table>_id``. A document's
 # journal needn't be listed.
@@ -52,7 +53,7 @@ def broken_keys(model: Model, tables: Iterable[str] = tuple(SCHEMAS)) -> DataFra
         .selectExpr(f"'{table}' AS table_name", "CAST(id AS STRING) AS id", "count AS n")
         for table in tables
     )
-    return reduce(DataFrame.union, per_table)
+    return union_all(per_table)
 
 
 def dangling_ids(model: Model) -> DataFrame:
@@ -68,26 +69,30 @@ def dangling_ids(model: Model) -> DataFrame:
         .selectExpr(f"'{parent}' AS reference", "CAST(missing_id AS STRING)", "n", "first_line_id")
         for parent in LINE_PARENTS
     )
-    return reduce(DataFrame.union, per_parent)
+    return union_all(per_parent)
 
 
 def unlisted_kpis(model: Model) -> DataFrame:
     """KPIs that have stored values but no entry in the catalogue, with the number of values."""
-    values = model.kpidata.where("kpi_id IS NOT NULL").groupBy("kpi_id").agg(F.count("*").alias("n"))
+    values = model.kpidata.groupBy("kpi_id").agg(F.count("kpi_id").alias("n")).where("n > 0")
     return values.join(model.kpi.selectExpr("id AS kpi_id"), "kpi_id", "left_anti")
 
 
 def with_first_fault(model: Model) -> DataFrame:
-    """Every line with a ``reason``: the first table it points into in vain, or null."""
-    lines = model.history
+    """Every line with a ``reason``: the first table it points into in vain, or null.
+
+    Lines are joined with the missing ids rather than with the three tables. Those are few in any
+    usable books, and then the lines needn't be shuffled at all.
+    """
+    dangling, lines = scratch_table(dangling_ids(model), "dangling"), model.history
     for parent in LINE_PARENTS:
-        ids = model.table(parent).selectExpr(f"id AS {parent}_id", f"true AS has_{parent}")
-        lines = lines.join(ids, f"{parent}_id", "left")
-    cases = " ".join(
-        f"WHEN {parent}_id IS NOT NULL AND has_{parent} IS NULL THEN '{parent}'"
-        for parent in LINE_PARENTS
-    )
-    return lines.selectExpr(*model.history.columns, f"CASE {cases} END AS reason")
+        column = SCHEMAS["history"][f"{parent}_id"]
+        missing = dangling.where(F.col("reference") == parent).select(
+            F.col("missing_id").try_cast(column.dataType).alias(column.name),
+            F.col("reference").alias(parent),
+        )
+        lines = lines.join(missing, column.name, "left")
+    return lines.select(*model.history.columns, F.coalesce(*LINE_PARENTS).alias("reason"))
 
 
 def control_totals(model: Model) -> DataFrame:
@@ -105,7 +110,7 @@ def control_totals(model: Model) -> DataFrame:
             F.count("*").alias("documents"),
             F.min("id").alias("first_document_id"),
             F.max("id").alias("last_document_id"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("gl_lines", "party_lines")),
+            *summed_counts("gl_lines", "party_lines"),
             *debit_and_credit(),
         )
     )

@@ -105,7 +105,8 @@ def _bucket_changes(spans: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
         return "date(NULL)" if overdue is None else f"due + {overdue + 1}"
 
     stays = ", ".join(
-        f"'{each.name}', greatest(dt, {day_after(each.over)}), least(settled, {day_after(each.up_to)})"
+        f"'{each.name}', greatest(dt, {day_after(each.over)}),"
+        f" least(settled, {day_after(each.up_to)})"
         for each in buckets
     )
     return (
@@ -114,7 +115,8 @@ def _bucket_changes(spans: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
         .selectExpr(
             "role",
             "bucket",
-            "stack(2, enters, n_items, amount, leaves, -n_items, -amount) AS (day, n_items, amount)",
+            "stack(2, enters, n_items, amount, leaves, -n_items, -amount)"
+            " AS (day, n_items, amount)",
         )
         .where("day IS NOT NULL")
         .select(period_of_date("day").alias("period_id"), "role", "bucket", "n_items", "amount")

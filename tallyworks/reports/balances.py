@@ -87,7 +87,7 @@ def chart_rollup(model: Model) -> DataFrame:
     per_account = (
         account_postings(model)
         .groupBy(F.col("account_id").alias("posted_to"), "period_year")
-        .agg(F.count("*").alias("n"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+        .agg(F.count("*").alias("n"), *debit_and_credit())
     )
     rolled_up = (
         per_account.withColumn("account_id", F.explode(_prefixes("posted_to")))

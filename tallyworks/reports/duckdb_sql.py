@@ -88,8 +88,8 @@ WHERE account_id IS NOT NULL GROUP BY account_id, c.period_id
 
 ACCOUNT_LEDGER_SQL = f"""
 WITH {POSTINGS}
-SELECT id AS line_id, account_id, period_id, dt, document_id, row_number() OVER book AS line_no, net,
-    (sum(net) OVER book)::DECIMAL(26, 2) AS running_balance
+SELECT id AS line_id, account_id, period_id, dt, document_id, row_number() OVER book AS line_no,
+    net, (sum(net) OVER book)::DECIMAL(26, 2) AS running_balance
 FROM postings WHERE account_id IS NOT NULL
 WINDOW book AS (PARTITION BY account_id ORDER BY period_id, dt NULLS LAST, id)
 """
@@ -163,8 +163,8 @@ FROM classes LEFT JOIN book_accounts ON id = class_id
 OPEN_ITEMS_AGING_SQL = f"""
 WITH {DATED_ITEMS}
 SELECT party_id,
-    CASE WHEN overdue > 90 THEN 'over_90' WHEN overdue > 60 THEN '61_90' WHEN overdue > 30 THEN '31_60'
-         WHEN overdue > 0 THEN '1_30' ELSE 'not_due' END AS bucket,
+    CASE WHEN overdue > 90 THEN 'over_90' WHEN overdue > 60 THEN '61_90'
+         WHEN overdue > 30 THEN '31_60' WHEN overdue > 0 THEN '1_30' ELSE 'not_due' END AS bucket,
     name AS party_name, customer, supplier, count(*) AS n_items, {total("net")} AS amount
 FROM (SELECT *, DATE '2024-12-31' - coalesce(duedt, dt) AS overdue FROM items)
 LEFT JOIN book_parties p ON p.id = party_id
@@ -176,7 +176,8 @@ WITH {DATED_ITEMS}
 SELECT party_id, year(dt)::INTEGER AS statement_year,
     (last(balance ORDER BY dt) - sum(net))::DECIMAL(26, 2) AS opening,
     {total("debit")} AS debit, {total("credit")} AS credit, last(balance ORDER BY dt) AS closing,
-    max(balance) AS highest, min(balance) AS lowest, first(dt ORDER BY balance DESC, dt) AS highest_dt
+    max(balance) AS highest, min(balance) AS lowest,
+    first(dt ORDER BY balance DESC, dt) AS highest_dt
 FROM (SELECT *, (sum(net) OVER (PARTITION BY party_id ORDER BY dt))::DECIMAL(26, 2) AS balance
       FROM items)
 GROUP BY 1, 2
@@ -203,7 +204,8 @@ active AS (
     GROUP BY ALL
 )
 SELECT party_id, period_year, coalesce(a.spend, 0) AS spend, coalesce(b.spend, 0) AS spend1,
-    CASE WHEN b.spend IS NULL THEN 'new' WHEN a.spend IS NULL THEN 'dropped' ELSE 'kept' END AS status
+    CASE WHEN b.spend IS NULL THEN 'new' WHEN a.spend IS NULL THEN 'dropped'
+         ELSE 'kept' END AS status
 FROM active a FULL JOIN (SELECT * REPLACE (period_year + 1 AS period_year) FROM active) b
     USING (party_id, period_year)
 WHERE period_year <= (SELECT max(period_year) FROM active)
@@ -212,7 +214,8 @@ WHERE period_year <= (SELECT max(period_year) FROM active)
 CASH_FLOW_STATEMENT_SQL = f"""
 WITH {POSTINGS},
 cash_documents AS (
-    SELECT document_id, period_year, sum(net) AS imbalance FROM postings WHERE account_id IS NOT NULL
+    SELECT document_id, period_year, sum(net) AS imbalance
+    FROM postings WHERE account_id IS NOT NULL
     GROUP BY ALL HAVING sum(net) FILTER (account_id[:2] IN ('55', '57')) <> 0
 ),
 flows AS (

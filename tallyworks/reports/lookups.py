@@ -45,7 +45,7 @@ def with_account(rows: DataFrame, account: DataFrame) -> DataFrame:
     row's own id, so an account that the chart doesn't list still has them.
     """
     rows = rows.join(_prefixed(account, "account", "name", "category"), "account_id", "left")
-    rows = rows.withColumns({f"account_class{level}": account_class(level) for level in CLASS_LEVELS})
+    rows = rows.withColumns({f"account_class{n}": account_class(n) for n in CLASS_LEVELS})
     texts = {"account_label": display_label("account_id", "account_name")}
     for level in CLASS_LEVELS:
         code, name = f"account_class{level}", f"account_class{level}_name"
@@ -57,8 +57,8 @@ def with_account(rows: DataFrame, account: DataFrame) -> DataFrame:
 
 def with_class_name(rows: DataFrame, account: DataFrame) -> DataFrame:
     """Add ``class_name`` to rows with a ``class_id``; empty if the chart has none."""
-    named = rows.join(account.selectExpr("id AS class_id", "name AS class_name"), "class_id", "left")
-    return named.fillna({"class_name": ""})
+    names = account.selectExpr("id AS class_id", "name AS class_name")
+    return rows.join(names, "class_id", "left").fillna({"class_name": ""})
 
 
 def _prefixed(table: DataFrame, prefix: str, *columns: str) -> DataFrame:

@@ -40,7 +40,7 @@ def party_statements(model: Model) -> DataFrame:
 
 
 def customer_concentration(model: Model, sales: Prefixes = accounts.SALES) -> DataFrame:
-    """Every customer with positive sales in a year, ranked, with its share and the running share."""
+    """Every customer with positive sales in a year, ranked, with its own and the running share."""
     customers = _yearly_customers(model, sales)
     ranked = running_sums(
         customers,
@@ -75,18 +75,22 @@ def supplier_spend_change(model: Model, costs: Prefixes = accounts.COSTS) -> Dat
         "stack(2, period_year, amount, NULL, period_year + 1, NULL, amount)"
         " AS (period_year, now, before)",
     )
-    status = "CASE WHEN count(before) = 0 THEN 'new' WHEN count(now) = 0 THEN 'dropped' ELSE 'kept' END"
+    last_year = active.select(F.max("period_year")).scalar()
+    status = (
+        F.when(F.count("before") == 0, "new").when(F.count("now") == 0, "dropped").otherwise("kept")
+    )
     return (
-        this_year_and_next.where(F.col("period_year") <= active.select(F.max("period_year")).scalar())
+        this_year_and_next.where(F.col("period_year") <= last_year)
         .groupBy("party_id", "period_year")
-        .agg(total("now").alias("spend"), total("before").alias("spend1"), F.expr(status).alias("status"))
+        .agg(total("now").alias("spend"), total("before").alias("spend1"), status.alias("status"))
     )
 
 
 def customer_cohorts(model: Model, sales: Prefixes = accounts.SALES) -> DataFrame:
     """Customers by the year of their first sale: how many buy in each later year, and for what."""
     first_year = F.min("period_year").over(Window.partitionBy("party_id"))
-    cohort_size = F.first("customers").over(Window.partitionBy("cohort_year").orderBy("period_year"))
+    cohort = Window.partitionBy("cohort_year").orderBy("period_year")
+    cohort_size = F.first("customers").over(cohort)
     return (
         _yearly_customers(model, sales)
         .withColumn("cohort_year", first_year)

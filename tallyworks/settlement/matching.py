@@ -52,6 +52,7 @@ def match_open_items(model: Model) -> DataFrame:
     def on_side(condition: str, column: str) -> Column:
         return F.expr(f"max(IF({condition}, {column}, NULL))")
 
+    debited_on, credited_on = on_side("is_debit", "dt"), on_side("NOT is_debit", "dt")
     return (
         open_items_by_amount(model)
         .where("has_partner")
@@ -59,7 +60,7 @@ def match_open_items(model: Model) -> DataFrame:
         .agg(
             on_side("is_debit", "id").alias("debit_line_id"),
             on_side("NOT is_debit", "id").alias("credit_line_id"),
-            F.datediff(on_side("NOT is_debit", "dt"), on_side("is_debit", "dt")).alias("days_apart"),
+            F.datediff(credited_on, debited_on).alias("days_apart"),
         )
         .select("debit_line_id", "credit_line_id", "party_id", "amount", "days_apart")
     )
@@ -79,12 +80,12 @@ def allocate_payments(model: Model) -> DataFrame:
         sums={"finish": F.col("amount")},
     ).selectExpr("party_id", "is_debit", "id", "finish - amount AS start", "finish")
 
-    item = F.struct("id", "finish")
+    item, is_debit = F.struct("id", "finish"), F.col("is_debit")
     merged = previous_values(
         stretches,
         group_by=["party_id"],
         order_by=["start", "is_debit"],
-        values={"debit": F.when(F.col("is_debit"), item), "credit": F.when(~F.col("is_debit"), item)},
+        values={"debit": F.when(is_debit, item), "credit": F.when(~is_debit, item)},
     )
     return (
         merged.withColumn("other", F.expr("IF(is_debit, credit, debit)"))

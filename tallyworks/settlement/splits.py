@@ -72,7 +72,9 @@ def _runs(items: DataFrame, usual_parts: int) -> DataFrame:
         .where("first >= 1 AND first < last")
         .distinct()
     )
-    firsts = items.selectExpr(*_SIDE, "place AS first", "dt AS first_dt", "so_far - amount AS before")
+    firsts = items.selectExpr(
+        *_SIDE, "place AS first", "dt AS first_dt", "so_far - amount AS before"
+    )
     lasts = items.selectExpr(*_SIDE, "place AS last", *OLDEST_FIRST, "so_far")
     return (
         spans.join(firsts, [*_SIDE, "first"])

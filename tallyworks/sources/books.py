@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.model import SCHEMAS, Model
+from tallyworks.sources.store import TableStore
 
 BOOK_FILES = {
     "journal": "book_journals",
@@ -14,7 +15,10 @@ BOOK_FILES = {
 
 
 def read_books(spark: SparkSession, folder: str) -> Model:
-    """Open the book tables in ``folder`` with the model's schemas, trusting their layout."""
+    """Open the model stored in ``folder``, or else the book tables there, trusting their layout."""
+    store = TableStore(spark, folder)
+    if "history" in store:
+        return Model(store.read)
     return Model(lambda table: spark.read.schema(SCHEMAS[table]).parquet(_path(folder, table)))
 
 

@@ -1,35 +1,38 @@
-"""Reading a feed from CSV files on storage, as text and in export order."""
+"""Reading a feed from CSV files on storage, as text and in export order.
+
+Order matters because the first record of a document sets its header.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
+from tallyworks.functions.csv import split_fields
 from tallyworks.session import scratch_table
 from tallyworks.sources import files
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
+from tallyworks.sources.large_csv import read_whole_records
+from tallyworks.sources.splits import located, summarize_splits, with_split_facts
 
 
 @dataclass(frozen=True)
 class CsvFeed:
     """A file, a folder or a glob of files that share one header. Files count in path order.
 
-    A file whose quoted fields may hold line breaks has to be read by one task. Export a large feed
-    as many files, or set ``multiline`` to false to let Spark split each of them.
+    Set ``multiline`` to false if no field holds a line break: that is the fastest to read.
+    Otherwise each file is read by one task, unless one is larger than ``task_bytes``.
     """
 
     path: str
     encoding: str = "UTF-8"
     multiline: bool = True
-
-
-_SHIFTS = pa.schema({"_file": pa.string(), "_start": pa.int64(), "_shift": pa.int64()})
+    task_bytes: int = 2**30
 
 
 def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds:
@@ -42,35 +45,19 @@ def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds
 
 
 def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
-    """Parse a feed once into the shared folder and number its records from 1, without a shuffle.
+    """Parse a feed once into the shared folder, and number its records from 1."""
+    scan = _scan_by_header(spark, source, feed)
+    sizes = (entry.size for entry in files.contents(spark, source.path))
+    if source.multiline and max(sizes) > source.task_bytes:
+        return as_feed(_land_large_files(spark, source, scan.columns, feed), feed)
+    return as_feed(_land_scan(scan, feed), feed)
 
-    Order matters because the first record of a document sets its header. Within one split of a
-    file Spark's row serials are consecutive, so one shift per split turns them into positions.
-    """
-    located = _read_by_header(spark, source, feed).select(
-        *(F.col(name.upper()).alias(name) for name in FIELDS[feed]),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    landed = scratch_table(located, feed)
-
-    one_row_per_split = landed.groupBy("_file", "_start").agg(F.min("_serial"), F.count("*"))
-    size, shifts = 0, []
-    for file, start, first_serial, records in sorted(one_row_per_split.collect()):
-        shifts.append({"_file": file, "_start": start, "_shift": size + 1 - first_serial})
-        size += records
-    shifted = landed.join(
-        spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS)), ["_file", "_start"]
-    )
-    return as_feed(shifted.withColumn("pos", F.expr("_serial + _shift")), feed)
-
-
-def _read_by_header(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
+
+def _scan_by_header(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
     try:
         # Without enforceSchema, a file whose header differs from the first one fails the job
         # instead of being read by position.
-        records = spark.read.csv(
+        scan = spark.read.csv(
             source.path,
             header=True,
             escape='"',
@@ -80,7 +67,30 @@ def _read_by_header(spark: SparkSession, source: CsvFeed, feed: str) -> DataFram
         )
     except AnalysisException as error:
         raise FeedError(f"Can't read {feed} from {source.path}: {error.getCondition()}") from error
-    missing = [name.upper() for name in FIELDS[feed] if name.upper() not in records.columns]
-    if missing:
-        raise FeedError(f"{feed} at {source.path} lacks the columns {', '.join(missing)}")
-    return records
+    if missing := [name.upper() for name in FIELDS[feed] if name.upper() not in scan.columns]:
+        raise FeedError(f"{feed} at {source.path} lacks or repeats {', '.join(missing)}")
+    return scan
+
+
+def _land_scan(scan: DataFrame, feed: str) -> DataFrame:
+    """One shift per split turns Spark's serial numbers into positions, without a shuffle."""
+    fields = (F.col(name.upper()).alias(name) for name in FIELDS[feed])
+    landed = scratch_table(located(scan, *fields), feed)
+    shifts, before = [], 0
+    for file, start, first, size in summarize_splits(landed, F.min("serial"), F.count("*")):
+        shifts.append((file, start, before + 1 - first))
+        before += size
+    shifted = with_split_facts(landed, shifts, "shift bigint")
+    return shifted.withColumn("pos", F.expr("serial + shift"))
+
+
+def _land_large_files(
+    spark: SparkSession, source: CsvFeed, header: list[str], feed: str
+) -> DataFrame:
+    records = read_whole_records(spark, source.path, source.encoding)
+    fields = F.col("fields")
+    differs = F.raise_error(F.lit(f"The files of {feed} have different headers"))
+    is_data = F.when(F.col("pos").isNotNull(), True).when(fields != F.lit(header), differs)
+    named = (F.get(fields, header.index(name.upper())).alias(name) for name in FIELDS[feed])
+    parsed = records.withColumn("fields", split_fields(F.col("record"))).where(is_data)
+    return scratch_table(parsed.select("pos", *named), feed)

@@ -1,8 +1,8 @@
 """Reading general-ledger CSV files that arrive as rows of a table, each with its own layout.
 
 Spark's CSV reader needs files on storage that share a header. Branch offices send small files
-whose columns differ, so these are split where they lie, with regular expressions: no shuffle and
-no Python. Input is any DataFrame with a ``csv_text`` column.
+whose columns differ, so these are split where they lie, without a shuffle and without Python.
+Input is any DataFrame with a ``csv_text`` column.
 """
 
 from __future__ import annotations
@@ -10,37 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions import csv
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER
 
 REQUIRED_FIELDS = FIELDS[GENERAL_LEDGER]
 
-# A quote only counts at the start of a field, and one that is never closed runs to the end of the
-# file. All repeats are possessive, so matching is linear and needs no stack however long the text.
-_QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, its ``missing_columns`` and its unsplit ``records``."""
-    text = F.regexp_replace("csv_text", r"\r\n?", "\n")
-    first_line = F.regexp_extract(text, rf"\A{_RECORD}", 0)
-    body = F.substr(text, F.length(first_line) + 1)
-    names = F.transform(split_fields(first_line), _unquote)
-    required = F.array(*(F.lit(name.upper()) for name in REQUIRED_FIELDS))
+    text = csv.with_plain_line_ends("csv_text")
+    first_line = csv.first_record(text)
+    required = F.lit([name.upper() for name in REQUIRED_FIELDS])
     return files.withColumns(
         {
-            "header": F.when(first_line != "", names).otherwise(F.array()),
-            "records": F.regexp_extract_all(body, F.lit(_RECORD), 0),
+            "header": F.when(first_line != "", csv.split_fields(first_line)).otherwise(F.array()),
+            "records": csv.split_records(F.substr(text, F.length(first_line) + 1)),
         }
     ).withColumn("missing_columns", F.array_join(F.array_except(required, "header"), ","))
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record of the files that have all required columns, as untrimmed text.
 
@@ -51,14 +39,17 @@ def read_records(files: DataFrame) -> DataFrame:
     records = (
         with_layout(files)
         .where("missing_columns = ''")
-        .select(*kept, "records", *(_place(name).alias(name) for name in REQUIRED_FIELDS))
-        .select(*kept, *REQUIRED_FIELDS, F.posexplode("records").alias("index", "record"))
-        .withColumn("fields", F.transform(split_fields(F.col("record")), _unquote))
+        .select(*kept, "records", F.array(*map(_place, REQUIRED_FIELDS)).alias("places"))
+        .select(*kept, "places", F.posexplode("records").alias("index", "record"))
+        .withColumn("fields", csv.split_fields(F.col("record")))
     )
     return records.selectExpr(
         *kept,
-        "CAST(index + 1 AS BIGINT) AS record_no",
-        *(f"coalesce(get(fields, {name}), '') AS {name}" for name in REQUIRED_FIELDS),
+        "bigint(index + 1) AS record_no",
+        *(
+            f"coalesce(get(fields, places[{index}]), '') AS {name}"
+            for index, name in enumerate(REQUIRED_FIELDS)
+        ),
     )
 
 
@@ -69,17 +60,10 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 
 def content_digest() -> Column:
-    """A SHA-256 digest that stands in for ``csv_text``, so that whole files are never shuffled."""
+    """A SHA-256 digest that stands in for ``csv_text`` where files are compared."""
     return F.unhex(F.sha2("csv_text", 256))
 
 
 def _place(field: str) -> Column:
     """Where a field stands in the header, from 0. Of a repeated name the last counts."""
-    return F.expr(f"CAST(size(header) - array_position(reverse(header), '{field.upper()}') AS INT)")
-
-
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.expr(f"int(size(header) - array_position(reverse(header), '{field.upper()}'))")

@@ -36,9 +36,14 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     )
 
 
+def contents(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The entries that match a glob pattern, and those in matching folders."""
+    return glob(spark, pattern) + glob(spark, f"{pattern}/*")
+
+
 def fingerprint(spark: SparkSession, patterns: Iterable[str]) -> str:
-    """A digest that changes when a matching file, or one in a matching folder, comes or changes."""
-    listing = [glob(spark, pattern) + glob(spark, f"{pattern}/*") for pattern in patterns]
+    """A digest that changes when any of the patterns' :func:`contents` comes, goes or changes."""
+    listing = [contents(spark, pattern) for pattern in patterns]
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 

@@ -1,0 +1,115 @@
+"""Reading large CSV files in parallel although their quoted fields hold line breaks.
+
+Spark reads such a file in one task, because a split can't know whether it begins inside a quoted
+field. Here each split is read as plain lines and traced for both cases. Going over the splits'
+summaries in order then tells which case holds for each. Only the lines of records that span
+several are shuffled.
+"""
+
+from __future__ import annotations
+
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyworks.functions.csv import ends_in_quotes
+from tallyworks.session import scratch_table
+from tallyworks.sources.splits import SPLIT, located, summarize_splits, with_split_facts
+
+# Where a line stands: whether it begins and ends inside quotes, and how many records its split
+# has completed before it and with it.
+_TRACE = "struct<continues: boolean, open: boolean, before: bigint, completed: bigint>"
+_CASES = ["if_outside", "if_inside"]
+
+
+def read_whole_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The unsplit ``record`` texts of the files, with line breaks in them read as LF.
+
+    ``pos`` counts the records of all files from 1. It is null for each file's header.
+    """
+    text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
+    lines = scratch_table(_traced(located(spark.read.text(path), text)), "lines")
+    facts = "in_quotes boolean, before_file bigint, before_split bigint"
+    placed = (
+        with_split_facts(lines, _split_beginnings(lines), facts)
+        .withColumn("trace", F.expr("IF(in_quotes, if_inside, if_outside)"))
+        .withColumn("pos", F.expr("before_file + nullif(before_split + trace.before, 0)"))
+    )
+    is_part = F.expr("trace.continues OR trace.open")
+    parts_in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "text")))
+    joined_up = (
+        placed.where(is_part)
+        .groupBy("file", "pos")
+        .agg(F.array_join(parts_in_order["text"], "\n").alias("record"))
+    )
+    single_lines = placed.where(~is_part & (F.col("text") != "")).select("pos", "text")
+    return joined_up.drop("file").union(single_lines)
+
+
+def _traced(lines: DataFrame) -> DataFrame:
+    """Add each line's trace ``if_outside`` and ``if_inside`` quotes is where its split begins.
+
+    A line either passes the state on, flips it, or settles it whatever it was. So the state is that
+    of the last line that settled it, or else the one carried in, flipped as often as it was since.
+    """
+
+    # Self-contained, so that executors needn't have this package installed.
+    def trace_splits(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def trace(run, last):
+            outside, inside, blank = map(np.array, (run["outside"], run["inside"], run["blank"]))
+            flipped = np.cumsum(outside & ~inside) % 2 == 1
+            settler = np.maximum.accumulate(np.where(outside == inside, np.arange(len(run)), -1))
+            is_open = np.where(settler < 0, last["open"], (outside ^ flipped)[settler]) ^ flipped
+            completes = ~is_open & ~blank
+            completed = last["completed"] + np.cumsum(completes)
+            return pa.StructArray.from_arrays(
+                [np.append(last["open"], is_open[:-1]), is_open, completed - completes, completed],
+                ["continues", "open", "before", "completed"],
+            )
+
+        split, lasts = None, []
+        for batch in batches:
+            splits = np.array(batch["split"])
+            cuts = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]
+            for first, stop in zip(cuts, cuts[1:]):
+                if splits[first] != split:
+                    split = splits[first]
+                    lasts = [{"open": inside, "completed": 0} for inside in (False, True)]
+                run = batch[first:stop]
+                traces = [trace(run, last) for last in lasts]
+                lasts = [each[-1].as_py() for each in traces]
+                yield pa.record_batch([*run.select(kept).columns, *traces], [*kept, *_CASES])
+
+    kept, text = lines.columns, F.col("text")
+    marked = lines.withColumns(
+        {
+            "split": F.xxhash64(*SPLIT),
+            "outside": ends_in_quotes(text, starts_in_quotes=False),
+            "inside": ends_in_quotes(text, starts_in_quotes=True),
+            "blank": text == "",
+        }
+    )
+    traces = ", ".join(f"{case} {_TRACE}" for case in _CASES)
+    return marked.mapInArrow(trace_splits, f"{lines.schema.toNullable().toDDL()}, {traces}")
+
+
+def _split_beginnings(lines: DataFrame) -> list[tuple]:
+    """Per split: whether it begins in quotes, and the records before its file and before itself."""
+    if_outside, if_inside = (
+        F.struct(F.max_by(f"{case}.open", "serial"), F.max(f"{case}.completed")) for case in _CASES
+    )
+    summaries = summarize_splits(lines, if_outside, if_inside)
+    beginnings, before_file = [], 0
+    for file, splits in groupby(summaries, key=lambda split: split.file):
+        in_quotes, records = False, 0
+        for _, start, *outcomes in splits:
+            beginnings.append((file, start, in_quotes, before_file, records))
+            in_quotes, completed = outcomes[in_quotes]
+            records += completed
+        # A record whose quote is never closed counts, and the header doesn't.
+        before_file += max(records + in_quotes - 1, 0)
+    return beginnings

@@ -105,6 +105,10 @@ class TableStore:
                 written[name] = self.tables[name].plus(written[name])
         self.publish(written, notes)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered over folders into one."""
+        self.save({name: self.read(name)})
+
     def stage(self, name: str, rows: DataFrame, split_by: str | None = None) -> StoredTable:
         """Write rows that no reader sees until they are published.
 
@@ -125,7 +129,8 @@ class TableStore:
         """Make staged tables current. Tables and notes that aren't named stay as they are."""
         tables = {**self.tables, **tables}
         notes = {**self.notes, **(notes or {})}
-        content = {"tables": {name: table._asdict() for name, table in tables.items()}, "notes": notes}
+        listed = {name: table._asdict() for name, table in tables.items()}
+        content = {"tables": listed, "notes": notes}
         try:
             files.create_text(self.spark, self._release_path(self.release + 1), json.dumps(content))
         except FileExistsError as error:

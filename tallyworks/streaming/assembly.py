@@ -23,13 +23,11 @@ def assemble_documents(
     together holds one row per document. Each batch appends the rows it changed instead of
     rewriting them all; :func:`assembled_documents` reads the current ones.
     """
-    arrivals = documents.selectExpr(
-        "id AS document_id", "struct(period_id, journal_id) AS header"
-    ).unionByName(
-        lines.where("document_id IS NOT NULL").selectExpr("document_id", "1 AS line", "debit", "credit"),
-        allowMissingColumns=True,
-    )
-    status = "CASE WHEN header IS NULL THEN 'no_header' WHEN n_lines = 0 THEN 'no_lines' ELSE 'matched' END"
+    headers = documents.selectExpr("id AS document_id", "struct(period_id, journal_id) AS header")
+    amounts = lines.selectExpr("document_id", "1 AS line", "debit", "credit")
+    arrivals = headers.unionByName(amounts, allowMissingColumns=True).dropna(subset="document_id")
+    status = """CASE WHEN header IS NULL THEN 'no_header'
+                     WHEN n_lines = 0 THEN 'no_lines' ELSE 'matched' END"""
     assembled = (
         arrivals.groupBy("document_id")
         .agg(
@@ -41,7 +39,8 @@ def assemble_documents(
     )
 
     def apply(changed: DataFrame, batch_id: int) -> Changes:
-        return Changes(append={DOCUMENT_VERSIONS: changed.selectExpr("*", f"{batch_id}L AS version")})
+        versions = changed.withColumn("version", F.lit(batch_id).cast("long"))
+        return Changes(append={DOCUMENT_VERSIONS: versions})
 
     return start_job("assemble_documents", assembled, store, apply, trigger)
 

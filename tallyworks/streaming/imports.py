@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.amounts import debit_and_credit, debit_credit_split
+from tallyworks.functions.amounts import debit_and_credit, debit_credit_split, summed_counts
 from tallyworks.functions.parsing import parse_amount
 from tallyworks.ingest import screening
 from tallyworks.ingest.quarantine import QUARANTINE, quarantined
@@ -50,11 +50,14 @@ def import_ledger(
 
     def apply(batch: DataFrame, _: int) -> Changes:
         arrived, headers = rows_and_summaries(store.spark, batch)
-        screened = materialize(screening.screen_general_ledger(arrived, headers, known, exclude_years))
+        screened = materialize(
+            screening.screen_general_ledger(arrived, headers, known, exclude_years)
+        )
         lines = screening.accepted(screened).select(
             "pos", "header_pos", "period_id", "dt", "account_id", "party_id", "debit", "credit"
         )
-        return Changes(append={IMPORTED_LINES: lines, QUARANTINE: quarantined(screened, GENERAL_LEDGER)})
+        rejected = quarantined(screened, GENERAL_LEDGER)
+        return Changes(append={IMPORTED_LINES: lines, QUARANTINE: rejected})
 
     kept = as_feed(records, GENERAL_LEDGER).where(~screening.in_excluded_year(exclude_years))
     stream = with_running_summary(kept, screening.DOCUMENT_KEY, screening.header_aggregates())
@@ -105,8 +108,5 @@ def _branch_totals(store: TableStore, log: DataFrame, records: DataFrame) -> Dat
     return (
         with_stored(store, BRANCH_TOTALS, added)
         .groupBy("branch")
-        .agg(
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-            *debit_and_credit(),
-        )
+        .agg(*summed_counts(*counts), *debit_and_credit())
     )

@@ -1,7 +1,7 @@
 """Monthly account totals and KPIs that follow a stream of ledger lines, in any order of arrival.
 
 The stored table is the state: each batch is added to it. That keeps the join with the documents
-in an ordinary batch query, where Spark can split a very long document; in a stateful query it can't.
+in an ordinary batch query, where Spark can split a very long document over several tasks.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def kpis(
 
     def apply(batch: DataFrame, _: int) -> Changes:
         earned = (
-            F.when(in_classes(classes), -F.col("net")).alias(name) for name, classes in series.items()
+            F.when(in_classes(classes), -F.col("net")).alias(name)
+            for name, classes in series.items()
         )
         relevant = _postings(batch, documents).where(in_classes(sales + cost_of_sales + result))
         sums = (

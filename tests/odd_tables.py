@@ -26,11 +26,13 @@ ACCOUNTS = [*LISTED_ACCOUNTS, " 700000", "61", "70é😀", "69999X", "001000"]
 LISTED_PARTIES = ["", "HOT", "a", "A", "a ", "é", "￿", "😀", *(f"P{n}" for n in range(40))]
 PARTIES = [*LISTED_PARTIES[:14], "UNLISTED"]
 JOURNALS = ["SAL", "PUR", "PU2", "BNK", ""]
-TEXTS = ["", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "Größe 😀"]
+TEXTS = ["", " padded ", 'a "quote", too', "two\nlines", "cr\r\nlf\r", "back\\slash\\", "Größe 😀"]
 PERIODS = [202111, 202112, 202113, 202201, 202207, 202211, 202401, 202406, 202407, 202412, 202507]
 AMOUNTS = ["0", "0.05", "10", "10", "20", "30", "99.99", "100", "-20", "2500", "5000", "90000.01"]
+FILE_NAMES = ["north/a.csv", "north/b/c.csv", "loose.csv", "/"]
 NAME_STEMS = ["Brasserie Nord", "Müller Söhne", "Seven Ch", "Eight Cha", "😀 Emoji Trade", "- . -"]
 
+YEARS = ["2019", "+02019", "2021", "2022", " 2022", "2023", "2024"]
 INTEGERS = ["1", "2", "02", " 3 ", "+4", "0", "13", "-1", "2147483647"]
 NOT_INTEGERS = ["", " ", "7.0", "Q3", "2147483648", "٣", "1_0", "5\n", "\t5"]
 NUMBERS = ["1", "-2.5", ".5", "7.", " +3.14 ", "0.005", "-0.005", "0.004", "1e2", "-1.5E-1", "0"]
@@ -66,7 +68,8 @@ class OddTables:
         letters = list(self.random.choice(NAME_STEMS))
         for _ in range(self.random.randrange(3)):
             place = self.random.randrange(len(letters))
-            letters[place : place + self.random.randrange(2)] = self.random.choice(["", "x", "Ü", "."])
+            typo = self.random.choice(["", "x", "Ü", "."])
+            letters[place : place + self.random.randrange(2)] = typo
         return self.pick(["".join(letters)])
 
     def journal(self):
@@ -74,7 +77,10 @@ class OddTables:
 
     def account(self):
         flags = [True, False]
-        return [(id, self.pick(flags), None, self.pick(TEXTS), self.pick(TEXTS)) for id in LISTED_ACCOUNTS]
+        return [
+            (id, self.pick(flags), None, self.pick(TEXTS), self.pick(TEXTS))
+            for id in LISTED_ACCOUNTS
+        ]
 
     def party(self):
         flags, categories = [True, True, False], ["GROUP", "SHOP", "shop ", ""]
@@ -113,7 +119,7 @@ class OddTables:
             "aistitle": (["true", "True", "1", "TRUE", "0"],),
             "ccustype": (["C", "c", "C ", "S"],),
             "csuptype": (["S", "s", "C"],),
-            "hyear": (["2019", "+02019", "2021", "2022", " 2022", "2023", "2024"], None, ["0", "2022.0"]),
+            "hyear": (YEARS, None, ["0", "2022.0"]),
             "hmonth": (INTEGERS, None, NOT_INTEGERS),
             "hdbk": (JOURNALS, "SAL"),
             "hdocno": ([*INTEGERS, *map(str, range(self.size // 100))], "1", NOT_INTEGERS),
@@ -135,7 +141,8 @@ class OddTables:
         names = [name.upper() for name in FIELDS[GENERAL_LEDGER]]
         names += self.random.choice([[], ["EXTRA"], ["HID"], ['"HREM"', '"a,\nb"']])
         self.random.shuffle(names)
-        pieces = [*NUMBERS, "x", '"a,b"', '"say ""hi"""', '"two\r\nlines"', 'in"side', '"shut"tail"', "\\"]
+        pieces = [*NUMBERS, "x", '"a,b"', '"say ""hi"""', '"two\r\nlines"']
+        pieces += ['in"side', '"shut"tail"', "\\"]
         lines = [",".join(names[self.random.random() < 0.15 :])]
         for _ in range(self.random.randrange(6)):
             width = self.random.choice([0, 1, 5, len(names), len(names), len(names) + 2])
@@ -146,7 +153,7 @@ class OddTables:
     def files(self):
         rows = []
         for id in self.ids(self.size // 20):
-            file = self.random.choice(["north/a.csv", "north/b/c.csv", "loose.csv", "/"]), self.csv_text()
+            file = self.random.choice(FILE_NAMES), self.csv_text()
             resend = rows and self.random.random() < 0.3
             rows.append((id, *(self.random.choice(rows[:3])[1:] if resend else file)))
         return rows

@@ -8,20 +8,22 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.model import BOOK_TABLES, SCHEMAS, Model
+from tallyworks.session import small_table
 
 
 def frame(spark: SparkSession, schema: StructType | str, records: Iterable) -> DataFrame:
     """A DataFrame from tuples, or from mappings in which missing columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [each if isinstance(each, Mapping) else dict(zip(schema.names, each)) for each in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    tuples = (
+        tuple(map(each.get, schema.names)) if isinstance(each, Mapping) else each
+        for each in records
+    )
+    return small_table(spark, tuples, schema)
 
 
 def books(spark: SparkSession, **tables: Iterable[Mapping]) -> Model:
@@ -71,7 +73,8 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert len(found) == len(expected)
     for got, wanted in zip(found, expected):
         assert got == tuple(
-            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+            for value in wanted
         )
 
 
@@ -84,11 +87,14 @@ def executed_plan(result: DataFrame) -> str:
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

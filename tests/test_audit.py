@@ -20,9 +20,10 @@ def test_planted_oddities_rank_first_and_are_explained(spark):
         account = "620000" if id == 1001 or id >= 2000 else "604000"
         history += [line(id, account, amount), line(id, "440000", -amount)]
 
-    model = books(spark, document=[{"id": id, **row} for id, row in documents.items()], history=history)
-    ranked = unusual_documents(model)
-    assert rows(ranked.where("journal_id = 'PUR' AND journal_rank <= 4"), "document_id", "trait", "value") == [
+    headers = [{"id": id, **row} for id, row in documents.items()]
+    ranked = unusual_documents(books(spark, document=headers, history=history))
+    top = ranked.where("journal_id = 'PUR' AND journal_rank <= 4")
+    assert rows(top, "document_id", "trait", "value") == [
         (1000, "amount", "from 316227"),
         (1001, "account", "debit 62"),
         (1002, "months_late", "6"),
@@ -55,7 +56,7 @@ def test_a_reversal_names_the_latest_entry_with_exactly_the_opposite_effect(spar
     model = books(
         spark,
         document=[{"dt": date(2024, 1, 1) + timedelta(day)} for day, _ in entries.values()],
-        history=[line(id, *posting) for id, (_, nets) in entries.items() for posting in nets.items()],
+        history=[line(id, *each) for id, (_, nets) in entries.items() for each in nets.items()],
     )
     assert rows(reversed_documents(model)) == [(3, 1, 5, 10), (4, 2, 31, 10)]
 

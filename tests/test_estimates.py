@@ -41,7 +41,7 @@ def test_active_parties_are_within_five_percent(model):
         if account is None and party is not None and period_of.get(document) is not None
     ]
     found = rows(estimates.active_parties(model))
-    assert {period: n_lines for period, n_lines, *_ in found} == Counter(period for period, _ in seen)
+    assert dict(row[:2] for row in found) == Counter(period for period, _ in seen)
     for period, _, *estimated in found:
         for estimate, start in zip(estimated, (period, period // 100 * 100, period - 99)):
             exact = len({party for month, party in seen if start <= month <= period})
@@ -67,7 +67,8 @@ def test_quantiles_are_real_sizes_at_nearly_the_right_rank(model):
 
 
 def test_busiest_pairs_are_all_found_and_exactly_counted(model):
-    counts = Counter(pair for pair in rows(model.history, "account_id", "party_id") if None not in pair)
+    pairs = rows(model.history, "account_id", "party_id")
+    counts = Counter(pair for pair in pairs if None not in pair)
     lines = counts.total()
     expected = sorted((*pair, n, lines) for pair, n in counts.items() if n > 0.002 * lines)
     assert rows(estimates.busiest_pairs(model.history)) == expected

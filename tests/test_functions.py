@@ -71,33 +71,39 @@ def test_only_real_months_have_an_end(spark):
 
 
 def test_a_year_earlier_means_the_same_month_not_the_previous_row(spark):
-    series = [(None, 9), (-(2**31), 8), (202001, 1), (202002, None), (202101, 3), (202102, 4), (202301, 5)]
+    series = [(None, 9), (-(2**31), 8), (202001, 1), (202002, None)]
+    series += [(202101, 3), (202102, 4), (202301, 5)]
     compared = frame(spark, "period_id int, value int", series).select(
         "period_id", periods.a_year_earlier("value")
     )
     assert [earlier for _, earlier in rows(compared)] == [0, 0, 0, 0, 1, 0, 0]
 
 
+def fractions(spark, pairs):
+    return frame(spark, "top decimal(26,2), bottom decimal(26,2)", pairs).repartition(2)
+
+
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
     draw = random.Random(1)
     cents = [(draw.randint(-(10**12), 10**12), draw.randint(100, 10**9)) for _ in range(300)]
     cents += [(12345, 100000), (-12345, 100000), (12345 * 10**15 - 1, 10**20), (1, -20000), (0, 5)]
     pairs = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in cents]
-    given = frame(spark, "top decimal(26,2), bottom decimal(26,2)", pairs)
+    given = fractions(spark, pairs)
     for top, bottom, found in given.select("*", amounts.ratio(given.top, given.bottom)).collect():
-        assert found == Context(prec=60).divide(top, bottom).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        exact = Context(prec=60).divide(top, bottom)
+        assert found == exact.quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
 
 def test_a_ratio_without_a_divisor_is_null(spark):
     pairs = [(Decimal(1), Decimal(0)), (Decimal(1), None), (None, Decimal(1))]
-    given = frame(spark, "top decimal(26,2), bottom decimal(26,2)", pairs)
+    given = fractions(spark, pairs)
     assert rows(given.select(amounts.ratio(given.top, given.bottom))) == [(None,)] * 3
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("top", ["1000000000.00", "123456789012345678901234.56"])
 def test_a_ratio_too_large_for_a_kpi_fails(spark, top, ansi):
-    given = frame(spark, "top decimal(26,2), bottom decimal(26,2)", [(Decimal(top), Decimal("0.01"))])
+    given = fractions(spark, [(Decimal(top), Decimal("0.01"))])
     with settings_of(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(PySparkException, match="too large for a KPI"):
             given.select(amounts.ratio(given.top, given.bottom)).collect()

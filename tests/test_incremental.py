@@ -8,7 +8,8 @@ from tests.support import assert_matches_sql, books, frame, line, rows
 
 
 def test_party_table_doesnt_depend_on_where_batches_are_cut(spark, odd_tables):
-    assert_matches_sql(jobs.upsert_parties(spark, odd_tables, batches=4), odd_tables, CURRENT_PARTIES_SQL)
+    merged = jobs.upsert_parties(spark, odd_tables, batches=4)
+    assert_matches_sql(merged, odd_tables, CURRENT_PARTIES_SQL)
 
 
 def test_repeated_and_overlapping_party_batches_count_once(spark, store):

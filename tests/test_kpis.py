@@ -81,7 +81,8 @@ def test_each_side_has_its_own_meaning_of_the_amount_columns(model):
 
 def test_a_filter_can_look_into_other_tables_of_the_same_model(spark, model):
     spark.range(0).createOrReplaceTempView("account")
-    rent = only(cost_total={"account_filter": "account_id IN (SELECT id FROM account WHERE name = 'Rent')"})
+    named_rent = "account_id IN (SELECT id FROM account WHERE name = 'Rent')"
+    rent = only(cost_total={"account_filter": named_rent})
     assert rows(with_kpis(model, rent).kpidata, "period_id", "value") == [(202107, 100)]
 
 
@@ -97,7 +98,8 @@ def test_own_kpis_follow_the_standard_ones_and_can_build_on_each_other(model):
 
     settings = only(
         first=own(
-            "SELECT period_id, count(*) / :parts, 'unused' FROM v_history WHERE {{ lines }} GROUP BY 1",
+            """SELECT period_id, count(*) / :parts, 'unused'
+               FROM v_history WHERE {{ lines }} GROUP BY period_id""",
             parts=3,
             lines="journal_id = 'BNK'",
         ),
@@ -119,7 +121,7 @@ def test_own_kpis_follow_the_standard_ones_and_can_build_on_each_other(model):
         ("financial.unheard", "SELECT 202201, 1", ModelError, "not in the catalogue"),
         ("financial.liquidity", "SELECT 202201", ConfigError, "a period and a value"),
         ("financial.liquidity", "SELECT 202201, {{value}}", ConfigError, "parameter value"),
-        ("financial.liquidity", "SELECT 202201, id FROM history", PySparkException, "several values"),
+        ("financial.liquidity", "SELECT 202201, id FROM history", PySparkException, "several"),
     ],
 )
 def test_unsound_own_kpis_are_refused(model, kpi_id, sql, error, message):

@@ -19,7 +19,8 @@ from tallyworks.sources.books import read_books
 from tests.support import books, line, rows, run_sql
 
 BILL_LINES = """
-SELECT h.id, account_id[:3], period_id FROM book_history h JOIN book_documents d ON d.id = document_id
+SELECT h.id, account_id[:3], period_id
+FROM book_history h JOIN book_documents d ON d.id = document_id
 WHERE party_id IS NOT NULL AND regexp_matches(account_id, '^6[01].') AND period_id IS NOT NULL
 """
 
@@ -72,7 +73,8 @@ def test_every_new_bill_line_gets_a_class_that_its_own_account_cannot_sway(spark
 
     rebooked = F.when(F.col("id").isin([id for id, _ in new]), "619").otherwise(F.col("account_id"))
     altered = model.replace(history=model.history.withColumn("account_id", rebooked))
-    assert [row[2] for row in rows(suggest_cost_class(altered, 202400))] == [row[2] for row in found]
+    again = rows(suggest_cost_class(altered, 202400))
+    assert [row[2:] for row in again] == [row[2:] for row in found]
 
 
 def test_settlement_predictions_beat_the_overall_median(spark, realistic):
@@ -103,13 +105,15 @@ def test_a_prediction_doesnt_know_how_the_settlement_ended(spark):
             for index in range(2 * len(spans))
         ],
     )
-    assert rows(predict_settlement_days(model, date(2024, 1, 1)), "predicted_days") == [(10,), (10,)]
+    found = predict_settlement_days(model, date(2024, 1, 1))
+    assert rows(found, "predicted_days") == [(10,), (10,)]
 
 
 def test_without_a_past_nothing_is_predicted(spark, odd_tables):
     model = read_books(spark, odd_tables)
-    assert set(rows(suggest_cost_class(model, 0), "predicted_class", "confidence")) == {(None, None)}
-    assert set(rows(predict_settlement_days(model, date(1990, 1, 1)), "predicted_days")) == {(None,)}
+    classes, days = suggest_cost_class(model, 0), predict_settlement_days(model, date(1990, 1, 1))
+    assert set(rows(classes, "predicted_class", "confidence")) == {(None, None)}
+    assert set(rows(days, "predicted_days")) == {(None,)}
     assert rows(forecast_account_movements(model, 1990)) == []
     assert rows(customer_segments(model, date(1990, 1, 1))) == []
 
@@ -119,7 +123,7 @@ def test_the_budget_beats_repeating_last_year(spark, sample_tables):
     booked = {(account, period): net for account, period, net in run_sql(folder, MOVEMENTS)[1]}
     found = rows(jobs.forecast_account_movements(spark, folder))
 
-    repeated = sum(abs(actual - booked.get((id, period - 100), 0)) for id, period, actual, _ in found)
+    repeated = sum(abs(net - booked.get((id, period - 100), 0)) for id, period, net, _ in found)
     assert sum(abs(float(actual) - forecast) for *_, actual, forecast in found) < repeated
 
     actuals, errors = Counter(), Counter()
@@ -137,10 +141,9 @@ def test_the_budget_extends_steady_growth_whatever_the_year_brings(spark):
         document=[{"id": period, "period_id": period} for period in periods],
         history=[line(period, "610000", monthly[period // 100]) for period in periods],
     )
-    assert rows(forecast_account_movements(model, 2024)) == [
-        ("610000", period, 5, pytest.approx(130, rel=0.3)) for period in periods[-12:]
-    ]
-    assert forecast_account_movements(model, 2024).agg(F.sum("forecast")).first()[0] == pytest.approx(1560)
+    found = rows(forecast_account_movements(model, 2024))
+    assert found == [("610000", period, 5, pytest.approx(130, rel=0.3)) for period in periods[-12:]]
+    assert sum(forecast for *_, forecast in found) == pytest.approx(12 * 130, abs=12 * 0.005)
 
 
 def test_every_account_with_a_past_gets_twelve_finite_forecasts(spark, odd_tables):

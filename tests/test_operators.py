@@ -102,7 +102,8 @@ def test_a_summary_must_have_the_key_types_of_its_rows(spark):
 
 def test_calendar_is_filled_from_the_first_step_of_each_series(spark):
     calendar = frame(spark, "year int", [(2019,), (2021,), (2022,), (2030,)])
-    series = frame(spark, "key string, year int, n int", [("a", 2019, 1), ("a", 2022, 2), ("b", 2030, 3)])
+    sparse = [("a", 2019, 1), ("a", 2022, 2), ("b", 2030, 3)]
+    series = frame(spark, "key string, year int, n int", sparse)
     assert rows(fill_calendar(series, ["key"], calendar)) == [
         ("a", 2019, 1),
         ("a", 2021, 0),

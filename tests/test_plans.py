@@ -106,6 +106,7 @@ def test_a_hot_document_key_is_split_over_tasks_on_import(spark):
     ids = spark.range(5).selectExpr("string(id)")
     with settings_of(spark, AS_IF_HUGE):
         headers = screening.document_headers(records, [])
-        screened = screening.screen_general_ledger(records, headers, screening.KnownIds(ids, ids), [])
+        known = screening.KnownIds(ids, ids)
+        screened = screening.screen_general_ledger(records, headers, known, [])
         plan = executed_plan(screened.select("pos", "period_id"))
     assert any("hdocno" in join for join in split_joins(plan))

@@ -122,7 +122,7 @@ def test_control_totals_cover_both_ledgers(small_firm):
     assert rows(july) == [(202107, 2, 1, 2, 4, 1, 2100, 1100)]
 
 
-def test_faulty_records_go_to_quarantine_and_leave_no_trace_in_the_model(spark, small_firm, tmp_path):
+def test_faulty_records_go_to_quarantine_and_not_into_the_model(spark, small_firm, tmp_path):
     store = refresh.run_from_config(spark, str(write_export(tmp_path, FAULTS)))
     assert rows(store.read(QUARANTINE), "feed", "pos", "reason", "record.hamount") == [
         (ACCOUNTS, 12, "repeated_id", None),
@@ -170,7 +170,8 @@ def test_work_on_an_export_that_has_since_changed_is_not_resumed(spark, tmp_path
 
 
 def test_command_line_refreshes_and_queries(spark, tmp_path, capsys, caplog):
-    config = write_export(tmp_path, views={"buyers": "SELECT DISTINCT party_name FROM v_history_customer"})
+    buyers = "SELECT DISTINCT party_name FROM v_history_customer"
+    config = write_export(tmp_path, views={"buyers": buyers})
     with caplog.at_level(logging.INFO, "tallyworks"):
         assert main(["refresh", str(config)]) == 0
     assert "KPI financial.margin.net: calculated" in caplog.text
@@ -181,6 +182,16 @@ def test_command_line_refreshes_and_queries(spark, tmp_path, capsys, caplog):
     assert 'Café "Nord", SA' in capsys.readouterr().out
 
 
+def test_command_line_runs_any_job_on_a_stored_model(spark, small_firm, tmp_path, capsys):
+    assert main(["jobs"]) == 0
+    assert "unbalanced_documents" in capsys.readouterr().out
+
+    output = str(tmp_path / "result")
+    assert main(["run", "unbalanced_documents", small_firm.root, "--output", output]) == 0
+    assert rows(spark.read.parquet(output), "document_id", "difference") == [(5, 300), (6, 40)]
+    assert main(["run", "unbalanced_documents", small_firm.root, "--target", output]) == 1
+
+
 def test_command_line_signals_a_failed_run_and_writes_nothing(spark, tmp_path):
     assert main(["refresh", str(tmp_path / "absent.yaml")]) == 1
     assert main(["refresh", str(write_export(tmp_path, v_history_cost={}))]) == 1

@@ -48,7 +48,8 @@ def test_collective_payments_and_instalments_are_found(spark):
 def test_proposals_are_disjoint_open_and_net_to_zero(spark, odd_tables):
     # With credits tripled, few items pair off and many runs compete for the same ones.
     model = read_books(spark, odd_tables)
-    model = model.replace(history=model.history.withColumn("credit", F.expr("credit * 3").cast(AMOUNT)))
+    tripled = F.expr("credit * 3").cast(AMOUNT)
+    model = model.replace(history=model.history.withColumn("credit", tripled))
     items = {item.id: item for item in dated_items(model).collect()}
     found = proposals(match_split_payments(model))
     assert found

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from tallyworks.errors import ConfigError, ModelError, StoreError
 from tallyworks.model import BOOK_TABLES
-from tallyworks.plans.storage import REJECTED_LINES, adopt_tables, open_model
+from tallyworks.plans.adoption import REJECTED_LINES, adopt_tables
+from tallyworks.plans.storage import open_model
 from tallyworks.session import shared_folder
 from tallyworks.sources.database import open_database
 from tallyworks.sources.store import TableStore
@@ -26,6 +27,13 @@ def test_tables_change_together_and_earlier_releases_stay_readable(spark, store)
     assert [rows(spark.read.parquet(path)) for path in store.unused_folders()] == [[(0,), (1,)]]
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, store):
+    for start in range(2):
+        store.save(append={"a": spark.range(start, start + 1)})
+    store.compact("a")
+    assert (rows(store.read("a")), len(store.tables["a"].folders)) == ([(0,), (1,)], 1)
+
+
 def test_a_failed_write_publishes_nothing(spark, store):
     store.save({"a": spark.range(1)})
     failing = spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id")
@@ -58,12 +66,14 @@ def test_an_empty_store_says_what_it_lacks(store):
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get("spark.checkpoint.dir"))
+    folder = settings.get("spark.checkpoint.dir")
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_never_falls_back_on_this_machine():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
     with pytest.raises(ConfigError, match="JDBC URL"):
@@ -76,7 +86,12 @@ def handed_over(spark):
         spark,
         account=[{"id": "6"}],
         document=[{"journal_id": "unlisted"}],
-        history=[line(1, "6", 1), line(None, None, 2), line(9, "7", 4), line(1, "6", 8, party_id="")],
+        history=[
+            line(1, "6", 1),
+            line(None, None, 2),
+            line(9, "7", 4),
+            line(1, "6", 8, party_id=""),
+        ],
     )
     return {table: model.table(table) for table in BOOK_TABLES}
 
@@ -110,7 +125,8 @@ def test_values_survive_the_trip_through_a_database(spark):
         (2, "", Decimal("-0.01"), date(1999, 1, 1), False),
         (2**62, None, None, None, None),
     ]
-    table = frame(spark, "id bigint, text string, amount decimal(15,2), dt date, flag boolean", given)
+    schema = "id bigint, text string, amount decimal(15,2), dt date, flag boolean"
+    table = frame(spark, schema, given)
     database = open_database(spark)
     database.replace("trip", table.limit(1))
     database.replace("trip", table)
