@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.keyed import join_summary
 
+_BLOCK = 100
+
 
 def plain_name() -> Column:
     """``name`` without ASCII case, spaces and punctuation. Other characters stay as they are."""
@@ -37,13 +39,32 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     by a replacement if the same cut leaves the same rest, and by an insertion if one is a rest of
     the other. The names are distinct, so a rest is shared by at most one per cut and character.
     """
-    rest = F.expr("IF(cut = 0, plain, overlay(plain, '', cut, 1))")
-    rests = names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("plain")))).select(
-        "first_id", "cut", F.unhex(F.sha2(rest, 256)).alias("rest")
-    )
     same_rest = Window.partitionBy("rest").orderBy("cut")
     shorter = F.min(F.when(F.col("cut") == 0, F.col("first_id"))).over(same_rest)
     same_cut = F.min("first_id").over(same_rest.rangeBetween(0, 0))
-    return rests.select("first_id", F.array(shorter, same_cut).alias("others")).select(
-        F.col("first_id").alias("a"), F.explode("others").alias("b")
+    linked = _rests(names).select("first_id", F.array(shorter, same_cut).alias("others"))
+    return linked.select(F.col("first_id").alias("a"), F.explode("others").alias("b"))
+
+
+def _rests(names: DataFrame) -> DataFrame:
+    """A digest of what each ``cut`` leaves of each name.
+
+    A long name is cut a block at a time, with one digest for everything around the block, so that
+    it isn't copied whole once per character.
+    """
+
+    def around(width: int) -> str:
+        return f"sha2(start || ' ' || overlay(plain, '', start + 1, {width}), 256)"
+
+    blocks = names.selectExpr("*", f"explode(sequence(0, length(plain), {_BLOCK})) AS start")
+    rest = f"IF(cut = 0, uncut || left(block, {_BLOCK}), once_cut || overlay(block, '', cut, 1))"
+    return (
+        blocks.selectExpr(
+            "first_id",
+            f"substr(plain, start + 1, {_BLOCK + 1}) AS block",
+            f"{around(_BLOCK)} AS uncut",
+            f"{around(_BLOCK + 1)} AS once_cut",
+        )
+        .selectExpr("*", f"explode(sequence(0, least({_BLOCK}, length(block)))) AS cut")
+        .selectExpr("first_id", "cut", f"unhex(sha2({rest}, 256)) AS rest")
     )

@@ -49,9 +49,9 @@ def unusual_documents(model: Model) -> DataFrame:
         .selectExpr(
             *_DOCUMENT,
             "round(aggregate(findings.excess, 0D, (sum, excess) -> sum + excess), 6) AS score",
-            "array_max(findings).trait AS trait",
-            "array_max(findings).value AS value",
+            "array_max(filter(findings, finding -> finding.excess > 1e-6)) AS rarest",
         )
+        .select(*_DOCUMENT, "score", "rarest.trait", "rarest.value")
     )
     return running_sums(
         scores, ["journal_id"], [F.desc("score"), "document_id"], {"journal_rank": F.lit(1)}

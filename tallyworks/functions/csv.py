@@ -13,9 +13,9 @@ _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def with_plain_line_ends(text: Column | str) -> Column:
+def with_plain_line_ends(text: Column) -> Column:
     """The text with LF in place of CRLF and of a lone CR. The other functions expect this."""
-    return F.regexp_replace(text, r"\r\n?", "\n")
+    return F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
 
 
 def first_record(text: Column) -> Column:

@@ -9,11 +9,12 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.config import EXCLUDED_YEARS
 from tallyworks.ingest import ledger, screening
 from tallyworks.ingest.masters import MASTER_TABLES, import_master
-from tallyworks.ingest.quarantine import QUARANTINE, quarantined
+from tallyworks.ingest.quarantine import QUARANTINE, quarantined, with_other_feeds
 from tallyworks.ingest.screening import KnownIds
 from tallyworks.reports.balances import trial_balance_of
 from tallyworks.sources import csv_texts
@@ -21,12 +22,14 @@ from tallyworks.sources.feeds import (
     ACCOUNTS,
     GENERAL_LEDGER,
     JOURNALS,
+    LEDGER_FEEDS,
     PARTIES,
     SUBLEDGER,
+    Feeds,
     read_feed_files,
     read_feeds,
 )
-from tallyworks.sources.store import open_store
+from tallyworks.sources.store import TableStore, open_store
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +63,8 @@ def import_parties(spark: SparkSession, folder: str, target: str | None = None)
 def _store_master(spark: SparkSession, folder: str, target: str | None, feed: str) -> DataFrame:
     imported = import_master(read_feeds(spark, folder)[feed], feed)
     store = open_store(spark, target)
-    store.save({MASTER_TABLES[feed]: imported.table, QUARANTINE: imported.rejected})
+    rejected = with_other_feeds(store, imported.rejected, feed)
+    store.save({MASTER_TABLES[feed]: imported.table, QUARANTINE: rejected})
     return store.read(MASTER_TABLES[feed])
 
 
@@ -84,13 +88,8 @@ def import_account_history(
     exclude_years: Collection[int] = EXCLUDED_YEARS,
 ) -> DataFrame:
     """Store the general ledger, and return its lines with the record each one came from."""
-    feeds = read_feeds(spark, folder)
-    records = feeds[GENERAL_LEDGER]
-    general = ledger.import_general_ledger(records, KnownIds.in_feeds(feeds), exclude_years)
-    records_read = records.count()
-    notes = {"records_read": {GENERAL_LEDGER: records_read}}
-    open_store(spark, target).save(general.tables(), notes=notes)
-    log.info("Read %d records from %s", records_read, GENERAL_LEDGER)
+    store = open_store(spark, target)
+    general = _store_general_ledger(store, read_feeds(spark, folder), exclude_years)
     return general.lines.select(
         "id", "pos", "document_id", "period_id", "account_id", "party_id", *_AMOUNTS_AND_TALLY
     )
@@ -103,13 +102,10 @@ def import_party_history(
     exclude_years: Collection[int] = EXCLUDED_YEARS,
 ) -> DataFrame:
     """Append the sub-ledger to the general ledger, and return its lines with their documents."""
-    feeds = read_feeds(spark, folder)
-    known = KnownIds.in_feeds(feeds)
-    store = open_store(spark, target)
-    general = ledger.import_general_ledger(feeds[GENERAL_LEDGER], known, exclude_years)
-    store.save(general.tables())
+    store, feeds = open_store(spark, target), read_feeds(spark, folder)
+    general = _store_general_ledger(store, feeds, exclude_years)
     added = ledger.import_subledger(
-        feeds[SUBLEDGER], general.headers, general.last_ids, known, exclude_years
+        feeds[SUBLEDGER], general.headers, general.last_ids, KnownIds.in_feeds(feeds), exclude_years
     )
     store.save(append=added.tables())
 
@@ -120,6 +116,19 @@ def import_party_history(
     )
 
 
+def _store_general_ledger(
+    store: TableStore, feeds: Feeds, exclude_years: Collection[int]
+) -> ledger.LedgerImport:
+    """Replace the stored documents and lines, and so any sub-ledger that was appended to them."""
+    records = feeds[GENERAL_LEDGER]
+    general = ledger.import_general_ledger(records, KnownIds.in_feeds(feeds), exclude_years)
+    rejected = {QUARANTINE: with_other_feeds(store, general.rejected, *LEDGER_FEEDS)}
+    records_read = records.count()
+    store.save(general.tables() | rejected, notes={"records_read": {GENERAL_LEDGER: records_read}})
+    log.info("Read %d records from %s", records_read, GENERAL_LEDGER)
+    return general
+
+
 def quarantine_ledger_records(
     spark: SparkSession,
     folder: str,
@@ -134,8 +143,8 @@ def quarantine_ledger_records(
     parties = screening.screen_subledger(feeds[SUBLEDGER], headers, known, exclude_years)
     rejected = quarantined(general, GENERAL_LEDGER).union(quarantined(parties, SUBLEDGER))
     store = open_store(spark, target)
-    store.save({QUARANTINE: rejected})
-    return store.read(QUARANTINE).drop("record")
+    store.save({QUARANTINE: with_other_feeds(store, rejected, *LEDGER_FEEDS)})
+    return store.read(QUARANTINE).where(F.col("feed").isin(*LEDGER_FEEDS)).drop("record")
 
 
 def feeds_to_trial_balance(

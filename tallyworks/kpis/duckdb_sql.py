@@ -141,15 +141,17 @@ SELECT *, {quotient("quick_assets", "current_liabilities")} AS quick_ratio FROM
 """
 
 KPI_BREAKDOWN_SQL = f"""
-WITH {POSTINGS}
-SELECT 'financial.' || name AS kpi_id, c.period_id, account_id,
-    {total("direction * net", "p.period_id = c.period_id")} AS amount,
-    {total("direction * net", "p.period_id < c.period_id")} AS amount1,
-    {total("direction * if(p.period_id = c.period_id, net, -net)")} AS change
-FROM (SELECT DISTINCT period_id FROM book_documents) c
-JOIN postings p ON p.period_id IN (c.period_id, c.period_id - 100)
-JOIN {SUM_RULES} ON regexp_matches(account_id, accounts)
-WHERE name NOT IN ('assets', 'liabilities') GROUP BY ALL
+WITH {POSTINGS},
+parts AS (
+    SELECT 'financial.' || name AS kpi_id, period_id, account_id, {total("direction * net")} AS part
+    FROM postings JOIN {SUM_RULES} ON regexp_matches(account_id, accounts)
+    WHERE name NOT IN ('assets', 'liabilities') GROUP BY ALL
+)
+SELECT kpi_id, period_id, account_id, coalesce(a.part, 0) AS amount, coalesce(b.part, 0) AS amount1,
+    (amount - amount1)::DECIMAL(26, 2) AS change
+FROM parts a FULL JOIN (SELECT * REPLACE (period_id + 100 AS period_id) FROM parts) b
+    USING (kpi_id, period_id, account_id)
+WHERE period_id IN (SELECT period_id FROM book_documents)
 """
 
 _TRAILING = "p.period_id > c.period_id - 100"

@@ -11,6 +11,7 @@ from tallyworks.config import STANDARD_SETTINGS, Settings, account_filter
 from tallyworks.kpis import breakdown, calculation, series
 from tallyworks.kpis.catalogue import Query
 from tallyworks.kpis.custom import with_kpis
+from tallyworks.plans.storage import report_notes
 from tallyworks.sources.books import read_books
 from tallyworks.sources.store import open_store
 
@@ -64,7 +65,7 @@ def calculate_kpis(
     """Calculate the enabled monthly KPIs, and replace the stored catalogue and values with them."""
     model = with_kpis(read_books(spark, folder), settings)
     store = open_store(spark, target)
-    store.save({"kpi": model.kpi, "kpidata": model.kpidata})
+    store.save({"kpi": model.kpi, "kpidata": model.kpidata}, notes=report_notes(settings))
     return store.read("kpidata")
 
 

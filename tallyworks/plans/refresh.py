@@ -123,8 +123,7 @@ class Refresh:
 
     def publish(self) -> dict[str, str]:
         """Step 4: calculate the KPIs, make sure that every report compiles, and go live."""
-        if not self._is_done(3):
-            raise FeedError("Both ledgers must be loaded before the model is published")
+        self._require(3)
         model = with_kpis(Model(self._draft.read), self.settings)
         self._draft.save({"kpi": model.kpi, "kpidata": model.kpidata})
         names = register_model(Model(self._draft.read), self.settings)
@@ -139,7 +138,12 @@ class Refresh:
         log.info("Published release %d at %s", self.store.release, self.store.root)
         return names
 
+    def _require(self, step: int) -> None:
+        if self._draft.notes.get("step", 0) < step:
+            raise StoreError(f"Step {step} of the refresh hasn't been done yet")
+
     def _is_done(self, step: int) -> bool:
+        self._require(step - 1)
         return self._draft.notes.get("step", 0) >= step
 
     def _known(self) -> KnownIds:

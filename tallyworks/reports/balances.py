@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.accounts import account_class
@@ -90,7 +90,7 @@ def chart_rollup(model: Model) -> DataFrame:
         .agg(F.count("*").alias("n"), *debit_and_credit())
     )
     rolled_up = (
-        per_account.withColumn("account_id", F.explode(_prefixes("posted_to")))
+        _with_each_prefix(per_account, "posted_to", "account_id")
         .groupBy("account_id", "period_year")
         .agg(
             F.sum("n").alias("n_lines"),
@@ -105,9 +105,7 @@ def chart_rollup(model: Model) -> DataFrame:
 
 def chart_parents(account: DataFrame) -> DataFrame:
     """Each ``account_id`` with its ``parent_id``: the longest other id that it starts with."""
-    candidates = account.select(
-        F.col("id").alias("account_id"), F.explode(_prefixes("id")).alias("prefix")
-    )
+    candidates = _with_each_prefix(account.selectExpr("id AS account_id"), "account_id", "prefix")
     ancestors = candidates.join(account.selectExpr("id AS prefix"), "prefix", "left_semi")
     # Of two prefixes of one text, the longer sorts last.
     return ancestors.groupBy("account_id").agg(
@@ -115,8 +113,9 @@ def chart_parents(account: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(column: str) -> Column:
-    return F.expr(f"transform(sequence(0, length({column})), size -> left({column}, size))")
+def _with_each_prefix(rows: DataFrame, column: str, name: str) -> DataFrame:
+    sized = rows.selectExpr("*", f"explode(sequence(0, length({column}))) AS size")
+    return sized.withColumn(name, F.left(column, "size"))
 
 
 def account_flows(model: Model, level: int = 2) -> DataFrame:

@@ -24,8 +24,6 @@ RECOMMENDED_SETTINGS = {
     # One party, account or document can own a large share of the lines. Split its partition
     # even where that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of the documents turns out small, hash them instead of sorting lines.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Two streaming jobs keep a row per document, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

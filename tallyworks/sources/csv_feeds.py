@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
-from tallyworks.functions.csv import split_fields
+from tallyworks.functions.csv import split_fields, with_plain_line_ends
 from tallyworks.session import scratch_table
 from tallyworks.sources import files
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
@@ -45,7 +45,10 @@ def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds
 
 
 def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
-    """Parse a feed once into the shared folder, and number its records from 1."""
+    """Parse a feed once into the shared folder, and number its records from 1.
+
+    Fields stay verbatim, except that every kind of line break in them reads as LF.
+    """
     scan = _scan_by_header(spark, source, feed)
     sizes = (entry.size for entry in files.contents(spark, source.path))
     if source.multiline and max(sizes) > source.task_bytes:
@@ -74,7 +77,7 @@ def _scan_by_header(spark: SparkSession, source: CsvFeed, feed: str) -> DataFram
 
 def _land_scan(scan: DataFrame, feed: str) -> DataFrame:
     """One shift per split turns Spark's serial numbers into positions, without a shuffle."""
-    fields = (F.col(name.upper()).alias(name) for name in FIELDS[feed])
+    fields = (with_plain_line_ends(F.col(name.upper())).alias(name) for name in FIELDS[feed])
     landed = scratch_table(located(scan, *fields), feed)
     shifts, before = [], 0
     for file, start, first, size in summarize_splits(landed, F.min("serial"), F.count("*")):

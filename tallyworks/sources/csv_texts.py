@@ -18,7 +18,7 @@ REQUIRED_FIELDS = FIELDS[GENERAL_LEDGER]
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, its ``missing_columns`` and its unsplit ``records``."""
-    text = csv.with_plain_line_ends("csv_text")
+    text = csv.with_plain_line_ends(F.col("csv_text"))
     first_line = csv.first_record(text)
     required = F.lit([name.upper() for name in REQUIRED_FIELDS])
     return files.withColumns(

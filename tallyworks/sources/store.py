@@ -45,8 +45,9 @@ class StoredTable(NamedTuple):
         return StoredTable(self.schema, kept)
 
 
-def _columns(table: StoredTable) -> dict[str, Any]:
-    return {field["name"]: field["type"] for field in table.schema["fields"]}
+def _columns(table: StoredTable) -> dict[str, str]:
+    fields = StructType.fromJson(table.schema)
+    return {field.name: field.dataType.simpleString() for field in fields}
 
 
 class TableStore:

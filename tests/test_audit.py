@@ -1,3 +1,4 @@
+import random
 from datetime import date, timedelta
 
 from tallyworks.audit.amounts import audit_sample
@@ -90,3 +91,15 @@ def test_names_are_linked_by_one_edit_and_through_chains(spark):
     assert rows(duplicate_party_clusters(parties), "party_id", "cluster_id") == [
         (id, f"{id[0]}1") for id in names if len(id) == 2
     ]
+
+
+def test_an_edit_is_found_wherever_it_lies_in_a_long_name(spark):
+    draw, names, expected = random.Random(2), {}, []
+    for length in (99, 100, 101, 200, 250):
+        for place in {0, 98, 99, 100, 101, 199, 200, length - 1, length} & set(range(length + 1)):
+            for kind, typo, skipped in (("insert", "é", 0), ("replace", "é", 1), ("two", "éé", 1)):
+                name, id = "".join(draw.choices("abc", k=length)), f"{length} {place} {kind}"
+                names |= {id: name, f"{id} again": name[:place] + typo + name[place + skipped :]}
+                expected += [] if kind == "two" else [(id, id, 2), (f"{id} again", id, 2)]
+    parties = books(spark, party=[{"id": id, "name": name} for id, name in names.items()]).party
+    assert rows(duplicate_party_clusters(parties)) == sorted(expected)

@@ -1,9 +1,14 @@
 import pytest
 
+from tallyworks.ingest import jobs as ingest
+from tallyworks.ingest.quarantine import QUARANTINE
+from tallyworks.kpis import jobs as kpis
 from tallyworks.lines import account_postings, postings
 from tallyworks.plans import incremental, jobs
 from tallyworks.plans.duckdb_sql import CURRENT_PARTIES_SQL
-from tallyworks.sources.feeds import PARTIES, feed_schema
+from tallyworks.plans.storage import open_model
+from tallyworks.sources.feeds import FIELDS, PARTIES, feed_schema
+from tallyworks.sources.store import TableStore
 from tests.support import assert_matches_sql, books, frame, line, rows
 
 
@@ -55,3 +60,16 @@ def test_reloading_a_year_leaves_the_files_of_other_years_alone(store, two_years
     incremental.replace_year(store, lines.limit(0), 2024)
     assert store.tables[incremental.POSTINGS].folders == [of_2023]
     assert not any(of_2023.startswith(path.split("/store/")[-1]) for path in store.unused_folders())
+
+
+def test_single_imports_add_up_to_a_model_and_keep_each_others_quarantine(spark, odd_tables, store):
+    steps = [ingest.import_journals, ingest.import_accounts, ingest.import_parties]
+    for step in [*steps, ingest.import_party_history, ingest.import_parties]:
+        step(spark, odd_tables, store.root)
+    kpis.calculate_kpis(spark, store.root, store.root)
+
+    store = TableStore(spark, store.root)
+    assert len(open_model(store)) == 16
+    rejected = rows(store.read(QUARANTINE), "feed", "pos")
+    assert {feed for feed, _ in rejected} == set(FIELDS)
+    assert len(set(rejected)) == len(rejected)
