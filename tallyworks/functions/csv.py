@@ -9,12 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+# Most records have no comma or quote inside any field, and are much cheaper to split.
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_SIMPLE_RECORD = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
 
 def with_plain_line_ends(text: Column) -> Column:
-    """The text with LF in place of CRLF and of a lone CR. The other functions expect this."""
+    """The text with LF in place of CRLF and of a lone CR."""
     return F.when(text.contains("\r"), F.regexp_replace(text, r"\r\n?", "\n")).otherwise(text)
 
 
@@ -28,15 +32,13 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def count_fields(record: Column) -> Column:
-    """How many fields a record has."""
-    return F.size(_quoted_fields(record))
-
-
 def split_fields(record: Column) -> Column:
     """A record's values, untrimmed and without their quotes."""
-    unquoted = F.transform(_quoted_fields(record), _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_SIMPLE_RECORD), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(_quoted_fields(record), _unquote))
+    )
 
 
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:

@@ -3,30 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.csv import count_fields
+from tallyworks.functions.csv import split_fields
 from tallyworks.operators.keyed import join_summary
+from tallyworks.session import materialize
 from tallyworks.sources import csv_texts
 
 
 def screen_files(files: DataFrame) -> DataFrame:
     """Per file: the columns it lacks, its ragged records, and the earlier file it repeats."""
+    about_file = ["file_id", "file_name", "digest", "missing_columns"]
     digested = files.withColumn("digest", csv_texts.content_digest())
-    first_sent = digested.groupBy("file_name", "digest").agg(F.min("file_id").alias("first_id"))
-
-    widths = F.transform("records", count_fields)
-    measured = (
-        csv_texts.with_layout(digested)
-        .withColumns({"widths": widths, "expected": F.size("header")})
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "digest",
-            "missing_columns",
-            "CAST(size(widths) AS BIGINT) AS n_records",
-            "CAST(size(filter(widths, width -> width < expected)) AS BIGINT) AS short_records",
-            "CAST(size(filter(widths, width -> width > expected)) AS BIGINT) AS long_records",
+    records = csv_texts.unsplit_records(digested, *about_file, F.size("header").alias("expected"))
+    surplus = F.array_size(split_fields(F.col("record"))) - F.col("expected")
+    measured = materialize(
+        records.withColumn("surplus", surplus)
+        .groupBy(*about_file)
+        .agg(
+            F.count("surplus").alias("n_records"),
+            F.count_if(F.col("surplus") < 0).alias("short_records"),
+            F.count_if(F.col("surplus") > 0).alias("long_records"),
         )
     )
+    first_sent = measured.groupBy("file_name", "digest").agg(F.min("file_id").alias("first_id"))
     return (
         join_summary(measured, first_sent, ["file_name", "digest"])
         .withColumn("copy_of", F.nullif("first_id", "file_id"))

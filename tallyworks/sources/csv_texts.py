@@ -1,7 +1,7 @@
 """Reading general-ledger CSV files that arrive as rows of a table, each with its own layout.
 
 Spark's CSV reader needs files on storage that share a header. Branch offices send small files
-whose columns differ, so these are split where they lie, without a shuffle and without Python.
+whose columns differ, so these are split where they lie, by built-in expressions.
 Input is any DataFrame with a ``csv_text`` column.
 """
 
@@ -15,10 +15,12 @@ from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER
 
 REQUIRED_FIELDS = FIELDS[GENERAL_LEDGER]
 
+_LARGE_FILE_BYTES = 2**20
+
 
 def with_layout(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names, its ``missing_columns`` and its unsplit ``records``."""
-    text = csv.with_plain_line_ends(F.col("csv_text"))
+    text = F.col("csv_text")
     first_line = csv.first_record(text)
     required = F.lit([name.upper() for name in REQUIRED_FIELDS])
     return files.withColumns(
@@ -29,6 +31,22 @@ def with_layout(files: DataFrame) -> DataFrame:
     ).withColumn("missing_columns", F.array_join(F.array_except(required, "header"), ","))
 
 
+def unsplit_records(files: DataFrame, *about_file: Column | str) -> DataFrame:
+    """One row per ``record`` with its ``index`` in the file; both are null for a file without any.
+
+    ``about_file`` are columns over :func:`with_layout` to go with each record. The records of
+    large files are spread over the cluster, and only those are shuffled.
+    """
+
+    def exploded(some: DataFrame) -> DataFrame:
+        described = with_layout(some).select(*about_file, "records")
+        records = F.posexplode_outer("records").alias("index", "record")
+        return described.select(*described.columns[:-1], records)
+
+    large = F.octet_length("csv_text") > _LARGE_FILE_BYTES
+    return exploded(files.where(~large)).union(exploded(files.where(large)).hint("rebalance"))
+
+
 def read_records(files: DataFrame) -> DataFrame:
     """One row per record of the files that have all required columns, as untrimmed text.
 
@@ -36,11 +54,11 @@ def read_records(files: DataFrame) -> DataFrame:
     within the file, then the fields. Those that a short record lacks are empty.
     """
     kept = [name for name in files.columns if name != "csv_text"]
+    places = F.array(*map(_place, REQUIRED_FIELDS)).alias("places")
     records = (
-        with_layout(files)
-        .where("missing_columns = ''")
-        .select(*kept, "records", F.array(*map(_place, REQUIRED_FIELDS)).alias("places"))
-        .select(*kept, "places", F.posexplode("records").alias("index", "record"))
+        unsplit_records(files, *kept, "missing_columns", places)
+        .where("missing_columns = '' AND record IS NOT NULL")
+        .withColumn("record", csv.with_plain_line_ends(F.col("record")))
         .withColumn("fields", csv.split_fields(F.col("record")))
     )
     return records.selectExpr(

@@ -18,6 +18,9 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Spark would merge tiny partitions into one, and hide mistakes at their borders.
             "spark.sql.shuffle.partitions": "4",
