@@ -15,8 +15,9 @@ from tallyworks.session import materialize
 
 _MONTHS = range(1, 13)
 
-# The weight of a year relative to the one after it.
+# The weight of a year relative to the one after it, and a floor that keeps quotients finite.
 _FADING = 0.7
+_LEAST_WEIGHT = 1e-9
 
 
 def forecast_account_movements(
@@ -35,7 +36,7 @@ def forecast_account_movements(
         .agg(total("net").alias("net"))
         .withColumn("class_id", account_class(1))
         .withColumn("age", year - F.col("period_year"))
-        .withColumn("weight", F.pow(F.lit(_FADING), "age"))
+        .withColumn("weight", F.greatest(F.pow(F.lit(_FADING), "age"), F.lit(_LEAST_WEIGHT)))
     )
     actuals = (total("net", where=F.expr(f"age = 0 AND month = {month}")) for month in _MONTHS)
     per_account = (

@@ -86,8 +86,8 @@ def screen_general_ledger(
     """
     named = records.withColumns({"account_id": F.col("hid"), "party_id": blank_to_null("hcussup")})
     chart = known.accounts.selectExpr("id AS account_id", "true AS account_listed").distinct()
-    lines = _with_header_and_party(named, headers, known.parties, exclude_years)
-    return _converted(join_summary(lines, chart, ["account_id"]), GENERAL_LEDGER)
+    lines = _converted(named, headers, known.parties, exclude_years)
+    return _with_reason(join_summary(lines, chart, ["account_id"]), GENERAL_LEDGER)
 
 
 def screen_subledger(
@@ -99,7 +99,7 @@ def screen_subledger(
     """
     own = F.col("header_pos").isNull()
     named = records.withColumn("party_id", F.col("hid"))
-    lines = _with_header_and_party(named, headers, known.parties, exclude_years).withColumns(
+    lines = _converted(named, headers, known.parties, exclude_years).withColumns(
         {
             "own_document": own,
             "period_id": F.when(own, own_period()).otherwise(F.col("period_id")),
@@ -108,7 +108,7 @@ def screen_subledger(
             "account_listed": F.lit(True),
         }
     )
-    return _converted(lines, SUBLEDGER)
+    return _with_reason(lines, SUBLEDGER)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -120,10 +120,10 @@ def _key_columns() -> dict[str, Column]:
     return {"journal_id": F.col("hdbk"), "number": parse_integer("hdocno")}
 
 
-def _with_header_and_party(
+def _converted(
     records: DataFrame, headers: DataFrame, parties: DataFrame, exclude_years: Collection[int]
 ) -> DataFrame:
-    """Add each kept record's header, and ``party_unlisted`` if it names an unknown party.
+    """Add each kept record's values and header, and ``party_unlisted`` if its party is unknown.
 
     The parties can be too many to broadcast, but the unknown ones rarely are. Joining with those
     spares the records a second shuffle.
@@ -131,18 +131,18 @@ def _with_header_and_party(
     kept = records.where(~in_excluded_year(exclude_years))
     named = kept.select("party_id").dropna().distinct()
     unlisted = named.join(parties.selectExpr("id AS party_id"), "party_id", "left_anti")
-    lines = join_summary(kept, headers.drop(*_key_columns(), "description"), DOCUMENT_KEY)
-    lines = join_summary(lines, unlisted.withColumn("party_unlisted", F.lit(True)), ["party_id"])
-    return lines.withColumns(_key_columns())
-
-
-def _converted(lines: DataFrame, feed: str) -> DataFrame:
     values = {
         "year": parse_year("hyear"),
         "amount": parse_amount("hamount"),
         "tallied": F.expr("hstatus = 'T'"),
         "tally_number": parse_integer("hmatchno"),
     }
+    converted = kept.withColumns(values | _key_columns())
+    lines = join_summary(converted, headers.drop(*_key_columns(), "description"), DOCUMENT_KEY)
+    return join_summary(lines, unlisted.withColumn("party_unlisted", F.lit(True)), ["party_id"])
+
+
+def _with_reason(lines: DataFrame, feed: str) -> DataFrame:
     first_fault = f"""CASE WHEN year IS NULL THEN 'year'
                            WHEN NOT ({READABLE_HEADER}) THEN 'header'
                            WHEN amount IS NULL THEN 'amount'
@@ -150,7 +150,7 @@ def _converted(lines: DataFrame, feed: str) -> DataFrame:
                            WHEN account_listed IS NULL THEN 'account'
                            WHEN party_unlisted THEN 'party' END"""
     return (
-        lines.withColumns(values)
-        .withColumns({"reason": F.expr(first_fault), **debit_credit_split(F.col("amount"))})
+        lines.withColumns(debit_credit_split(F.col("amount")))
+        .withColumn("reason", F.expr(first_fault))
         .withColumn("record", F.when(F.col("reason").isNotNull(), raw_record(feed)))
     )

@@ -13,6 +13,7 @@ from tallyworks.kpis.calculation import matching_lines, terms_of
 from tallyworks.kpis.catalogue import Sum
 from tallyworks.lines import booked_periods
 from tallyworks.model import Model
+from tallyworks.operators.calendar import now_and_later
 
 
 def kpi_breakdown(model: Model, settings: Settings) -> DataFrame:
@@ -36,14 +37,9 @@ def kpi_breakdown(model: Model, settings: Settings) -> DataFrame:
         .selectExpr("period_id", "account_id", f"stack({len(terms)}, {entries}) AS (kpi_id, part)")
         .where("part IS NOT NULL")
     )
-    now_and_in_a_year = contributions.selectExpr(
-        "kpi_id",
-        "account_id",
-        f"stack(2, period_id, part, NULL, try_add(period_id, {ONE_YEAR}), NULL, part)"
-        " AS (period_id, now, before)",
-    )
     return (
-        now_and_in_a_year.join(booked_periods(model), "period_id", "left_semi")
+        now_and_later(contributions, "part", {"period_id": ONE_YEAR})
+        .join(booked_periods(model), "period_id", "left_semi")
         .groupBy("kpi_id", "period_id", "account_id")
         .agg(total("now").alias("amount"), total("before").alias("amount1"))
         .withColumn("change", F.expr("amount - amount1").cast(TOTAL))

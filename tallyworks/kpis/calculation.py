@@ -36,6 +36,7 @@ from tallyworks.reports.detail import (
     revenue_amounts,
     with_optional_lookups,
 )
+from tallyworks.session import small_table
 
 
 class Term(NamedTuple):
@@ -101,7 +102,7 @@ def calculate_kpis(model: Model, settings: Settings) -> DataFrame:
     """
     kpis = [kpi for kpi in settings.enabled_kpis() if not isinstance(kpi.formula, Query)]
     if not kpis:
-        return model.document.sparkSession.createDataFrame([], SCHEMAS["kpidata"])
+        return small_table(model.document.sparkSession, [], SCHEMAS["kpidata"])
     entries = ", ".join(
         f"{place}, '{kpi.id}', has_{kpi.column}, {kpi.column}" for place, kpi in enumerate(kpis)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import accounts
@@ -22,6 +22,7 @@ from tallyworks.functions.periods import (
 from tallyworks.kpis.catalogue import STANDARD_KPIS, Kpi
 from tallyworks.lines import booked_documents, postings
 from tallyworks.model import Model
+from tallyworks.operators.calendar import now_and_later
 from tallyworks.reports.detail import PERIOD_COLUMNS
 from tallyworks.reports.statements import cost_and_revenue_totals
 
@@ -58,10 +59,10 @@ def kpi_year_to_date(
     """Cost, revenue and net profit per month, for the year so far, and for the trailing year.
 
     ``year_to_date1`` is the same stretch of the year before. That stretch needn't end on a booked
-    month, so each value is also entered a year later, as ``earlier``, and run up there.
+    month, so each value is also entered a year later and run up there.
     """
-    series = monthly_totals(model, costs + revenues, *cost_and_revenue_totals(costs, revenues))
-    series = series.withColumn("year", period_year()).selectExpr(
+    months = monthly_totals(model, costs + revenues, *cost_and_revenue_totals(costs, revenues))
+    series = months.withColumn("year", period_year()).selectExpr(
         "year",
         "period_id",
         """stack(3, 'financial.cost.total', amount_cost,
@@ -69,22 +70,17 @@ def kpi_year_to_date(
                     'financial.profit.net', CAST(amount_revenue - amount_cost AS DECIMAL(26, 2))
            ) AS (kpi_id, amount)""",
     )
-    twice = series.selectExpr(
-        "kpi_id",
-        f"""stack(2, year, bigint(period_id), amount, NULL,
-                     year + 1, bigint(period_id) + {ONE_YEAR}, NULL, amount
-            ) AS (year, period_id, value, earlier)""",
-    )
     so_far = by_period("kpi_id", "year")
-    return twice.select(
-        "kpi_id",
-        F.col("period_id").try_cast("int"),
-        "value",
-        F.sum("value").over(trailing_year("kpi_id")).cast(TOTAL).alias("trailing_year"),
-        F.sum("value").over(so_far).cast(TOTAL).alias("year_to_date"),
-        or_zero(F.sum("earlier").over(so_far)).alias("year_to_date1"),
-    ).where("value IS NOT NULL").select(
-        "kpi_id", "period_id", "value", "year_to_date", "year_to_date1", "trailing_year"
+    spans = {
+        "year_to_date": or_zero(F.sum("now").over(so_far)),
+        "year_to_date1": or_zero(F.sum("before").over(so_far)),
+        "trailing_year": or_zero(F.sum("now").over(trailing_year("kpi_id"))),
+    }
+    return (
+        now_and_later(series, "amount", {"year": 1, "period_id": ONE_YEAR})
+        .withColumns(spans)
+        .where("now IS NOT NULL")
+        .selectExpr("kpi_id", "period_id", "now AS value", *spans)
     )
 
 
@@ -100,9 +96,8 @@ def quick_ratio(
         total("net", where=in_classes(assets)).alias("quick_assets"),
         total(-F.col("net"), where=in_classes(debts)).alias("current_liabilities"),
     )
-    so_far = Window.orderBy("period_id")
     balances = movements.withColumns(
-        {name: F.sum(name).over(so_far).cast(TOTAL) for name in movements.columns[1:]}
+        {name: F.sum(name).over(by_period()).cast(TOTAL) for name in movements.columns[1:]}
     )
     return balances.withColumn(
         "quick_ratio", ratio(F.col("quick_assets"), F.col("current_liabilities"))

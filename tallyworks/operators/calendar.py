@@ -1,8 +1,8 @@
-"""Filling the gaps of sparse monthly or yearly series."""
+"""Working with monthly or yearly series that have gaps."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,3 +32,17 @@ def fill_calendar(series: DataFrame, key: Sequence[str], calendar: DataFrame) ->
         .join(steps, "_index")
         .select(*key, step, *(F.expr(f"IF(_gap = 0, {name}, 0) AS {name}") for name in amounts))
     )
+
+
+def now_and_later(series: DataFrame, value: str, shifts: Mapping[str, int]) -> DataFrame:
+    """Enter each row twice: as it is, and with the columns in ``shifts`` moved on by that much.
+
+    ``value`` becomes ``now`` in the first entry and ``before`` in the second, and is null in the
+    other. Grouping the result compares each step with the earlier one even where either is absent,
+    as a full outer self-join would, but computes ``series`` only once.
+    """
+    entries = series.withColumn("_later", F.explode(F.lit([False, True])))
+    later = F.col("_later")
+    moved = {name: F.expr(f"try_add({name}, IF(_later, {by}, 0))") for name, by in shifts.items()}
+    sides = {"now": F.when(~later, F.col(value)), "before": F.when(later, F.col(value))}
+    return entries.withColumns(moved | sides).drop("_later", value).dropna(subset=list(shifts))

@@ -67,13 +67,13 @@ def unlisted_ids(feeds: Feeds, exclude_years: Collection[int]) -> DataFrame:
 
     Values are counted before they are looked up, so the join sees each of them once.
     """
-    kept = in_kept_year(exclude_years)
-    in_general_ledger = feeds[GENERAL_LEDGER].where(kept).selectExpr(
+    general, subledger = (feeds[feed].where(in_kept_year(exclude_years)) for feed in LEDGER_FEEDS)
+    in_general_ledger = general.selectExpr(
         f"'{GENERAL_LEDGER}' AS feed",
         "stack(2, 'hid', 'account', hid, 'hcussup', 'party', nullif(hcussup, ''))"
         " AS (field, kind, id)",
     )
-    in_subledger = feeds[SUBLEDGER].where(kept).selectExpr(
+    in_subledger = subledger.selectExpr(
         f"'{SUBLEDGER}' AS feed", "'hid' AS field", "'party' AS kind", "hid AS id"
     )
     named = in_general_ledger.union(in_subledger).where("id IS NOT NULL")

@@ -10,6 +10,7 @@ from tallyworks.functions.accounts import Prefixes, in_classes
 from tallyworks.functions.amounts import TOTAL, debit_and_credit, total
 from tallyworks.lines import dated_items, postings
 from tallyworks.model import Model
+from tallyworks.operators.calendar import now_and_later
 from tallyworks.operators.ordered import running_sums
 from tallyworks.session import materialize
 
@@ -70,17 +71,13 @@ def supplier_spend_change(model: Model, costs: Prefixes = accounts.COSTS) -> Dat
         .agg(total("net").alias("amount"))
         .join(suppliers, "party_id")
     )
-    this_year_and_next = active.selectExpr(
-        "party_id",
-        "stack(2, period_year, amount, NULL, period_year + 1, NULL, amount)"
-        " AS (period_year, now, before)",
-    )
     last_year = active.select(F.max("period_year")).scalar()
     status = (
         F.when(F.count("before") == 0, "new").when(F.count("now") == 0, "dropped").otherwise("kept")
     )
     return (
-        this_year_and_next.where(F.col("period_year") <= last_year)
+        now_and_later(active, "amount", {"period_year": 1})
+        .where(F.col("period_year") <= last_year)
         .groupBy("party_id", "period_year")
         .agg(total("now").alias("spend"), total("before").alias("spend1"), status.alias("status"))
     )

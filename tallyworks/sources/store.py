@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import StoreError
-from tallyworks.session import concurrently, scratch_folder
+from tallyworks.session import concurrently, scratch_folder, small_table
 from tallyworks.sources import files
 
 
@@ -86,7 +86,7 @@ class TableStore:
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.folders:
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema)
         paths = (f"{self.root}/{folder}" for folder in table.folders)
         return self.spark.read.schema(schema).parquet(*paths)
 
