@@ -20,7 +20,7 @@ from tallyworks.ingest.screening import KnownIds
 from tallyworks.kpis.custom import with_kpis
 from tallyworks.model import SCHEMAS, Model
 from tallyworks.operators.keyed import union_all
-from tallyworks.plans.storage import publish_tables, report_notes
+from tallyworks.plans.storage import report_notes
 from tallyworks.quality import feeds as checks
 from tallyworks.reports.views import register_model
 from tallyworks.session import concurrently
@@ -176,7 +176,8 @@ def full_refresh(spark: SparkSession, config: RefreshConfig) -> TableStore:
             raise FeedError(f"Nothing was published, because records fail their checks: {faults}")
     names = refresh.run()
     if config.database:
-        publish_tables(spark, config.database, {name: spark.table(name) for name in names})
+        for name in names:
+            config.database.replace(name, spark.table(name))
     return refresh.store
 
 

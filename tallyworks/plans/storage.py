@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from tallyworks.errors import StoreError
 from tallyworks.functions.amounts import debit_and_credit
 from tallyworks.model import SCHEMAS, Model
 from tallyworks.reports.views import register_model
-from tallyworks.session import concurrently
 from tallyworks.sources.database import Database
 from tallyworks.sources.store import TableStore
 
@@ -50,14 +48,6 @@ def count_rows(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def publish_tables(
-    spark: SparkSession, database: Database, tables: Mapping[str, DataFrame]
-) -> None:
-    """Replace database tables with ``tables``, unchanged and without constraints."""
-    loads = {name: partial(database.replace, name, rows) for name, rows in tables.items()}
-    concurrently(spark, loads)
-
-
 def database_totals(spark: SparkSession, database: Database) -> DataFrame:
     """Lines and amounts per period as the database holds them, to check a publication against."""
     periods = database.read(spark, "document", "id").selectExpr("id AS document_id", "period_id")

@@ -7,19 +7,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
 from tallyworks.functions.csv import split_fields, with_plain_line_ends
 from tallyworks.session import scratch_table
 from tallyworks.sources import files
+from tallyworks.sources.csv_lines import read_whole_records
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
-from tallyworks.sources.large_csv import read_whole_records
 from tallyworks.sources.splits import located, summarize_splits, with_split_facts
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class CsvFeed:
@@ -49,51 +53,89 @@ def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
 
     Fields stay verbatim, except that every kind of line break in them reads as LF.
     """
-    scan = _scan_by_header(spark, source, feed)
-    sizes = (entry.size for entry in files.contents(spark, source.path))
-    if source.multiline and max(sizes) > source.task_bytes:
-        return as_feed(_land_large_files(spark, source, scan.columns, feed), feed)
-    return as_feed(_land_scan(scan, feed), feed)
+    header = _read_header(spark, source, feed)
+    land = _land_by_lines if _needs_line_reader(spark, source) else _land_files
+    return as_feed(land(spark, source, header, feed), feed)
+
+
+def _needs_line_reader(spark: SparkSession, source: CsvFeed) -> bool:
+    """Whether a file is too large for one task, or has a record that ends in a quoted CR.
+
+    Spark's reader drops the quotes, and that CR could then not be told from half a line end.
+    """
+    if not source.multiline:
+        return False
+    if any(entry.size > source.task_bytes for entry in files.contents(spark, source.path)):
+        return True
+    lines, line = spark.read.text(source.path, lineSep="\n"), F.col("value")
+    return lines.where(line.contains('\r"') & line.rlike(r'\r",*\r?\z')).count() > 0
+
 
+def _reader(spark: SparkSession, source: CsvFeed) -> DataFrameReader:
+    return spark.read.options(escape='"', multiLine=source.multiline, encoding=source.encoding)
 
-def _scan_by_header(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
+
+def _read_header(spark: SparkSession, source: CsvFeed, feed: str) -> list[str]:
     try:
-        # Without enforceSchema, a file whose header differs from the first one fails the job
-        # instead of being read by position.
-        scan = spark.read.csv(
-            source.path,
-            header=True,
-            escape='"',
-            multiLine=source.multiline,
-            encoding=source.encoding,
-            enforceSchema=False,
-        )
+        names = _reader(spark, source).csv(source.path, header=True).columns
     except AnalysisException as error:
         raise FeedError(f"Can't read {feed} from {source.path}: {error.getCondition()}") from error
-    if missing := [name.upper() for name in FIELDS[feed] if name.upper() not in scan.columns]:
+    header = [name.lstrip(_BYTE_ORDER_MARK) for name in names]
+    if missing := [name.upper() for name in FIELDS[feed] if name.upper() not in header]:
         raise FeedError(f"{feed} at {source.path} lacks or repeats {', '.join(missing)}")
-    return scan
+    return header
 
 
-def _land_scan(scan: DataFrame, feed: str) -> DataFrame:
+def _land_files(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
     """One shift per split turns Spark's serial numbers into positions, without a shuffle."""
-    fields = (with_plain_line_ends(F.col(name.upper())).alias(name) for name in FIELDS[feed])
-    landed = scratch_table(located(scan, *fields), feed)
-    shifts, before = [], 0
-    for file, start, first, size in summarize_splits(landed, F.min("serial"), F.count("*")):
-        shifts.append((file, start, before + 1 - first))
+    landed = scratch_table(_scan(spark, source, header, feed), feed)
+    summary = [F.min("serial"), F.count("*"), F.min_by("is_header", "serial")]
+    facts, before = [], 0
+    for file, start, first, size, begins_with_header in summarize_splits(landed, *summary):
+        if start == 0:
+            if not begins_with_header:
+                raise FeedError(f"The first line of {file} is not the header of {feed}")
+            first, size = first + 1, size - 1
+        facts.append((file, start, first, before))
         before += size
-    shifted = with_split_facts(landed, shifts, "shift bigint")
-    return shifted.withColumn("pos", F.expr("serial + shift"))
+    rows = with_split_facts(landed, facts, "first bigint, before bigint")
+    return rows.where("serial >= first").withColumn("pos", F.expr("before + 1 + serial - first"))
+
 
+def _scan(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
+    """The feed's fields in every row, header rows included and marked.
 
-def _land_large_files(
-    spark: SparkSession, source: CsvFeed, header: list[str], feed: str
-) -> DataFrame:
+    Left to itself, the multi-line reader takes a file's first line end for the only kind, and runs
+    records together where CRLF and LF are mixed. So records end at LF, and a CR is cut off here.
+    """
+    names = [f"column{index}" for index in range(len(header))]
+    reader = _reader(spark, source).schema(", ".join(f"{name} string" for name in names))
+    is_blank = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
+    rows = reader.csv(source.path, lineSep="\n").where(~is_blank)
+
+    def field(index: int) -> Column:
+        text, later = F.col(names[index]), F.coalesce(F.lit(None), *names[index + 1 :])
+        cut = F.when(text.endswith("\r") & later.isNull(), F.left(text, F.length(text) - 1))
+        return with_plain_line_ends(cut.otherwise(text))
+
+    fields = {name: field(header.index(name.upper())) for name in FIELDS[feed]}
+    on_one_line = ~field(len(names) - 1).contains("\n").eqNullSafe(True)
+    is_header = _spell_their_names(fields) & on_one_line
+    columns = (text.alias(name) for name, text in fields.items())
+    return located(rows, *columns, is_header.alias("is_header"))
+
+
+def _land_by_lines(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
     records = read_whole_records(spark, source.path, source.encoding)
-    fields = F.col("fields")
+    fields = {name: F.get("fields", header.index(name.upper())) for name in FIELDS[feed]}
     differs = F.raise_error(F.lit(f"The files of {feed} have different headers"))
-    is_data = F.when(F.col("pos").isNotNull(), True).when(fields != F.lit(header), differs)
-    named = (F.get(fields, header.index(name.upper())).alias(name) for name in FIELDS[feed])
+    is_data = F.when(F.col("pos").isNotNull(), True).when(~_spell_their_names(fields), differs)
     parsed = records.withColumn("fields", split_fields(F.col("record"))).where(is_data)
-    return scratch_table(parsed.select("pos", *named), feed)
+    return scratch_table(parsed.withColumns(fields).select("pos", *fields), feed)
+
+
+def _spell_their_names(fields: Mapping[str, Column]) -> Column:
+    """Whether a row is a header that has each field where the feed's first file has it."""
+    mark = F.lit(_BYTE_ORDER_MARK)
+    matches = (F.btrim(text, mark).eqNullSafe(name.upper()) for name, text in fields.items())
+    return reduce(and_, matches)

@@ -20,13 +20,19 @@ def example_with(section: str | None, **changes) -> str:
 def test_the_example_configuration_is_complete():
     config = parse_config(EXAMPLE)
     assert config.feeds[GENERAL_LEDGER] == CsvFeed("/data/export/general_ledger")
-    assert not config.feeds[SUBLEDGER].multiline
     assert (config.target, config.exclude_years, config.strict) == ("/data/ledger", (2019,), False)
     assert config.settings == parse_settings(EXAMPLE)
     assert len(config.settings.catalogue()) == 15
     assert len(config.settings.enabled_kpis()) == 14
 
 
+def test_a_feed_can_override_the_exports_options():
+    own = {"file": "parties.csv", "multiline": False}
+    feeds = parse_config(example_with("bob50", encoding="ISO-8859-1", ac_chisto=own)).feeds
+    assert feeds[SUBLEDGER] == CsvFeed("parties.csv", "ISO-8859-1", multiline=False)
+    assert feeds[GENERAL_LEDGER].multiline
+
+
 @pytest.mark.parametrize(
     ("section", "changes", "message"),
     [

@@ -71,6 +71,20 @@ def test_numbering_has_no_gaps_and_passes_over_skipped_rows(spark, sequence, man
     assert numbered.last == next(ids) - 1
 
 
+def test_results_outlive_the_loss_of_everything_that_executors_hold(spark, sequence, many_slices):
+    # Recomputing any of this from the input would draw other values.
+    given = frame(spark, SEQUENCE, sequence).repartition(3)
+    drawn = given.withColumn("draw", F.expr("reflect('java.util.UUID', 'randomUUID')"))
+    numbered = number_rows(drawn, ["draw"], "id").rows
+    summed = running_sums(numbered, ["key"], ["id"], {"sum": F.col("value")})
+    before = rows(summed)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(summed) == before
+    assert [row[0] for row in before] == list(range(1, len(sequence) + 1))
+
+
 def test_numbering_nothing_gives_out_no_number(spark):
     numbered = number_rows(frame(spark, SEQUENCE, []), ["place"], "id", after=5)
     assert (rows(numbered.rows), numbered.last) == ([], 5)
