@@ -9,12 +9,18 @@ from urllib.parse import unquote, urlsplit, urlunsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import ConfigError, StoreError
-from tallyworks.session import runs_in_one_process
+from tallyworks.session import runs_in_one_process, shared_folder
 
 URL_SETTING = "spark.tallyworks.database.url"
 
 _LOAD_ATTEMPTS = 3
 
+# No log file in the working directory, and no waiting for the disk on every commit.
+_THROWAWAY_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -75,16 +81,15 @@ class Database:
 def open_database(spark: SparkSession, url: str | None = None) -> Database:
     """The database at ``url``, or else at the session's ``spark.tallyworks.database.url``.
 
-    A local session may name neither. It then gets the in-memory Derby database that ships with
-    Spark, which only this process sees and which needs no server.
+    A local session may name neither. It then gets a throwaway Derby database in its scratch space.
+    Derby ships with Spark and runs inside this process, so nothing else sees it.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         return Database.at(url)
     if not runs_in_one_process(spark):
         raise ConfigError(f"Give a JDBC URL, or set {URL_SETTING}")
-    # Derby would otherwise drop a log file in the working directory.
-    spark._jvm.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
-    return Database("jdbc:derby:memory:tallyworks;create=true")
+    for name, value in _THROWAWAY_DERBY.items():
+        spark._jvm.System.setProperty(name, value)
+    folder = f"{urlsplit(shared_folder(spark)).path}/derby-{spark.sparkContext.applicationId}"
+    return Database(f"jdbc:derby:{folder};create=true", connections=4)
