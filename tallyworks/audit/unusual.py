@@ -19,8 +19,8 @@ _TRAITS = {
     "lines": "'from ' || bigint(pow(2, floor(log2(n_lines))))",
     "balance": "IF(debit != credit, 'unbalanced', 'balanced')",
     "weekday": "dayname(dt)",
-    "day_of_month": "CASE day(dt) WHEN 1 THEN 'first' WHEN day(last_day(dt)) THEN 'last' "
-    "ELSE 'other' END",
+    "day_of_month": "CASE WHEN day(dt) = 1 THEN 'first' WHEN dt = last_day(dt) THEN 'last' "
+    "WHEN dt IS NOT NULL THEN 'other' END",
     "months_late": "string((period_id div 100 - year(dt)) * 12 + period_id % 100 - month(dt))",
 }
 

@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import pytest
+
 from tallyworks.audit.amounts import audit_sample
 from tallyworks.audit.duplicates import reversed_documents
 from tallyworks.audit.party_names import duplicate_party_clusters
@@ -44,6 +48,53 @@ def test_every_document_is_ranked_however_odd(spark, odd_tables):
         assert ours[-1].score >= 0
 
 
+def observe(document, lines):
+    """The values of each trait of one document. Only their equality matters."""
+    debit, credit = (sum(each[side] or 0 for each in lines) for side in ("debit", "credit"))
+    day, period = document.dt, document.period_id
+    months_late = None
+    if day and period is not None:
+        months_late = (period // 100 - day.year) * 12 + period % 100 - day.month
+    classes = {((each.debit or 0) >= (each.credit or 0), each.account_id[:2]) for each in lines}
+    single_values = [
+        int(2 * math.log10(max(abs(debit), abs(credit), 1))),
+        len(lines).bit_length(),
+        debit == credit,
+        day and day.weekday(),
+        day and (day.day == 1, (day + timedelta(1)).day == 1),
+        months_late,
+    ]
+    return [classes or {None}, *({value} for value in single_values)]
+
+
+def test_scores_equal_a_plain_count_of_each_journals_habits(spark, odd_tables):
+    model = read_books(spark, odd_tables)
+    lines = model.history.where("account_id IS NOT NULL").collect()
+    observed = {
+        document: observe(document, [each for each in lines if each.document_id == document.id])
+        for document in model.document.collect()
+    }
+    habits = defaultdict(Counter)
+    for document, traits in observed.items():
+        for trait, values in enumerate(traits):
+            habits[document.journal_id, trait].update(values)
+
+    def excess(counts, values):
+        shares = {value: n / counts.total() for value, n in counts.items()}
+        entropy = -sum(share * math.log(share) for share in shares.values())
+        return max(0, *(-math.log(shares[value]) - entropy for value in values))
+
+    expected = {
+        document.id: sum(
+            excess(habits[document.journal_id, trait], values)
+            for trait, values in enumerate(traits)
+        )
+        for document, traits in observed.items()
+    }
+    found = dict(rows(unusual_documents(model), "document_id", "score"))
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_reversal_names_the_latest_entry_with_exactly_the_opposite_effect(spark):
     entries = {
         1: (0, {"61": 10, "49": -10}),

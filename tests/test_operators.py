@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.calendar import fill_calendar
+from tallyworks.operators.calendar import fill_calendar, now_and_later
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.keyed import first_per_key, join_summary, last_per_key, upsert
 from tallyworks.operators.ordered import (
@@ -127,6 +127,12 @@ def test_calendar_is_filled_from_the_first_step_of_each_series(spark):
     ]
 
 
+def test_each_value_also_appears_as_the_past_of_a_later_step(spark):
+    series = frame(spark, "year int, n int", [(2020, 1), (2**31 - 1, 2), (None, 3)])
+    found = now_and_later(series, "n", {"year": 1})
+    assert rows(found) == [(2020, 1, None), (2021, None, 1), (2**31 - 1, 2, None)]
+
+
 def search_components(links):
     neighbours = defaultdict(set)
     for a, b in links:
