@@ -27,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same to programs that lack Spark's settings."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The entries that match a glob pattern, sorted by path."""
     system, location = _locate(spark, pattern)
