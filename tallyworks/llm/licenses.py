@@ -60,7 +60,7 @@ def find_notices(
     """One row for each document and licence with a verified match.
 
     Returns ``doc_id``, ``text_hash``, ``license``, ``family``, ``terms``, the best
-    ``containment``, and ``first_word``, the place in the text of that match's first shingle. Words
+    ``containment``, and ``end_word``, the number of words up to that match's end. Words
     are runs of letters and digits; case, punctuation and line breaks don't matter.
 
     Odd input: a null or empty text matches nothing, and nor does a template shorter than a
@@ -105,16 +105,17 @@ def find_notices(
 
     wanted = F.array_distinct(_shingles(size, "concat_ws(' ', {})")).alias("wanted")
     wordings = catalogue.select("template", "license", "family", "terms", wanted)
-    best = F.min(F.struct((-F.col("containment")).alias("rank"), "containment", "first_word"))
+    last_to_appear = F.expr("array_position(present, try_element_at(shared, -1))")
+    best = F.min(F.struct((-F.col("containment")).alias("rank"), "containment", "end_word"))
     return (
         candidates.join(F.broadcast(wordings), "template")
         .withColumn("present", _shingles(size, "concat_ws(' ', {})"))
         .withColumn("shared", F.array_intersect("present", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
-        .withColumn("first_word", F.expr("start + array_position(present, get(shared, 0)) - 1"))
+        .withColumn("end_word", F.col("start") + last_to_appear + (size - 1))
         .groupBy(*IDENTITY, "license", "family", "terms")
         .agg(best.alias("best"))
-        .select(*IDENTITY, "license", "family", "terms", "best.containment", "best.first_word")
+        .select(*IDENTITY, "license", "family", "terms", "best.containment", "best.end_word")
         .where(F.col("containment") >= matching.min_containment)
     )
 
@@ -128,11 +129,11 @@ def scan_licenses(
 
     Within a family only the best-contained licences count, since a notice of one version nearly
     matches the others too. ``licenses`` lists them all by name, and is empty without any.
-    ``license``, ``terms``, ``containment`` and ``first_word`` describe the best match, the earliest
+    ``license``, ``terms``, ``containment`` and ``end_word`` describe the best match, the earliest
     among equals, and are null without any.
     """
     match = F.struct(
-        (-F.col("containment")).alias("rank"), "first_word", "license", "family", "terms"
+        (-F.col("containment")).alias("rank"), "end_word", "license", "family", "terms"
     )
     unbeaten = "filter(found, m -> NOT exists(found, o -> o.family = m.family AND o.rank < m.rank))"
     found = (
@@ -147,7 +148,7 @@ def scan_licenses(
         best["license"].alias("license"),
         best["terms"].alias("terms"),
         (-best["rank"]).alias("containment"),
-        best["first_word"].alias("first_word"),
+        best["end_word"].alias("end_word"),
         F.coalesce(F.sort_array("found.license"), F.array()).alias("licenses"),
     )
 
