@@ -13,7 +13,8 @@ splits the bucket again. This handles both crowds of near copies and corpora of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.frames import broadcast_if_small, literal_table
+from tallyworks.llm.frames import broadcast_if_small
 from tallyworks.operators.keyed import union_all
 from tallyworks.session import scratch_table
 
@@ -64,31 +65,36 @@ def link_fingerprints(
     ``fingerprints`` is a stored table with one ``fingerprint`` column of distinct longs. Each task
     reduces the pairs it finds to a forest, so the links grow with the rows and not with the pairs.
     """
-    spark = fingerprints.sparkSession
     # A bucket of more than 2 ** distance members has enough bits left to form another ring.
     bucket_rows = max(bucket_rows, 1 << distance)
     members, rings, links = fingerprints.withColumn("ring", F.lit(0)), {0: 0}, []
     while rings:
-        chains = [(ring, c) for ring, fixed in rings.items() for c in ring_chains(fixed, distance)]
-        masks = [(ring, at, _signed(chain.equal)) for at, (ring, chain) in enumerate(chains)]
-        masks = broadcast_if_small(literal_table(spark, masks, "ring int, chain int, mask long"))
-        entries = members.join(masks, "ring").selectExpr(
-            "chain", "fingerprint & mask AS key", "fingerprint"
-        )
+        chains, entries = _enter_buckets(members, rings, distance)
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = scratch_table(sizes.where(F.col("count") > bucket_rows), "crowded-buckets")
-        rings = {at: chains[at][1].equal for (at,) in crowded.select("chain").distinct().collect()}
+        rings = {at: chains[at].equal for (at,) in crowded.select("chain").distinct().collect()}
         if rings:
             crowded = broadcast_if_small(crowded)
             members = entries.join(crowded, _BUCKET, "left_semi")
             members = scratch_table(members.selectExpr("fingerprint", "chain AS ring"), "crowds")
             entries = entries.join(crowded, _BUCKET, "left_anti")
-        links.append(_link_in_buckets(entries, [chain for _, chain in chains], distance))
+        links.append(_link_in_buckets(entries, chains, distance))
     return union_all(links)
 
 
-def _signed(bits: int) -> int:
-    return bits - (_ALL_BITS + 1) * (bits >> 63)
+def _enter_buckets(
+    members: DataFrame, rings: Mapping[int, int], distance: int
+) -> tuple[list[Chain], DataFrame]:
+    """Enter each member once for each chain of its ``ring``, whose fixed bits ``rings`` gives."""
+    chains, masks = [], [[] for _ in range(max(rings) + 1)]
+    for ring, fixed in rings.items():
+        for chain in ring_chains(fixed, distance):
+            as_long = chain.equal - (chain.equal >> 63 << 64)
+            masks[ring].append({"chain": len(chains), "mask": as_long})
+            chains.append(chain)
+    by_ring = F.from_json(F.lit(json.dumps(masks)), "array<array<struct<chain: int, mask: long>>>")
+    entries = members.select("fingerprint", F.inline(F.get(by_ring, "ring")))
+    return chains, entries.selectExpr("chain", "fingerprint & mask AS key", "fingerprint")
 
 
 def _link_in_buckets(entries: DataFrame, chains: list[Chain], distance: int) -> DataFrame:
