@@ -1,42 +1,60 @@
 """Reading a feed from CSV files on storage, as text and in export order.
 
-Order matters because the first record of a document sets its header.
+Order matters because the first record of a document sets its header. Files of every size are read
+with the grammar of ``functions.csv``, each under its own header line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
-from tallyworks.functions.csv import split_fields, with_plain_line_ends
-from tallyworks.session import scratch_table
+from tallyworks.functions.csv import split_fields
+from tallyworks.session import scratch_table, small_table
 from tallyworks.sources import files
 from tallyworks.sources.csv_lines import read_whole_records
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
-from tallyworks.sources.splits import located, summarize_splits, with_split_facts
 
-_BYTE_ORDER_MARK = "\ufeff"
+EMPTY, REFUSED, READ = "empty", "refused", "read"
 
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """A file, a folder or a glob of files that share one header. Files count in path order.
+    """A file, a folder or a glob of files. Files count in path order.
 
-    Set ``multiline`` to false if no field holds a line break: that is the fastest to read.
-    Otherwise each file is read by one task, unless one is larger than ``task_bytes``.
+    Set ``multiline`` to false if no field holds a line break. A line that leaves a quote open is
+    then an error, and can't swallow the records after it. A record that spans lines and has over
+    ``max_record_bytes`` is always one.
     """
 
     path: str
     encoding: str = "UTF-8"
     multiline: bool = True
-    task_bytes: int = 2**30
+    max_record_bytes: int = 64 << 20
+
+
+class FileStatus(NamedTuple):
+    """Whether a file was empty, refused or read, and the required columns that it lacks."""
+
+    file: str
+    status: str
+    missing_columns: str
+
+
+class Delivery(NamedTuple):
+    """The files of a feed, and the records of those that were read.
+
+    ``records`` has ``pos``, the feed's fields, and ``file_no``, its file's place in ``files``.
+    """
+
+    files: list[FileStatus]
+    records: DataFrame
 
 
 def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds:
@@ -49,93 +67,44 @@ def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds
 
 
 def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
-    """Parse a feed once into the shared folder, and number its records from 1.
-
-    Fields stay verbatim, except that every kind of line break in them reads as LF.
-    """
-    header = _read_header(spark, source, feed)
-    land = _land_by_lines if _needs_line_reader(spark, source) else _land_files
-    return as_feed(land(spark, source, header, feed), feed)
+    """The records of a feed that must be complete, numbered from 1. A refused file is an error."""
+    delivery = land_delivery(spark, source, feed)
+    if not delivery.files:
+        raise FeedError(f"Can't read {feed} from {source.path}: there is no file")
+    for file, status, missing in delivery.files:
+        if status == REFUSED:
+            raise FeedError(f"The header of {file} lacks columns of {feed}: {missing}")
+    return as_feed(delivery.records, feed)
 
 
-def _needs_line_reader(spark: SparkSession, source: CsvFeed) -> bool:
-    """Whether a file is too large for one task, or has a record that ends in a quoted CR.
+def land_delivery(spark: SparkSession, source: CsvFeed, feed: str) -> Delivery:
+    """Parse a feed's files once into the shared folder, leaving out those that lack a column.
 
-    Spark's reader drops the quotes, and that CR could then not be told from half a line end.
+    Of a repeated column name the last counts. Fields stay verbatim, except that every kind of line
+    break in them reads as LF, and those that a short record lacks are empty.
     """
-    if not source.multiline:
-        return False
-    if any(entry.size > source.task_bytes for entry in files.contents(spark, source.path)):
-        return True
-    lines, line = spark.read.text(source.path, lineSep="\n"), F.col("value")
-    return lines.where(line.contains('\r"') & line.rlike(r'\r",*\r?\z')).count() > 0
-
-
-def _reader(spark: SparkSession, source: CsvFeed) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=source.multiline, encoding=source.encoding)
-
-
-def _read_header(spark: SparkSession, source: CsvFeed, feed: str) -> list[str]:
     try:
-        names = _reader(spark, source).csv(source.path, header=True).columns
+        scan = spark.read.text(source.path)
     except AnalysisException as error:
         raise FeedError(f"Can't read {feed} from {source.path}: {error.getCondition()}") from error
-    header = [name.lstrip(_BYTE_ORDER_MARK) for name in names]
-    if missing := [name.upper() for name in FIELDS[feed] if name.upper() not in header]:
-        raise FeedError(f"{feed} at {source.path} lacks or repeats {', '.join(missing)}")
-    return header
-
-
-def _land_files(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
-    """One shift per split turns Spark's serial numbers into positions, without a shuffle."""
-    landed = scratch_table(_scan(spark, source, header, feed), feed)
-    summary = [F.min("serial"), F.count("*"), F.min_by("is_header", "serial")]
-    facts, before = [], 0
-    for file, start, first, size, begins_with_header in summarize_splits(landed, *summary):
-        if start == 0:
-            if not begins_with_header:
-                raise FeedError(f"The first line of {file} is not the header of {feed}")
-            first, size = first + 1, size - 1
-        facts.append((file, start, first, before))
-        before += size
-    rows = with_split_facts(landed, facts, "first bigint, before bigint")
-    return rows.where("serial >= first").withColumn("pos", F.expr("before + 1 + serial - first"))
-
-
-def _scan(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
-    """The feed's fields in every row, header rows included and marked.
-
-    Left to itself, the multi-line reader takes a file's first line end for the only kind, and runs
-    records together where CRLF and LF are mixed. So records end at LF, and a CR is cut off here.
-    """
-    names = [f"column{index}" for index in range(len(header))]
-    reader = _reader(spark, source).schema(", ".join(f"{name} string" for name in names))
-    is_blank = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
-    rows = reader.csv(source.path, lineSep="\n").where(~is_blank)
-
-    def field(index: int) -> Column:
-        text, later = F.col(names[index]), F.coalesce(F.lit(None), *names[index + 1 :])
-        cut = F.when(text.endswith("\r") & later.isNull(), F.left(text, F.length(text) - 1))
-        return with_plain_line_ends(cut.otherwise(text))
-
-    fields = {name: field(header.index(name.upper())) for name in FIELDS[feed]}
-    on_one_line = ~field(len(names) - 1).contains("\n").eqNullSafe(True)
-    is_header = _spell_their_names(fields) & on_one_line
-    columns = (text.alias(name) for name, text in fields.items())
-    return located(rows, *columns, is_header.alias("is_header"))
-
-
-def _land_by_lines(spark: SparkSession, source: CsvFeed, header: list[str], feed: str) -> DataFrame:
-    records = read_whole_records(spark, source.path, source.encoding)
-    fields = {name: F.get("fields", header.index(name.upper())) for name in FIELDS[feed]}
-    differs = F.raise_error(F.lit(f"The files of {feed} have different headers"))
-    is_data = F.when(F.col("pos").isNotNull(), True).when(~_spell_their_names(fields), differs)
-    parsed = records.withColumn("fields", split_fields(F.col("record"))).where(is_data)
-    return scratch_table(parsed.withColumns(fields).select("pos", *fields), feed)
-
-
-def _spell_their_names(fields: Mapping[str, Column]) -> Column:
-    """Whether a row is a header that has each field where the feed's first file has it."""
-    mark = F.lit(_BYTE_ORDER_MARK)
-    matches = (F.btrim(text, mark).eqNullSafe(name.upper()) for name, text in fields.items())
-    return reduce(and_, matches)
+    whole = read_whole_records(scan, source.encoding, source.multiline, source.max_record_bytes)
+
+    names, statuses, layouts = [name.upper() for name in FIELDS[feed]], [], []
+    for number, (file, header) in enumerate(whole.headers.items()):
+        places = {name: place for place, name in enumerate(header or [])}
+        missing = ", ".join(name for name in names if name not in places)
+        if header is None:
+            statuses.append(FileStatus(file, EMPTY, ""))
+        elif missing:
+            statuses.append(FileStatus(file, REFUSED, missing))
+        else:
+            statuses.append(FileStatus(file, READ, ""))
+            layouts.append((file, number, [places[name] for name in names]))
+
+    fields = (f"coalesce(get(fields, places[{n}]), '') AS {x}" for n, x in enumerate(FIELDS[feed]))
+    records = (
+        whole.records.withColumn("fields", split_fields(F.col("record")))
+        .join(small_table(spark, layouts, "file string, file_no int, places array<int>"), "file")
+        .selectExpr("file_no", "pos", *fields)
+    )
+    return Delivery(statuses, scratch_table(records, feed))

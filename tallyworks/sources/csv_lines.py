@@ -1,4 +1,4 @@
-"""Reading large CSV files in parallel although their quoted fields hold line breaks.
+"""Reading CSV files of any size in parallel although their quoted fields hold line breaks.
 
 Spark reads such a file in one task, because a split can't know whether it begins inside a quoted
 field. Here each split is read as plain lines and traced for both cases. Going over the splits'
@@ -9,13 +9,22 @@ several are shuffled.
 from __future__ import annotations
 
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.csv import ends_in_quotes
+from tallyworks.errors import FeedError
+from tallyworks.functions.csv import ends_in_quotes, split_fields
 from tallyworks.session import scratch_table
-from tallyworks.sources.splits import SPLIT, located, summarize_splits, with_split_facts
+from tallyworks.sources import files
+from tallyworks.sources.splits import (
+    SPLIT,
+    located,
+    scanned_files,
+    summarize_splits,
+    with_split_facts,
+)
 
 # Where a line stands: whether it begins and ends inside quotes, and how many records its split
 # has completed before it and with it.
@@ -23,28 +32,57 @@ _TRACE = "struct<continues: boolean, open: boolean, before: bigint, completed: b
 _CASES = ["if_outside", "if_inside"]
 
 
-def read_whole_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The unsplit ``record`` texts of the files, with line breaks in them read as LF.
+class WholeRecords(NamedTuple):
+    """The names in each file's first line, None for an empty file, and all records below them."""
 
-    ``pos`` counts the records of all files from 1. It is null for each file's header.
-    """
+    headers: dict[str, list[str] | None]
+    #: ``file``, ``pos``, which counts the records of all files from 1, and the unsplit ``record``.
+    records: DataFrame
+
+
+def read_whole_records(
+    scan: DataFrame, encoding: str, multiline: bool, max_record_bytes: int
+) -> WholeRecords:
+    """Put the lines of a text scan together into records, with line breaks in them read as LF."""
     text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
-    lines = scratch_table(_traced(located(spark.read.text(path), text)), "lines")
-    facts = "in_quotes boolean, before_file bigint, before_split bigint"
+    lines = scratch_table(_traced(located(scan, text)), "lines")
+    splits = _summarize(lines)
+    facts = "in_quotes boolean, before_file bigint, before_split bigint, unclosed bigint"
     placed = (
-        with_split_facts(lines, _split_beginnings(lines), facts)
+        with_split_facts(lines, _split_beginnings(scan.sparkSession, splits), facts)
         .withColumn("trace", F.expr("IF(in_quotes, if_inside, if_outside)"))
         .withColumn("pos", F.expr("before_file + nullif(before_split + trace.before, 0)"))
+        .withColumn("is_part", F.expr("trace.continues OR trace.open"))
     )
-    is_part = F.expr("trace.continues OR trace.open")
-    parts_in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "text")))
-    joined_up = (
-        placed.where(is_part)
-        .groupBy("file", "pos")
-        .agg(F.array_join(parts_in_order["text"], "\n").alias("record"))
-    )
-    single_lines = placed.where(~is_part & (F.col("text") != "")).select("pos", "text")
-    return joined_up.drop("file").union(single_lines)
+    has_parts = any(split.opens_quotes for split in splits)
+    if has_parts and not multiline:
+        file = next(split.file for split in splits if split.opens_quotes)
+        raise FeedError(f"A line of {file} ends inside quotes, but multiline is switched off")
+    if has_parts and sum(split.bytes for split in splits) > max_record_bytes:
+        _refuse_long_records(placed.where("is_part"), max_record_bytes)
+
+    first_lines = placed.where("pos IS NULL AND least(if_outside.before, if_inside.before) = 0")
+    names = _records(first_lines, has_parts).select("file", split_fields(F.col("record")))
+    headers = dict.fromkeys(scanned_files(scan)) | dict(names.collect())
+    headers |= {split.file: [] for split in splits if split.start == 0 and split.begins_blank}
+    return WholeRecords(headers, _records(placed.where("pos IS NOT NULL"), has_parts))
+
+
+def _records(placed: DataFrame, has_parts: bool) -> DataFrame:
+    single = placed.where("NOT is_part AND text != ''").selectExpr("file", "pos", "text AS record")
+    if not has_parts:
+        return single
+    in_order = F.sort_array(F.collect_list(F.struct("start", "serial", "text")))
+    final_break = F.when(F.max("unclosed") == F.col("pos"), "")
+    record = F.concat_ws("\n", in_order["text"], final_break)
+    return single.union(placed.where("is_part").groupBy("file", "pos").agg(record))
+
+
+def _refuse_long_records(parts: DataFrame, limit: int) -> None:
+    """Measure the records before any task has to hold one."""
+    sizes = parts.groupBy("file", "pos").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    if found := sizes.where(F.col("bytes") > limit).first():
+        raise FeedError(f"{found.file} has a record of {found.bytes} bytes. Is a quote left open?")
 
 
 def _traced(lines: DataFrame) -> DataFrame:
@@ -97,19 +135,35 @@ def _traced(lines: DataFrame) -> DataFrame:
     return marked.mapInArrow(trace_splits, f"{lines.schema.toNullable().toDDL()}, {traces}")
 
 
-def _split_beginnings(lines: DataFrame) -> list[tuple]:
-    """Per split: whether it begins in quotes, and the records before its file and before itself."""
-    if_outside, if_inside = (
-        F.struct(F.max_by(f"{case}.open", "serial"), F.max(f"{case}.completed")) for case in _CASES
+def _summarize(lines: DataFrame) -> list[Row]:
+    outcomes = (
+        F.struct(F.max_by(f"{case}.open", "serial"), F.max(f"{case}.completed")).alias(case)
+        for case in _CASES
     )
-    summaries = summarize_splits(lines, if_outside, if_inside)
+    return summarize_splits(
+        lines,
+        *outcomes,
+        F.bool_or("if_outside.open").alias("opens_quotes"),
+        F.min_by(F.col("text") == "", "serial").alias("begins_blank"),
+        F.sum(F.octet_length("text") + 1).alias("bytes"),
+    )
+
+
+def _split_beginnings(spark: SparkSession, summaries: list[Row]) -> list[tuple]:
+    """Per split: whether it begins in quotes, and the records before its file and before itself.
+
+    Last comes the position of the record, if any, whose open quote takes in the line break that
+    ends the file. Lines don't show whether there is one, so the file's last byte is looked up.
+    """
     beginnings, before_file = [], 0
     for file, splits in groupby(summaries, key=lambda split: split.file):
-        in_quotes, records = False, 0
-        for _, start, *outcomes in splits:
-            beginnings.append((file, start, in_quotes, before_file, records))
-            in_quotes, completed = outcomes[in_quotes]
+        in_quotes, records, of_file = False, 0, []
+        for split in splits:
+            of_file.append((file, split.start, in_quotes, before_file, records))
+            in_quotes, completed = split[_CASES[in_quotes]]
             records += completed
         # A record whose quote is never closed counts, and the header doesn't.
         before_file += max(records + in_quotes - 1, 0)
+        runs_on = in_quotes and files.last_byte(spark, file) in b"\r\n"
+        beginnings += [(*facts, before_file if runs_on else None) for facts in of_file]
     return beginnings

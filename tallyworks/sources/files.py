@@ -63,6 +63,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def last_byte(spark: SparkSession, uri: str) -> int:
+    """The byte that ends a file, which must not be empty."""
+    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    stream = system.open(location)
+    try:
+        stream.seek(system.getFileStatus(location).getLen() - 1)
+        return stream.read()
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing one is never replaced."""
     system, location = _locate(spark, path)

@@ -27,6 +27,11 @@ def located(scan: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def scanned_files(scan: DataFrame) -> list[str]:
+    """All files of a scan in reading order, empty ones too, spelled as in :func:`located`."""
+    return sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
+
+
 def summarize_splits(rows: DataFrame, *aggregates: Column) -> list[Row]:
     """One row per split, in reading order: files by path, and each from its beginning."""
     return sorted(rows.groupBy(*SPLIT).agg(*aggregates).collect())
