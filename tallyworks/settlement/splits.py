@@ -2,9 +2,12 @@
 
 Any amount is the sum of some subset of a busy party's items, so arbitrary subsets would be both
 too many to search and mostly coincidence. People settle invoices in the order they got them,
-though, so the parts of a real split follow each other. A proposal is therefore a single item and
-a *run*: neighbouring open items on the other side. Only a few runs begin or end at each item, and
-they meet the single items by sorting on the amount, so the work stays linear for any party.
+though, so the parts of a real split follow each other. A proposal is therefore a *single* item and
+a *run*: neighbouring open items on the other side.
+
+With a side's items laid end to end, a run is a stretch of their running total. Given one of its
+ends, an equi-join on that total finds the other, so a run can have any length and span any time.
+Each item gives a fixed number of ends to try, which keeps a pass linear for any party.
 """
 
 from __future__ import annotations
@@ -14,124 +17,146 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import NET
 from tallyworks.model import Model
-from tallyworks.operators.keyed import first_per_key, join_summary
+from tallyworks.operators.keyed import first_per_key, join_summary, union_all
 from tallyworks.operators.ordered import previous_values, running_sums
-from tallyworks.session import materialize
-from tallyworks.settlement.matching import OLDEST_FIRST, counts_per_side, open_items_by_amount
+from tallyworks.session import scratch_table
+from tallyworks.settlement.matching import OLDEST_FIRST, open_items_by_amount
 
 _SIDE = ["party_id", "is_debit"]
+_PROBE = [*_SIDE, "single", "amount"]
 
 
-def match_split_payments(model: Model, within_days: int = 180, usual_parts: int = 6) -> DataFrame:
+def match_split_payments(model: Model) -> DataFrame:
     """One row per part of each proposed tally. No item is in two proposals.
 
-    Items that pair off one to one are left to ``match_open_items``. A run may be of any length if
-    it directly follows or precedes an item of the other side, with none in between. A run of up to
-    ``usual_parts`` may also lie anywhere, with other dealings in between. All items of a proposal
-    fall within ``within_days``.
+    Items that pair off one to one are left to ``match_open_items``, and a run passes over items
+    that are too large to be a part of anything. A run is tried for a single item if
+
+    - it begins with the party's oldest open item, or just where the earlier singles leave off;
+    - one of its ends has no other single between it and this one; or
+    - it is just two neighbours, and no run or single of that amount is nearer.
+
+    Where proposals compete, one in turn wins, then that of fewer parts, then that of fewer days.
+    The winners' items are taken out, and the search is repeated until nothing more matches.
 
     ``kind`` is ``collective`` where the single item comes last, as one payment of several invoices
     does, and ``instalments`` otherwise.
     """
-    items = materialize(_in_sequence(open_items_by_amount(model).where("NOT has_partner")))
-    candidates = _nearest_of_equal_amount(items, _runs(items, usual_parts))
-    proposals = _without_shared_items(candidates.where(F.col("days_spanned") <= within_days), items)
-    return proposals.select(
-        *["line_id", "part_line_id", "party_id", "kind"],
-        *["amount", "part_amount", "parts", "days_spanned"],
-    )
+    unpaired = open_items_by_amount(model).where("NOT has_partner")
+    items, found = unpaired.select(*_SIDE, *OLDEST_FIRST, "amount"), []
+    while True:
+        sequence = scratch_table(_in_sequence(items), "open-items")
+        parts = sequence.where("can_be_part")
+        proposals = _without_shared_items(_runs(_probes(sequence, parts), parts), parts)
+        found.append(scratch_table(proposals, "split-proposals"))
+        if found[-1].isEmpty():
+            return union_all(found)
+        matched = found[-1].selectExpr("explode(array(line_id, part_line_id)) AS id")
+        changed = join_summary(sequence, found[-1].select("party_id").distinct(), ["party_id"], "semi")
+        items = changed.join(matched, "id", "anti").select(*items.columns)
 
 
 def _in_sequence(items: DataFrame) -> DataFrame:
-    """Add each item's ``place`` and running total on its side, and its uninterrupted ``spell``."""
-    amounts = {
-        "debited": F.expr("IF(is_debit, amount, 0)"),
-        "credited": F.expr("IF(is_debit, 0, amount)"),
+    """Add running counts and totals of each item's own side, and of the other (``their_``).
+
+    ``turn`` and ``through`` cover all items; ``place`` and ``so_far`` those that can be parts.
+    """
+    largest = items.groupBy("party_id", F.expr("NOT is_debit AS is_debit")).agg(
+        F.max("amount").alias("their_largest")
+    )
+    items = join_summary(items, largest, _SIDE, "inner")
+    items = items.withColumn("can_be_part", F.expr("amount < their_largest")).drop("their_largest")
+    summed = {
+        "turn": "1",
+        "through": "amount",
+        "place": "IF(can_be_part, 1, 0)",
+        "so_far": "IF(can_be_part, amount, 0)",
     }
-    return running_sums(items, ["party_id"], OLDEST_FIRST, counts_per_side() | amounts).selectExpr(
-        *_SIDE,
-        *OLDEST_FIRST,
-        "amount",
-        "IF(is_debit, debits, credits) AS place",
-        "IF(is_debit, credits, debits) AS spell",
-        "IF(is_debit, debited, credited) AS so_far",
+    sums = {
+        f"{side}_{name}": F.expr(f"IF({condition}, {value}, 0)")
+        for name, value in summed.items()
+        for side, condition in (("debit", "is_debit"), ("credit", "NOT is_debit"))
+    }
+    return running_sums(items, ["party_id"], OLDEST_FIRST, sums).selectExpr(
+        *items.columns,
+        *(f"IF(is_debit, debit_{name}, credit_{name}) AS {name}" for name in summed),
+        *(f"IF(is_debit, credit_{x}, debit_{x}) AS their_{x}" for x in ("turn", "so_far")),
     )
 
 
-def _runs(items: DataFrame, usual_parts: int) -> DataFrame:
-    """Runs from ``first`` to ``last`` place with their amount, dated like their last item."""
-    spells = items.groupBy(*_SIDE, "spell").agg(
-        F.min("place").alias("spell_start"), F.max("place").alias("spell_end")
-    )
-    bounds = [(f"place - {back}", "place") for back in range(1, usual_parts)]
-    bounds += [("spell_start", "place"), ("place", "spell_end")]
-    listed = ", ".join(f"{first}, {last}" for first, last in bounds)
-    spans = (
-        join_summary(items, spells, [*_SIDE, "spell"])
-        .selectExpr(*_SIDE, f"stack({len(bounds)}, {listed}) AS (first, last)")
-        .where("first >= 1 AND first < last")
-        .distinct()
-    )
-    firsts = items.selectExpr(
-        *_SIDE, "place AS first", "dt AS first_dt", "so_far - amount AS before"
-    )
-    lasts = items.selectExpr(*_SIDE, "place AS last", *OLDEST_FIRST, "so_far")
-    return (
-        spans.join(firsts, [*_SIDE, "first"])
-        .join(lasts, [*_SIDE, "last"])
-        .select(
+def _probes(sequence: DataFrame, parts: DataFrame) -> DataFrame:
+    """The stretches to try: for a ``single``, its ``amount`` from ``low`` on the run's side."""
+    singles = sequence.withColumns({"is_debit": ~F.col("is_debit"), "single": F.struct("dt", "id")})
+    from_singles = singles.selectExpr(
+        *_PROBE,
+        "posexplode(array(through - amount, 0, their_so_far, their_so_far - amount)) AS (n, low)",
+    ).selectExpr(*_PROBE, "low", "n = 0 AS in_turn")
+    from_parts = (
+        parts.selectExpr(
             *_SIDE,
-            *OLDEST_FIRST,
-            F.expr("so_far - before").try_cast(NET).alias("amount"),
-            F.struct("first", "last", "first_dt", "dt").alias("run"),
+            "so_far - amount AS start",
+            "so_far AS end",
+            "explode(array(their_turn, their_turn + 1)) AS turn",
         )
+        .join(singles, [*_SIDE, "turn"])
+        .selectExpr(*_PROBE, "explode(array(start, end - amount)) AS low")
     )
+    return union_all([from_singles, from_parts, _nearest_pairs(singles, parts)])
 
 
-def _nearest_of_equal_amount(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """Pair each single item with the last run before it, and each run with the last single item."""
-    singles = items.selectExpr(
-        "party_id", "NOT is_debit AS is_debit", *OLDEST_FIRST, "amount", "struct(id, dt) AS single"
+def _nearest_pairs(singles: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each single with the last two neighbours of its amount before it, and the other way round."""
+    earlier = parts.selectExpr(*_SIDE, "place + 1 AS place", "so_far - amount AS low")
+    pairs = parts.join(earlier, [*_SIDE, "place"]).select(
+        *_SIDE, *OLDEST_FIRST, "low", F.expr("so_far - low").try_cast(NET).alias("amount")
     )
     timeline = previous_values(
-        runs.unionByName(singles, allowMissingColumns=True),
+        union_all([pairs, singles.select(*_PROBE, *OLDEST_FIRST)]),
         group_by=[*_SIDE, "amount"],
         order_by=OLDEST_FIRST,
-        values={"earlier_run": F.col("run"), "earlier_single": F.col("single")},
-    )
-    paired = timeline.selectExpr(
-        *_SIDE,
-        "amount",
-        "IF(run IS NULL, 'collective', 'instalments') AS kind",
-        "coalesce(run, earlier_run) AS run",
-        "coalesce(single, earlier_single) AS single",
-    )
-    return paired.where("run IS NOT NULL AND single IS NOT NULL").selectExpr(
-        *_SIDE,
-        "amount",
-        "kind",
-        "single.id AS line_id",
-        "run.first",
-        "run.last",
-        "run.last - run.first + 1 AS parts",
-        "datediff(greatest(run.dt, single.dt), least(run.first_dt, single.dt)) AS days_spanned",
+        values={"earlier_low": F.col("low"), "earlier_single": F.col("single")},
     )
+    paired = timeline.withColumns({x: F.coalesce(x, f"earlier_{x}") for x in ("low", "single")})
+    return paired.select(*_PROBE, "low").dropna()
 
 
-def _without_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep the candidates that are the best for all their items: fewest parts, then fewest days."""
-    ranked = candidates.withColumn("rank", F.struct("parts", "days_spanned", "line_id", "first"))
-    # Runs with a common end compete anyway. Settling that first keeps long runs from being listed
-    # item by item many times over.
-    for end in ("first", "last"):
-        ranked = first_per_key(ranked, [*_SIDE, end], "rank")
-    parts = materialize(
-        ranked.withColumn("place", F.explode(F.sequence("first", "last"))).join(
-            items.selectExpr(*_SIDE, "place", "id AS part_line_id", "amount AS part_amount"),
-            [*_SIDE, "place"],
+def _runs(probes: DataFrame, parts: DataFrame) -> DataFrame:
+    """The probes that begin and end where parts do, from their ``first`` to their ``last``."""
+    firsts = parts.selectExpr(*_SIDE, "so_far - amount AS low", "place AS first", "dt AS first_dt")
+    lasts = parts.selectExpr(*_SIDE, "so_far AS high", "place AS last", "struct(dt, id) AS final")
+    return (
+        probes.withColumn("high", F.expr("low + amount"))
+        .join(lasts, [*_SIDE, "high"])
+        .join(firsts, [*_SIDE, "low"])
+        .where("first < last")
+        .selectExpr(
+            *[*_SIDE, "amount", "first", "last", "single.id AS line_id"],
+            "in_turn IS NOT TRUE AS out_of_turn",
+            "IF(single > final, 'collective', 'instalments') AS kind",
+            "last - first + 1 AS parts",
+            "datediff(greatest(final.dt, single.dt), least(first_dt, single.dt)) AS days_spanned",
         )
     )
-    claims = parts.select("rank", F.explode(F.array("line_id", "part_line_id")).alias("item"))
+
+
+def _without_shared_items(candidates: DataFrame, parts: DataFrame) -> DataFrame:
+    """The parts of the candidates that are the best for all their items."""
+    # Ties are drawn by hash. In order of id, a chain of rivals would give one winner per pass.
+    merits = ["out_of_turn", "parts", "days_spanned", "kind", F.xxhash64("line_id")]
+    ranked = candidates.withColumn("rank", F.struct(*merits, "line_id", "first"))
+    # Runs with a common single or end compete anyway. Settling that first keeps long runs from
+    # being listed item by item many times over.
+    for shared in ("line_id", "first", "last"):
+        ranked = first_per_key(ranked, [*_SIDE, shared], "rank")
+    listed = ranked.withColumn("place", F.explode(F.sequence("first", "last"))).join(
+        parts.selectExpr(*_SIDE, "place", "id AS part_line_id", "amount AS part_amount"),
+        [*_SIDE, "place"],
+    )
+    listed = scratch_table(listed, "split-candidates")
+    claims = listed.select("rank", F.explode(F.array("line_id", "part_line_id")).alias("item"))
     best = claims.groupBy("item").agg(F.min("rank").alias("best"))
-    beaten = join_summary(claims, best, ["item"]).where("rank != best").select("rank").distinct()
-    return join_summary(parts, beaten, ["rank"], "left_anti")
+    beaten = join_summary(claims, best, ["item"]).where("rank != best").select("rank.line_id")
+    return listed.join(beaten, "line_id", "anti").select(
+        *["line_id", "part_line_id", "party_id", "kind"],
+        *["amount", "part_amount", "parts", "days_spanned"],
+    )

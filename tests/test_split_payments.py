@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import AMOUNT
@@ -20,12 +21,15 @@ def proposals(result) -> set[frozenset[int]]:
 
 def test_collective_payments_and_instalments_are_found(spark):
     dealings = {
-        "collective": [10, 20, 999, -30],
+        "collective": [10, 999, 20, -30],
         "instalments": [100, -60, 7, -40],
         "long": [*range(1, 21), -210],
         "paired off": [10, 20, -20, -30],
         "competing": [10, 20, 40, -60, -30],
         "short": [10, 20, "-29.99"],
+        "seven": [11, 12, 13, -5, 14, 15, 16, 17, -98],
+        "twelve": [1200, *[-100, 1] * 12],
+        "uncovered": [50, 1, 2, -3, 60, -110],
     }
     history = [
         line(day, None, net, party_id=party)
@@ -41,7 +45,12 @@ def test_collective_payments_and_instalments_are_found(spark):
         *(("collective", "collective", 30, part) for part in (10, 20)),
         *(("competing", "collective", 60, part) for part in (20, 40)),
         *(("instalments", "instalments", 100, part) for part in (40, 60)),
+        *(("late", "collective", 3, part) for part in (1, 2)),
         *(("long", "collective", 210, part) for part in range(1, 21)),
+        *(("seven", "collective", 98, part) for part in range(11, 18)),
+        *[("twelve", "instalments", 1200, 100)] * 12,
+        *(("uncovered", "collective", 3, part) for part in (1, 2)),
+        *(("uncovered", "collective", 110, part) for part in (50, 60)),
     ]
 
 
@@ -63,9 +72,12 @@ def test_proposals_are_disjoint_open_and_net_to_zero(spark, odd_tables):
         assert not any(item.tallied or item.tally_number is not None for item in members)
 
 
-def test_real_splits_are_found_again_when_their_tallies_are_erased(spark, sample_tables):
+@pytest.mark.parametrize(("every", "recall", "precision"), [(10, 0.7, 0.95), (1, 0.856, 0.89)])
+def test_real_splits_are_found_again_when_their_tallies_are_erased(
+    spark, sample_tables, every, recall, precision
+):
     model = read_books(spark, str(sample_tables / "sf0.01"))
-    erased = F.col("tally_number") % 10 == 0
+    erased = F.col("tally_number") % every == 0
     tallies = defaultdict(list)
     for item in dated_items(model).where(erased).collect():
         tallies[item.party_id, item.tally_number].append(item)
@@ -82,5 +94,5 @@ def test_real_splits_are_found_again_when_their_tallies_are_erased(spark, sample
     )
     found = proposals(match_split_payments(model.replace(history=reopened)))
     erased_ids = {item.id for items in tallies.values() for item in items}
-    assert len(found & splits) >= 0.7 * len(splits)
-    assert len(found & splits) >= 0.95 * sum(bool(group & erased_ids) for group in found)
+    assert len(found & splits) >= recall * len(splits)
+    assert len(found & splits) >= precision * sum(bool(group & erased_ids) for group in found)
