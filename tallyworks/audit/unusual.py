@@ -54,7 +54,7 @@ def unusual_documents(model: Model) -> DataFrame:
         .select(*_DOCUMENT, "score", "rarest.trait", "rarest.value")
     )
     return running_sums(
-        scores, ["journal_id"], [F.desc("score"), "document_id"], {"journal_rank": F.lit(1)}
+        scores, ["journal_id"], [-F.col("score"), "document_id"], {"journal_rank": F.lit(1)}
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -80,6 +80,20 @@ class Settings:
         """The KPIs that run, in the order they are stored."""
         return [kpi for kpi in self.catalogue() if self.is_enabled(kpi.id)]
 
+    def filter_words(self) -> set[str]:
+        """The lower-case words in all filters. Any table or column that these name is one."""
+        filters = [self.cost_filter, self.revenue_filter]
+        for kpi in self.enabled_kpis():
+            filters += [self.kpis[kpi.id][each.filter_key] for each in kpi.sums if each.filter_key]
+        return set(re.findall(r"\w+", " ".join(filters).lower()))
+
+    def may_read(self, table: str) -> bool:
+        """Whether the KPIs can depend on a master table, beyond the ids that the ledger holds."""
+        if any(isinstance(kpi.formula, Query) for kpi in self.enabled_kpis()):
+            return True
+        words = self.filter_words() - {f"{table}_id"}
+        return any(word.startswith((table, "v_")) for word in words)
+
 
 @dataclass(frozen=True)
 class RefreshConfig:
@@ -111,7 +125,11 @@ def parse_config(text: str) -> RefreshConfig:
         raise ConfigError("model.template is not supported; define reports under model.views")
     database = None
     if "connection" in model:
+        connections = model.get("connections", Database.connections)
+        if type(connections) is not int or connections < 1:
+            raise ConfigError("model.connections must be a positive integer")
         database = Database.at(_text(model["connection"], "model.connection"))
+        database = replace(database, connections=connections)
     target = model.get("target")
     if target is not None or database is None:
         _text(target, "model.target")

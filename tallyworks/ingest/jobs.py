@@ -6,7 +6,7 @@ Jobs that store tables write to ``target``, or to a new store in the shared fold
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from tallyworks.ingest import ledger, screening
 from tallyworks.ingest.masters import MASTER_TABLES, import_master
 from tallyworks.ingest.quarantine import QUARANTINE, quarantined, with_other_feeds
 from tallyworks.ingest.screening import KnownIds
+from tallyworks.operators.keyed import union_all
+from tallyworks.plans.storage import save_books
 from tallyworks.reports.balances import trial_balance_of
 from tallyworks.sources import csv_texts
 from tallyworks.sources.feeds import (
@@ -38,11 +40,11 @@ _AMOUNTS_AND_TALLY = ["debit", "credit", "tallied", "tally_number"]
 
 def scan_csv_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Read branch offices' CSV files by header name, as text, and store a list of those refused."""
-    files = read_feed_files(spark, folder)
+    parsed = csv_texts.parse_files(read_feed_files(spark, folder))
     store = open_store(spark, target)
-    store.save({"refused_files": csv_texts.refused_files(files)})
+    store.save({"refused_files": parsed.refused})
     log.info("Files that lack a column are listed in refused_files at %s", store.root)
-    return csv_texts.read_records(files.drop("file_name"))
+    return parsed.records.drop("file_name")
 
 
 def import_journals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def _store_master(spark: SparkSession, folder: str, target: str | None, feed: st
     imported = import_master(read_feeds(spark, folder)[feed], feed)
     store = open_store(spark, target)
     rejected = with_other_feeds(store, imported.rejected, feed)
-    store.save({MASTER_TABLES[feed]: imported.table, QUARANTINE: rejected})
+    save_books(store, {MASTER_TABLES[feed]: imported.table, QUARANTINE: rejected})
     return store.read(MASTER_TABLES[feed])
 
 
@@ -74,10 +76,13 @@ def import_documents(
     target: str | None = None,
     exclude_years: Collection[int] = EXCLUDED_YEARS,
 ) -> DataFrame:
-    """Store one numbered document per general-ledger key; its first record sets the header."""
+    """Store one numbered document per general-ledger key; its first record sets the header.
+
+    Lines that the store holds belong to the documents that are replaced, and are withdrawn.
+    """
     headers = ledger.number_headers(read_feeds(spark, folder)[GENERAL_LEDGER], exclude_years)
     store = open_store(spark, target)
-    store.save({"document": ledger.as_documents(headers.rows)})
+    save_books(store, {"document": ledger.as_documents(headers.rows)})
     return store.read("document")
 
 
@@ -88,8 +93,10 @@ def import_account_history(
     exclude_years: Collection[int] = EXCLUDED_YEARS,
 ) -> DataFrame:
     """Store the general ledger, and return its lines with the record each one came from."""
-    store = open_store(spark, target)
-    general = _store_general_ledger(store, read_feeds(spark, folder), exclude_years)
+    feeds = read_feeds(spark, folder)
+    known = KnownIds.in_feeds(feeds)
+    general = ledger.import_general_ledger(feeds[GENERAL_LEDGER], known, exclude_years)
+    _store_ledgers(open_store(spark, target), feeds, {GENERAL_LEDGER: general})
     return general.lines.select(
         "id", "pos", "document_id", "period_id", "account_id", "party_id", *_AMOUNTS_AND_TALLY
     )
@@ -103,11 +110,12 @@ def import_party_history(
 ) -> DataFrame:
     """Append the sub-ledger to the general ledger, and return its lines with their documents."""
     store, feeds = open_store(spark, target), read_feeds(spark, folder)
-    general = _store_general_ledger(store, feeds, exclude_years)
+    known = KnownIds.in_feeds(feeds)
+    general = ledger.import_general_ledger(feeds[GENERAL_LEDGER], known, exclude_years)
     added = ledger.import_subledger(
-        feeds[SUBLEDGER], general.headers, general.last_ids, KnownIds.in_feeds(feeds), exclude_years
+        feeds[SUBLEDGER], general.headers, general.last_ids, known, exclude_years
     )
-    store.save(append=added.tables())
+    _store_ledgers(store, feeds, {GENERAL_LEDGER: general, SUBLEDGER: added})
 
     documents = store.read("document").withColumnRenamed("id", "document_id").drop("period_id")
     header = ["period_id", "journal_id", "number", "dt", "description"]
@@ -116,17 +124,17 @@ def import_party_history(
     )
 
 
-def _store_general_ledger(
-    store: TableStore, feeds: Feeds, exclude_years: Collection[int]
-) -> ledger.LedgerImport:
-    """Replace the stored documents and lines, and so any sub-ledger that was appended to them."""
-    records = feeds[GENERAL_LEDGER]
-    general = ledger.import_general_ledger(records, KnownIds.in_feeds(feeds), exclude_years)
-    rejected = {QUARANTINE: with_other_feeds(store, general.rejected, *LEDGER_FEEDS)}
-    records_read = records.count()
-    store.save(general.tables() | rejected, notes={"records_read": {GENERAL_LEDGER: records_read}})
-    log.info("Read %d records from %s", records_read, GENERAL_LEDGER)
-    return general
+def _store_ledgers(
+    store: TableStore, feeds: Feeds, imports: Mapping[str, ledger.LedgerImport]
+) -> None:
+    """Replace the stored documents and lines, those of both ledgers, in one release."""
+    parts = [imported.tables() for imported in imports.values()]
+    tables = {name: union_all(part[name] for part in parts) for name in parts[0]}
+    tables[QUARANTINE] = with_other_feeds(store, tables[QUARANTINE], *LEDGER_FEEDS)
+    records_read = {feed: feeds[feed].count() for feed in imports}
+    save_books(store, tables, {"records_read": records_read})
+    for feed, records in records_read.items():
+        log.info("Read %d records from %s", records, feed)
 
 
 def quarantine_ledger_records(
@@ -144,7 +152,8 @@ def quarantine_ledger_records(
     rejected = quarantined(general, GENERAL_LEDGER).union(quarantined(parties, SUBLEDGER))
     store = open_store(spark, target)
     store.save({QUARANTINE: with_other_feeds(store, rejected, *LEDGER_FEEDS)})
-    return store.read(QUARANTINE).where(F.col("feed").isin(*LEDGER_FEEDS)).drop("record")
+    of_ledgers = store.read(QUARANTINE).where(F.col("feed").isin(*LEDGER_FEEDS))
+    return of_ledgers.select("feed", "pos", "reason")
 
 
 def feeds_to_trial_balance(

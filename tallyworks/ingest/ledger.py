@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,8 @@ class LedgerImport(NamedTuple):
     last_ids: LastIds
 
     def tables(self) -> dict[str, DataFrame]:
-        """The rows for each stored table."""
-        history = conform(self.lines, "history")
+        """The rows for each stored table. Lines bring their period along."""
+        history = conform(self.lines, "history", "period_id")
         return {"document": self.documents, "history": history, QUARANTINE: self.rejected}
 
 
@@ -65,20 +65,21 @@ def as_documents(headers: DataFrame) -> DataFrame:
 
 
 def import_general_ledger(
-    records: DataFrame, known: KnownIds, exclude_years: Collection[int]
+    records: DataFrame, known: KnownIds, exclude_years: Collection[int], carried: Sequence[str] = ()
 ) -> LedgerImport:
     """Split general-ledger records into documents and lines, each numbered from 1.
 
-    A document stands even if all its lines are rejected, and it needn't balance.
+    A document stands even if all its lines are rejected, and it needn't balance. The records'
+    ``carried`` columns stay with the lines and the rejected records.
     """
     numbered = number_headers(records, exclude_years)
     headers = numbered.rows.select(*DOCUMENT_KEY, "header_pos", "document_id", "period_id", "dt")
     screened = screen_general_ledger(records, headers, known, exclude_years)
-    lines = _number_lines(screened.select(*_LINE_COLUMNS, "account_id"), after=0)
+    lines = _number_lines(screened.select(*_LINE_COLUMNS, "account_id", *carried), after=0)
     return LedgerImport(
         documents=as_documents(numbered.rows),
         lines=accepted(lines.rows),
-        rejected=quarantined(lines.rows, GENERAL_LEDGER),
+        rejected=quarantined(lines.rows, GENERAL_LEDGER, *carried),
         headers=headers,
         last_ids=LastIds(numbered.last, lines.last),
     )

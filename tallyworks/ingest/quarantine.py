@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.keyed import union_all
 from tallyworks.sources.feeds import FIELDS
 from tallyworks.sources.store import TableStore
 
@@ -15,14 +16,14 @@ def raw_record(feed: str) -> Column:
     return F.expr(f"map({entries})")
 
 
-def quarantined(screened: DataFrame, feed: str) -> DataFrame:
+def quarantined(screened: DataFrame, feed: str, *carried: str) -> DataFrame:
     """The rows of ``screened`` that have a ``reason``: feed, pos, reason and the raw record."""
     rejected = screened.where("reason IS NOT NULL")
-    return rejected.select(F.lit(feed).alias("feed"), "pos", "reason", "record")
+    return rejected.select(F.lit(feed).alias("feed"), "pos", "reason", "record", *carried)
 
 
 def with_other_feeds(store: TableStore, rejected: DataFrame, *feeds: str) -> DataFrame:
     """The store's quarantine with ``rejected`` in place of what it holds for ``feeds``."""
     if QUARANTINE not in store:
         return rejected
-    return store.read(QUARANTINE).where(~F.col("feed").isin(*feeds)).union(rejected)
+    return union_all([store.read(QUARANTINE).where(~F.col("feed").isin(*feeds)), rejected])

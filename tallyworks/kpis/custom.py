@@ -15,8 +15,8 @@ from tallyworks.errors import ConfigError, ModelError
 from tallyworks.functions.amounts import kpi_value
 from tallyworks.kpis.calculation import with_standard_kpis
 from tallyworks.kpis.catalogue import Query
-from tallyworks.model import BOOK_TABLES, Model, conform
-from tallyworks.reports.views import register_model, register_tables
+from tallyworks.model import Model, conform
+from tallyworks.reports.views import register_for_filters, register_model
 from tallyworks.session import materialize
 
 log = logging.getLogger(__name__)
@@ -44,11 +44,8 @@ def append_kpi(
 
 
 def with_kpis(model: Model, settings: Settings) -> Model:
-    """The model with every enabled KPI: the standard ones, then the user's own in order.
-
-    The book tables become temporary views first, since a filter may name them in a subquery.
-    """
-    register_tables(model, BOOK_TABLES)
+    """The model with every enabled KPI: the standard ones, then the user's own in order."""
+    register_for_filters(model, settings)
     model = with_standard_kpis(model, settings)
     for kpi in settings.catalogue():
         enabled = settings.is_enabled(kpi.id)

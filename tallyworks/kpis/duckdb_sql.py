@@ -158,10 +158,13 @@ _TRAILING = "p.period_id > c.period_id - 100"
 
 WORKING_CAPITAL_DAYS_SQL = f"""
 WITH {POSTINGS}
-SELECT *, {quotient("365 * receivables", "sales")} AS days_receivable,
-    {quotient("365 * payables", "purchases")} AS days_payable
+SELECT * EXCLUDE (month, months),
+    {quotient("365 * months * receivables", "12 * sales")} AS days_receivable,
+    {quotient("365 * months * payables", "12 * purchases")} AS days_payable
 FROM (
     SELECT c.period_id,
+        c.period_id // 100 * 12 + least(greatest(c.period_id % 100, 1), 12) AS month,
+        least(month - min(month) OVER () + 1, 12) AS months,
         {total("net", "account_id[:2] = '40'")} AS receivables,
         {total("-net", f"account_id[:2] = '70' AND {_TRAILING}")} AS sales,
         {total("-net", "account_id[:2] = '44'")} AS payables,

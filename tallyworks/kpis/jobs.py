@@ -1,4 +1,7 @@
-"""KPI jobs over the book tables in a folder."""
+"""KPI jobs over the book tables or the stored model in a folder.
+
+Without ``settings``, a stored model's own settings and stored KPIs apply.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.config import STANDARD_SETTINGS, Settings, account_filter
+from tallyworks.config import STANDARD_SETTINGS, Settings
+from tallyworks.errors import StoreError
 from tallyworks.kpis import breakdown, calculation, series
-from tallyworks.kpis.catalogue import Query
-from tallyworks.kpis.custom import with_kpis
-from tallyworks.plans.storage import report_notes
+from tallyworks.kpis.catalogue import Query, kpi_catalogue
+from tallyworks.kpis.custom import append_kpi, with_kpis
+from tallyworks.model import KPI_TABLES
+from tallyworks.plans.storage import open_books, report_notes, stored_settings
+from tallyworks.session import materialize
 from tallyworks.sources.books import read_books
-from tallyworks.sources.store import open_store
+from tallyworks.sources.files import qualified_uri
+from tallyworks.sources.store import TableStore, open_store
 
 # Results with outsiders only: costs from the purchase journals, and no sales within the group.
 THIRD_PARTY_SETTINGS = Settings(
@@ -49,23 +56,18 @@ SALES_PER_PARTY = {
 
 SALES_PER_PARTY_SETTINGS = replace(
     STANDARD_SETTINGS,
-    kpis={
-        "financial.revenue.sales": {"account_filter": account_filter("70")},
-        "financial.revenue.perparty": SALES_PER_PARTY,
-    },
+    kpis={**STANDARD_SETTINGS.kpis, "financial.revenue.perparty": SALES_PER_PARTY},
 )
 
 
 def calculate_kpis(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    settings: Settings = STANDARD_SETTINGS,
+    spark: SparkSession, folder: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Calculate the enabled monthly KPIs, and replace the stored catalogue and values with them."""
-    model = with_kpis(read_books(spark, folder), settings)
-    store = open_store(spark, target)
-    store.save({"kpi": model.kpi, "kpidata": model.kpidata}, notes=report_notes(settings))
+    store = _kpi_store(spark, folder, target)
+    books = open_books(spark, folder, settings)
+    model = with_kpis(books.model, books.settings)
+    store.save({"kpi": model.kpi, "kpidata": model.kpidata}, notes=report_notes(books.settings))
     return store.read("kpidata")
 
 
@@ -75,30 +77,53 @@ def custom_kpi(
     target: str | None = None,
     settings: Settings = SALES_PER_PARTY_SETTINGS,
 ) -> DataFrame:
-    """Store the user's own KPIs after the standard ones; by default, sales per buying party."""
-    own = [kpi.id for kpi in settings.enabled_kpis() if isinstance(kpi.formula, Query)]
-    stored = calculate_kpis(spark, folder, target, settings)
-    return stored.where(F.col("kpi_id").isin(own)).drop("id")
+    """Append the user's own KPIs to the stored ones; by default, sales per buying party.
+
+    Only the KPIs that ``settings`` define as queries are taken from them. The other series keep
+    their values and ids, and the store its filters. Where no KPIs are stored yet, those of the
+    books come first.
+    """
+    own = [kpi for kpi in settings.enabled_kpis() if isinstance(kpi.formula, Query)]
+    added = {kpi.id: settings.kpis[kpi.id] for kpi in own}
+    standard = replace(settings, kpis={k: v for k, v in settings.kpis.items() if k not in added})
+
+    store = _kpi_store(spark, folder, target)
+    books = open_books(spark, folder, stored_settings(store), default=standard)
+    if "kpidata" in store:
+        kpidata = store.read("kpidata")
+    else:
+        kpidata = materialize(books.with_kpis().kpidata)
+    extended = replace(books.settings, kpis={**books.settings.kpis, **added})
+    model = books.model.replace(kpi=kpi_catalogue(spark, extended.catalogue()), kpidata=kpidata)
+    for kpi in own:
+        model = append_kpi(model, extended, kpi.id, kpi.formula.sql, added[kpi.id])
+    store.save({table: model.table(table) for table in KPI_TABLES}, notes=report_notes(extended))
+    return store.read("kpidata").where(F.col("kpi_id").isin(*added)).drop("id")
+
+
+def _kpi_store(spark: SparkSession, folder: str, target: str | None) -> TableStore:
+    store = open_store(spark, target)
+    if "history" in store and qualified_uri(spark, folder) != qualified_uri(spark, store.root):
+        raise StoreError(f"{store.root} has books of its own, so its KPIs can't come from {folder}")
+    return store
 
 
 def kpi_line_filters(
     spark: SparkSession, folder: str, settings: Settings = THIRD_PARTY_SETTINGS
 ) -> DataFrame:
     """Calculate KPIs under filters on journal, party and amount, without storing them."""
-    return calculation.calculate_kpis(read_books(spark, folder), settings).drop("id")
+    return open_books(spark, folder, settings).with_kpis().kpidata.drop("id")
 
 
-def v_kpi(spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
+def v_kpi(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Report each monthly KPI value with its name, unit, month-end date and last year's value."""
-    return series.kpi_report(with_kpis(read_books(spark, folder), settings))
+    return series.kpi_report(open_books(spark, folder, settings).with_kpis())
 
 
-def kpi_scorecard(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
-) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Lay the KPIs side by side, one row per month, for a dashboard or spreadsheet."""
-    model = with_kpis(read_books(spark, folder), settings)
-    return series.kpi_scorecard(model.kpidata, settings.catalogue())
+    books = open_books(spark, folder, settings)
+    return series.kpi_scorecard(books.with_kpis().kpidata, books.settings.catalogue())
 
 
 def kpi_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,11 +136,10 @@ def quick_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return series.quick_ratio(read_books(spark, folder))
 
 
-def kpi_breakdown(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
-) -> DataFrame:
+def kpi_breakdown(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """Split each amount KPI by account, to see which accounts moved it since the year before."""
-    return breakdown.kpi_breakdown(read_books(spark, folder), settings)
+    books = open_books(spark, folder, settings)
+    return breakdown.kpi_breakdown(books.model, books.settings)
 
 
 def working_capital_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,11 @@ def working_capital_days(
     payables: Prefixes = accounts.PAYABLES,
     purchases: Prefixes = accounts.PURCHASES,
 ) -> DataFrame:
-    """Month-end receivables and payables, in days of the trailing year's sales and purchases."""
+    """Month-end receivables and payables, in days of the trailing year's sales and purchases.
+
+    While the books are less than a year old, those count for the months that they cover so far, at
+    a twelfth of 365 days each.
+    """
     debited, credited = F.col("net"), -F.col("net")
     movements = monthly_totals(
         model,
@@ -128,9 +132,14 @@ def working_capital_days(
         "purchases": trailing_year(),
     }
     sums = {name: F.sum(name).over(span).cast(TOTAL) for name, span in spans.items()}
-    return movements.withColumns(sums).withColumns(
-        {
-            "days_receivable": ratio(F.col("receivables") * 365, F.col("sales")),
-            "days_payable": ratio(F.col("payables") * 365, F.col("purchases")),
-        }
+    month = F.expr("12L * (period_id div 100) + least(greatest(period_id % 100, 1), 12)")
+    months = F.least(month - F.min(month).over(by_period()) + 1, F.lit(12)).cast("decimal(2)")
+
+    def in_days(balance: str, turnover: str) -> Column:
+        return ratio(F.col(balance) * (F.col("months") * 365), F.col(turnover) * 12)
+
+    return movements.withColumns(sums | {"months": months}).select(
+        *movements.columns,
+        in_days("receivables", "sales").alias("days_receivable"),
+        in_days("payables", "purchases").alias("days_payable"),
     )

@@ -17,6 +17,24 @@ def with_document(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return lines.join(documents.withColumnRenamed("id", "document_id"), "document_id")
 
 
+def documented_lines(model: Model) -> DataFrame:
+    """The lines that have a document, with its columns and ``period_year``."""
+    if not model.booked_lines:
+        return with_document(model.history, model.document).withColumn("period_year", period_year())
+    headers = model.document.withColumnRenamed("id", "document_id").drop("period_id")
+    return model.booked_lines().join(headers, "document_id", "left")
+
+
+def period_lines(model: Model) -> DataFrame:
+    """The lines that have a document, with ``period_id`` and ``period_year``.
+
+    A stored model has them without a join.
+    """
+    if model.booked_lines:
+        return model.booked_lines()
+    return documented_lines(model.replace(document=model.document.select("id", "period_id")))
+
+
 def valued_lines(history: DataFrame) -> DataFrame:
     """The lines that have both amounts, with ``net``: debit minus credit."""
     valued = history.where("debit IS NOT NULL AND credit IS NOT NULL")
@@ -34,15 +52,18 @@ def booked_documents(model: Model) -> DataFrame:
     return model.document.where("period_id IS NOT NULL")
 
 
-def postings(model: Model) -> DataFrame:
-    """Valued lines of both ledgers whose document has a period, with ``period_year``."""
-    lines = with_document(valued_lines(model.history), booked_documents(model))
-    return lines.withColumn("period_year", period_year())
+def postings(model: Model, with_headers: bool = False) -> DataFrame:
+    """Valued lines of both ledgers whose document has a period, with ``period_year``.
+
+    ``with_headers`` adds the document's other columns.
+    """
+    lines = documented_lines(model) if with_headers else period_lines(model)
+    return valued_lines(lines).where("period_id IS NOT NULL")
 
 
-def account_postings(model: Model) -> DataFrame:
+def account_postings(model: Model, with_headers: bool = False) -> DataFrame:
     """The postings of the general ledger."""
-    return postings(model).where("account_id IS NOT NULL")
+    return postings(model, with_headers).where("account_id IS NOT NULL")
 
 
 def party_lines(history: DataFrame) -> DataFrame:

@@ -68,25 +68,36 @@ SCHEMAS = {
 
 # The tables that a bookkeeping source supplies; the other two are computed from them.
 BOOK_TABLES = ("journal", "account", "party", "document", "history")
+KPI_TABLES = ("kpi", "kpidata")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give ``rows`` exactly the columns of a model table; those it lacks become null."""
+def conform(rows: DataFrame, table: str, *further: str) -> DataFrame:
+    """Give ``rows`` the columns of a model table, null if it lacks one, and then ``further``."""
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({field.name if field.name in present else 'NULL'}"
             f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in SCHEMAS[table]
-        )
+        ),
+        *further,
     )
 
 
 class Model:
-    """One firm's books. Each table is opened on first use, so a job needs only those it reads."""
+    """One firm's books. Each table is opened on first use, so a job needs only those it reads.
+
+    Where storage keeps each line's period, ``booked_lines`` opens the lines that have a document,
+    with ``period_id`` and ``period_year``.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        booked_lines: Callable[[], DataFrame] | None = None,
+    ):
         self.table = cache(open_table)
+        self.booked_lines = booked_lines and cache(booked_lines)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Model:
@@ -95,7 +106,18 @@ class Model:
 
     def replace(self, **tables: DataFrame) -> Model:
         """This model with some tables added or exchanged."""
-        return Model(lambda name: tables[name] if name in tables else self.table(name))
+        return Model(
+            lambda name: tables[name] if name in tables else self.table(name),
+            None if tables.keys() & {"document", "history"} else self.booked_lines,
+        )
+
+    def with_lines(self, change: Callable[[DataFrame], DataFrame]) -> Model:
+        """This model with its lines filtered or given more columns."""
+        booked_lines = self.booked_lines and (lambda: change(self.booked_lines()))
+        return Model(
+            lambda name: change(self.history) if name == "history" else self.table(name),
+            booked_lines,
+        )
 
     @property
     def journal(self) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_ID_RANGES = 32
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest ``order`` for each key.
@@ -49,6 +52,20 @@ def join_summary(
     return joined.drop(*theirs.values())
 
 
+def near_ids(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow a table to a few ranges of ``id`` that hold all integers in the one-column ``wanted``.
+
+    The ranges reach the Parquet scan. Of a table that is stored in order of id, as numbered
+    documents and lines are, only the row groups around the wanted ids are then read.
+    """
+    ids = wanted.toDF("id").dropna()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    shift = (((high or 0) - (low or 0)) // _ID_RANGES).bit_length()
+    ranges = ids.groupBy(F.shiftright("id", shift)).agg(F.min("id"), F.max("id")).collect()
+    within = (F.col("id").between(first, last) for _, first, last in ranges)
+    return table.where(reduce(or_, within, F.lit(False)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, by column name. A column that one lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -6,7 +6,8 @@ slice on its own, and then pass on what crosses the cuts. Only the first and las
 can reach into another, so what is passed on never exceeds two rows per slice.
 
 Slice boundaries come from a sample, so the sliced rows are checkpointed: every later step, and
-every retried task, sees the same cuts. In all operators ``order_by`` must leave no ties.
+every retried task, sees the same cuts. In all operators ``order_by`` must leave no ties. In those
+with groups it is ascending with nulls first; negate a number to have it descend.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.operators.keyed import join_summary
 from tallyworks.session import materialize
@@ -23,6 +25,8 @@ from tallyworks.session import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_FULLY_SAMPLED_ROWS = 100
+_SMALLEST_SLICE = 20_000
 
 
 def running_sums(
@@ -43,7 +47,7 @@ def running_sums(
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     subtotal = {name: f"_{name}_subtotal" for name in sums}
     sliced = materialize(
-        _slices(rows, [*group_by, *order_by]).select(
+        _numbered_slices(rows, [*group_by, *order_by]).select(
             "*",
             *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
             *(F.sum(value).over(whole).alias(subtotal[name]) for name, value in sums.items()),
@@ -83,7 +87,7 @@ def previous_values(
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     final = {name: f"_{name}_final" for name in values}
     sliced = materialize(
-        _slices(rows, [*group_by, *order_by]).select(
+        _numbered_slices(rows, [*group_by, *order_by]).select(
             "*",
             *(F.last(value, True).over(earlier).alias(name) for name, value in values.items()),
             *(F.last(value, True).over(whole).alias(final[name]) for name, value in values.items()),
@@ -118,8 +122,8 @@ def number_rows(
     """
     skipped = F.lit(False) if where is None else ~where.eqNullSafe(True)
     sliced = materialize(
-        _slices(rows, order_by)
-        .withColumn("_skipped", skipped)
+        rows.repartitionByRange(*order_by)
+        .withColumns({_SLICE: F.spark_partition_id(), "_skipped": skipped})
         .sortWithinPartitions("_skipped", *order_by)
         .withColumn("_serial", F.monotonically_increasing_id())
     )
@@ -145,8 +149,47 @@ def consecutive_batches(rows: DataFrame, column: str, count: int) -> list[DataFr
     return [*batches, rest]
 
 
-def _slices(rows: DataFrame, order_by: Order) -> DataFrame:
-    return rows.repartitionByRange(*order_by).withColumn(_SLICE, F.spark_partition_id())
+def _numbered_slices(rows: DataFrame, order_by: Order) -> DataFrame:
+    """Number each row's slice by bisecting sampled cut points, and shuffle by that number.
+
+    After Spark's own range partitioning, a window per slice would shuffle the rows a second time.
+    """
+    columns = (F.col(each) if isinstance(each, str) else each for each in order_by)
+    keyed = rows.withColumn("_key", F.struct(*(x.alias(f"k{n}") for n, x in enumerate(columns))))
+    points = _cut_points(keyed.select("_key"))
+    listed = F.lit(f"[{','.join(points)}]")
+    cuts = F.sort_array(F.from_json(listed, ArrayType(keyed.schema["_key"].dataType)))
+    sliced, number = keyed.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
+    for step in (1 << power for power in reversed(range(len(points).bit_length()))):
+        beyond = F.get(cuts, number + (step - 1)) <= F.col("_key")
+        sliced = sliced.withColumn(_SLICE, number + F.when(beyond, step).otherwise(0))
+    return sliced.drop("_key").repartitionById(len(points) + 1, _SLICE)
+
+
+def _cut_points(keys: DataFrame) -> list[str]:
+    """As JSON, the keys that cut the rows into at most as many even slices as there are partitions.
+
+    The number of rows isn't known beforehand, so each task samples ever more thinly, and a sampled
+    row stands for as many as were passed over.
+    """
+    conf = keys.sparkSession.conf
+    slices = int(conf.get("spark.sql.shuffle.partitions"))
+    merging = conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    place = F.monotonically_increasing_id() % (1 << 33)
+    weight = F.greatest(F.lit(1.0), place / _FULLY_SAMPLED_ROWS)
+    in_order = Window.orderBy("_key")
+    before = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.greatest(F.sum("weight").over(everything) / slices, F.lit(_SMALLEST_SLICE * merging))
+    firsts = (
+        keys.withColumn("weight", weight)
+        .where(F.rand(0) * F.col("weight") < 1)
+        .withColumn(_SLICE, F.floor(before / size))
+        .where(F.col(_SLICE) > 0)
+        .groupBy(_SLICE)
+        .agg(F.to_json(F.min("_key")))
+    )
+    return [key for _, key in firsts.collect()]
 
 
 def _groups_at_cuts(sliced: DataFrame, group_by: Sequence[str], facts: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyworks.errors import ModelError
 from tallyworks.functions.amounts import debit_and_credit, summed_counts
 from tallyworks.model import BOOK_TABLES, Model, conform
 from tallyworks.operators.keyed import union_all
+from tallyworks.plans.storage import save_books
 from tallyworks.quality.model import broken_keys, layout_faults, with_first_fault
 from tallyworks.sources.store import TableStore
 
@@ -29,7 +30,7 @@ def adopt_tables(store: TableStore, tables: Mapping[str, DataFrame]) -> DataFram
     lines = with_first_fault(model)
     kept = model.replace(history=lines.where("reason IS NULL").drop("reason"))
     rejected = {REJECTED_LINES: lines.where("reason IS NOT NULL")}
-    store.save({table: kept.table(table) for table in BOOK_TABLES} | rejected)
+    save_books(store, {table: kept.table(table) for table in BOOK_TABLES} | rejected)
     return _intake(store, model)
 
 

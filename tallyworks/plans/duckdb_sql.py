@@ -1,6 +1,7 @@
 """What the storing and updating jobs return, stated as DuckDB SQL."""
 
 from tallyworks.duckdb_sql import POSTINGS, total
+from tallyworks.ingest.duckdb_sql import ACCOUNTS_SQL, imported_ledger
 from tallyworks.kpis.duckdb_sql import KPI_REPORT_SQL, KPI_VALUES_SQL
 from tallyworks.quality import duckdb_sql as quality
 from tallyworks.reports import duckdb_sql as reports
@@ -20,16 +21,15 @@ _CHECKS = " UNION ALL ".join(
 
 GATE_VERDICTS_SQL = f"SELECT *, sum(findings) OVER () = 0 AS published FROM ({_CHECKS})"
 
+_SOUND = """(document_id IS NULL OR document_id IN (SELECT id FROM book_documents))
+    AND (account_id IS NULL OR account_id IN (SELECT id FROM book_accounts))
+    AND (party_id IS NULL OR party_id IN (SELECT id FROM book_parties))"""
+
 MODEL_INTAKE_SQL = f"""
 SELECT 'history' AS table_name, count(*) AS rows_read, count(*) FILTER (sound) AS rows_stored,
     count(*) FILTER (NOT sound) AS rows_rejected,
     {total("debit", "sound")} AS debit, {total("credit", "sound")} AS credit
-FROM (
-    SELECT *, (document_id IS NULL OR document_id IN (SELECT id FROM book_documents))
-        AND (account_id IS NULL OR account_id IN (SELECT id FROM book_accounts))
-        AND (party_id IS NULL OR party_id IN (SELECT id FROM book_parties)) AS sound
-    FROM book_history
-)
+FROM (SELECT *, {_SOUND} AS sound FROM book_history)
 """ + "".join(
     f"UNION ALL SELECT '{table}', count(*), count(*), 0, NULL, NULL FROM {BOOK_FILES[table]}\n"
     for table in ("journal", "account", "party", "document")
@@ -96,3 +96,51 @@ WITH {POSTINGS}
 SELECT period_id, count(*) AS n_lines, count(DISTINCT document_id) AS documents, {_AMOUNTS}
 FROM postings WHERE period_year = 2024 OR dt <= DATE '2024-06-30' GROUP BY period_id
 """
+
+
+def _report_total(column: str | None) -> str:
+    return f"({f'coalesce(sum({column}), 0)' if column else 'NULL'})::DECIMAL(28, 4)"
+
+
+_EARLIER_AMOUNTS = {"v_balance": "debit_credit1", "v_kpi": "value1"}
+
+REPORT_TOTALS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS report, period_quarter, count(*) AS n_rows,
+    {_report_total("value" if name == "v_kpi" else "debit_credit")} AS amount,
+    {_report_total(_EARLIER_AMOUNTS.get(name))} AS amount1
+FROM ({sql}) GROUP BY period_quarter"""
+    for name, sql in _CONTENTS["view"].items()
+)
+
+LOOKUP_RECONCILIATION_SQL = f"""
+WITH sided AS (
+    SELECT *, account_category = 'outgoing' AS is_cost,
+        account_category = 'earning' AND party_category IS DISTINCT FROM 'GROUP' AS is_revenue,
+        party_id IN (SELECT party_id FROM book_history WHERE account_id LIKE '60%') AS sells_goods
+    FROM ({reports.LEDGER_DETAIL_SQL})
+)
+SELECT period_id, count(*) FILTER (is_cost) AS cost_lines,
+    count(*) FILTER (is_revenue) AS revenue_lines,
+    {total("debit_credit", "is_cost")} AS amount_cost,
+    {total("credit_debit", "is_revenue")} AS amount_revenue,
+    sum(credit_debit)::DECIMAL(15, 4) AS profit_net,
+    (sum(debit_credit) FILTER (is_cost AND sells_goods))::DECIMAL(15, 4) AS cost_sales
+FROM sided WHERE is_cost OR is_revenue GROUP BY period_id
+"""
+
+GROUP_TRIAL_BALANCE_SQL = f"""
+WITH {imported_ledger()}, {POSTINGS},
+totals AS (
+    SELECT period_id, account_id, count(*) AS n_lines, {total("net", "firm = 'feed'")} AS feed_net,
+        {total("net", "firm = 'book'")} AS book_net, {total("net")} AS group_net
+    FROM (SELECT 'feed' AS firm, period_id, account_id, debit - credit AS net FROM lines
+          UNION ALL SELECT 'book', period_id, account_id, net FROM postings WHERE {_SOUND})
+    WHERE account_id IS NOT NULL GROUP BY period_id, account_id
+)
+SELECT t.period_id, t.account_id, if(b.id IS NULL, f.name, b.name) AS account_name,
+    t.* EXCLUDE (period_id, account_id), coalesce(e.group_net, 0) AS group_net1
+FROM totals t LEFT JOIN book_accounts b ON b.id = t.account_id
+LEFT JOIN ({ACCOUNTS_SQL}) f ON f.id = t.account_id
+LEFT JOIN totals e ON e.account_id = t.account_id AND e.period_id = t.period_id - 100
+"""

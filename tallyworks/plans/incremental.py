@@ -5,37 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ModelError, StoreError
 from tallyworks.functions.amounts import debit_and_credit
+from tallyworks.functions.periods import period_year
 from tallyworks.ingest.masters import decode_master
-from tallyworks.operators.keyed import upsert
+from tallyworks.lines import with_document
+from tallyworks.model import SCHEMAS
+from tallyworks.operators.keyed import near_ids, union_all, upsert
 from tallyworks.operators.ordered import previous_values
-from tallyworks.session import materialize
+from tallyworks.plans.storage import ACCOUNT_TOTALS, COUNTED_LINES, publish_books, save_books
+from tallyworks.session import materialize, scratch_table
+from tallyworks.sources.buckets import BucketUpdate
 from tallyworks.sources.feeds import PARTIES
-from tallyworks.sources.store import TableStore
-
-CURRENT_PARTIES = "current_parties"
-ACCOUNT_TOTALS = "account_totals"
-POSTINGS = "postings"
+from tallyworks.sources.layout import laid_out
+from tallyworks.sources.store import PART, TableStore
 
 
 def merge_parties(store: TableStore, records: DataFrame) -> None:
-    """Merge party records into the stored table: the latest record of an id replaces its row.
+    """Merge party records into the model's ``party`` table: an id's latest record replaces its row.
 
-    Each row remembers its ``last_pos``, and older records are ignored, so a batch may arrive twice
-    or overlap the one before. ``changes`` counts the records that altered a party.
+    Each row remembers the position of its record, and older records are ignored, so a batch may
+    arrive twice or overlap the one before. Only the buckets of the batch's parties are rewritten.
     """
     content = "struct(name, customer, supplier, category)"
     batch = decode_master(records, PARTIES)
-    if CURRENT_PARTIES in store:
-        stored = store.read(CURRENT_PARTIES)
-    else:
-        stored = batch.selectExpr(*batch.columns[1:], "pos AS last_pos", "0L AS changes").limit(0)
+    update = BucketUpdate(store, "party", batch.select("id"))
+    stored = batch.selectExpr(*batch.columns[1:], "pos AS _last_pos", "0L AS _changes").limit(0)
+    if "party" in store:
+        stored = union_all([stored, update.stored()])
 
-    known = stored.selectExpr("id", f"{content} AS stored_content", "last_pos", "changes")
+    known = stored.selectExpr("id", f"{content} AS stored_content", "_last_pos", "_changes")
     fresh = (
         batch.selectExpr("id", "pos", f"{content} AS content")
         .join(known, "id", "left")
-        .where("last_pos IS NULL OR pos > last_pos")
+        .where("_last_pos IS NULL OR pos > _last_pos")
     )
     altered = F.expr("content != coalesce(earlier_content, stored_content)")
     updates = materialize(
@@ -43,27 +46,39 @@ def merge_parties(store: TableStore, records: DataFrame) -> None:
         .groupBy("id")
         .agg(
             F.max_by("content", "pos").alias("content"),
-            F.max("pos").alias("last_pos"),
-            (F.count_if(altered) + F.coalesce(F.max("changes"), F.lit(0))).alias("changes"),
+            F.max("pos").alias("_last_pos"),
+            (F.count_if(altered) + F.coalesce(F.max("_changes"), F.lit(0))).alias("_changes"),
         )
-        .select("id", "content.*", "last_pos", "changes")
+        .select("id", "content.*", "_last_pos", "_changes")
+    )
+    if "party" not in store or not updates.isEmpty():
+        merged = update.stage(upsert(stored, updates, ["id"]))
+        publish_books(store, {"party": merged}, update.notes)
+
+
+def merged_parties(store: TableStore) -> DataFrame:
+    """The merged parties with ``last_pos``, and ``changes``: the records that altered each."""
+    return store.read_parts("party").selectExpr(
+        *SCHEMAS["party"].names, "_last_pos AS last_pos", "coalesce(_changes, 0) AS changes"
     )
-    if CURRENT_PARTIES not in store or not updates.isEmpty():
-        store.save({CURRENT_PARTIES: upsert(stored, updates, ["id"])})
 
 
-def merge_account_totals(store: TableStore, postings: DataFrame, increment: str) -> None:
-    """Add newly booked postings to the stored totals per period and account.
+def merge_account_totals(store: TableStore, postings: DataFrame) -> None:
+    """Add those of ``postings`` that aren't counted yet to the totals per period and account.
 
-    The name of the ``increment`` is published together with the new totals, so it counts once
-    however often it is applied. ``merge_action`` says what the latest increment did to each row.
+    The ids of the counted lines are published together with the totals, so a line counts once
+    however increments repeat or overlap. ``merge_action`` says what the latest did to each row.
     """
-    applied = store.notes.get("increments", [])
-    if increment in applied:
-        return
     columns = ["period_id", "account_id", "debit", "credit"]
-    rows = postings.selectExpr(*columns, "1L AS n_lines", "true AS is_new")
-    if ACCOUNT_TOTALS in store:
+    fresh = postings.select("id", *columns)
+    if COUNTED_LINES in store:
+        fresh = scratch_table(fresh, "increment")
+        fresh = fresh.join(near_ids(store.read(COUNTED_LINES), fresh.select("id")), "id", "anti")
+    fresh = scratch_table(fresh, "uncounted")
+    rows = fresh.selectExpr(*columns, "1L AS n_lines", "true AS is_new")
+    if COUNTED_LINES in store:
+        if fresh.isEmpty():
+            return
         rows = rows.union(store.read(ACCOUNT_TOTALS).selectExpr(*columns, "n_lines", "false"))
     action = (
         F.when(F.bool_and("is_new"), "inserted")
@@ -75,18 +90,32 @@ def merge_account_totals(store: TableStore, postings: DataFrame, increment: str)
         *debit_and_credit(),
         action.alias("merge_action"),
     )
-    store.save({ACCOUNT_TOTALS: totals}, notes={"increments": [*applied, increment]})
+    store.save({ACCOUNT_TOTALS: totals}, append={COUNTED_LINES: fresh.select("id")})
 
 
-def store_by_year(store: TableStore, postings: DataFrame) -> None:
-    """Replace the stored postings, with one folder per accounting year."""
-    store.publish({POSTINGS: store.stage(POSTINGS, postings, split_by="period_year")})
+def replace_ledger(store: TableStore, documents: DataFrame, history: DataFrame) -> None:
+    """Replace the model's documents, and its lines by those of ``history`` that belong to them."""
+    save_books(store, _ledger_tables(documents, history))
+
+
+def replace_year(store: TableStore, documents: DataFrame, history: DataFrame, year: int) -> None:
+    """Exchange one year of the model's documents and lines; other years' files stay as they are.
+
+    A document or line that the store holds under another year is refused, as it would count twice.
+    """
+    tables = _ledger_tables(documents.where(period_year() == year), history)
+    staged = store.stage_all(laid_out(tables))
+    for name in staged.keys() & store.tables.keys():
+        if PART not in store.tables[name].columns:
+            raise StoreError(f"{name} at {store.root} isn't stored by year; refresh the model")
+        others = store.tables[name].without_parts([year])
+        kept, new = (store.preview({name: table}).read(name) for table in (others, staged[name]))
+        if moved := near_ids(kept, new.select("id")).join(new, "id", "semi").first():
+            raise ModelError(f"{name} {moved.id} has moved to {year}; reload its former year first")
+        staged[name] = others.plus(staged[name])
+    publish_books(store, staged)
 
 
-def replace_year(store: TableStore, postings: DataFrame, year: int) -> None:
-    """Exchange one year of the stored postings; the other years' files aren't read or touched."""
-    of_year = postings.where(F.col("period_year") == year)
-    reloaded = store.stage(POSTINGS, of_year, split_by="period_year")
-    if POSTINGS in store:
-        reloaded = store.tables[POSTINGS].without_part(year).plus(reloaded)
-    store.publish({POSTINGS: reloaded})
+def _ledger_tables(documents: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+    lines = with_document(history, documents.select("id", "period_id"))
+    return {"document": documents, "history": lines}

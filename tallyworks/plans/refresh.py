@@ -12,21 +12,23 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.config import RefreshConfig, Settings, parse_config
-from tallyworks.errors import FeedError
+from tallyworks.errors import FeedError, StoreError
 from tallyworks.ingest.ledger import LastIds, import_general_ledger, import_subledger
 from tallyworks.ingest.masters import MASTER_TABLES, import_master
 from tallyworks.ingest.quarantine import QUARANTINE
 from tallyworks.ingest.screening import KnownIds
 from tallyworks.kpis.custom import with_kpis
-from tallyworks.model import SCHEMAS, Model
+from tallyworks.model import SCHEMAS
 from tallyworks.operators.keyed import union_all
-from tallyworks.plans.storage import report_notes
+from tallyworks.plans.publishing import publish_model
+from tallyworks.plans.storage import ABOUT_LINES, report_notes
 from tallyworks.quality import feeds as checks
 from tallyworks.reports.views import register_model
 from tallyworks.session import concurrently
 from tallyworks.sources import files
 from tallyworks.sources.csv_feeds import read_csv_feeds
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER, SUBLEDGER, Feeds
+from tallyworks.sources.layout import laid_out, stored_model
 from tallyworks.sources.store import TableStore, open_store
 
 log = logging.getLogger(__name__)
@@ -108,7 +110,7 @@ class Refresh:
             return
         records = self.feeds[GENERAL_LEDGER]
         ledger = import_general_ledger(records, self._known(), self.exclude_years)
-        tables = {**ledger.tables(), _HEADERS: ledger.headers}
+        tables = {**laid_out(ledger.tables()), _HEADERS: ledger.headers}
         self._draft.save(append=tables, notes={"step": 2, "last_ids": ledger.last_ids})
 
     def load_subledger(self) -> None:
@@ -119,19 +121,20 @@ class Refresh:
         ledger = import_subledger(
             self.feeds[SUBLEDGER], headers, after, self._known(), self.exclude_years
         )
-        self._draft.save(append=ledger.tables(), notes={"step": 3})
+        self._draft.save(append=laid_out(ledger.tables()), notes={"step": 3})
 
     def publish(self) -> dict[str, str]:
         """Step 4: calculate the KPIs, make sure that every report compiles, and go live."""
         self._require(3)
-        model = with_kpis(Model(self._draft.read), self.settings)
+        model = with_kpis(stored_model(self._draft), self.settings)
         self._draft.save({"kpi": model.kpi, "kpidata": model.kpidata})
-        names = register_model(Model(self._draft.read), self.settings)
+        names = register_model(stored_model(self._draft), self.settings)
 
         records_read = self._draft.notes["records_read"]
         self.store.publish(
             {table: self._draft.tables[table] for table in (*SCHEMAS, QUARANTINE)},
             {"records_read": records_read, **report_notes(self.settings)},
+            withdrawn=ABOUT_LINES,
         )
         for feed, records in records_read.items():
             log.info("Read %d records from %s", records, feed)
@@ -174,10 +177,9 @@ def full_refresh(spark: SparkSession, config: RefreshConfig) -> TableStore:
         if failed:
             faults = ", ".join(f"{result.records} on {result.check_name}" for result in failed)
             raise FeedError(f"Nothing was published, because records fail their checks: {faults}")
-    names = refresh.run()
+    refresh.run()
     if config.database:
-        for name in names:
-            config.database.replace(name, spark.table(name))
+        publish_model(config.database, stored_model(refresh.store), config.settings)
     return refresh.store
 
 

@@ -1,42 +1,115 @@
-"""Putting a model into a store or a database, and opening it again."""
+"""Putting a model into a store, changing it without leaving it inconsistent, and opening it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Mapping
+from dataclasses import asdict
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.config import Settings
+from tallyworks.config import STANDARD_SETTINGS, Settings
 from tallyworks.errors import StoreError
-from tallyworks.functions.amounts import debit_and_credit
-from tallyworks.model import SCHEMAS, Model
-from tallyworks.reports.views import register_model
-from tallyworks.sources.database import Database
-from tallyworks.sources.store import TableStore
+from tallyworks.kpis.custom import with_kpis
+from tallyworks.model import BOOK_TABLES, KPI_TABLES, SCHEMAS, Model
+from tallyworks.reports.views import register_for_filters, register_model
+from tallyworks.sources.books import books_in
+from tallyworks.sources.layout import laid_out, stored_model
+from tallyworks.sources.store import StoredTable, TableStore
+
+ACCOUNT_TOTALS = "account_totals"
+COUNTED_LINES = "counted_lines"
+LINE_SOURCES = "line_sources"
+
+# Tables that rest on the ids of the stored lines, and so go when those lines are replaced.
+ABOUT_LINES = (ACCOUNT_TOTALS, COUNTED_LINES, LINE_SOURCES)
+
+_SETTINGS = "reports"
+
+
+class Books(NamedTuple):
+    """A model, the settings that its reports follow, and whether its stored KPIs follow them."""
+
+    model: Model
+    settings: Settings
+    kpis_are_stored: bool
+
+    def with_kpis(self) -> Model:
+        return self.model if self.kpis_are_stored else with_kpis(self.model, self.settings)
+
+
+def open_books(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings | None,
+    default: Settings = STANDARD_SETTINGS,
+) -> Books:
+    """Open a folder's books under ``settings``, or else those stored with it, or else ``default``.
+
+    A job on a stored model so gives the same answer as SQL on it. Tables that the filters name are
+    those of these books, whatever was opened before.
+    """
+    store = TableStore(spark, folder)
+    own = stored_settings(store)
+    settings, model = settings or own or default, books_in(store)
+    register_for_filters(model, settings)
+    return Books(model, settings, settings == own and all(table in store for table in SCHEMAS))
 
 
 def report_notes(settings: Settings) -> dict[str, dict]:
-    """The settings that reports depend on, to be published with a model so that it is complete."""
-    return {
-        "reports": {
-            "cost_filter": settings.cost_filter,
-            "revenue_filter": settings.revenue_filter,
-            "views": dict(settings.views),
-        }
-    }
+    """The settings as notes, to be published with a model so that it is complete."""
+    return {_SETTINGS: json.loads(json.dumps(asdict(settings), default=str))}
+
+
+def stored_settings(store: TableStore) -> Settings | None:
+    """The settings that a stored model was built with."""
+    return Settings(**store.notes[_SETTINGS]) if _SETTINGS in store.notes else None
+
+
+def save_model(
+    store: TableStore,
+    model: Model,
+    settings: Settings,
+    others: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Replace the store's books, its KPIs and its settings at once, along with ``others``."""
+    books = {table: model.table(table) for table in BOOK_TABLES}
+    save_books(store, {**books, **(others or {})}, report_notes(settings))
 
 
-def save_model(store: TableStore, model: Model, settings: Settings) -> None:
-    """Replace all seven tables of the store at once."""
-    store.save({table: model.table(table) for table in SCHEMAS}, notes=report_notes(settings))
+def save_books(
+    store: TableStore, tables: Mapping[str, DataFrame], notes: Mapping[str, Any] | None = None
+) -> None:
+    """Replace some of a model's book tables; see :func:`publish_books`."""
+    publish_books(store, store.stage_all(laid_out(tables)), notes)
+
+
+def publish_books(
+    store: TableStore, staged: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None
+) -> None:
+    """Publish changed book tables, and in the same release whatever follows from the change.
+
+    Lines whose documents are replaced are withdrawn. KPIs that the change can affect are
+    calculated again, or withdrawn if the store lacks a book table or the settings for that.
+    """
+    withdrawn: Collection[str] = ("history", *ABOUT_LINES) if "document" in staged else ()
+    after = store.preview(staged, notes, withdrawn)
+    settings = stored_settings(after)
+    if not settings or not all(table in after for table in BOOK_TABLES):
+        withdrawn = (*withdrawn, *KPI_TABLES)
+    elif "kpidata" not in after or "history" in staged or any(map(settings.may_read, staged)):
+        model = with_kpis(stored_model(after), settings)
+        staged = {**staged, **store.stage_all({table: model.table(table) for table in KPI_TABLES})}
+    store.publish(staged, notes, withdrawn)
 
 
 def open_model(store: TableStore) -> dict[str, str]:
     """Make a stored model's tables and reports queryable in SQL; return each name with its kind."""
-    if "reports" not in store.notes:
+    settings = stored_settings(store)
+    if not settings or not all(table in store for table in SCHEMAS):
         raise StoreError(f"{store.root} holds no complete model")
-    return register_model(Model(store.read), Settings(**store.notes["reports"]))
+    return register_model(stored_model(store), settings)
 
 
 def count_rows(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
@@ -48,12 +121,23 @@ def count_rows(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def database_totals(spark: SparkSession, database: Database) -> DataFrame:
-    """Lines and amounts per period as the database holds them, to check a publication against."""
-    periods = database.read(spark, "document", "id").selectExpr("id AS document_id", "period_id")
-    return (
-        database.read(spark, "history", "id")
-        .join(periods, "document_id", "left")
-        .groupBy("period_id")
-        .agg(F.count("*").alias("n_lines"), *debit_and_credit())
-    )
+def reconcile_kpis(spark: SparkSession) -> DataFrame:
+    """Per period, the open model's cost and revenue reports beside its stored KPIs."""
+    return spark.sql("""
+        SELECT period_id, sum(cost_lines) AS cost_lines, sum(revenue_lines) AS revenue_lines,
+               CAST(coalesce(sum(amount_cost), 0) AS DECIMAL(26, 2)) AS amount_cost,
+               CAST(coalesce(sum(amount_revenue), 0) AS DECIMAL(26, 2)) AS amount_revenue,
+               max(value) FILTER (WHERE kpi_id = 'financial.profit.net') AS profit_net,
+               max(value) FILTER (WHERE kpi_id = 'financial.cost.sales') AS cost_sales
+        FROM (
+            SELECT period_id, 1 AS cost_lines, 0 AS revenue_lines, amount_cost, amount_revenue,
+                   NULL AS kpi_id, NULL AS value
+            FROM v_history_cost
+            UNION ALL
+            SELECT period_id, 0, 1, amount_cost, amount_revenue, NULL, NULL FROM v_history_revenue
+            UNION ALL
+            SELECT period_id, 0, 0, NULL, NULL, kpi_id, value FROM v_kpi
+        )
+        GROUP BY period_id
+        HAVING count(*) > count(kpi_id)
+    """)

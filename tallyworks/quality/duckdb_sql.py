@@ -1,6 +1,9 @@
 """What the data-quality jobs return, stated as DuckDB SQL."""
 
 from tallyworks.ingest.duckdb_sql import CSV_RECORDS, RECORDS
+from tallyworks.kpis.catalogue import STANDARD_KPIS
+from tallyworks.kpis.duckdb_sql import KPI_VALUES_SQL
+from tallyworks.sources.books import BOOK_FILES
 
 RECORD_COUNTS_SQL = f"""
 WITH {RECORDS}
@@ -92,3 +95,33 @@ FROM (
 )
 WHERE missing_id IS NOT NULL GROUP BY ALL
 """
+
+
+def _key_verdict(table: str, column: str, kind: str, bad: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, count(*) AS n_rows,
+    count(*) - count(v) AS null_rows, count(DISTINCT v) AS distinct_values,
+    count(DISTINCT v) FILTER (bad) AS bad_values, count(*) FILTER (bad) AS bad_rows,
+    count(*) FILTER (bad) = 0 AS passed
+FROM (SELECT {column} AS v, {bad} AS bad FROM {table})"""
+
+
+_MODEL_TABLES = {
+    **{table: f"FROM {source}" for table, source in BOOK_FILES.items()},
+    "kpi": f"SELECT unnest({[kpi.id for kpi in STANDARD_KPIS]}) AS id",
+    "kpidata": KPI_VALUES_SQL,
+}
+_PARENTS = {"document": "history", "account": "history", "party": "history", "kpi": "kpidata"}
+_KEY_VERDICTS = [
+    _key_verdict(table, "id", "primary_key", "id IS NULL OR count(*) OVER (PARTITION BY id) > 1")
+    for table in _MODEL_TABLES
+] + [
+    _key_verdict(table, f"{parent}_id", "foreign_key", f"v NOTNULL AND v NOT IN {ids}")
+    for parent, table in _PARENTS.items()
+    for ids in [f"(SELECT id FROM {parent})"]
+]
+
+KEY_VERDICTS_SQL = f"""
+WITH {", ".join(f"{table} AS ({sql})" for table, sql in _MODEL_TABLES.items())}
+{" UNION ALL ".join(_KEY_VERDICTS)}
+"""

@@ -6,10 +6,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.config import EXCLUDED_YEARS
+from tallyworks.config import EXCLUDED_YEARS, STANDARD_SETTINGS
+from tallyworks.plans.storage import save_model
 from tallyworks.quality import feeds, files, model
 from tallyworks.sources.books import read_books
 from tallyworks.sources.feeds import GENERAL_LEDGER, read_feed_files, read_feeds
+from tallyworks.sources.layout import stored_model
+from tallyworks.sources.store import TableStore, open_store
 
 
 def import_counts(
@@ -58,3 +61,15 @@ def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def check_model_references(spark: SparkSession, folder: str) -> DataFrame:
     """Find the documents, accounts and parties that booked lines point to in vain."""
     return model.dangling_ids(read_books(spark, folder))
+
+
+def check_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every primary and foreign key of a stored model, without changing it.
+
+    Plain book tables are first stored in the shared folder, with the standard KPIs.
+    """
+    store = TableStore(spark, folder)
+    if not store.release:
+        store = open_store(spark)
+        save_model(store, read_books(spark, folder), STANDARD_SETTINGS)
+    return model.key_checks(stored_model(store))

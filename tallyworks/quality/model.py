@@ -72,10 +72,39 @@ def dangling_ids(model: Model) -> DataFrame:
     return union_all(per_parent)
 
 
-def unlisted_kpis(model: Model) -> DataFrame:
-    """KPIs that have stored values but no entry in the catalogue, with the number of values."""
-    values = model.kpidata.groupBy("kpi_id").agg(F.count("kpi_id").alias("n")).where("n > 0")
-    return values.join(model.kpi.selectExpr("id AS kpi_id"), "kpi_id", "left_anti")
+def key_checks(model: Model) -> DataFrame:
+    """A verdict on each of the seven primary and four foreign keys, also of empty tables.
+
+    ``bad_values`` are ids that repeat, or references that find no row, and ``bad_rows`` the rows
+    that hold them. A null id is bad too, and a null reference passes. Rows are counted per value
+    before anything is joined, so a busy account or party is one row.
+    """
+
+    def values(table: str, column: str) -> DataFrame:
+        return model.table(table).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+    def verdict(counted: DataFrame, table: str, column: str, kind: str, bad: str) -> DataFrame:
+        return counted.selectExpr(
+            f"'{table}' AS table_name",
+            f"'{column}' AS column_name",
+            f"'{kind}' AS kind",
+            "coalesce(sum(n), 0) AS n_rows",
+            "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS null_rows",
+            "count(value) AS distinct_values",
+            f"count(value) FILTER (WHERE {bad}) AS bad_values",
+            f"coalesce(sum(n) FILTER (WHERE {bad}), 0) AS bad_rows",
+        )
+
+    verdicts = [
+        verdict(values(table, "id"), table, "id", "primary_key", "n > 1 OR value IS NULL")
+        for table in SCHEMAS
+    ]
+    for table, parent in [*(("history", parent) for parent in LINE_PARENTS), ("kpidata", "kpi")]:
+        column, listed = f"{parent}_id", values(parent, "id").withColumnRenamed("n", "listed")
+        looked_up = values(table, column).join(listed, "value", "left")
+        dangling = "value IS NOT NULL AND listed IS NULL"
+        verdicts.append(verdict(looked_up, table, column, "foreign_key", dangling))
+    return union_all(verdicts).withColumn("passed", F.col("bad_rows") == 0)
 
 
 def with_first_fault(model: Model) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyworks.lines import (
     account_postings,
     booked_documents,
     booked_periods,
+    period_lines,
     valued_lines,
     with_document,
 )
@@ -29,7 +30,7 @@ def trial_balance(model: Model) -> DataFrame:
 
     Nothing accumulates, and an account gets no row for a period in which it doesn't move.
     """
-    return trial_balance_of(with_document(model.history, model.document), model.account)
+    return trial_balance_of(period_lines(model), model.account)
 
 
 def trial_balance_of(lines: DataFrame, account: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def account_ledger(model: Model) -> DataFrame:
     """
     columns = ["id AS line_id", "account_id", "period_id", "dt", "document_id"]
     book = running_sums(
-        account_postings(model).selectExpr(*columns, "net"),
+        account_postings(model, with_headers=True).selectExpr(*columns, "net"),
         group_by=["account_id"],
-        order_by=["period_id", F.col("dt").asc_nulls_last(), "line_id"],
+        order_by=["period_id", F.isnull("dt"), "dt", "line_id"],
         sums={"line_no": F.lit(1), "running_balance": F.col("net")},
     )
     return book.select("line_id", *columns[1:], "line_no", "net", "running_balance")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.config import Settings
 from tallyworks.functions.amounts import NET, signed_measures
 from tallyworks.functions.periods import period_parts
-from tallyworks.lines import party_lines, with_document
+from tallyworks.lines import documented_lines, party_lines
 from tallyworks.model import Model
 from tallyworks.reports.lookups import (
     ACCOUNT_COLUMNS,
@@ -34,9 +34,11 @@ def ledger_detail(model: Model) -> DataFrame:
     An invoice is in both ledgers, so a sum per party over this report counts it twice.
     """
     # Parties and documents may need a shuffle, so they are joined while the rows are still narrow.
-    lines = with_document(with_party(model.history, model.party), model.document)
+    lines = documented_lines(model.with_lines(lambda lines: with_party(lines, model.party)))
     lines = with_account(with_journal(lines, model.journal), model.account)
-    return lines.withColumns({**period_parts(), **signed_measures()}).selectExpr(*DETAIL_COLUMNS)
+    # The year stays the lines' own, so that a filter on it reaches a stored model's folders.
+    derived = period_parts() | signed_measures() | {"period_year": F.col("period_year")}
+    return lines.withColumns(derived).selectExpr(*DETAIL_COLUMNS)
 
 
 def with_optional_lookups(model: Model) -> Model:
@@ -44,13 +46,15 @@ def with_optional_lookups(model: Model) -> Model:
 
     Spark drops an unused left join if it can prove that the other side's key is unique, which
     ``dropDuplicates`` does. Rebalancing afterwards keeps hot keys splittable where the join stays.
+    For lines that are stored with their period, the documents are one more such lookup.
     """
-    return model.replace(
-        **{
-            table: model.table(table).dropDuplicates(["id"]).hint("rebalance")
-            for table in ("journal", "account", "party")
-        }
-    )
+    lookups = ["journal", "account", "party", *(["document"] if model.booked_lines else [])]
+
+    def open_table(name: str) -> DataFrame:
+        rows = model.table(name)
+        return rows.dropDuplicates(["id"]).hint("rebalance") if name in lookups else rows
+
+    return Model(open_table, model.booked_lines)
 
 
 def cost_amounts() -> dict[str, Column]:
@@ -81,15 +85,15 @@ def profit_loss_detail(detail: DataFrame, settings: Settings) -> DataFrame:
     """
     cost, revenue = F.expr(settings.cost_filter), F.expr(settings.revenue_filter)
     sides = F.stack(
-        F.lit(2), cost, *cost_amounts().values(), revenue, *revenue_amounts().values()
+        F.lit(2), "is_cost", *cost_amounts().values(), "is_revenue", *revenue_amounts().values()
     ).alias("counts", "amount_cost", "amount_revenue")
-    return detail.where(cost | revenue).select("*", sides).where("counts").drop("counts")
+    flagged = detail.where(cost | revenue).withColumns({"is_cost": cost, "is_revenue": revenue})
+    return flagged.select(*detail.columns, sides).where("counts").drop("counts")
 
 
 def party_detail(model: Model) -> DataFrame:
     """The ledger detail of the sub-ledger alone. Its lines have no account to look up."""
-    subledger = model.replace(history=party_lines(model.history), account=model.account.limit(0))
-    return ledger_detail(subledger)
+    return ledger_detail(model.with_lines(party_lines).replace(account=model.account.limit(0)))
 
 
 def customer_detail(subledger: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Report jobs over the book tables in a folder."""
+"""Report jobs over the book tables or the stored model in a folder.
+
+Without ``settings``, a stored model's own filters apply.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.config import CLOSING_DATE, STANDARD_SETTINGS, Settings, account_filter
-from tallyworks.kpis.custom import with_kpis
+from tallyworks.plans.storage import open_books
 from tallyworks.reports import aging, balances, detail, parties, statements
 from tallyworks.reports.views import register_model
 from tallyworks.sources.books import read_books
@@ -35,25 +38,26 @@ def v_history(spark: SparkSession, folder: str) -> DataFrame:
     return detail.ledger_detail(read_books(spark, folder))
 
 
-def v_history_cost(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
-) -> DataFrame:
+def v_history_cost(spark: SparkSession, folder: str, settings: Settings | None = None) -> DataFrame:
     """List the ledger lines that the cost filter selects, with their cost amount."""
-    return detail.cost_detail(v_history(spark, folder), settings)
+    books = open_books(spark, folder, settings)
+    return detail.cost_detail(detail.ledger_detail(books.model), books.settings)
 
 
 def v_history_revenue(
-    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+    spark: SparkSession, folder: str, settings: Settings | None = None
 ) -> DataFrame:
     """List the ledger lines that the revenue filter selects, with their revenue amount."""
-    return detail.revenue_detail(v_history(spark, folder), settings)
+    books = open_books(spark, folder, settings)
+    return detail.revenue_detail(detail.ledger_detail(books.model), books.settings)
 
 
 def v_history_profit_loss(
-    spark: SparkSession, folder: str, settings: Settings = RECHARGE_SETTINGS
+    spark: SparkSession, folder: str, settings: Settings | None = None
 ) -> DataFrame:
-    """List cost and revenue lines together; by default, recharges show on both sides."""
-    return detail.profit_loss_detail(v_history(spark, folder), settings)
+    """List cost and revenue lines together; in plain book tables, recharges are both."""
+    books = open_books(spark, folder, settings, default=RECHARGE_SETTINGS)
+    return detail.profit_loss_detail(detail.ledger_detail(books.model), books.settings)
 
 
 def v_history_party(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +86,13 @@ def custom_view(
     settings: Settings = JOURNAL_QUARTERS_SETTINGS,
     name: str = "journal_quarters",
 ) -> DataFrame:
-    """Run a report that the settings define in SQL; by default, a quarterly summary per journal."""
-    register_model(with_kpis(read_books(spark, folder), settings), settings)
+    """Run a report that the settings define in SQL; by default, a quarterly summary per journal.
+
+    On a stored model, the report builds on that model's own filters, KPIs and reports.
+    """
+    books = open_books(spark, folder, None, default=settings)
+    views = {**books.settings.views, **settings.views}
+    register_model(books.with_kpis(), replace(books.settings, views=views))
     return spark.table(name)
 
 

@@ -46,7 +46,7 @@ def customer_concentration(model: Model, sales: Prefixes = accounts.SALES) -> Da
     ranked = running_sums(
         customers,
         group_by=["period_year"],
-        order_by=[F.desc("revenue"), "party_id"],
+        order_by=[-F.col("revenue"), "party_id"],
         sums={"revenue_rank": F.lit(1), "so_far": F.col("revenue")},
         totals={"turnover": "so_far"},
     )

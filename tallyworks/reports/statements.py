@@ -64,7 +64,7 @@ def profit_loss_cube(
     are totalled over. The cube is built on the finest cells, not on eight copies of each line.
     """
     dimensions = ["period_year", "journal_category", "party_category"]
-    lines = postings(model).where(in_classes(costs + revenues))
+    lines = postings(model, with_headers=True).where(in_classes(costs + revenues))
     cells = (
         with_party(with_journal(lines, model.journal), model.party)
         .groupBy(*dimensions)

@@ -2,39 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tallyworks.config import Settings
 from tallyworks.errors import ConfigError
 from tallyworks.kpis.series import kpi_report
-from tallyworks.model import SCHEMAS, Model
+from tallyworks.model import BOOK_TABLES, KPI_TABLES, SCHEMAS, Model
 from tallyworks.reports import detail
 from tallyworks.reports.balances import trial_balance
 
 
-def standard_reports(model: Model, settings: Settings) -> dict[str, DataFrame]:
-    """The nine standard reports by name. They are plans: nothing runs until one is queried."""
+def standard_reports(model: Model, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the nine standard reports. A filter may name those before its own."""
     model = detail.with_optional_lookups(model)
     lines, subledger = detail.ledger_detail(model), detail.party_detail(model)
     return {
-        "v_history": lines,
-        "v_history_cost": detail.cost_detail(lines, settings),
-        "v_history_revenue": detail.revenue_detail(lines, settings),
-        "v_history_profit_loss": detail.profit_loss_detail(lines, settings),
-        "v_history_party": subledger,
-        "v_history_customer": detail.customer_detail(subledger),
-        "v_history_supplier": detail.supplier_detail(subledger),
-        "v_balance": trial_balance(model),
-        "v_kpi": kpi_report(model),
+        "v_history": lambda: lines,
+        "v_history_party": lambda: subledger,
+        "v_history_customer": lambda: detail.customer_detail(subledger),
+        "v_history_supplier": lambda: detail.supplier_detail(subledger),
+        "v_balance": lambda: trial_balance(model),
+        "v_history_cost": lambda: detail.cost_detail(lines, settings),
+        "v_history_revenue": lambda: detail.revenue_detail(lines, settings),
+        "v_history_profit_loss": lambda: detail.profit_loss_detail(lines, settings),
+        "v_kpi": lambda: kpi_report(model),
     }
 
 
-def register_tables(model: Model, tables: Iterable[str]) -> None:
-    """Create a temporary view for each of some model tables."""
-    for name in tables:
+def register_for_filters(model: Model, settings: Settings) -> None:
+    """Point every table and report that a filter names at these books, and not at earlier ones.
+
+    The KPIs are made with the filters, so a filter can't name them.
+    """
+    words, of_kpis = settings.filter_words(), {*KPI_TABLES, "v_kpi"}
+    for name in words & of_kpis:
+        model.history.sparkSession.catalog.dropTempView(name)
+    for name in words & set(BOOK_TABLES):
         model.table(name).createOrReplaceTempView(name)
+    if any(word.startswith("v_") for word in words):
+        reports = standard_reports(model, settings)
+        named = [name for name in reports if name in words - of_kpis]
+        for name in named:
+            model.history.sparkSession.catalog.dropTempView(name)
+        for name in named:
+            reports[name]().createOrReplaceTempView(name)
 
 
 def register_model(model: Model, settings: Settings) -> dict[str, str]:
@@ -42,10 +55,11 @@ def register_model(model: Model, settings: Settings) -> dict[str, str]:
 
     The user's reports come last and in order, so each can build on those before it.
     """
-    register_tables(model, SCHEMAS)
+    for name in SCHEMAS:
+        model.table(name).createOrReplaceTempView(name)
     kinds = dict.fromkeys(SCHEMAS, "table")
     for name, report in standard_reports(model, settings).items():
-        report.createOrReplaceTempView(name)
+        report().createOrReplaceTempView(name)
         kinds[name] = "view"
     for name, sql in settings.views.items():
         if name.lower() in kinds:

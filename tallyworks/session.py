@@ -18,17 +18,21 @@ from tallyworks.errors import ConfigError
 
 T = TypeVar("T")
 
+# Two streaming jobs keep a row per document, which must not have to fit in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One party, account or document can own a large share of the lines. Split its partition
     # even where that costs a later stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Two streaming jobs keep a row per document, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates several hundred classes. With room for them all, each is compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,8 +1,9 @@
-"""Books that another system hands over as Parquet tables in the model's own layout."""
+"""Opening books: a stored model, or Parquet tables that another system hands over."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.model import SCHEMAS, Model
+from tallyworks.sources.layout import stored_model
 from tallyworks.sources.store import TableStore
 
 BOOK_FILES = {
@@ -16,9 +17,14 @@ BOOK_FILES = {
 
 def read_books(spark: SparkSession, folder: str) -> Model:
     """Open the model stored in ``folder``, or else the book tables there, trusting their layout."""
-    store = TableStore(spark, folder)
+    return books_in(TableStore(spark, folder))
+
+
+def books_in(store: TableStore) -> Model:
+    """:func:`read_books` for a folder whose store, if it is one, is already open."""
     if "history" in store:
-        return Model(store.read)
+        return stored_model(store)
+    spark, folder = store.spark, store.root
     return Model(lambda table: spark.read.schema(SCHEMAS[table]).parquet(_path(folder, table)))
 
 

@@ -7,15 +7,26 @@ Input is any DataFrame with a ``csv_text`` column.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import csv
+from tallyworks.session import scratch_table
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER
 
 REQUIRED_FIELDS = FIELDS[GENERAL_LEDGER]
 
-_LARGE_FILE_BYTES = 2**20
+
+class ParsedFiles(NamedTuple):
+    """What the files hold. Both tables start with the files' columns other than ``csv_text``."""
+
+    #: ``record_no``, counting from 1 within the file, and the fields as untrimmed text. Those that
+    #: a short record lacks are empty.
+    records: DataFrame
+    #: The files that give no records because of their ``missing_columns``.
+    refused: DataFrame
 
 
 def with_layout(files: DataFrame) -> DataFrame:
@@ -34,47 +45,31 @@ def with_layout(files: DataFrame) -> DataFrame:
 def unsplit_records(files: DataFrame, *about_file: Column | str) -> DataFrame:
     """One row per ``record`` with its ``index`` in the file; both are null for a file without any.
 
-    ``about_file`` are columns over :func:`with_layout` to go with each record. The records of
-    large files are spread over the cluster, and only those are shuffled.
+    ``about_file`` are columns over :func:`with_layout` to go with each record. The texts are read
+    once, into a scratch table, whose readers then share out even the records of a single file.
     """
+    described = with_layout(files).select(*about_file, "records")
+    records = F.posexplode_outer("records").alias("index", "record")
+    return scratch_table(described.select(*described.columns[:-1], records), "records")
 
-    def exploded(some: DataFrame) -> DataFrame:
-        described = with_layout(some).select(*about_file, "records")
-        records = F.posexplode_outer("records").alias("index", "record")
-        return described.select(*described.columns[:-1], records)
-
-    large = F.octet_length("csv_text") > _LARGE_FILE_BYTES
-    return exploded(files.where(~large)).union(exploded(files.where(large)).hint("rebalance"))
-
-
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per record of the files that have all required columns, as untrimmed text.
 
-    The result has the files' columns other than ``csv_text``, then ``record_no``, counting from 1
-    within the file, then the fields. Those that a short record lacks are empty.
-    """
+def parse_files(files: DataFrame) -> ParsedFiles:
+    """Read the files that have all required columns, and list the others."""
     kept = [name for name in files.columns if name != "csv_text"]
     places = F.array(*map(_place, REQUIRED_FIELDS)).alias("places")
+    unsplit = unsplit_records(files, *kept, "missing_columns", places)
+    fields = (
+        f"coalesce(get(fields, places[{index}]), '') AS {name}"
+        for index, name in enumerate(REQUIRED_FIELDS)
+    )
     records = (
-        unsplit_records(files, *kept, "missing_columns", places)
-        .where("missing_columns = '' AND record IS NOT NULL")
+        unsplit.where("missing_columns = '' AND record IS NOT NULL")
         .withColumn("record", csv.with_plain_line_ends(F.col("record")))
         .withColumn("fields", csv.split_fields(F.col("record")))
+        .selectExpr(*kept, "bigint(index + 1) AS record_no", *fields)
     )
-    return records.selectExpr(
-        *kept,
-        "bigint(index + 1) AS record_no",
-        *(
-            f"coalesce(get(fields, places[{index}]), '') AS {name}"
-            for index, name in enumerate(REQUIRED_FIELDS)
-        ),
-    )
-
-
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files that lack a required column, with the names of those they lack."""
-    refused = with_layout(files).where("missing_columns != ''")
-    return refused.select("file_id", "file_name", "missing_columns")
+    refused = unsplit.where("missing_columns != '' AND coalesce(index, 0) = 0")
+    return ParsedFiles(records, refused.select(*kept, "missing_columns"))
 
 
 def content_digest() -> Column:

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlsplit, urlunsplit
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigError, StoreError
 from tallyworks.session import runs_in_one_process, shared_folder
 
 URL_SETTING = "spark.tallyworks.database.url"
+CONNECTIONS_SETTING = "spark.tallyworks.database.connections"
 
 _LOAD_ATTEMPTS = 3
+# Texts get the smallest of these lengths that fits. Spark's own choice, a large object, is left for
+# longer ones, because databases can't compare or index those.
+_TEXT_LENGTHS = (1_000, 32_000)
 
 # No log file in the working directory, and no waiting for the disk on every commit.
 _THROWAWAY_DERBY = {
@@ -22,6 +31,14 @@ _THROWAWAY_DERBY = {
 }
 
 
+class ViewRefused(StoreError):
+    """The database can't create a view."""
+
+    def __init__(self, view: str, reason: str):
+        super().__init__(f"The database refuses the view {view}: {reason}")
+        self.view = view
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC target. The URL and properties may hold a password and are never printed."""
@@ -44,29 +61,65 @@ class Database:
         return cls(f"jdbc:{address}", {key: unquote(text) for key, text in login.items() if text})
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create or replace ``table`` and load every row over several connections.
-
-        Each task commits on its own, so one that is lost just after its commit is run again and
-        doubles its rows. The load is therefore counted, and repeated if the count is off.
+        """Create or replace one table."""
+        self.stage(rows.sparkSession, {table: rows})
+        self.swap(rows.sparkSession, [table])
+
+    def stage(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Load each table as ``<name>_staged``, beside the one that readers use."""
+        with self._connect(spark) as connection:
+            # In the database's own case, the columns can be named without quotes.
+            spell = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str
+            for name, rows in tables.items():
+                self._load(f"{name}_staged", rows.toDF(*map(spell, rows.columns)))
+                if "id" in rows.columns:
+                    index = f"{name}_{uuid.uuid4().hex[:12]}"
+                    _execute(connection, f"CREATE INDEX {index} ON {name}_staged (id)")
+                connection.commit()
+
+    def swap(
+        self,
+        spark: SparkSession,
+        tables: Collection[str],
+        views: Mapping[str, str] | None = None,
+        withdrawn: Collection[str] = (),
+    ) -> None:
+        """Put staged ``tables`` live, create ``views`` and drop what is ``withdrawn``.
+
+        This is one transaction, so readers see all of it or nothing wherever the database can roll
+        back schema changes, as Derby and PostgreSQL can. Name views after those that they read.
         """
-        expected = rows.count()
-        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-            found = self.query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()[0]
-            if found == expected:
-                return
-        raise StoreError(f"Database table {table} holds {found} rows instead of {expected}")
+        views = views or {}
+        with self._connect(spark) as connection:
+            existing = _kinds_by_name(connection)
+            names = [x for x in dict.fromkeys([*withdrawn, *views, *tables]) if x.lower() in existing]
+            for name in sorted(reversed(names), key=lambda name: existing[name.lower()] != "VIEW"):
+                _execute(connection, f"DROP {existing[name.lower()]} {name}")
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            for name in tables:
+                _execute(connection, rename.format(f"{name}_staged", name))
+            for name, sql in views.items():
+                try:
+                    _execute(connection, f"CREATE VIEW {name} AS {sql}")
+                except StoreError as error:
+                    raise ViewRefused(name, str(error)) from error
+            connection.commit()
+
+    def execute(self, spark: SparkSession, sql: str) -> None:
+        """Run one statement that returns no rows."""
+        with self._connect(spark) as connection:
+            _execute(connection, sql)
+            connection.commit()
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """Have the database run a query with a small result."""
-        return spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
+        return self.read(spark, f"({sql}) answer")
 
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
         """Read a table, over several connections if ``split_on`` names an integer column."""
         reader = spark.read.options(fetchsize=10_000)
         if split_on:
-            bounds = f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}'
+            bounds = f"SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}"
             low, high = self.query(spark, bounds).first()
             if low is not None:
                 reader = reader.options(
@@ -75,7 +128,88 @@ class Database:
                     upperBound=high,
                     numPartitions=self.connections,
                 )
-        return reader.jdbc(self.url, table, properties=dict(self.properties))
+        rows = reader.jdbc(self.url, table, properties=dict(self.properties))
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _load(self, table: str, rows: DataFrame) -> None:
+        """Overwrite a table with every row, giving its texts types that they fit in."""
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        longest = (F.coalesce(F.max(F.octet_length(name)), F.lit(0)) for name in texts)
+        expected, *lengths = rows.agg(F.count("*"), *longest).first()
+        types = {
+            name: f"VARCHAR({min(size for size in _TEXT_LENGTHS if size >= length)})"
+            for name, length in zip(texts, lengths)
+            if length <= _TEXT_LENGTHS[-1]
+        }
+        if not (types and self._is_derby):
+            self._write(table, rows, expected, types)
+            return
+        # Spark hands Derby a null text as a large object, which a VARCHAR column refuses.
+        self._write(f"{table}_raw", rows, expected, {})
+        self._write(table, rows.limit(0), 0, types)
+        values = ", ".join(f"CAST({x} AS {types[x]})" if x in types else x for x in rows.columns)
+        self.execute(rows.sparkSession, f"INSERT INTO {table} SELECT {values} FROM {table}_raw")
+        self.execute(rows.sparkSession, f"DROP TABLE {table}_raw")
+
+    def _write(self, table: str, rows: DataFrame, expected: int, types: Mapping[str, str]) -> None:
+        """Write over several connections.
+
+        Each task commits on its own, so one that is lost just after its commit is run again and
+        doubles its rows. The load is therefore counted, and repeated if the count is off.
+        """
+        # Without the shuffle, whatever computes the rows would run in those few tasks too.
+        writer = rows.repartition(self.connections).write.options(batchsize=10_000)
+        if types:
+            listed = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+            writer = writer.options(createTableColumnTypes=listed)
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
+            found = self.query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+            if found == expected:
+                return
+        raise StoreError(f"Database table {table} holds {found} rows instead of {expected}")
+
+    @contextmanager
+    def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC connection. What isn't committed by the end of the block is rolled back."""
+        login = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            login.setProperty(name, value)
+        try:
+            connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        except Py4JJavaError as error:
+            # The message may quote the URL.
+            state = error.java_exception.getSQLState()
+            raise StoreError(f"Can't connect to the database: SQL state {state}") from None
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def _execute(connection: JavaObject, sql: str) -> None:
+    statement = connection.createStatement()
+    try:
+        statement.execute(sql)
+    except Py4JJavaError as error:
+        raise StoreError(error.java_exception.getMessage()) from error
+    finally:
+        statement.close()
+
+
+def _kinds_by_name(connection: JavaObject) -> dict[str, str]:
+    """TABLE or VIEW for each lower-case name in the connection's schema."""
+    listing, kinds = connection.getMetaData().getTables(None, connection.getSchema(), "%", None), {}
+    while listing.next():
+        kinds[listing.getString("TABLE_NAME").lower()] = listing.getString("TABLE_TYPE")
+    listing.close()
+    return kinds
 
 
 def open_database(spark: SparkSession, url: str | None = None) -> Database:
@@ -83,13 +217,15 @@ def open_database(spark: SparkSession, url: str | None = None) -> Database:
 
     A local session may name neither. It then gets a throwaway Derby database in its scratch space.
     Derby ships with Spark and runs inside this process, so nothing else sees it.
+    ``spark.tallyworks.database.connections`` says how many connections load or read a table.
     """
     url = url or spark.conf.get(URL_SETTING, None)
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, "0"))
     if url:
-        return Database.at(url)
+        return replace(Database.at(url), connections=connections or Database.connections)
     if not runs_in_one_process(spark):
         raise ConfigError(f"Give a JDBC URL, or set {URL_SETTING}")
     for name, value in _THROWAWAY_DERBY.items():
         spark._jvm.System.setProperty(name, value)
     folder = f"{urlsplit(shared_folder(spark)).path}/derby-{spark.sparkContext.applicationId}"
-    return Database(f"jdbc:derby:{folder};create=true", connections=4)
+    return Database(f"jdbc:derby:{folder};create=true", connections=connections or 2)

@@ -5,6 +5,9 @@ tables one by one would show readers a mixture, and lose the old books if the jo
 always goes to a new folder under ``data/``, and a small numbered file under ``releases/`` then
 says which folders make up each table. Readers follow the highest number.
 
+Columns whose names start with an underscore serve storage alone, and plain readers don't see them.
+A table with the integer column ``_part`` gets a folder for each of its values.
+
 Nothing is ever deleted here; :meth:`TableStore.unused_folders` tells a retention job what it may
 remove. A store has one writer at a time.
 """
@@ -14,18 +17,20 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Collection, Mapping
+from functools import partial, reduce
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import StoreError
 from tallyworks.session import concurrently, scratch_folder, small_table
 from tallyworks.sources import files
 
+PART = "_part"
+
 
 class StoredTable(NamedTuple):
     """A table's schema as JSON, and the folders that hold its rows, relative to the store."""
@@ -33,21 +38,27 @@ class StoredTable(NamedTuple):
     schema: dict[str, Any]
     folders: list[str]
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The type of each column, hidden ones included."""
+        fields = StructType.fromJson(self.schema)
+        return {field.name: field.dataType.simpleString() for field in fields}
+
     def plus(self, more: StoredTable) -> StoredTable:
         """This table with the rows of ``more`` appended."""
-        if _columns(more) != _columns(self):
-            raise StoreError(f"Can't append columns {_columns(more)} to {_columns(self)}")
+        if more.columns != self.columns:
+            raise StoreError(f"Can't append columns {more.columns} to {self.columns}")
         return StoredTable(self.schema, self.folders + more.folders)
 
-    def without_part(self, value: int) -> StoredTable:
-        """This table without the folders that ``split_by`` made for ``value``."""
-        kept = [folder for folder in self.folders if not folder.endswith(f"/part={value}")]
-        return StoredTable(self.schema, kept)
+    def only_parts(self, values: Collection[int]) -> StoredTable:
+        """The folders of this table that hold the given values of ``_part``."""
+        names = {f"{PART}={value}" for value in values}
+        return self._replace(folders=[x for x in self.folders if x.rpartition("/")[2] in names])
 
-
-def _columns(table: StoredTable) -> dict[str, str]:
-    fields = StructType.fromJson(table.schema)
-    return {field.name: field.dataType.simpleString() for field in fields}
+    def without_parts(self, values: Collection[int]) -> StoredTable:
+        """All but :meth:`only_parts`."""
+        dropped = set(self.only_parts(values).folders)
+        return self._replace(folders=[folder for folder in self.folders if folder not in dropped])
 
 
 class TableStore:
@@ -79,16 +90,37 @@ class TableStore:
         earlier._load(self._release_path(release))
         return earlier
 
+    def preview(
+        self,
+        tables: Mapping[str, StoredTable],
+        notes: Mapping[str, Any] | None = None,
+        withdrawn: Collection[str] = (),
+    ) -> TableStore:
+        """The store as :meth:`publish` would leave it, to read from."""
+        later = copy.copy(self)
+        kept = {name: table for name, table in self.tables.items() if name not in withdrawn}
+        later.tables, later.notes = {**kept, **tables}, {**self.notes, **(notes or {})}
+        return later
+
     def read(self, name: str) -> DataFrame:
         """A table's rows, with the schema they were written with."""
-        if name not in self.tables:
-            raise StoreError(f"{self.root} holds no table {name!r}")
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        if not table.folders:
-            return small_table(self.spark, [], schema)
-        paths = (f"{self.root}/{folder}" for folder in table.folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.read_parts(name)
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
+
+    def read_parts(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows in some parts of a table, or in all, with every hidden column but ``_part``."""
+        table = self._table(name)
+        return self._scan(table if parts is None else table.only_parts(parts)).drop(PART)
+
+    def read_partitioned(self, name: str) -> DataFrame:
+        """A table with all hidden columns. A filter on ``_part`` skips whole folders."""
+        table = self._table(name)
+        writes = groupby(table.folders, key=lambda folder: folder.rpartition("/")[0])
+        scans = [
+            self._scan(table._replace(folders=list(folders)), basePath=f"{self.root}/{written}")
+            for written, folders in writes
+        ]
+        return reduce(DataFrame.unionByName, scans) if scans else self._scan(table)
 
     def save(
         self,
@@ -97,56 +129,87 @@ class TableStore:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Replace some tables and append to others, all in one release or not at all."""
-        frames = {**(replace or {}), **(append or {})}
-        written = concurrently(
-            self.spark, {name: partial(self.stage, name, rows) for name, rows in frames.items()}
-        )
-        for name in append or {}:
-            if name in self.tables:
-                written[name] = self.tables[name].plus(written[name])
-        self.publish(written, notes)
+        self.publish(self.stage_all(replace, append), notes)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered over folders into one."""
-        self.save({name: self.read(name)})
-
-    def stage(self, name: str, rows: DataFrame, split_by: str | None = None) -> StoredTable:
-        """Write rows that no reader sees until they are published.
+    def compact(
+        self,
+        name: str,
+        newest: int | None = None,
+        thin: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite the ``newest`` folders of a table without parts, or all of them, into one.
 
-        With ``split_by``, each value of that integer column gets a folder of its own.
+        ``thin`` may drop rows on the way, such as superseded versions.
         """
+        table = self._table(name)
+        kept = max(len(table.folders) - newest, 0) if newest else 0
+        rows = self._scan(table._replace(folders=table.folders[kept:]))
+        merged = self.stage(name, thin(rows) if thin else rows)
+        self.publish({name: table._replace(folders=table.folders[:kept]).plus(merged)})
+
+    def stage(self, name: str, rows: DataFrame) -> StoredTable:
+        """Write rows that no reader sees until they are published."""
         folder = f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
-        if split_by is None:
+        if PART not in rows.columns:
             rows.write.parquet(path)
             return StoredTable(rows.schema.jsonValue(), [folder])
-        rows.withColumn("part", F.col(split_by)).write.partitionBy("part").parquet(path)
-        parts = files.glob(self.spark, f"{path}/part=*")
+        rows.write.partitionBy(PART).parquet(path)
+        parts = files.glob(self.spark, f"{path}/{PART}=*")
         return StoredTable(rows.schema.jsonValue(), [f"{folder}/{part.name}" for part in parts])
 
+    def stage_all(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+    ) -> dict[str, StoredTable]:
+        """Stage several tables side by side; those in ``append`` keep the rows that they have."""
+        frames = {**(replace or {}), **(append or {})}
+        written = concurrently(
+            self.spark, {name: partial(self.stage, name, rows) for name, rows in frames.items()}
+        )
+        for name in append or {}:
+            if name in self.tables:
+                written[name] = self.tables[name].plus(written[name])
+        return written
+
     def publish(
-        self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None
+        self,
+        tables: Mapping[str, StoredTable],
+        notes: Mapping[str, Any] | None = None,
+        withdrawn: Collection[str] = (),
     ) -> None:
-        """Make staged tables current. Tables and notes that aren't named stay as they are."""
-        tables = {**self.tables, **tables}
-        notes = {**self.notes, **(notes or {})}
-        listed = {name: table._asdict() for name, table in tables.items()}
-        content = {"tables": listed, "notes": notes}
+        """Make staged tables current. Other tables stay unless ``withdrawn``, as do other notes."""
+        later = self.preview(tables, notes, withdrawn)
+        listed = {name: table._asdict() for name, table in later.tables.items()}
+        content = {"tables": listed, "notes": later.notes}
         try:
             files.create_text(self.spark, self._release_path(self.release + 1), json.dumps(content))
         except FileExistsError as error:
             raise StoreError(f"Another job has changed {self.root} in the meantime") from error
-        self.release, self.tables, self.notes = self.release + 1, tables, notes
+        self.release, self.tables, self.notes = self.release + 1, later.tables, later.notes
 
     def unused_folders(self) -> list[str]:
         """The data folders outside the current release: earlier releases and unfinished work."""
         listed = files.glob(self.spark, f"{self.root}/data/*/*")
-        parts = files.glob(self.spark, f"{self.root}/data/*/*/part=*")
+        parts = files.glob(self.spark, f"{self.root}/data/*/*/{PART}=*")
         split = {part.path.removesuffix(f"/{part.name}") for part in parts}
         used = tuple(f"/{folder}" for table in self.tables.values() for folder in table.folders)
         found = (entry.path for entry in listed + parts)
         return sorted(path for path in found if path not in split and not path.endswith(used))
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            raise StoreError(f"{self.root} holds no table {name!r}")
+        return self.tables[name]
+
+    def _scan(self, table: StoredTable, **options: str) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if not table.folders:
+            return small_table(self.spark, [], schema)
+        paths = (f"{self.root}/{folder}" for folder in table.folders)
+        return self.spark.read.options(**options).schema(schema).parquet(*paths)
+
     def _release_path(self, release: int) -> str:
         return f"{self._series}/{release:010d}.json"
 

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.functions.amounts import TOTAL, or_zero, total
 from tallyworks.lines import party_items
 from tallyworks.operators.ordered import running_sums
+from tallyworks.sources.buckets import BucketUpdate
 from tallyworks.sources.store import TableStore
-from tallyworks.streaming.batches import CATCH_UP, Changes, Trigger, start_job, with_stored
+from tallyworks.streaming.batches import CATCH_UP, Changes, Trigger, start_job
 
 ALERTS = "balance_alerts"
 PARTY_BALANCES = "party_balances"
@@ -24,14 +25,15 @@ def balance_alerts(
     """Append an alert for each item that takes its party from at most ``limit`` to above it.
 
     Lines must arrive in id order. Balances are kept in ``party_balances`` and change in the same
-    release as the alerts. Per-key streaming state would walk a busy party's items in one task;
-    running sums over each batch spread them out.
+    release as the alerts; a batch reads and writes only the buckets of its own parties. Per-key
+    streaming state would walk a busy party's items in one task, and running sums spread them out.
     """
 
     def apply(batch: DataFrame, _: int) -> Changes:
         items = party_items(batch).selectExpr("id AS line_id", "party_id", "net")
         moved = items.selectExpr("party_id", "net AS balance", "0L AS alerts")
-        before = with_stored(store, PARTY_BALANCES, moved.limit(0))
+        update = BucketUpdate(store, PARTY_BALANCES, items.select("party_id"))
+        before = update.stored() if PARTY_BALANCES in store else moved.limit(0)
         alerts = crossings(items, before, limit)
         after = (
             before.union(moved)
@@ -39,7 +41,8 @@ def balance_alerts(
             .groupBy("party_id")
             .agg(total("balance").alias("balance"), F.sum("alerts").alias("alerts"))
         )
-        return Changes(replace={PARTY_BALANCES: after}, append={ALERTS: alerts})
+        balances = {PARTY_BALANCES: update.stage(after)}
+        return Changes(append={ALERTS: alerts}, staged=balances, notes=update.notes)
 
     return start_job("balance_alerts", lines, store, apply, trigger)
 

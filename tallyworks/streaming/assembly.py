@@ -21,7 +21,8 @@ def assemble_documents(
 
     A stream-to-stream join would hold every line in state for ever. Aggregating both streams
     together holds one row per document. Each batch appends the rows it changed instead of
-    rewriting them all; :func:`assembled_documents` reads the current ones.
+    rewriting them all; :func:`assembled_documents` reads the current ones, and compaction drops
+    the others.
     """
     headers = documents.selectExpr("id AS document_id", "struct(period_id, journal_id) AS header")
     amounts = lines.selectExpr("document_id", "1 AS line", "debit", "credit")
@@ -42,18 +43,13 @@ def assemble_documents(
         versions = changed.withColumn("version", F.lit(batch_id).cast("long"))
         return Changes(append={DOCUMENT_VERSIONS: versions})
 
-    return start_job("assemble_documents", assembled, store, apply, trigger)
+    return start_job("assemble_documents", assembled, store, apply, trigger, thin=_latest)
 
 
 def assembled_documents(store: TableStore) -> DataFrame:
     """The current row of every document, with ``status`` matched, no_lines or no_header."""
-    return _latest(store).drop("version")
+    return _latest(store.read(DOCUMENT_VERSIONS)).drop("version")
 
 
-def compact_documents(store: TableStore) -> None:
-    """Drop superseded versions, to keep reading fast. Run it while the stream is stopped."""
-    store.save({DOCUMENT_VERSIONS: _latest(store)})
-
-
-def _latest(store: TableStore) -> DataFrame:
-    return last_per_key(store.read(DOCUMENT_VERSIONS), ["document_id"], "version")
+def _latest(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, ["document_id"], "version")

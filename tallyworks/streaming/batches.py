@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyworks.session import materialize
-from tallyworks.sources.store import TableStore
+from tallyworks.session import STATE_ON_DISK, materialize
+from tallyworks.sources.store import StoredTable, TableStore
 
 Trigger = Mapping[str, Any]
 
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
+# So many folders of appended rows are merged into one, and so many of those again, and so on.
+COMPACT_EVERY = 16
+
 
 class Changes(NamedTuple):
-    """What one micro-batch does to the store."""
+    """What one micro-batch does to the store. ``staged`` tables are already written."""
 
     replace: Mapping[str, DataFrame] | None = None
     append: Mapping[str, DataFrame] | None = None
+    staged: Mapping[str, StoredTable] | None = None
+    notes: Mapping[str, Any] | None = None
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -38,12 +43,17 @@ def start_job(
     store: TableStore,
     apply: Callable[[DataFrame, int], Changes],
     trigger: Trigger,
+    thin: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query that saves ``apply(batch, batch_id)`` for each micro-batch of changed rows.
 
     The batch's number is published in the same release as its changes. If the query dies between
     that release and its own checkpoint, the batch comes again and is recognised. The checkpoint
     lives in the store, so that the two are only ever moved or discarded together.
+
+    Appended tables are compacted in tiers, through ``thin`` if it is given. Their folders, and the
+    times that a row is rewritten, so grow only with the logarithm of the number of batches. State
+    is kept in RocksDB unless the session chooses otherwise.
     """
     progress = f"{name}_batch"
 
@@ -53,15 +63,34 @@ def start_job(
             batch.write.format("noop").mode("append").save()
             return
         changes = apply(batch, batch_id)
-        store.save(changes.replace, changes.append, {progress: batch_id})
+        tables = {**store.stage_all(changes.replace, changes.append), **(changes.staged or {})}
+        store.publish(tables, {**(changes.notes or {}), progress: batch_id})
+        if (due := _folders_due(batch_id + 1)) > 1:
+            for table in changes.append or {}:
+                store.compact(table, due, thin)
 
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .foreachBatch(save)
         .trigger(**trigger)
-        .start()
     )
+    # A query copies its session's settings when it starts, so they needn't stay changed.
+    conf = stream.sparkSession.conf
+    unset = [key for key in STATE_ON_DISK if conf.get(key, None) is None]
+    try:
+        for key in unset:
+            conf.set(key, STATE_ON_DISK[key])
+        return writer.start()
+    finally:
+        for key in unset:
+            conf.unset(key)
+
+
+def _folders_due(appends: int) -> int:
+    """How many of the newest folders become one after so many appends."""
+    carried, rest = divmod(appends, COMPACT_EVERY)
+    return 1 if rest else _folders_due(carried) + COMPACT_EVERY - 1
 
 
 def with_stored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def csv_inbox(files: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP)
         )
         log = screened.select("file_id", "file_name", "branch", "status", "missing_columns")
         new_files = screened.where("file_id = first_id").select("file_id", "branch", "csv_text")
-        records = materialize(csv_texts.read_records(new_files))
+        records = csv_texts.parse_files(new_files).records
         return Changes(
             replace={BRANCH_TOTALS: _branch_totals(store, log, records)},
             append={INBOX_FILES: log, INBOX_RECORDS: records},

@@ -1,7 +1,8 @@
 """Monthly account totals and KPIs that follow a stream of ledger lines, in any order of arrival.
 
 The stored table is the state: each batch is added to it. That keeps the join with the documents
-in an ordinary batch query, where Spark can split a very long document over several tasks.
+in an ordinary batch query, where Spark can split a very long document over several tasks. A batch
+reads only the ranges of document ids that its lines name, so keep the documents in order of id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tallyworks.functions.accounts import Prefixes, in_classes
 from tallyworks.functions.amounts import debit_and_credit, kpi_value, percentage, total
 from tallyworks.lines import account_postings
 from tallyworks.model import Model
+from tallyworks.operators.keyed import near_ids
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming.batches import CATCH_UP, Changes, Trigger, start_job, with_stored
 
@@ -79,4 +81,5 @@ def kpis(
 
 
 def _postings(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    return account_postings(Model.of({"history": lines, "document": documents}))
+    named = near_ids(documents, lines.select("document_id"))
+    return account_postings(Model.of({"history": lines, "document": named}))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.model import BOOK_TABLES, SCHEMAS, Model
 from tallyworks.session import small_table
+from tests.result_columns import RESULT_COLUMNS
 
 
 def frame(spark: SparkSession, schema: StructType | str, records: Iterable) -> DataFrame:
@@ -78,6 +79,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         )
 
 
+def assert_has_promised_columns(result: DataFrame, job: str) -> None:
+    """The result has the names and types that are listed for the job, if any are."""
+    if job in RESULT_COLUMNS:
+        promised = StructType.fromDDL(RESULT_COLUMNS[job])
+        assert result.schema.simpleString() == promised.simpleString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan that Spark ended up with after running the query."""
     result.collect()

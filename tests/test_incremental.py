@@ -1,15 +1,19 @@
+from datetime import date
+
 import pytest
 
+from tallyworks.errors import ModelError
 from tallyworks.ingest import jobs as ingest
 from tallyworks.ingest.quarantine import QUARANTINE
 from tallyworks.kpis import jobs as kpis
-from tallyworks.lines import account_postings, postings
+from tallyworks.lines import account_postings
 from tallyworks.plans import incremental, jobs
-from tallyworks.plans.duckdb_sql import CURRENT_PARTIES_SQL
-from tallyworks.plans.storage import open_model
+from tallyworks.plans.duckdb_sql import CURRENT_PARTIES_SQL, MERGED_TOTALS_SQL
+from tallyworks.plans.storage import ACCOUNT_TOTALS, open_model
+from tallyworks.sources.books import read_books
 from tallyworks.sources.feeds import FIELDS, PARTIES, feed_schema
 from tallyworks.sources.store import TableStore
-from tests.support import assert_matches_sql, books, frame, line, rows
+from tests.support import assert_matches_sql, books, frame, line, rows, run_sql
 
 
 def test_party_table_doesnt_depend_on_where_batches_are_cut(spark, odd_tables):
@@ -23,10 +27,19 @@ def test_repeated_and_overlapping_party_batches_count_once(spark, store):
     for batch in (records[:3], records[1:], records[:3]):
         incremental.merge_parties(store, frame(spark, feed_schema(PARTIES), batch))
 
-    assert rows(store.read(incremental.CURRENT_PARTIES)) == [("M", "Mill", True, False, "", 3, 2)]
+    assert rows(incremental.merged_parties(store)) == [("M", "Mill", True, False, "", 3, 2)]
     assert store.release == 2
 
 
+def test_one_party_record_rewrites_one_bucket(spark, store):
+    records = [(pos, f"P{pos % 40}", f"Name {pos}", "C", "", "") for pos in range(41)]
+    incremental.merge_parties(store, frame(spark, feed_schema(PARTIES), records[:40]))
+    before = set(store.tables["party"].folders)
+    incremental.merge_parties(store, frame(spark, feed_schema(PARTIES), records[40:]))
+    assert len(before) == 4 and len(before - set(store.tables["party"].folders)) == 1
+    assert store.read("party").count() == 40
+
+
 @pytest.fixture
 def two_years(spark):
     return books(
@@ -38,27 +51,44 @@ def two_years(spark):
 
 def test_an_increment_counts_once(store, two_years):
     lines = account_postings(two_years)
-    for name, selection in [("first", "id <= 2"), ("second", "id > 2")] * 2:
-        incremental.merge_account_totals(store, lines.where(selection), name)
-    assert rows(store.read(incremental.ACCOUNT_TOTALS)) == [
+    for selection in ["id <= 2", "id >= 2"] * 2:
+        incremental.merge_account_totals(store, lines.where(selection))
+    assert rows(store.read(ACCOUNT_TOTALS)) == [
         (202312, "6", 1, 1, 0, "unchanged"),
         (202401, "6", 2, 6, 0, "updated"),
         (202401, "7", 1, 8, 0, "inserted"),
     ]
 
 
+def test_documents_that_arrive_later_are_merged_and_a_repeat_changes_nothing(
+    spark, odd_tables, store, tmp_path
+):
+    model = read_books(spark, odd_tables)
+    model.document.where("id % 4 != 0").write.parquet(str(tmp_path / "book_documents.parquet"))
+    model.history.write.parquet(str(tmp_path / "book_history.parquet"))
+    jobs.merge_balance_increment(spark, str(tmp_path), store.root)
+
+    merged = rows(jobs.merge_balance_increment(spark, odd_tables, store.root))
+    in_one_go = run_sql(odd_tables, MERGED_TOTALS_SQL)[1]
+    assert [row[:-1] for row in merged] == [row[:-1] for row in in_one_go]
+    again = jobs.merge_balance_increment(spark, odd_tables, store.root, date(2020, 1, 1))
+    assert rows(again) == merged and TableStore(spark, store.root).release == 3
+
+
 def test_reloading_a_year_leaves_the_files_of_other_years_alone(store, two_years):
-    lines = postings(two_years)
-    incremental.store_by_year(store, lines.where("id <= 2"))
-    of_2023, first_2024 = store.tables[incremental.POSTINGS].folders
+    documents, lines = two_years.document, two_years.history
+    incremental.replace_ledger(store, documents, lines.where("id <= 2"))
+    of_2023, first_2024 = store.tables["history"].folders
 
     for _ in range(2):
-        incremental.replace_year(store, lines.where("id > 2"), 2024)
-        assert rows(store.read(incremental.POSTINGS), "id") == [(1,), (3,), (4,)]
+        incremental.replace_year(store, documents, lines.where("id > 2"), 2024)
+        assert rows(store.read("history"), "id") == [(1,), (3,), (4,)]
     assert any(path.endswith(first_2024) for path in store.unused_folders())
+    with pytest.raises(ModelError, match="1 has moved"):
+        incremental.replace_year(store, documents.replace(202312, 202402), lines, 2024)
 
-    incremental.replace_year(store, lines.limit(0), 2024)
-    assert store.tables[incremental.POSTINGS].folders == [of_2023]
+    incremental.replace_year(store, documents, lines.limit(0), 2024)
+    assert store.tables["history"].folders == [of_2023]
     assert not any(of_2023.startswith(path.split("/store/")[-1]) for path in store.unused_folders())
 
 

@@ -4,13 +4,18 @@ import re
 
 import pytest
 
+from tallyworks.config import STANDARD_SETTINGS
 from tallyworks.ingest import screening
 from tallyworks.kpis import jobs as kpis
+from tallyworks.kpis.calculation import calculate_kpis
 from tallyworks.model import Model, conform
+from tallyworks.operators import ordered
+from tallyworks.plans.storage import open_model
 from tallyworks.reports import jobs as reports
 from tallyworks.reports.balances import trial_balance
 from tallyworks.reports.detail import ledger_detail, with_optional_lookups
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER
+from tallyworks.sources.layout import stored_model
 from tests.support import executed_plan, settings_of
 
 ROWS = 30_000
@@ -68,6 +73,33 @@ def test_the_trial_balance_reads_no_text(plan_of):
     assert not re.search("description|comment|party_id", plan_of(reports.v_balance))
 
 
+def stored_tables(plan):
+    return set(re.findall(r"FileScan parquet .*/data/(\w+)/", plan))
+
+
+def test_balances_and_kpis_of_a_stored_model_need_no_document_join(spark, small_firm):
+    with settings_of(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        balances = executed_plan(reports.v_balance(spark, small_firm.root))
+    assert stored_tables(balances) == {"history", "account"}
+    assert "Join" not in executed_plan(calculate_kpis(stored_model(small_firm), STANDARD_SETTINGS))
+
+
+def test_a_report_on_one_year_skips_the_lines_of_the_others(spark, small_firm):
+    open_model(small_firm)
+    plan = executed_plan(spark.sql("SELECT * FROM v_history_cost WHERE period_year = 2021"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "debit" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*= 2021", scan) for scan in scans)
+
+
+def test_running_sums_shuffle_their_rows_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "materialize", lambda x: plans.append(executed_plan(x)) or x)
+    rows = spark.range(0, 1000, numPartitions=3).selectExpr("id", "id % 2 AS key")
+    ordered.running_sums(rows, ["key"], ["id"], {"sum": rows.id})
+    ordered.previous_values(rows, ["key"], ["id"], {"before": rows.id})
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 @pytest.fixture
 def lopsided(spark):
     """Books in which one document and one party each have a third of the lines."""

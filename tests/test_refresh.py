@@ -1,5 +1,6 @@
 """The refresh from end to end, on an export whose results were worked out by hand."""
 
+import csv
 import logging
 from dataclasses import replace
 from datetime import date
@@ -9,14 +10,15 @@ import pytest
 
 from tallyworks.__main__ import main
 from tallyworks.config import parse_config
-from tallyworks.errors import FeedError
+from tallyworks.errors import FeedError, StoreError
 from tallyworks.ingest.quarantine import QUARANTINE
 from tallyworks.model import SCHEMAS, Model
-from tallyworks.plans import refresh
+from tallyworks.plans import jobs, refresh
 from tallyworks.plans.storage import count_rows, open_model
-from tallyworks.quality.model import broken_keys, control_totals, dangling_ids, unlisted_kpis
+from tallyworks.quality.model import broken_keys, control_totals, dangling_ids, key_checks
+from tallyworks.sources.csv_feeds import read_csv_feeds
 from tallyworks.sources.database import open_database
-from tallyworks.sources.feeds import ACCOUNTS, GENERAL_LEDGER, SUBLEDGER
+from tallyworks.sources.feeds import ACCOUNTS, FIELDS, GENERAL_LEDGER, SUBLEDGER
 from tallyworks.sources.store import TableStore
 from tests.small_firm import write_export
 from tests.support import rows
@@ -24,7 +26,7 @@ from tests.support import rows
 # Faulty records, made up for the tests.
 FAULTS = {
     ACCOUNTS: "6,0,Costs again,\n",
-    GENERAL_LEDGER: "2022,7,SAL,1,2022-07-04,x,999999,,1,,\n2022,7,SAL,1,,x,700000,,1;5,,\n",
+    GENERAL_LEDGER: "2022,7,SAL,1,2022-07-04,x,999999,,1,,\r2022,7,SAL,1,,x,700000,,1;5,,\n",
     SUBLEDGER: "2022,7,BNK,9,2022-07-04,x,,1,,\n",
 }
 
@@ -53,10 +55,15 @@ def test_every_table_and_report_can_be_queried_from_storage_alone(spark, small_f
 def test_the_stored_model_keeps_its_constraints(small_firm):
     model = Model(small_firm.read)
     assert {table: model.table(table).schema for table in SCHEMAS} == SCHEMAS
-    assert rows(broken_keys(model)) == rows(dangling_ids(model)) == rows(unlisted_kpis(model)) == []
-
-    without_liquidity = model.replace(kpi=model.kpi.where("id != 'financial.liquidity'"))
-    assert rows(unlisted_kpis(without_liquidity)) == [("financial.liquidity", 6)]
+    assert rows(broken_keys(model)) == rows(dangling_ids(model)) == []
+
+    renamed = model.kpi.replace("financial.liquidity", "financial.solvency")
+    spoiled = model.replace(kpi=renamed, journal=model.journal.replace("MSC", None))
+    assert rows(key_checks(spoiled).where("NOT passed").drop("kind", "passed")) == [
+        ("journal", "id", 3, 1, 2, 0, 1),
+        ("kpi", "id", 14, 0, 13, 1, 2),
+        ("kpidata", "kpi_id", 46, 0, 14, 1, 6),
+    ]
 
 
 def test_excluded_records_are_counted_but_neither_loaded_nor_rejected(small_firm):
@@ -132,6 +139,33 @@ def test_faulty_records_go_to_quarantine_and_not_into_the_model(spark, small_fir
     ]
     assert_same_model(store, small_firm)
 
+    with (tmp_path / f"{GENERAL_LEDGER}.csv").open() as file:
+        years = [record["HYEAR"] for record in csv.DictReader(file)]
+    loaded = store.read("history").where("account_id IS NOT NULL").count()
+    quarantined = store.read(QUARANTINE).where(f"feed = '{GENERAL_LEDGER}'").count()
+    assert len(years) == loaded + years.count("2019") + quarantined
+
+
+def test_a_step_out_of_order_is_refused(spark, tmp_path):
+    planned = refresh.plan_refresh(spark, parse_config(write_export(tmp_path).read_text()))
+    for step in (planned.load_general_ledger, planned.load_subledger, planned.publish):
+        with pytest.raises(StoreError, match="hasn't been done"):
+            step()
+
+
+def test_the_gate_publishes_clean_feeds_and_then_keeps_dirty_ones_out(
+    spark, small_firm, odd_tables, tmp_path
+):
+    config = parse_config(write_export(tmp_path).read_text())
+    feeds = read_csv_feeds(spark, config.feeds)
+    for feed in FIELDS:
+        feeds[feed].write.parquet(str(tmp_path / f"{feed}.parquet"))
+    for folder, published in ((str(tmp_path), True), (odd_tables, False)):
+        verdicts = jobs.refresh_strict_gate(spark, folder, config.target)
+        assert rows(verdicts, "published") == [(published,)] * 3
+        assert TableStore(spark, config.target).release == 1
+    assert_same_model(TableStore(spark, config.target), small_firm)
+
 
 def test_a_strict_refresh_publishes_clean_feeds_and_nothing_else(spark, small_firm, tmp_path):
     database = open_database(spark)
