@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.config import STANDARD_SETTINGS, Settings
 from tallyworks.errors import StoreError
-from tallyworks.kpis import breakdown, calculation, series
+from tallyworks.kpis import breakdown, series
 from tallyworks.kpis.catalogue import Query, kpi_catalogue
 from tallyworks.kpis.custom import append_kpi, with_kpis
 from tallyworks.model import KPI_TABLES

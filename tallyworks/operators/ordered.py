@@ -25,7 +25,7 @@ from tallyworks.session import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
-_FULLY_SAMPLED_ROWS = 100
+_FULLY_SAMPLED_ROWS = 40
 _SMALLEST_SLICE = 20_000
 
 
@@ -170,7 +170,7 @@ def _cut_points(keys: DataFrame) -> list[str]:
     """As JSON, the keys that cut the rows into at most as many even slices as there are partitions.
 
     The number of rows isn't known beforehand, so each task samples ever more thinly, and a sampled
-    row stands for as many as were passed over.
+    row stands for as many as were passed over. That leaves a few hundred keys per task to sort.
     """
     conf = keys.sparkSession.conf
     slices = int(conf.get("spark.sql.shuffle.partitions"))

@@ -52,7 +52,8 @@ def match_split_payments(model: Model) -> DataFrame:
         if found[-1].isEmpty():
             return union_all(found)
         matched = found[-1].selectExpr("explode(array(line_id, part_line_id)) AS id")
-        changed = join_summary(sequence, found[-1].select("party_id").distinct(), ["party_id"], "semi")
+        parties = found[-1].select("party_id").distinct()
+        changed = join_summary(sequence, parties, ["party_id"], "semi")
         items = changed.join(matched, "id", "anti").select(*items.columns)
 
 

@@ -92,9 +92,11 @@ class Database:
         views = views or {}
         with self._connect(spark) as connection:
             existing = _kinds_by_name(connection)
-            names = [x for x in dict.fromkeys([*withdrawn, *views, *tables]) if x.lower() in existing]
-            for name in sorted(reversed(names), key=lambda name: existing[name.lower()] != "VIEW"):
-                _execute(connection, f"DROP {existing[name.lower()]} {name}")
+            leaving = dict.fromkeys(map(str.lower, [*withdrawn, *views, *tables]))
+            for kind in ("VIEW", "TABLE"):
+                for name in reversed(leaving):
+                    if existing.get(name) == kind:
+                        _execute(connection, f"DROP {kind} {name}")
             rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
             for name in tables:
                 _execute(connection, rename.format(f"{name}_staged", name))

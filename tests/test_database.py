@@ -44,8 +44,9 @@ def test_views_are_live_and_a_failed_load_leaves_them_as_they_were(spark, small_
     database.execute(spark, "UPDATE history SET account_id = '610000' WHERE account_id = '740000'")
 
     failing = model.kpidata.where(F.isnull(F.raise_error("disk full")))
+    later = model.replace(history=model.history.limit(1), kpidata=failing)
     with pytest.raises(PySparkException, match="disk full"):
-        publish_model(database, model.replace(history=model.history.limit(1), kpidata=failing), settings)
+        publish_model(database, later, settings)
     reports = ("v_history_cost", "v_history_revenue", "v_history_profit_loss", "history", "v_kpi")
     assert list(map(count, reports)) == [4, 4, 8, 18, 46]
 
@@ -54,7 +55,8 @@ def test_the_number_of_connections_is_a_setting(spark):
     with settings_of(spark, {CONNECTIONS_SETTING: "3"}):
         database = open_database(spark)
     database.replace("spread", spark.range(30))
-    assert database.read(spark, "spread", "id").select(F.spark_partition_id()).distinct().count() == 3
+    tasks = database.read(spark, "spread", "id").select(F.spark_partition_id())
+    assert tasks.distinct().count() == 3
 
 
 def test_a_failed_connection_doesnt_show_the_password(spark):

@@ -61,7 +61,8 @@ def test_each_report_job_equals_its_view_whatever_was_opened_before(spark, filte
 
 
 @pytest.mark.parametrize(
-    "job", ["calculate_kpis", "kpi_line_filters", "kpi_scorecard", "kpi_breakdown", "v_history_cost"]
+    "job",
+    ["calculate_kpis", "kpi_line_filters", "kpi_scorecard", "kpi_breakdown", "v_history_cost"],
 )
 def test_given_settings_may_have_subqueries(spark, small_firm, job):
     for stale in ("account", "v_history"):
@@ -75,7 +76,8 @@ def test_a_custom_kpi_is_appended_once_and_built_on_the_stored_sales(spark, smal
     standard = rows(JOBS["calculate_kpis"](spark, small_firm.root, store.root, settings))
 
     query = "SELECT period_id, value / :n FROM kpidata WHERE kpi_id = 'financial.revenue.sales'"
-    own = replace(settings, kpis={"half": {"name": "Half", "unit": "amount", "query": query, "n": 2}})
+    half = {"name": "Half", "unit": "amount", "query": query, "n": 2}
+    own = replace(settings, kpis={"half": half})
     for _ in range(2):
         added = JOBS["custom_kpi"](spark, small_firm.root, store.root, own)
     assert rows(added) == [("half", 202107, 500), ("half", 202207, 775), ("half", 202212, 0)]
@@ -109,7 +111,8 @@ def test_new_books_come_with_their_own_kpis(spark, small_firm, odd_tables, copy_
     JOBS[job](spark, odd_tables, target)
     store = TableStore(spark, target)
     assert store.release == 2 and net_profit(store) != net_profit(small_firm)
-    assert rows(store.read("kpidata")) == rows(calculate_kpis(stored_model(store), STANDARD_SETTINGS))
+    afresh = calculate_kpis(stored_model(store), STANDARD_SETTINGS)
+    assert rows(store.read("kpidata")) == rows(afresh)
 
 
 def test_new_documents_withdraw_the_old_lines_and_kpis(spark, small_firm, odd_tables, copy_of):
@@ -120,6 +123,7 @@ def test_new_documents_withdraw_the_old_lines_and_kpis(spark, small_firm, odd_ta
 
 def test_every_record_of_every_file_is_accounted_for(spark, small_firm, store, tmp_path):
     header, *records = EXPORT[GENERAL_LEDGER].splitlines()
+    # The unreadable amount and the broken files are made up for the test.
     unreadable = records[1].replace("1000.00", "much")
     texts = {
         "a": "\r".join([header, *records[:2]]),

@@ -75,9 +75,12 @@ class TestSettlement:
         groups = [(True, True, -5), (True, True, -4), (True, None, -5), (False, True, -6)]
         history = []
         for number, (first, second, paid) in enumerate([*groups, (False, False, -1)]):
-            history += [tallied(1, 5, number, tallied=first), tallied(1, paid, number, tallied=second)]
+            history.append(tallied(1, 5, number, tallied=first))
+            history.append(tallied(1, paid, number, tallied=second))
         assert run("tally_exceptions", history=history) == [
-            ("P", 1, "not_zero", 2, 2, 1), ("P", 2, "not_marked", 2, 1, 0), ("P", 3, "mixed", 2, 1, -1),
+            ("P", 1, "not_zero", 2, 2, 1),
+            ("P", 2, "not_marked", 2, 1, 0),
+            ("P", 3, "mixed", 2, 1, -1),
         ]
 
     def test_a_statement_links_the_tallies_of_two_parties(self, run):
@@ -137,7 +140,9 @@ class TestBalances:
         parties = [{"id": "P", "category": ""}]
         found = run("profit_loss_cube", party=parties, document=JANUARY, history=history)
         assert len(found) == 12 and found[-3:] == [
-            (6, None, None, None, 1, 0, 2), (6, None, None, "", 1, 1, 0), (7, None, None, None, 2, 1, 2),
+            (6, None, None, None, 1, 0, 2),
+            (6, None, None, "", 1, 1, 0),
+            (7, None, None, None, 2, 1, 2),
         ]
 
 
@@ -170,7 +175,9 @@ class TestParties:
         sales = {"a": -25, "B": -25, "c": -50, "d": 0, "e": 9, None: -9}
         history = [line(1, "700", net, party_id=party) for party, net in sales.items()]
         assert run("customer_concentration", document=JANUARY, history=history) == [
-            (2024, "B", 25, 2, 0.25, 0.75), (2024, "a", 25, 3, 0.25, 1.0), (2024, "c", 50, 1, 0.5, 0.5),
+            (2024, "B", 25, 2, 0.25, 0.75),
+            (2024, "a", 25, 3, 0.25, 1.0),
+            (2024, "c", 50, 1, 0.5, 0.5),
         ]
 
     def test_a_customer_who_returns_stays_in_its_first_cohort(self, run):
@@ -218,14 +225,19 @@ class TestKpis:
     def test_last_years_stretch_neednt_end_on_a_booked_month(self, run):
         documents = periods(202301, 202304, 202401, 202403)
         history = [line(n + 1, "6", 2**n) for n in range(4)]
-        assert [row[1:] for row in run("kpi_year_to_date", document=documents, history=history)[:4]] == [
-            (202301, 1, 1, 0, 1), (202304, 2, 3, 0, 3), (202401, 4, 4, 1, 6), (202403, 8, 12, 1, 14),
+        costs = run("kpi_year_to_date", document=documents, history=history)[:4]
+        assert [row[1:] for row in costs] == [
+            (202301, 1, 1, 0, 1),
+            (202304, 2, 3, 0, 3),
+            (202401, 4, 4, 1, 6),
+            (202403, 8, 12, 1, 14),
         ]
 
     def test_the_quick_ratio_runs_across_years_and_has_no_value_without_debts(self, run):
         history = [line(1, "550", 2), line(1, "300", 9), line(2, "440", -3)]
         assert run("quick_ratio", document=periods(202312, 202401, 202402), history=history) == [
-            (202312, 2, 0, None), *((period, 2, 3, Decimal("0.6667")) for period in (202401, 202402)),
+            (202312, 2, 0, None),
+            *((period, 2, 3, Decimal("0.6667")) for period in (202401, 202402)),
         ]
 
     def test_young_books_count_only_the_days_that_they_cover(self, run):
@@ -303,7 +315,8 @@ class TestFeeds:
         assert len(counts) == 5 and counts[:2] == [("feed_accounts", 0, 0), ("feed_gl", 5, 2)]
 
     def test_months_conflict_only_after_clamping_and_within_one_document(self, run):
-        records = [record(month=month) for month in ("0", "1", "x", "14")] + [record(month="5", number="01")]
+        records = [record(month=month) for month in ("0", "1", "x", "14")]
+        records.append(record(month="5", number="01"))
         assert run("header_conflicts", feed_gl=records) == [(4, 1, 202212, 202201, "6")]
 
     def test_copies_agree_in_their_text_and_null_is_empty(self, run):
