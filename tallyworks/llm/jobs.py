@@ -40,10 +40,10 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    """The model that ``docs`` and those of the folder's labels that aren't held out give."""
-    labels = read_table(docs.sparkSession, folder, "labels")
-    return toxicity.fit_toxicity(docs, labels.where(~held_out()))
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model that the folder's documents give, with those labels that aren't held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -73,7 +73,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
     docs = read_table(spark, folder, "documents")
-    return toxicity.score_toxicity(docs, toxicity_model(docs, folder)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(spark, folder)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",

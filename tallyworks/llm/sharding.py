@@ -86,11 +86,14 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ``doc_id`` and ``text`` to one Parquet file per shard, in order of their slots."""
+    """Write ids and texts to a Parquet folder per shard, whose files and rows follow the slots.
+
+    A large shard is written by several tasks.
+    """
     homes = assignment.groupBy(*IDENTITY).agg(F.min("shard").alias("shard"))
     (
         join_summary(docs.select(*identity(), "text"), homes, IDENTITY, "inner")
-        .repartition("shard")
+        .repartitionByRange("shard", *IDENTITY)
         .sortWithinPartitions("shard", *IDENTITY)
         .write.partitionBy("shard")
         .parquet(folder)

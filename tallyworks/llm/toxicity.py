@@ -135,13 +135,10 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 def _log_ratio(spark: SparkSession, model: ToxicityModel) -> Column:
     limit_batch_bytes(spark)
-    shared = spark.sparkContext.broadcast([tuple(table) for table in model[1:4]])
-    stem_length = model.stem_length
 
     def log_ratios(texts: pa.Array) -> pa.Array:
-        local = ToxicityModel(stem_length, *map(_LogRatios._make, shared.value))
         parts = chunks([pa.record_batch({"text": texts})])
-        ratios = [local.mean_log_ratios(part["text"]) for part in parts]
+        ratios = [model.mean_log_ratios(part["text"]) for part in parts]
         return pa.array(np.concatenate([np.empty(0), *ratios]), from_pandas=True)
 
     return F.arrow_udf(log_ratios, "double")(readable_text())

@@ -70,7 +70,8 @@ def test_leaks_are_those_of_aligning_every_text_with_every_item(spark, benchmark
 
 
 def test_an_item_is_found_although_no_part_of_it_is_rare(spark, benchmark):
-    texts = [f"{prose(10, 1000 + n)} {' '.join(ITEMS[4][20:] if n else ITEMS[4])}" for n in range(150)]
+    copies = [ITEMS[4], *[ITEMS[4][20:]] * 149]
+    texts = [" ".join(words(10, seed) + copy) for seed, copy in enumerate(copies, 1000)]
     leaks = find_leaks(documents(spark, texts), benchmark)
     assert rows(leaks, "first_term", "end_term") == [(10, 35)] * 149 + [(10, 55)]
 

@@ -36,7 +36,8 @@ def test_bands_retrieve_all_that_comparing_with_every_template_finds(spark):
         before, after = (prose(draw.choice([0, draw.randrange(800)]), seed) for _ in range(2))
         texts.append(f"{before} {draw.choice([' ', ' * ']).join(notice).upper()} {after}")
     found = find_notices(documents(spark, texts)).collect()
-    assert {(row.doc_id, row.license): row.containment for row in found} == contained(enumerate(texts))
+    expected = contained(enumerate(texts))
+    assert {(row.doc_id, row.license): row.containment for row in found} == expected
 
 
 def test_a_notice_is_found_at_every_place_around_a_passage_border(spark):

@@ -86,6 +86,6 @@ def test_bytes_that_are_not_utf8_do_no_harm(spark):
 def test_the_job_matches_its_sql_and_the_quality_labels(spark, corpus):
     judged = jobs.line_quality(spark, corpus)
     assert_matches_sql(judged.select(*BASE, "base_failed"), corpus, TEXT_STATISTICS_SQL)
-    labelled = judged.where("NOT base_failed").join(jobs.read_table(spark, corpus, "labels"), "doc_id")
-    outcomes = Counter(rows(labelled, "quality", "kept"))
+    labelled = judged.join(jobs.read_table(spark, corpus, "labels"), "doc_id")
+    outcomes = Counter(rows(labelled.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, False] == 0 and outcomes[0, False] > outcomes[0, True]

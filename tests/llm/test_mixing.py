@@ -68,10 +68,10 @@ def test_blocks_are_full_of_one_source_and_documents_come_in_one_piece(mix):
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, docs, mix):
     with settings_of(spark, {"spark.sql.shuffle.partitions": "1"}):
         again, other = (
-            rows(plan_mix(docs.repartition(3), weights_by_name(WEIGHTS), block_tokens=8, seed=n).pieces)
-            for n in (0, 1)
+            plan_mix(docs.repartition(3), weights_by_name(WEIGHTS), block_tokens=8, seed=seed)
+            for seed in (0, 1)
         )
-    assert again == rows(mix.pieces) != other
+    assert rows(again.pieces) == rows(mix.pieces) != rows(other.pieces)
 
 
 def test_whole_documents_come_as_often_as_they_are_taken(docs, mix):

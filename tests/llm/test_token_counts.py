@@ -48,7 +48,8 @@ def test_sections_match_a_token_by_token_join(spark, tokenizer, rule):
 
 
 def test_a_token_across_two_fields_is_counted_once(spark, tokenizer):
-    records = frame(spark, "doc_id long, a string, b string", [(1, "inter", "national"), (2, None, "x")])
+    fields = [(1, "inter", "national"), (2, None, "x")]
+    records = frame(spark, "doc_id long, a string, b string", fields)
     counted = count_by_field(records, ["a", "b"], tokenizer, separator="")
     assert rows(counted, "doc_id", "section", "n_crossing", "n_tokens") == [
         (1, "a", 1, 0.0),
@@ -60,8 +61,8 @@ def test_a_token_across_two_fields_is_counted_once(spark, tokenizer):
 
 def test_odd_sections_are_clipped(spark, tokenizer):
     parts = [("all", None, None), ("beyond", -5, 99), ("backwards", 6, 2), None]
-    docs = frame(spark, SECTIONED, [(1, "one two", parts), (2, "three", None), (3, None, parts[:1])])
-    counted = count_by_section(docs, F.col("parts"), tokenizer)
+    records = [(1, "one two", parts), (2, "three", None), (3, None, parts[:1])]
+    counted = count_by_section(frame(spark, SECTIONED, records), F.col("parts"), tokenizer)
     assert rows(counted, "doc_id", "section_no", "n_tokens") == [
         (1, 0, 2.0), (1, 1, 2.0), (1, 2, 0.0), (1, 3, 2.0), (3, 0, 0.0),
     ]

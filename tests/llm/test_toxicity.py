@@ -84,7 +84,8 @@ def test_ratios_are_those_of_two_normalised_kneser_ney_models(model):
         for before in ("", "w1", "zork"):
             assert sum(probability(toxic, w, before) for w in vocabulary) == pytest.approx(1)
 
-    texts = [example(seed, seed % 3 == 0) for seed in range(1000, 1012)] + list(map(list, own_pairs))
+    texts = [example(seed, seed % 3 == 0) for seed in range(1000, 1012)]
+    texts += map(list, own_pairs)
     expected = [
         sum(math.log(probability(1, w, u) / probability(0, w, u)) for u, w in zip(["", *t], t))
         / len(t)

@@ -53,7 +53,7 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
 
 def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
     cases = {
-        "https://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "ftp://WWW.Example.com/en/?b": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://m.example.com/en/#x": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -71,7 +71,7 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
 
 def test_odd_rows_each_get_one_verdict(spark):
     long_url = "http://a.test/" + "x" * 500_000
-    records = [(1, None), (2, ""), (3, "no url"), (None, long_url), (None, long_url), (4, long_url + "y")]
+    records = [(1, None), (2, ""), (3, "no url"), (4, long_url + "y"), *[(None, long_url)] * 2]
     odd = with_clashing_columns(frame(spark, "page_id long, url string", records))
     listed = with_clashing_columns(pages(spark, [None, "", "no url", long_url, long_url]))
     assert rows(judge_urls(odd, listed), "page_id", "host", "verdict") == [
