@@ -14,8 +14,11 @@ from tallyworks.session import scratch_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what scores as toxic. Texts without words stay, as do all if nothing is labelled."""
-    return toxicity.remove_toxic(docs, jobs.toxicity_model(docs, sf_dir))
+    """Remove what is toxic by the model of the folder's labelled documents.
+
+    Texts without words stay, and so do all texts if nothing is labelled.
+    """
+    return toxicity.remove_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
