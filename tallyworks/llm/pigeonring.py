@@ -6,9 +6,10 @@ segment starts a chain whose first ``k`` segments differ in at most ``k * d / m`
 ``m = 2d + 1`` the budget of the first two segments is zero, so they serve as a bucket key. Within a
 bucket the chain is followed on, and only the pairs that stay within budget get the full check.
 
-A bucket that is too large for one task is neither capped nor compared pair by pair. Its members
-agree on the key, so all their differences lie in the other bits: those form a new ring, which
-splits the bucket again. This handles both crowds of near copies and corpora of any size.
+A bucket that is too large for one task is never capped. Its members agree on the key, so all their
+differences lie in the other bits, and those form a new ring that splits the bucket again. That
+keeps a corpus of any size linear. It doesn't help with a crowd of near copies, which agree on most
+other bits too. Such a bucket is salted into tiles instead, each for a task of its own.
 """
 
 from __future__ import annotations
@@ -27,10 +28,13 @@ from tallyworks.llm.frames import broadcast_if_small
 from tallyworks.operators.keyed import union_all
 from tallyworks.session import scratch_table
 
-BUCKET_ROWS = 2048
+BUCKET_ROWS = 8192
 
 _ALL_BITS = (1 << 64) - 1
 _BUCKET = ["chain", "key"]
+_PARENT = ["ring", "ring_key", "ring_size"]
+# A new ring has to leave at most this share of a bucket's comparisons to be worth its rows.
+_WORTH_SPLITTING = 0.25
 
 
 class Chain(NamedTuple):
@@ -67,19 +71,24 @@ def link_fingerprints(
     """
     # A bucket of more than 2 ** distance members has enough bits left to form another ring.
     bucket_rows = max(bucket_rows, 1 << distance)
-    members, rings, links = fingerprints.withColumn("ring", F.lit(0)), {0: 0}, []
-    while rings:
-        chains, entries = _enter_buckets(members, rings, distance)
+    chains, entries = _enter_buckets(fingerprints.withColumn("ring", F.lit(0)), {0: 0}, distance)
+    links = []
+    while True:
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = scratch_table(sizes.where(F.col("count") > bucket_rows), "crowded-buckets")
         rings = {at: chains[at].equal for (at,) in crowded.select("chain").distinct().collect()}
-        if rings:
-            crowded = broadcast_if_small(crowded)
-            members = entries.join(crowded, _BUCKET, "left_semi")
-            members = scratch_table(members.selectExpr("fingerprint", "chain AS ring"), "crowds")
-            entries = entries.join(crowded, _BUCKET, "left_anti")
-        links.append(_link_in_buckets(entries, chains, distance))
-    return union_all(links)
+        if not rings:
+            return union_all([*links, _link_in_buckets(entries, chains, distance)])
+
+        crowded = broadcast_if_small(crowded)
+        members = entries.join(crowded, _BUCKET).select(*_BUCKET, "count", "fingerprint")
+        members = scratch_table(members.toDF(*_PARENT, "fingerprint"), "crowds")
+        finer_chains, finer = _enter_buckets(members, rings, distance)
+        split = broadcast_if_small(scratch_table(_well_split(finer), "split-buckets"))
+        tiles = _tiles(members.join(split, _PARENT, "left_anti"), bucket_rows)
+        ready = union_all([entries.join(crowded, _BUCKET, "left_anti"), tiles])
+        links.append(_link_in_buckets(ready, chains, distance))
+        chains, entries = finer_chains, finer.join(split, _PARENT, "left_semi")
 
 
 def _enter_buckets(
@@ -93,15 +102,38 @@ def _enter_buckets(
             masks[ring].append({"chain": len(chains), "mask": as_long})
             chains.append(chain)
     by_ring = F.from_json(F.lit(json.dumps(masks)), "array<array<struct<chain: int, mask: long>>>")
-    entries = members.select("fingerprint", F.inline(F.get(by_ring, "ring")))
-    return chains, entries.selectExpr("chain", "fingerprint & mask AS key", "fingerprint")
+    entries = members.select("*", F.inline(F.get(by_ring, "ring")))
+    return chains, entries.withColumn("key", F.expr("fingerprint & mask")).drop("mask")
+
+
+def _well_split(finer: DataFrame) -> DataFrame:
+    """The crowded buckets whose finer ones leave far fewer pairs to compare."""
+    share_of_pairs = F.sum((F.col("count") / F.col("ring_size")) ** 2)
+    shares = finer.groupBy(*_PARENT, *_BUCKET).count().groupBy(*_PARENT)
+    return shares.agg(share_of_pairs.alias("left")).where(F.col("left") <= _WORTH_SPLITTING)
+
+
+def _tiles(members: DataFrame, bucket_rows: int) -> DataFrame:
+    """Deal each crowd into blocks by hash, and make a bucket of every two of its blocks."""
+    return (
+        members.withColumn("blocks", F.ceil(2 * F.col("ring_size") / bucket_rows))
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+        .withColumn("other", F.expr("explode(array_remove(sequence(0, blocks - 1), own))"))
+        .selectExpr(
+            "ring AS chain",
+            "xxhash64(ring_key, least(own, other), greatest(own, other)) AS key",
+            "fingerprint",
+        )
+    )
 
 
 def _link_in_buckets(entries: DataFrame, chains: list[Chain], distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chain, keys, fingerprints in _whole_buckets(batches):
+            sizes = np.searchsorted(keys, keys, "right") - np.searchsorted(keys, keys)
+            fingerprints = fingerprints[np.argsort(sizes, kind="stable")]
             bits = fingerprints.view(np.uint64)
-            leader = _forest(len(keys), _close_pairs(keys, bits, chains[chain], distance))
+            leader = _forest(len(keys), _close_pairs(bits, np.sort(sizes), chains[chain], distance))
             led = leader != np.arange(len(keys))
             yield pa.record_batch({"a": fingerprints[led], "b": fingerprints[leader[led]]})
 
@@ -130,18 +162,21 @@ def _whole_buckets(
 
 
 def _close_pairs(
-    keys: np.ndarray, bits: np.ndarray, chain: Chain, distance: int
+    bits: np.ndarray, sizes: np.ndarray, chain: Chain, distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of close bucket mates: first of neighbours, then of those two apart, and so on."""
-    mates_after = np.searchsorted(keys, keys, "right") - np.arange(len(keys)) - 1
-    active = np.arange(len(keys))
-    for apart in range(1, mates_after.max() + 1):
-        active = active[mates_after[active] >= apart]
-        viable, differing = active, bits[active] ^ bits[active + apart]
-        for stretch, most in (*chain.budgets, (_ALL_BITS, distance)):
-            within = np.bitwise_count(differing & np.uint64(stretch)) <= most
-            viable, differing = viable[within], differing[within]
-        yield viable, viable + apart
+    """Places of close bucket mates: first of neighbours, then of those two apart, and so on.
+
+    The buckets lie in order of their ``sizes``, so those that still have mates so far apart are
+    always the last ones. A pair from two neighbouring buckets only passes if it is close too.
+    """
+    limits = [(np.uint64(mask), most) for mask, most in (*chain.budgets, (_ALL_BITS, distance))]
+    for apart in range(1, sizes[-1]):
+        first = np.searchsorted(sizes, apart, "right")
+        differing, viable = bits[first:-apart] ^ bits[first + apart :], None
+        for stretch, most in limits:
+            within = np.flatnonzero(np.bitwise_count(differing & stretch) <= most)
+            differing, viable = differing[within], within if viable is None else viable[within]
+        yield first + viable, first + viable + apart
 
 
 def _forest(size: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

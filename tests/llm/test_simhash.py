@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from tallyworks.llm import jobs
-from tallyworks.llm.pigeonring import link_fingerprints, ring_chains
+from tallyworks.llm.pigeonring import BUCKET_ROWS, link_fingerprints, ring_chains
 from tallyworks.llm.simhash import group_near_duplicates, remove_near_duplicates
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, in_order, rows, settings_of
@@ -52,10 +52,12 @@ def test_every_small_difference_passes_some_chain_of_every_ring(distance):
             fixed = draw.choice(viable).equal
 
 
-@pytest.mark.parametrize("bucket_rows", [2048, 100])
+@pytest.mark.parametrize("bucket_rows", [BUCKET_ROWS, 100])
 def test_links_connect_what_comparing_all_pairs_connects(spark, bucket_rows):
     draw = random.Random(1)
-    prints = {draw.getrandbits(64) for _ in range(200)} | {0, 2**64 - 1}
+    # One bucket is crowded with strangers, and others with near copies.
+    key = ring_chains(0, 4)[0].equal
+    prints = {draw.getrandbits(64) | key * (n % 3 > 0) for n in range(450)} | {0, 2**64 - 1}
     for centre, copies in [(draw.getrandbits(64), 600), *((each, 2) for each in sorted(prints))]:
         for _ in range(copies):
             prints.add(centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(3, 6))))
