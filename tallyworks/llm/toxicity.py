@@ -4,16 +4,16 @@ A text is a sequence of units: each term's stem and, if there is more, its endin
 the unit ``w`` follows ``u`` with the interpolated probability
 
     P_c(w | u) = (N_c(. u w) - D)+ / N_c(. u .)  +  backoff_c(u) * P_c(w)
-    P_c(w)     = (N_c(. w)   - D)+ / N_c(. .)    +  backoff_c    * N(. w) / N(. .)
+    P_c(w)     = (N_c(. w)   - D)+ / N_c(. .)    +  backoff_c    * S(w) / S(.)
 
 ``N_c(. x)`` is Kneser and Ney's continuation count: after how many different units the class has
-``x``. It is used at both orders, so a thousand copies of one text weigh no more than one. The last
-fraction is counted over both classes together.
+``x``. It is used at both orders, so a thousand copies of one text weigh no more than one.
 
 An expression keeps counts of its own only if it is clearly more frequent in toxic text. The counts
 of all others, rare ones above all, go into the backoff weights and come back through the shared
-distribution. That one cancels out of the likelihood ratio, so the fitted model is small however
-large the vocabulary, and scoring is one pass without a shuffle.
+counts ``S``: a unit's continuation count over both classes, or just ``D`` if it keeps its own. They
+cancel out of the likelihood ratio for all but the kept expressions, so the fitted model is small
+however large the vocabulary, and scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import chunks, hash_strings, limit_batch_bytes, split_terms
 from tallyworks.llm.frames import readable_text
 from tallyworks.session import scratch_table
 
+# The columns of an expression's continuation counts, and of its plain number of occurrences.
 _CLASSES = ("ordinary", "toxic")
+_USES = ("ordinary_uses", "toxic_uses")
 # A unit is a 31-bit hash, so that a pair of them is one long. 0 stands before a text's first unit.
 _UNIT_BITS = 31
 _UNIT_MASK = (1 << _UNIT_BITS) - 1
@@ -188,7 +190,7 @@ def _draw_labels(labels: DataFrame, most: int) -> DataFrame:
 
 
 def _count_pairs(sample: DataFrame, stem_length: int) -> DataFrame:
-    """Each ``pair`` of neighbouring units, with its continuation count in either class."""
+    """Each ``pair`` of neighbouring units, with its counts in either class."""
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -197,17 +199,23 @@ def _count_pairs(sample: DataFrame, stem_length: int) -> DataFrame:
             predecessor = _preceding(before, text_of) & _PREDECESSOR_MASK
             setting = predecessor << 1 | chunk["toxic"].to_numpy()[text_of]
             seen = pa.table({"pair": before << _UNIT_BITS | units, "setting": setting.astype("i2")})
-            distinct = seen.group_by(["pair", "setting"], use_threads=False).aggregate([])
+            grouped = seen.group_by(["pair", "setting"], use_threads=False)
+            distinct = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "uses"})
             # In order, the rows compress to a fraction of their size in the shuffle.
             yield from distinct.sort_by("pair").to_batches()
 
+    in_class = [F.col("setting") % 2 == toxic for toxic in (0, 1)]
     counts = (
         sample.select("text", "toxic")
-        .mapInArrow(sightings, "pair long, setting short")
+        .mapInArrow(sightings, "pair long, setting short, uses long")
         .repartition("pair")
-        .distinct()
+        .groupBy("pair", "setting")
+        .agg(F.sum("uses").alias("uses"))
         .groupBy("pair")
-        .agg(*(F.count_if(F.col("setting") % 2 == at).alias(c) for at, c in enumerate(_CLASSES)))
+        .agg(
+            *(F.count_if(belongs).alias(name) for name, belongs in zip(_CLASSES, in_class)),
+            *(F.sum(x.cast("int") * F.col("uses")).alias(name) for name, x in zip(_USES, in_class)),
+        )
     )
     return scratch_table(counts, "unit-pairs")
 
@@ -216,17 +224,14 @@ def _estimate(pairs: DataFrame, training: Training) -> ToxicityModel:
     """Reduce the counts of all pairs to the probabilities of the telling expressions."""
     unit_of = F.col("pair").bitwiseAND(_UNIT_MASK).alias("key")
     context_of = F.shiftright("pair", _UNIT_BITS).alias("key")
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CLASSES]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_CLASSES, *_USES)]
     continuations = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-    continuations.append(F.count("*").alias("shared"))
-    totals = pairs.agg(*sums, *continuations).first()
-    pair_totals, unit_totals, shared_total = totals[:2], totals[2:4], max(totals[4], 1)
-
-    own_pairs = _telling(pairs, "pair", pair_totals, training)
-    own_pairs = scratch_table(own_pairs, "telling-pairs")
+    continuations += [*sums[2:], F.count("*").alias("shared")]
+    pair_totals, unit_totals = pairs.agg(F.struct(*sums), F.struct(*continuations)).first()
+    own_pairs = scratch_table(_telling(pairs, "pair", pair_totals, training), "telling-pairs")
 
     def around_own_pairs(key: Column, aggregates: list[Column]) -> pd.DataFrame:
-        keyed = pairs.select(key, *_CLASSES)
+        keyed = pairs.select(key, *_CLASSES, *_USES)
         wanted = keyed.join(F.broadcast(own_pairs.select(key)), "key", "left_semi")
         return _fetch(wanted.groupBy("key").agg(*aggregates))
 
@@ -240,12 +245,14 @@ def _estimate(pairs: DataFrame, training: Training) -> ToxicityModel:
         by_class = counts[list(_CLASSES)].to_numpy(float).T
         return np.maximum(by_class - training.discount, 0) / np.maximum(out_of, 1)
 
-    unit_totals = np.array(unit_totals)[:, None]
-    unit_backoff = 1 - discounted(units, unit_totals).sum(axis=1, keepdims=True)
+    class_totals = np.array([[unit_totals[name]] for name in _CLASSES])
+    unit_backoff = 1 - discounted(units, class_totals).sum(axis=1, keepdims=True)
+    shared_total = unit_totals.shared - (units["shared"] - training.discount).sum()
 
     def unit_probabilities(counts: pd.DataFrame) -> np.ndarray:
-        own_share = discounted(counts, unit_totals) * counts.index.isin(units.index)
-        return own_share + unit_backoff * counts["shared"].to_numpy() / shared_total
+        is_own = counts.index.isin(units.index)
+        shared = np.where(is_own, training.discount, counts["shared"]) / shared_total
+        return discounted(counts, class_totals) * is_own + unit_backoff * shared
 
     keys = own.index.to_numpy()
     context = contexts.index.get_indexer(keys >> _UNIT_BITS)
@@ -261,18 +268,23 @@ def _estimate(pairs: DataFrame, training: Training) -> ToxicityModel:
     )
 
 
-def _telling(counts: DataFrame, key: str, totals: tuple, training: Training) -> DataFrame:
-    """The expressions that are too frequent in toxic text for chance, by a G-test."""
+def _telling(counts: DataFrame, key: str, totals: Row, training: Training) -> DataFrame:
+    """The expressions that are too frequent in toxic text for chance, by a G-test.
+
+    Both kinds of count must show the lift. Copies inflate plain counts, and the continuation counts
+    of very common expressions level off, which flatters the smaller class.
+    """
     if not all(totals):
         return counts.limit(0)
-    ordinary, toxic = (F.col(name) / total for name, total in zip(_CLASSES, totals))
-    pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
+    frequency = {name: F.col(name) / totals[name] for name in (*_CLASSES, *_USES)}
+    pooled = (F.col("ordinary") + F.col("toxic")) / (totals.ordinary + totals.toxic)
     evidence = 2 * sum(
-        F.coalesce(F.col(name) * F.log(frequency / pooled), F.lit(0.0))
-        for name, frequency in zip(_CLASSES, (ordinary, toxic))
+        F.coalesce(F.col(name) * F.log(frequency[name] / pooled), F.lit(0.0)) for name in _CLASSES
     )
-    telling = (toxic >= training.min_lift * ordinary) & (evidence >= training.min_evidence)
-    return counts.where(telling).orderBy(evidence.desc(), key).limit(training.max_expressions)
+    for ordinary, toxic in (_CLASSES, _USES):
+        counts = counts.where(frequency[toxic] >= training.min_lift * frequency[ordinary])
+    telling = counts.where(evidence >= training.min_evidence)
+    return telling.orderBy(evidence.desc(), key).limit(training.max_expressions)
 
 
 def _fetch(bounded: DataFrame) -> pd.DataFrame:

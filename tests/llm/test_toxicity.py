@@ -44,10 +44,11 @@ def model(labelled):
 
 def textbook_models(settings=Training()):
     """P(class, word, previous word), counted in dictionaries."""
-    seen = defaultdict(set)
+    seen, uses = defaultdict(set), Counter()
     for text, toxic in EXAMPLES:
         for before, u, w in zip(["", "", *text], ["", *text], text):
             seen[toxic, u, w].add(before)
+            uses.update([toxic, (toxic, w), (toxic, (u, w))])
     pairs = [Counter({k[1:]: len(v) for k, v in seen.items() if k[0] == c}) for c in (0, 1)]
     units = [Counter(w for _, w in counts) for counts in pairs]
     shared = Counter(w for _, w in pairs[0] + pairs[1])
@@ -59,10 +60,12 @@ def textbook_models(settings=Training()):
             pooled = sum(n) / sum(totals)
             evidence = 2 * sum(k * math.log(k / t / pooled) for k, t in zip(n, totals) if k)
             lifted = n[1] / totals[1] >= settings.min_lift * n[0] / totals[0]
+            lifted &= uses[1, key] / uses[1] >= settings.min_lift * uses[0, key] / uses[0]
             kept |= {key} if lifted and evidence >= settings.min_evidence else set()
         return kept
 
     own_pairs, own_units = telling(pairs), telling(units)
+    shared = Counter({w: settings.discount if w in own_units else n for w, n in shared.items()})
     contexts = [Counter(u for u, _ in counts.elements()) for counts in pairs]
 
     def probability(c, w, u):
@@ -103,6 +106,13 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert rows(remove_toxic(probes, fitted), "doc_id") == [(1,)]
 
 
+def test_common_words_dont_turn_toxic_because_that_class_is_small(spark):
+    examples = [(example(seed, seed < 30), int(seed < 30)) for seed in range(3000)]
+    docs = documents(spark, [" ".join(text) for text, _ in examples])
+    fitted = fit_toxicity(docs, frame(spark, LABELS, enumerate(toxic for _, toxic in examples)))
+    assert fitted.mean_log_ratios(pa.array(["w0", "w0 w0", "w7"])).max() <= 0
+
+
 def test_a_bounded_sample_still_learns(spark, labelled):
     fitted = fit_toxicity(*labelled, Training(max_documents_per_class=80))
     probes = documents(spark, [" ".join(example(seed, seed == 2000)) for seed in (2000, 2001)])
