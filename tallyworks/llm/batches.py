@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK_OUT_ASCII = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -30,7 +30,11 @@ def limit_batch_bytes(spark: SparkSession) -> None:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the first text to reach ``size`` bytes."""
+    """The same rows in batches that end with the first text to reach ``size`` bytes.
+
+    Python workers outlive their tasks and Arrow keeps the memory that it has once used, so what
+    the work on a chunk has freed is handed back to the system.
+    """
     held, room = [], size
     for batch in batches:
         while batch.num_rows:
@@ -42,22 +46,23 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
             if room <= 0:
                 chunk, held, room = pa.concat_batches(held), [], size
                 yield chunk
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts and the last one ends."""
-    lengths = pc.binary_length(texts).to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    whole = pa.concat_arrays([texts]).buffers()[2]
-    return np.frombuffer(whole or b"", np.uint8)[: offsets[-1]], offsets
+    texts = texts.cast(pa.string())
+    _, borders, data = texts.buffers()
+    offsets = np.frombuffer(borders, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def strings_between(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The strings from each offset to the next, without copying ``data``."""
-    buffers = pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyworks.errors import ConfigError
-from tallyworks.llm.batches import strings_between, text_bytes
-
-# How much text is encoded together. More saves work, as each distinct word is encoded once.
-ENCODING_BYTES = 12 << 20
+from tallyworks.llm.batches import chunks, strings_between, text_bytes
 
+# More chunks at a time save work, as each distinct word among them is encoded once.
+_CHUNKS_AT_A_TIME = 10
 _LARGEST_TOKENIZER_BYTES = 64 << 20
 _PIECES_PER_CALL = 512
 _WHITE_SPACE = r"[\x00-\x20\x{85}\x{180E}\p{Z}]"
@@ -34,11 +33,12 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder, name)
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Send a tokenizer file's content to the executors, which needn't see the file."""
-    if Path(path).stat().st_size > _LARGEST_TOKENIZER_BYTES:
-        raise ConfigError(f"{path} is too large for a tokenizer file")
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
+class Encoded(NamedTuple):
+    """Rows with their tokens: ``ids[offsets[i]:offsets[i + 1]]`` are those of row ``i``."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    offsets: np.ndarray
 
 
 class Spans(NamedTuple):
@@ -54,9 +54,14 @@ class Encoder:
     A byte-level BPE never merges across the end of a word. For such a tokenizer texts are cut
     there, each distinct piece is encoded once, and the texts' tokens are gathered from those of
     the pieces. Any other tokenizer gets the texts one by one.
+
+    An encoder is sent to the executors whole, so they needn't see the tokenizer's file.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, path: str):
+        if Path(path).stat().st_size > _LARGEST_TOKENIZER_BYTES:
+            raise ConfigError(f"{path} is too large for a tokenizer file")
+        definition = Path(path).read_text("utf-8")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -70,32 +75,53 @@ class Encoder:
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where those of each text start and the last end."""
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        """The rows again, in small chunks, with the ids of their ``text``."""
+        if self._piecewise:
+            for parts in batched(chunks(batches), _CHUNKS_AT_A_TIME):
+                yield from self._encode_together(parts)
+            return
+        for part in chunks(batches):
+            lists = self._one_by_one(part["text"])
+            yield Encoded(part, lists.values.to_numpy(), lists.offsets.to_numpy())
+
+    def spans(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Spans]]:
+        """The rows again, in small chunks, with the characters of their tokens.
+
+        A token that holds part of a character spans all of it.
+        """
         if not self._piecewise:
-            lists = self._one_by_one(texts)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        data, offsets = text_bytes(texts)
-        cuts = _word_ends(data, offsets)
-        pieces = strings_between(data, cuts).dictionary_encode()
-        lists = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def spans(self, texts: pa.Array) -> Spans:
-        """The characters of every token. One that holds part of a character spans all of it."""
-        if not self._piecewise:
-            found, before = [], 0
-            for text in texts.to_pylist():
-                offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
-                found.append(np.array(offsets, np.int32).reshape(-1, 2) + before)
-                before += len(text)
-            return Spans(*np.concatenate(found).T)
-        lengths = self._token_bytes[self.encode(texts)[0]]
+            return ((part, self._reported_spans(part["text"])) for part in chunks(batches))
+        return ((encoded.rows, self._measured_spans(encoded)) for encoded in self.encode(batches))
+
+    def _reported_spans(self, texts: pa.Array) -> Spans:
+        found, before = [], 0
+        for text in texts.to_pylist():
+            offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
+            found.append(np.array(offsets, np.int32).reshape(-1, 2) + before)
+            before += len(text)
+        return Spans(*np.concatenate(found).T)
+
+    def _measured_spans(self, encoded: Encoded) -> Spans:
+        lengths = self._token_bytes[encoded.ids]
         byte_ends = np.cumsum(lengths, dtype=np.int32)
-        characters_begun = ((text_bytes(texts)[0] & 0xC0) != 0x80).astype(np.int32)
-        np.cumsum(characters_begun, out=characters_begun)
+        data, _ = text_bytes(encoded.rows["text"])
+        characters_begun = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
         return Spans(characters_begun[byte_ends - lengths] - 1, characters_begun[byte_ends - 1])
 
+    def _encode_together(self, parts: Sequence[pa.RecordBatch]) -> Iterator[Encoded]:
+        pieces, first_pieces = [], []
+        for part in parts:
+            data, offsets = text_bytes(part["text"])
+            cuts = _word_ends(data, offsets)
+            pieces.append(strings_between(data, cuts))
+            first_pieces.append(np.searchsorted(cuts, offsets))
+        pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        ids_by_piece, codes = self._encode_pieces(pieces.dictionary), pieces.indices
+        for part, firsts in zip(parts, first_pieces):
+            lists, codes = ids_by_piece.take(codes[: firsts[-1]]), codes[firsts[-1] :]
+            yield Encoded(part, lists.values.to_numpy(), lists.offsets.to_numpy()[firsts])
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigError
-from tallyworks.llm.batches import chunks, limit_batch_bytes
-from tallyworks.llm.encoding import ENCODING_BYTES, Encoder, Spans, share_tokenizer
+from tallyworks.llm.batches import limit_batch_bytes
+from tallyworks.llm.encoding import Encoder, Spans
 from tallyworks.llm.frames import readable_text
 
 # Given the share of a token's characters that lie before a border: how much of it counts there.
@@ -107,13 +107,11 @@ def _count(
     if rule not in BOUNDARY_RULES:
         raise ConfigError(f"The boundary rule must be one of {sorted(BOUNDARY_RULES)}: {rule!r}")
     limit_batch_bytes(rows.sparkSession)
-    definition, allocate = share_tokenizer(rows.sparkSession, tokenizer), BOUNDARY_RULES[rule]
+    encoder, allocate = Encoder(tokenizer), BOUNDARY_RULES[rule]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in chunks(batches, ENCODING_BYTES // 2):
-            encoder = encoder or Encoder(definition.value)
-            yield _attribute(chunk, find_sections(chunk), encoder.spans(chunk["text"]), allocate)
+        for docs, tokens in encoder.spans(batches):
+            yield _attribute(docs, find_sections(docs), tokens, allocate)
 
     return rows.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(count, _COUNTS)
 

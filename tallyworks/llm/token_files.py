@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigError
-from tallyworks.llm.batches import chunks, limit_batch_bytes
-from tallyworks.llm.encoding import ENCODING_BYTES, Encoder, share_tokenizer
+from tallyworks.llm.batches import limit_batch_bytes
+from tallyworks.llm.encoding import Encoded, Encoder
 from tallyworks.llm.frames import readable_text
 from tallyworks.sources.files import qualified_uri
 
@@ -88,8 +88,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     limit_batch_bytes(spark)
-    definition, target = share_tokenizer(spark, tokenizer), qualified_uri(spark, folder)
-    id_type = Encoder(definition.value).id_type
+    encoder, target = Encoder(tokenizer), qualified_uri(spark, folder)
+    id_type = encoder.id_type
     if not 0 <= end_id < 1 << id_type.bit_width or min(sequence_length, sequences_per_batch) < 1:
         raise ConfigError(f"The end id must fit {id_type}, and lengths must be positive")
     schema = pa.schema(
@@ -105,11 +105,11 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        texts = chunks(chain([first], batches), ENCODING_BYTES)
-        encoded = _encode(texts, Encoder(definition.value), end_id)
+        encoded = encoder.encode(chain([first], batches))
+        sequences = _pack(encoded, end_id, schema, sequences_per_batch)
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06}-{uuid.uuid4().hex}.arrow"
-        counts = _write_file(target, name, schema, _pack(encoded, schema, sequences_per_batch))
+        counts = _write_file(target, name, schema, sequences)
         yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **counts}])
 
     order = ("doc_id", F.xxhash64("text"))
@@ -154,25 +154,16 @@ def digest_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _encode(
-    texts: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
-) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """For each batch of documents: all their ids in a row, their names, and where each ends."""
-    for batch in texts:
-        ids, offsets = encoder.encode(batch["text"])
-        ends = offsets[1:] + np.arange(1, len(offsets))
-        yield np.insert(ids, offsets[1:], end_id), batch["doc_id"], ends
-
-
 def _pack(
-    encoded: Iterable[tuple[np.ndarray, pa.Array, np.ndarray]], schema: pa.Schema, rows: int
+    encoded: Iterable[Encoded], end_id: int, schema: pa.Schema, rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut the stream of ids into batches of ``rows`` sequences; only the last may be smaller."""
+    """String the documents together and cut them into batches of ``rows`` sequences."""
     size = rows * schema.field("input_ids").type.list_size
     ids, doc_ids, ends = np.empty(0, np.uint8), pa.array([], pa.int64()), np.empty(0, np.int64)
-    for more_ids, more_docs, more_ends in encoded:
-        ends = np.concatenate([ends, more_ends + len(ids)])
-        ids, doc_ids = np.concatenate([ids, more_ids]), pa.concat_arrays([doc_ids, more_docs])
+    for docs, more_ids, offsets in encoded:
+        ends = np.concatenate([ends, len(ids) + offsets[1:] + np.arange(1, len(offsets))])
+        ids = np.concatenate([ids, np.insert(more_ids, offsets[1:], end_id)])
+        doc_ids = pa.concat_arrays([doc_ids, docs["doc_id"]])
         while len(ids) >= size:
             ended = np.searchsorted(ends, size, "right")
             yield _sequences(ids[:size], doc_ids[:ended], ends[:ended], schema)

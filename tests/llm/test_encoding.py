@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import chunks, split_terms
 from tallyworks.llm.encoding import Encoder, tokenizer_path
+from tests.llm.corpus import prose
 
 FRAGMENTS = [*"ab Z,.'s1é\n\r\t\x00\x1f!😀日", "  ", " ", "\x85", " ", "　", "’"]
 FRAGMENTS += ["<|endoftext|>", " the", "'ll", "᠎", "«"]
@@ -20,22 +21,32 @@ TEXTS = st.lists(
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_and_spans_are_those_of_encoding_each_text_whole(name):
     plain = Tokenizer.from_file(tokenizer_path(name))
-    encoder = Encoder(plain.to_str())
+    encoder = Encoder(tokenizer_path(name))
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(TEXTS)
     def check(texts):
         expected = [plain.encode(text, add_special_tokens=False) for text in texts]
-        ids, offsets = encoder.encode(pa.array(texts))
+        batches = [pa.record_batch({"text": ["skipped", *texts]}).slice(1)]
+        ((_, ids, offsets),) = encoder.encode(batches)
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
 
         starts = np.cumsum([0, *map(len, texts)])
         spans = [(a + at, b + at) for e, at in zip(expected, starts) for a, b in e.offsets]
-        assert list(zip(*encoder.spans(pa.array(texts)))) == spans
+        ((_, found),) = encoder.spans(batches)
+        assert list(zip(*found)) == spans
 
     check()
 
 
+def test_chunks_that_are_encoded_together_keep_their_own_tokens(tokenizer):
+    texts = [prose(300, seed) * 400 for seed in range(3)] + [""] * 40_000 + ["The end."]
+    encoded = list(Encoder(tokenizer).encode([pa.record_batch({"text": texts})]))
+    found = [part.tolist() for _, ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
+    assert len(encoded) > 3
+    assert found == [each.ids for each in Tokenizer.from_file(tokenizer).encode_batch(texts)]
+
+
 def test_chunks_keep_every_row_in_order_and_stay_small():
     texts = ["x" * (n * 37 % 500) for n in range(200)]
     batches = [pa.record_batch({"text": texts[at : at + 30]}) for at in range(0, 200, 30)]
