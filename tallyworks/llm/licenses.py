@@ -7,7 +7,7 @@ If the copy keeps a share ``t`` of its shingles, that window's Jaccard similarit
 at least ``t / (3 - t)``, and the number of bands is chosen for that. A window with no shingle of
 any piece cannot share a minimum with one, so its signature is not computed.
 
-Everything is built from Spark's own functions. Only passages that retrieve a template are shuffled.
+Everything is built from Spark's own functions. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tallyworks.session import scratch_table
 LARGEST_CATALOGUE_CHARACTERS = 1_000_000
 
 _LONGEST_PIECE = 8
+_SPELLED = "concat_ws(' ', {})"
 
 
 @dataclass(frozen=True)
@@ -90,29 +91,33 @@ def find_notices(
     ).first()
     longest = catalogue.agg(F.max(F.size("words"))).first()[0] or size
 
+    # Shingles that no template has add nothing to containment, so a passage travels without them.
+    in_catalogue = _is_one_of("get(hashes, i)", shingles)
+    passage = (*IDENTITY, "start", "places", "present")
     candidates = (
         _passages(docs, reach=math.ceil(longest / matching.min_containment), min_words=size)
         .select("*", _hashed_shingles(size))
         .where(f"exists(hashes, h -> {_is_one_of('h', shingles)})")
+        .withColumn("places", F.expr(f"filter(sequence(0, size(hashes) - 1), i -> {in_catalogue})"))
+        .withColumn("present", _shingles(size, _SPELLED, starts="places"))
         .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        .select(*IDENTITY, "start", "words", "width", _windows(sized_shingles))
+        .select(*passage, "width", _windows(sized_shingles))
         .withColumn("band_keys", _band_keys(matching))
-        .select(*IDENTITY, "start", "words", F.explode_outer("band_keys").alias("band_key"))
+        .select(*passage, F.explode_outer("band_keys").alias("band_key"))
         .join(F.broadcast(index), "band_key")
         .drop("band_key")
         .distinct()
     )
 
-    wanted = F.array_distinct(_shingles(size, "concat_ws(' ', {})")).alias("wanted")
+    wanted = F.array_distinct(_shingles(size, _SPELLED)).alias("wanted")
     wordings = catalogue.select("template", "license", "family", "terms", wanted)
-    last_to_appear = F.expr("array_position(present, try_element_at(shared, -1))")
+    last_to_appear = F.expr("get(places, array_position(present, try_element_at(shared, -1)) - 1)")
     best = F.min(F.struct((-F.col("containment")).alias("rank"), "containment", "end_word"))
     return (
         candidates.join(F.broadcast(wordings), "template")
-        .withColumn("present", _shingles(size, "concat_ws(' ', {})"))
         .withColumn("shared", F.array_intersect("present", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
-        .withColumn("end_word", F.col("start") + last_to_appear + (size - 1))
+        .withColumn("end_word", F.col("start") + last_to_appear + size)
         .groupBy(*IDENTITY, "license", "family", "terms")
         .agg(best.alias("best"))
         .select(*IDENTITY, "license", "family", "terms", "best.containment", "best.end_word")
@@ -157,10 +162,10 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingles(size: int, combine: str) -> Column:
-    """``combine`` applied to every ``size`` neighbours of the ``words`` column."""
+def _shingles(size: int, combine: str, starts: str | None = None) -> Column:
+    """``combine`` applied to ``size`` neighbouring ``words``, from ``starts`` or everywhere."""
     neighbours = ", ".join(f"get(words, i + {place})" for place in range(size))
-    starts = f"sequence(0, greatest(size(words) - {size}, 0))"
+    starts = starts or f"sequence(0, greatest(size(words) - {size}, 0))"
     return F.expr(f"transform({starts}, i -> {combine.format(neighbours)})")
 
 
