@@ -29,9 +29,9 @@ def identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow, already computed ``rows`` for broadcast, unless there are over ``limit``."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow, already computed ``rows`` for broadcast, unless there are too many."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def select_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -3,9 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tallyworks.llm import jobs
+from tallyworks.llm import frames, jobs
 from tallyworks.session import scratch_table
-from tests.support import rows
+from tests.support import executed_plan, rows, settings_of
 
 
 def outputs(spark, docs, folder):
@@ -32,6 +32,18 @@ def test_a_stage_passes_on_odd_rows_unchanged(spark, odd_docs, corpus, stage):
     assert set() < set(rows(kept)) <= set(rows(odd_docs))
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources]
+)
+def test_lists_too_long_to_broadcast_work_the_same(spark, odd_docs, corpus, stage, monkeypatch):
+    expected = rows(stage(spark, odd_docs, corpus), "doc_id", "text")
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = stage(spark, odd_docs, corpus)
+        assert "Broadcast" not in executed_plan(kept)
+        assert rows(kept, "doc_id", "text") == expected
+
+
 def test_the_last_stage_writes_every_odd_row(spark, odd_docs, corpus):
     assert rows(corpus_pipeline.write_tokens(spark, odd_docs, corpus), "doc_id") == rows(
         odd_docs, "doc_id"
