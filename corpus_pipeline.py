@@ -1,8 +1,9 @@
 """From raw documents to token files: detoxify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder with the ``labels`` and
-``benchmark`` tables. All but the last return rows of their input, with every column unchanged.
-They accept nulls in any column, texts of any length, repeated rows and empty tables.
+``benchmark`` tables. All but the last return rows of their input, with every column unchanged,
+whatever further columns there are and however they are named. In every stage, texts of any length
+are processed whole and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -16,29 +17,44 @@ from tallyworks.session import scratch_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what is toxic by the model of the folder's labelled documents.
 
-    Texts without words stay, and so do all texts if nothing is labelled.
+    Each row is judged by its own text, so null ids and repeats don't matter. A score of exactly
+    0.5 is toxic. Null and empty texts stay, and so do all texts if nothing is labelled.
     """
     return toxicity.remove_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, by smallest id. Texts without words are one group."""
+    """Keep one row of each SimHash group, that with the smallest id.
+
+    Null and empty texts are one group. A null id stays only if its group has no other, and a
+    repeated row stays once.
+    """
     return simhash.remove_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every row that holds a benchmark item. Null and empty texts stay."""
+    """Remove every row that holds a benchmark item, or an edited copy of one.
+
+    Null and empty texts stay. Rows with null or repeated ids are judged by their own texts.
+    """
     leaks = decontamination.find_leaks(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return decontamination.remove_contaminated(docs, leaks)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, under its id. Texts without words go."""
+    """Return each document as often as the mix takes it, up to three times, under its own id.
+
+    The null source is a source, and null ids and repeated rows are documents like any other. Null
+    and empty texts have no words to take, and go.
+    """
     return mixing.mixed_documents(docs, jobs.standard_mix(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files; return its place and checksum there."""
+    """Write every row, repeats included, to token files; return its place and checksum there.
+
+    Rows are in order of id, nulls first. A null or empty text is just the end id.
+    """
     return jobs.encode_and_verify(docs)
 
 
