@@ -134,7 +134,7 @@ def _link_in_buckets(entries: DataFrame, chains: list[Chain], distance: int) ->
             fingerprints = fingerprints[np.argsort(sizes, kind="stable")]
             bits = fingerprints.view(np.uint64)
             leader = _forest(len(keys), _close_pairs(bits, np.sort(sizes), chains[chain], distance))
-            led = leader != np.arange(len(keys))
+            led = fingerprints != fingerprints[leader]
             yield pa.record_batch({"a": fingerprints[led], "b": fingerprints[leader[led]]})
 
     return (
