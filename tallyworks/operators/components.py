@@ -23,11 +23,15 @@ def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIM
     In each pass, tasks merge the nodes that their own share of the links connects. Where two tasks
     give a node different leaders, those leaders are linked in the next, smaller graph. Leaders are
     drawn by hash, so the graph shrinks by a constant factor whatever its shape, and the number of
-    passes is logarithmic. No task ever needs a whole cluster or all links of one node.
+    passes is logarithmic. No task ever needs a whole cluster or all links of one node. Once what
+    is left of the graph fits in ``links_at_a_time``, a single task finishes it.
     """
     levels, links = [], links.select("a", "b").distinct()
     for seed in count():
-        proposals = materialize(_local_leaders(links, seed, links_at_a_time))
+        # Ranges keep a node's links together, yet still split those of a very busy node.
+        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        dealt = both_ways.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+        proposals = materialize(_local_leaders(dealt, seed, links_at_a_time))
         leaders = proposals.groupBy("node").agg(F.min("proposed").alias("leader"))
         levels.append(leaders)
         links = materialize(
@@ -36,10 +40,10 @@ def connected_components(links: DataFrame, links_at_a_time: int = LINKS_AT_A_TIM
             .selectExpr("proposed AS a", "leader AS b")
             .distinct()
         )
-        if links.isEmpty():
+        if links.count() <= links_at_a_time:
             break
 
-    members = levels.pop()
+    members = _local_leaders(links.repartition(1), seed, links_at_a_time).toDF("node", "leader")
     for level in reversed(levels):
         above = members.selectExpr("node AS leader", "leader AS final")
         members = materialize(
@@ -91,11 +95,5 @@ def _local_leaders(links: DataFrame, seed: int, links_at_a_time: int) -> DataFra
             yield propose(held)
 
     kind = links.schema["a"].dataType.simpleString()
-    # Ranges keep a node's links together, yet still split those of a very busy node.
-    return (
-        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
-        .selectExpr("*", f"xxhash64({seed}, a) AS a_draw", f"xxhash64({seed}, b) AS b_draw")
-        .mapInArrow(merge_locally, f"node {kind}, proposed {kind}")
-    )
+    drawn = links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_draw" for end in "ab"))
+    return drawn.mapInArrow(merge_locally, f"node {kind}, proposed {kind}")
