@@ -33,6 +33,13 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder, name)
 
 
+def load_encoder(path: str) -> Encoder:
+    """The encoder for a tokenizer file. It is sent to the executors, which needn't see the file."""
+    if Path(path).stat().st_size > _LARGEST_TOKENIZER_BYTES:
+        raise ConfigError(f"{path} is too large for a tokenizer file")
+    return Encoder(Path(path).read_text("utf-8"))
+
+
 class Encoded(NamedTuple):
     """Rows with their tokens: ``ids[offsets[i]:offsets[i + 1]]`` are those of row ``i``."""
 
@@ -54,14 +61,9 @@ class Encoder:
     A byte-level BPE never merges across the end of a word. For such a tokenizer texts are cut
     there, each distinct piece is encoded once, and the texts' tokens are gathered from those of
     the pieces. Any other tokenizer gets the texts one by one.
-
-    An encoder is sent to the executors whole, so they needn't see the tokenizer's file.
     """
 
-    def __init__(self, path: str):
-        if Path(path).stat().st_size > _LARGEST_TOKENIZER_BYTES:
-            raise ConfigError(f"{path} is too large for a tokenizer file")
-        definition = Path(path).read_text("utf-8")
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

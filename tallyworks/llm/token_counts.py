@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigError
 from tallyworks.llm.batches import limit_batch_bytes
-from tallyworks.llm.encoding import Encoder, Spans
+from tallyworks.llm.encoding import Spans, load_encoder
 from tallyworks.llm.frames import readable_text
 
 # Given the share of a token's characters that lie before a border: how much of it counts there.
@@ -107,7 +107,7 @@ def _count(
     if rule not in BOUNDARY_RULES:
         raise ConfigError(f"The boundary rule must be one of {sorted(BOUNDARY_RULES)}: {rule!r}")
     limit_batch_bytes(rows.sparkSession)
-    encoder, allocate = Encoder(tokenizer), BOUNDARY_RULES[rule]
+    encoder, allocate = load_encoder(tokenizer), BOUNDARY_RULES[rule]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, tokens in encoder.spans(batches):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import ConfigError
 from tallyworks.llm.batches import limit_batch_bytes
-from tallyworks.llm.encoding import Encoded, Encoder
+from tallyworks.llm.encoding import Encoded, load_encoder
 from tallyworks.llm.frames import readable_text
 from tallyworks.sources.files import qualified_uri
 
@@ -88,7 +88,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     limit_batch_bytes(spark)
-    encoder, target = Encoder(tokenizer), qualified_uri(spark, folder)
+    encoder, target = load_encoder(tokenizer), qualified_uri(spark, folder)
     id_type = encoder.id_type
     if not 0 <= end_id < 1 << id_type.bit_width or min(sequence_length, sequences_per_batch) < 1:
         raise ConfigError(f"The end id must fit {id_type}, and lengths must be positive")

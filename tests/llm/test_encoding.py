@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import chunks, split_terms
-from tallyworks.llm.encoding import Encoder, tokenizer_path
+from tallyworks.llm.encoding import load_encoder, tokenizer_path
 from tests.llm.corpus import prose
 
 FRAGMENTS = [*"ab Z,.'s1é\n\r\t\x00\x1f!😀日", "  ", " ", "\x85", " ", "　", "’"]
@@ -21,7 +21,7 @@ TEXTS = st.lists(
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_and_spans_are_those_of_encoding_each_text_whole(name):
     plain = Tokenizer.from_file(tokenizer_path(name))
-    encoder = Encoder(tokenizer_path(name))
+    encoder = load_encoder(tokenizer_path(name))
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(TEXTS)
@@ -41,7 +41,7 @@ def test_ids_and_spans_are_those_of_encoding_each_text_whole(name):
 
 def test_chunks_that_are_encoded_together_keep_their_own_tokens(tokenizer):
     texts = [prose(300, seed) * 400 for seed in range(3)] + [""] * 40_000 + ["The end."]
-    encoded = list(Encoder(tokenizer).encode([pa.record_batch({"text": texts})]))
+    encoded = list(load_encoder(tokenizer).encode([pa.record_batch({"text": texts})]))
     found = [part.tolist() for _, ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
     assert len(encoded) > 3
     assert found == [each.ids for each in Tokenizer.from_file(tokenizer).encode_batch(texts)]

@@ -1,12 +1,25 @@
+import pickle
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from tallyworks.llm import frames, jobs
 from tallyworks.session import scratch_table
 from tests.support import executed_plan, rows, settings_of
 
+# Unpickles tasks with the library out of reach. Broadcast variables only exist in real workers.
+LOAD_TASKS = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["tallyworks"] = None
+pyspark.core.broadcast._from_id = int
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
 
 def outputs(spark, docs, folder):
     for name, stage in corpus_pipeline.STAGES:
@@ -52,3 +65,20 @@ def test_the_last_stage_writes_every_odd_row(spark, odd_docs, corpus):
 
 def test_an_empty_corpus_runs_through(spark, no_docs, corpus):
     assert [each.count() for each in outputs(spark, no_docs, corpus)] == [0] * 5
+
+
+def test_tasks_load_where_the_library_is_not_installed(spark, odd_docs, corpus, monkeypatch):
+    dumps, shipped = CloudPickleSerializer.dumps, []
+
+    def record(serializer, task):
+        shipped.append(dumps(serializer, task))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", record)
+    jobs.paragraph_token_counts(spark, corpus)
+    jobs.line_quality(spark, corpus)
+    for _, stage in corpus_pipeline.STAGES:
+        stage(spark, odd_docs, corpus)
+
+    assert len(shipped) >= 10
+    subprocess.run([sys.executable, "-c", LOAD_TASKS], input=pickle.dumps(shipped), check=True)
