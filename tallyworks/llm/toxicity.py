@@ -12,12 +12,17 @@ the unit ``w`` follows ``u`` with the interpolated probability
 An expression keeps counts of its own only if it is clearly more frequent in toxic text. The counts
 of all others, rare ones above all, go into the backoff weights and come back through the shared
 counts ``S``: a unit's continuation count over both classes, or just ``D`` if it keeps its own. They
-cancel out of the likelihood ratio for all but the kept expressions, so the fitted model is small
-however large the vocabulary, and scoring is one pass without a shuffle.
+cancel out of the likelihood ratio for all but the kept expressions, so the fitted model is a table
+of weights that is far smaller than the vocabulary.
+
+Every labelled document is counted, and every expression that passes the test is kept. While the
+weights are few enough to travel with the tasks, scoring is one pass without a shuffle. Beyond that
+the texts' expressions are joined with the table, which gives the same scores.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,11 +31,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ConfigError
 from tallyworks.llm.batches import chunks, hash_strings, limit_batch_bytes, split_terms
-from tallyworks.llm.frames import readable_text
+from tallyworks.llm.frames import (
+    BROADCAST_ROWS,
+    IDENTITY,
+    broadcast_if_small,
+    identity,
+    readable_text,
+    select_documents,
+)
+from tallyworks.operators.keyed import join_summary, union_all
 from tallyworks.session import scratch_table
 
 # The columns of an expression's continuation counts, and of its plain number of occurrences.
@@ -40,16 +54,17 @@ _USES = ("ordinary_uses", "toxic_uses")
 _UNIT_BITS = 31
 _UNIT_MASK = (1 << _UNIT_BITS) - 1
 _PREDECESSOR_MASK = (1 << 14) - 1
+_CELLS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class Training:
     """How the models are fitted."""
 
-    #: The sample's bound: so many labelled documents of each class at most, drawn by hash.
-    max_documents_per_class: int = 40_000
-    #: The model's bound: so many expressions of each order at most, the most telling first.
-    max_expressions: int = 200_000
+    #: The curve from ratios to probabilities is fitted on so many documents of each class at most.
+    calibration_documents: int = 40_000
+    #: A model with more weights is joined instead of being sent to the tasks. Scores don't change.
+    max_sent_weights: int = BROADCAST_ROWS
     #: Characters in a stem. What is learned of a stem carries over to inflections never seen.
     stem_length: int = 5
     #: The absolute discount ``D``.
@@ -60,57 +75,64 @@ class Training:
     min_evidence: float = 20.0
 
 
-class _LogRatios(NamedTuple):
-    """Logarithms of toxic over ordinary probabilities by key, and the one for all other keys."""
-
-    keys: pd.Index
-    values: np.ndarray
+class _Lookup(NamedTuple):
+    """A model's weights in memory. The last one is zero, for all features that it doesn't list."""
 
-    @classmethod
-    def of(cls, keys: np.ndarray, by_class: np.ndarray, otherwise: float) -> _LogRatios:
-        return cls(pd.Index(keys), np.append(np.log(by_class[1] / by_class[0]), otherwise))
+    stem_length: int
+    neutral: float
+    features: pd.Index
+    weights: np.ndarray
 
-    def at(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[self.keys.get_indexer(keys)]
+    def mean_log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """Per text, toxic minus ordinary log-likelihood per unit; NaN without any unit."""
+        units, text_of = _units(texts, self.stem_length)
+        places = map(self.features.get_indexer, _features(units, text_of))
+        ratios = self.neutral + sum(self.weights[found] for found in places)
+        lengths = np.bincount(text_of, minlength=len(texts))
+        return np.bincount(text_of, ratios, len(texts)) / np.where(lengths, lengths, np.nan)
 
 
 class ToxicityModel(NamedTuple):
-    """Both language models as their ratio, and the logistic curve that makes it a probability."""
+    """Both language models as their ratio, and the logistic curve that makes it a probability.
+
+    A unit's log-likelihood ratio is ``neutral`` plus the weights of its three features: the unit,
+    the one before it, and their pair.
+    """
 
     stem_length: int
-    pairs: _LogRatios
-    backoffs: _LogRatios
-    units: _LogRatios
+    neutral: float
+    #: A stored table of ``feature`` and ``weight``.
+    weights: DataFrame
+    #: The same weights in memory, unless there are too many.
+    lookup: _Lookup | None = None
     slope: float = 0.0
     intercept: float = 0.0
 
-    def mean_log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Per text, toxic minus ordinary log-likelihood per unit; NaN without any unit."""
-        units, text_of = _units(texts, self.stem_length)
-        before = _preceding(units, text_of)
-        own = self.pairs.at(before << _UNIT_BITS | units)
-        ratios = np.where(np.isnan(own), self.backoffs.at(before) + self.units.at(units), own)
-        lengths = np.bincount(text_of, minlength=len(texts))
-        return np.bincount(text_of, ratios, len(texts)) / np.where(lengths, lengths, np.nan)
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
+    """Learn from all the ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     Odd input: null ids and labels other than 0 and 1 are ignored, and a document labelled both
     ways is toxic. Without examples of both classes nothing can be learned, and the model scores
     every text close to 0.
     """
+    if not 0 < training.discount <= 1 or training.calibration_documents < 1:
+        raise ConfigError("The discount must be above 0 and at most 1; the curve needs documents")
     limit_batch_bytes(docs.sparkSession)
-    drawn = _draw_labels(labels, training.max_documents_per_class)
-    sample = docs.select("doc_id", readable_text()).join(F.broadcast(drawn), "doc_id")
-    model = _estimate(_count_pairs(sample, training.stem_length), training)
+    texts, known = docs.select(F.col("doc_id").cast("long"), readable_text()), _known(labels)
+    labelled = texts.join(broadcast_if_small(known), "doc_id")
+    model = _estimate(_count_pairs(labelled, training.stem_length), training)
+    if model.weights.count() <= training.max_sent_weights:
+        model = model._replace(lookup=_load(model))
+
+    drawn = F.broadcast(_draw(known, training.calibration_documents))
     ratios = (
-        sample.withColumn("ratio", _log_ratio(docs.sparkSession, model))
+        _log_ratios(texts.join(drawn, "doc_id", "left_semi"), model)
+        .join(drawn, "doc_id")
         .groupBy("doc_id", "toxic", "weight")
-        .agg(F.max("ratio").alias("ratio"))
+        .agg(F.max("log_ratio").alias("ratio"))
         .toArrow()
         .drop_null()
         .sort_by("doc_id")
@@ -126,26 +148,65 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     are scored whole. A null id is passed on, a repeated row is scored each time, other columns are
     ignored, and an empty table gives no rows.
     """
-    ratios = docs.select("doc_id", _log_ratio(docs.sparkSession, model).alias("log_ratio"))
-    return ratios.select("doc_id", _score(F.col("log_ratio"), model).alias("score"), "log_ratio")
+    score = _score(F.col("log_ratio"), model)
+    return _log_ratios(docs, model).select("doc_id", score.alias("score"), "log_ratio")
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that :func:`score_toxicity` scores below ``threshold``, with all their columns."""
-    return docs.where(_score(_log_ratio(docs.sparkSession, model), model) < threshold)
+    limit_batch_bytes(docs.sparkSession)
+    if model.lookup:
+        return docs.where(_score(_looked_up(model.lookup), model) < threshold)
+    toxic = _log_ratios(docs, model).where(_score(F.col("log_ratio"), model) >= threshold)
+    return select_documents(docs, scratch_table(toxic, "toxic-documents"), "left_anti")
 
 
-def _log_ratio(spark: SparkSession, model: ToxicityModel) -> Column:
-    limit_batch_bytes(spark)
+def _log_ratios(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row's identity and ``log_ratio``."""
+    limit_batch_bytes(docs.sparkSession)
+    if model.lookup:
+        return docs.select(*identity(), _looked_up(model.lookup).alias("log_ratio"))
+    return join_summary(docs.select(*identity()), _joined(docs, model), IDENTITY)
+
+
+def _load(model: ToxicityModel) -> _Lookup:
+    table = model.weights.toArrow()
+    features, weights = table["feature"].to_numpy(), table["weight"].to_numpy()
+    return _Lookup(model.stem_length, model.neutral, pd.Index(features), np.append(weights, 0.0))
 
+
+def _looked_up(lookup: _Lookup) -> Column:
     def log_ratios(texts: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": texts})])
-        ratios = [model.mean_log_ratios(part["text"]) for part in parts]
+        ratios = [lookup.mean_log_ratios(part["text"]) for part in parts]
         return pa.array(np.concatenate([np.empty(0), *ratios]), from_pandas=True)
 
     return F.arrow_udf(log_ratios, "double")(readable_text())
 
 
+def _joined(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``log_ratio`` of each identity with a term, from weights that stay in their table."""
+    stem_length = model.stem_length
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            units, text_of = _units(chunk["text"], stem_length)
+            for of_one_kind in _features(units, text_of):
+                found = _tally(row=text_of, feature=of_one_kind)
+                owners = chunk.select(list(IDENTITY)).take(found["row"])
+                columns = [*owners.columns, found["feature"], found["uses"]]
+                yield pa.record_batch(columns, [*IDENTITY, "feature", "uses"])
+
+    # A repeated row adds to both sums alike, which leaves their quotient as it is.
+    weighed = F.sum(F.coalesce("weight", F.lit(0.0)) * F.col("uses"))
+    length = F.sum(F.when(F.col("feature") < 0, F.col("uses")))
+    found = docs.select(*identity(), readable_text()).mapInArrow(
+        features, "doc_id long, text_hash long, feature long, uses long"
+    )
+    by_document = join_summary(found, model.weights, ["feature"]).groupBy(*IDENTITY)
+    return by_document.agg((model.neutral + weighed / length).alias("log_ratio"))
+
+
 def _score(log_ratio: Column, model: ToxicityModel) -> Column:
     return F.coalesce(1 / (1 + F.exp(-model.slope * log_ratio - model.intercept)), F.lit(0.0))
 
@@ -169,15 +230,33 @@ def _preceding(units: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return before
 
 
-def _draw_labels(labels: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` ids of each class, with the ``weight`` that restores the class's share."""
+def _features(units: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys of each unit, of the one before it and of their pair. No two kinds share a key."""
+    contexts = _preceding(units, text_of) << _UNIT_BITS
+    return -units, contexts, contexts | units
+
+
+def _tally(**columns: np.ndarray) -> pa.RecordBatch:
+    """The distinct rows of ``columns`` in order, each with its number of ``uses``."""
+    grouped = pa.table(columns).group_by(list(columns), use_threads=False)
+    counted = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "uses"})
+    ordered = counted.sort_by([(name, "ascending") for name in columns])
+    return pa.record_batch({name: ordered[name].combine_chunks() for name in ordered.column_names})
+
+
+def _known(labels: DataFrame) -> DataFrame:
+    """One usable label for each id that has any."""
     known = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
+        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
-    known = scratch_table(known, "labels")
+    return scratch_table(known, "labels")
+
+
+def _draw(known: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` ids of each class, with the ``weight`` that restores the class's share."""
     sizes = dict(known.groupBy("toxic").count().collect())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
 
@@ -189,106 +268,130 @@ def _draw_labels(labels: DataFrame, most: int) -> DataFrame:
     return scratch_table(of_class(0).union(of_class(1)), "drawn-labels")
 
 
-def _count_pairs(sample: DataFrame, stem_length: int) -> DataFrame:
-    """Each ``pair`` of neighbouring units, with its counts in either class."""
+def _count_pairs(labelled: DataFrame, stem_length: int) -> DataFrame:
+    """Each ``unit`` and the ``context`` unit before it, with their counts in either class.
+
+    Pairs are shuffled by the cells of a grid, with contexts along one side and units along the
+    other, so that the commonest word is spread over a whole row and column. A chunk of text sends
+    each cell one row of sorted lists, which compress much better than a row for each pair.
+    """
+    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = math.isqrt(_CELLS_PER_PARTITION * partitions)
+    lists = {"context": "int", "unit": "int", "setting": "short", "uses": "long"}
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             units, text_of = _units(chunk["text"], stem_length)
+            units = units.astype(np.int32)
             before = _preceding(units, text_of)
             predecessor = _preceding(before, text_of) & _PREDECESSOR_MASK
-            setting = predecessor << 1 | chunk["toxic"].to_numpy()[text_of]
-            seen = pa.table({"pair": before << _UNIT_BITS | units, "setting": setting.astype("i2")})
-            grouped = seen.group_by(["pair", "setting"], use_threads=False)
-            distinct = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "uses"})
-            # In order, the rows compress to a fraction of their size in the shuffle.
-            yield from distinct.sort_by("pair").to_batches()
-
+            setting = (predecessor << 1 | chunk["toxic"].to_numpy()[text_of]).astype(np.int16)
+            cell = before % side * side + units % side
+            seen = _tally(cell=cell, context=before, unit=units, setting=setting)
+            cells, firsts = np.unique(seen["cell"].to_numpy(), return_index=True)
+            offsets = np.append(firsts, len(seen)).astype(np.int32)
+            by_cell = {name: pa.ListArray.from_arrays(offsets, seen[name]) for name in lists}
+            yield pa.record_batch({"cell": cells, **by_cell})
+
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in lists.items())
     in_class = [F.col("setting") % 2 == toxic for toxic in (0, 1)]
     counts = (
-        sample.select("text", "toxic")
-        .mapInArrow(sightings, "pair long, setting short, uses long")
-        .repartition("pair")
-        .groupBy("pair", "setting")
+        labelled.select("text", "toxic")
+        .mapInArrow(sightings, f"cell int, {schema}")
+        .repartition(partitions, "cell")
+        .select("cell", F.inline(F.arrays_zip(*lists)))
+        .groupBy("cell", "context", "unit", "setting")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy("pair")
+        .groupBy("cell", "context", "unit")
         .agg(
             *(F.count_if(belongs).alias(name) for name, belongs in zip(_CLASSES, in_class)),
             *(F.sum(x.cast("int") * F.col("uses")).alias(name) for name, x in zip(_USES, in_class)),
         )
     )
-    return scratch_table(counts, "unit-pairs")
+    return scratch_table(counts.drop("cell"), "unit-pairs")
 
 
 def _estimate(pairs: DataFrame, training: Training) -> ToxicityModel:
-    """Reduce the counts of all pairs to the probabilities of the telling expressions."""
-    unit_of = F.col("pair").bitwiseAND(_UNIT_MASK).alias("key")
-    context_of = F.shiftright("pair", _UNIT_BITS).alias("key")
+    """Reduce the counts of all pairs to the weights of the telling expressions.
+
+    Each order has, per class, an ``own`` share and one that comes ``backed`` off from below.
+    """
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*_CLASSES, *_USES)]
-    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-    continuations += [*sums[2:], F.count("*").alias("shared")]
-    pair_totals, unit_totals = pairs.agg(F.struct(*sums), F.struct(*continuations)).first()
-    own_pairs = scratch_table(_telling(pairs, "pair", pair_totals, training), "telling-pairs")
-
-    def around_own_pairs(key: Column, aggregates: list[Column]) -> pd.DataFrame:
-        keyed = pairs.select(key, *_CLASSES, *_USES)
-        wanted = keyed.join(F.broadcast(own_pairs.select(key)), "key", "left_semi")
-        return _fetch(wanted.groupBy("key").agg(*aggregates))
-
-    all_units = pairs.groupBy(unit_of).agg(*continuations)
-    units = _fetch(_telling(all_units, "key", unit_totals, training))
-    followers = around_own_pairs(unit_of, continuations)
-    contexts = around_own_pairs(context_of, sums)
-    own = _fetch(own_pairs)
-
-    def discounted(counts: pd.DataFrame, out_of: np.ndarray) -> np.ndarray:
-        by_class = counts[list(_CLASSES)].to_numpy(float).T
-        return np.maximum(by_class - training.discount, 0) / np.maximum(out_of, 1)
-
-    class_totals = np.array([[unit_totals[name]] for name in _CLASSES])
-    unit_backoff = 1 - discounted(units, class_totals).sum(axis=1, keepdims=True)
-    shared_total = unit_totals.shared - (units["shared"] - training.discount).sum()
-
-    def unit_probabilities(counts: pd.DataFrame) -> np.ndarray:
-        is_own = counts.index.isin(units.index)
-        shared = np.where(is_own, training.discount, counts["shared"]) / shared_total
-        return discounted(counts, class_totals) * is_own + unit_backoff * shared
-
-    keys = own.index.to_numpy()
-    context = contexts.index.get_indexer(keys >> _UNIT_BITS)
-    pair_shares = discounted(own, contexts[list(_CLASSES)].to_numpy().T[:, context])
-    backoffs = 1 - np.stack([np.bincount(context, share, len(contexts)) for share in pair_shares])
-    lower_order = unit_probabilities(followers.loc[keys & _UNIT_MASK])
-    neutral = np.log(unit_backoff[1, 0] / unit_backoff[0, 0])
-    return ToxicityModel(
-        training.stem_length,
-        pairs=_LogRatios.of(keys, pair_shares + backoffs[:, context] * lower_order, np.nan),
-        backoffs=_LogRatios.of(contexts.index.to_numpy(), backoffs, 0.0),
-        units=_LogRatios.of(units.index.to_numpy(), unit_probabilities(units), neutral),
+    units, neutral = _unit_probabilities(pairs, sums, training)
+    telling = pairs.where(_is_telling(pairs.agg(*sums).first(), training))
+    telling = scratch_table(telling, "telling-pairs")
+
+    contexts = (
+        pairs.join(broadcast_if_small(telling.select("context")), "context", "left_semi")
+        .groupBy("context")
+        .agg(*(F.sum(c).alias(f"all_{c}") for c in _CLASSES))
+    )
+    own = [_discounted(c, F.col(f"all_{c}"), training).alias(f"own_{c}") for c in _CLASSES]
+    shares = join_summary(telling, contexts, ["context"]).select("context", "unit", *own)
+    shares = scratch_table(shares, "pair-shares")
+    left_over = ((1 - F.sum(f"own_{c}")).alias(f"backoff_{c}") for c in _CLASSES)
+    backoffs = shares.groupBy("context").agg(*left_over)
+    lower = units.selectExpr("unit", *(f"own_{c} + backed_{c} AS lower_{c}" for c in _CLASSES))
+    shares = join_summary(join_summary(shares, backoffs, ["context"]), lower, ["unit"], "inner")
+    shares = shares.selectExpr("*", *(f"backoff_{c} * lower_{c} AS backed_{c}" for c in _CLASSES))
+
+    gain = "log1p(own_toxic / backed_toxic) - log1p(own_ordinary / backed_ordinary) AS weight"
+    context = f"shiftleft(bigint(context), {_UNIT_BITS})"
+    weights = [
+        units.where("telling").selectExpr("-bigint(unit) AS feature", gain),
+        backoffs.selectExpr(f"{context} AS feature", "ln(backoff_toxic / backoff_ordinary) weight"),
+        shares.selectExpr(f"{context} | unit AS feature", gain),
+    ]
+    weights = scratch_table(union_all(weights), "toxicity-weights")
+    return ToxicityModel(training.stem_length, neutral, weights)
+
+
+def _unit_probabilities(
+    pairs: DataFrame, sums: list[Column], training: Training
+) -> tuple[DataFrame, float]:
+    """The lower order of both models, and the log ratio of every unit that isn't ``telling``."""
+    units = pairs.groupBy("unit").agg(
+        *(F.count_if(F.col(c) > 0).alias(c) for c in _CLASSES),
+        *(F.sum(name).alias(name) for name in _USES),
+        F.count("*").alias("shared"),
     )
+    units = scratch_table(units, "units")
+    totals = units.agg(*sums).first()
+    telling = _is_telling(totals, training)
+    own = {c: telling.cast("int") * _discounted(c, F.lit(totals[c]), training) for c in _CLASSES}
+    shared = F.when(telling, training.discount).otherwise(F.col("shared"))
+    shared_total, *spent = units.agg(F.sum(shared), *map(F.sum, own.values())).first()
+    backoff = {c: 1 - (mass or 0.0) for c, mass in zip(_CLASSES, spent)}
+    probabilities = units.select(
+        "unit",
+        telling.alias("telling"),
+        *(own[c].alias(f"own_{c}") for c in _CLASSES),
+        *((backoff[c] * shared / (shared_total or 1)).alias(f"backed_{c}") for c in _CLASSES),
+    )
+    return probabilities, math.log(backoff["toxic"] / backoff["ordinary"])
+
+
+def _discounted(count: str, total: Column, training: Training) -> Column:
+    return F.greatest(F.col(count) - training.discount, F.lit(0.0)) / F.greatest(total, F.lit(1))
 
 
-def _telling(counts: DataFrame, key: str, totals: Row, training: Training) -> DataFrame:
-    """The expressions that are too frequent in toxic text for chance, by a G-test.
+def _is_telling(totals: Row, training: Training) -> Column:
+    """Whether an expression is too frequent in toxic text for chance, by a G-test.
 
     Both kinds of count must show the lift. Copies inflate plain counts, and the continuation counts
     of very common expressions level off, which flatters the smaller class.
     """
     if not all(totals):
-        return counts.limit(0)
+        return F.lit(False)
     frequency = {name: F.col(name) / totals[name] for name in (*_CLASSES, *_USES)}
     pooled = (F.col("ordinary") + F.col("toxic")) / (totals.ordinary + totals.toxic)
     evidence = 2 * sum(
         F.coalesce(F.col(name) * F.log(frequency[name] / pooled), F.lit(0.0)) for name in _CLASSES
     )
+    telling = evidence >= training.min_evidence
     for ordinary, toxic in (_CLASSES, _USES):
-        counts = counts.where(frequency[toxic] >= training.min_lift * frequency[ordinary])
-    telling = counts.where(evidence >= training.min_evidence)
-    return telling.orderBy(evidence.desc(), key).limit(training.max_expressions)
-
-
-def _fetch(bounded: DataFrame) -> pd.DataFrame:
-    return bounded.toArrow().to_pandas().set_index(bounded.columns[0]).sort_index()
+        telling = (frequency[toxic] >= training.min_lift * frequency[ordinary]) & telling
+    return telling
 
 
 def _calibrate(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

@@ -94,7 +94,7 @@ def test_ratios_are_those_of_two_normalised_kneser_ney_models(model):
         / len(t)
         for t in texts
     ]
-    found = model.mean_log_ratios(pa.array(map(" ".join, texts)))
+    found = model.lookup.mean_log_ratios(pa.array(map(" ".join, texts)))
     assert found.tolist() == pytest.approx(expected, abs=1e-3)
 
 
@@ -110,11 +110,12 @@ def test_common_words_dont_turn_toxic_because_that_class_is_small(spark):
     examples = [(example(seed, seed < 30), int(seed < 30)) for seed in range(3000)]
     docs = documents(spark, [" ".join(text) for text, _ in examples])
     fitted = fit_toxicity(docs, frame(spark, LABELS, enumerate(toxic for _, toxic in examples)))
-    assert fitted.mean_log_ratios(pa.array(["w0", "w0 w0", "w7"])).max() <= 0
+    assert fitted.lookup.mean_log_ratios(pa.array(["w0", "w0 w0", "w7"])).max() <= 0
 
 
-def test_a_bounded_sample_still_learns(spark, labelled):
-    fitted = fit_toxicity(*labelled, Training(max_documents_per_class=80))
+def test_a_bounded_sample_fits_the_curve_and_all_documents_are_counted(spark, labelled, model):
+    fitted = fit_toxicity(*labelled, Training(calibration_documents=80))
+    assert dict(fitted.weights.collect()) == pytest.approx(dict(model.weights.collect()))
     probes = documents(spark, [" ".join(example(seed, seed == 2000)) for seed in (2000, 2001)])
     (_, insulting), (_, harmless) = rows(score_toxicity(probes, fitted), "doc_id", "score")
     assert insulting > 0.5 > harmless
@@ -128,6 +129,21 @@ def test_odd_rows_are_scored_and_pass(odd_docs, no_docs, model):
     assert score_toxicity(no_docs, model).count() == 0
 
 
+def test_a_model_too_large_to_send_gives_the_same_scores(spark, labelled, model, odd_docs, no_docs):
+    joined = fit_toxicity(*labelled, Training(max_sent_weights=1))
+    assert joined.lookup is None
+    assert (joined.slope, joined.intercept) == pytest.approx((model.slope, model.intercept))
+
+    docs = odd_docs.union(labelled[0]).union(labelled[0])
+    expected, found = (
+        score_toxicity(docs, each).toPandas().sort_values(["doc_id", "score"]).to_numpy(float)
+        for each in (model, joined)
+    )
+    assert found == pytest.approx(expected, nan_ok=True)
+    assert rows(remove_toxic(docs, joined)) == rows(remove_toxic(docs, model)) != rows(docs)
+    assert score_toxicity(no_docs, joined).count() == 0
+
+
 def test_without_both_classes_nothing_is_toxic(spark, odd_docs):
     untrained = fit_toxicity(odd_docs, frame(spark, LABELS, [(1, 0), (5, 1)]))
     assert remove_toxic(odd_docs, untrained).count() == len(ODD_ROWS)
