@@ -39,3 +39,32 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
         if score > best.score:
             best = Alignment(score, start, end)
     return best
+
+
+def score_bounds(item: np.ndarray, passages: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each passage, a score that its alignment with ``item`` can't exceed.
+
+    The passages come in a row, with their ``lengths``, and none is empty. A term that the item
+    lacks costs a mismatch or a gap, and any other earns a match at most. Two such neighbours that
+    aren't neighbours in the item can't both match without a gap. The bound is the best sum of
+    these points over a stretch of the passage.
+    """
+    known = _maybe_among(passages, item)
+    paired = _maybe_among(3 * passages[:-1] + passages[1:], 3 * item[:-1] + item[1:])
+    opening = np.where(known, MATCH, max(MISMATCH, GAP))
+    points = opening.copy()
+    points[1:] += GAP * (known[:-1] & known[1:] & ~paired)
+    # Entering a passage costs more than the one before it can have earned.
+    firsts = np.cumsum(lengths) - lengths
+    points[firsts[1:]] -= MATCH * lengths[:-1] + 1
+    totals = np.cumsum(points)
+    ending_here = totals + np.maximum.accumulate(opening - totals)
+    return np.maximum.reduceat(ending_here, firsts).clip(0, MATCH * len(item))
+
+
+def _maybe_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Mark all ``values`` that are ``members``, and the few others with a member's lowest bits."""
+    marked = np.zeros(256 << len(members).bit_length(), bool)
+    low_bits = len(marked) - 1
+    marked[members & low_bits] = True
+    return marked[(values & low_bits).astype(np.intp)]

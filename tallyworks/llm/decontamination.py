@@ -1,9 +1,10 @@
 """Finding benchmark items in training text, also where they were edited: seed, then align.
 
-A first pass counts in how many documents each n-gram of the benchmark occurs, and the rare ones
-become seeds. A second pass joins every text with the seeds and aligns the passages around them with
-the seeds' items. Both passes take the benchmark to the texts, in blocks of bounded size, so no text
-is shuffled and a passage that a third of the corpus shares is spread like any other.
+Every n-gram of the benchmark is a seed, also a frequent one: the more often an item has leaked, the
+more frequent its n-grams are. The passages around a text's seeds are aligned with the seeds' items,
+unless a cheap upper bound shows that they can't score enough. The benchmark is taken to the texts,
+in blocks of bounded size, so no text is shuffled and a passage that a third of the corpus shares is
+spread like any other.
 
 Texts are compared as lower-case terms, so case, punctuation and layout don't matter.
 """
@@ -11,19 +12,18 @@ Texts are compared as lower-case terms, so case, punctuation and layout don't ma
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.alignment import MATCH, Alignment, align
+from tallyworks.llm.alignment import MATCH, Alignment, align, score_bounds
 from tallyworks.llm.batches import chunks, limit_batch_bytes, split_terms
 from tallyworks.llm.frames import IDENTITY, identity, readable_text, select_documents
 from tallyworks.operators.keyed import join_summary, union_all
@@ -35,7 +35,7 @@ _FOUND = ("score", "item_terms", "first_term", "end_term")
 
 @dataclass(frozen=True)
 class Search:
-    """How seeds are chosen, and which alignments count as leaks.
+    """How long seeds are, and which alignments count as leaks.
 
     An alignment is worth its score in matched terms: each changed, added or missing term takes
     away half of one. It is a leak if it is worth ``min_share`` of the item, but it never needs more
@@ -47,10 +47,7 @@ class Search:
     enough_terms: int = 13
     #: Terms in a seed. A copy is found only if it keeps so many in a row somewhere.
     seed_terms: int = 3
-    #: An n-gram is rare if it is in so many documents, or so large a share of them, at most.
-    rare_documents: int = 20
-    rare_share: float = 0.001
-    #: The most benchmark text that is broadcast at once. Each further block costs two passes.
+    #: The most benchmark text that is broadcast at once. Each further block costs another pass.
     block_bytes: int = 16 << 20
 
     def needed_score(self, item_terms: int) -> float:
@@ -93,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     the document's terms from ``first_term`` up to ``end_term`` that align, and ``similarity``, the
     score as a share of a perfect copy's.
 
-    However often an item has leaked, any ``min_terms`` of its terms in a row hold a seed.
+    However often an item has leaked, any ``seed_terms`` of its terms in a row are a seed.
 
     Odd input: a text or item that is null or shorter than a seed matches nothing. Texts of any
     length are searched whole, and of equally good places the first is reported. Null ids are
@@ -103,9 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(*identity(), readable_text())
     items = benchmark.select("item_id", readable_text()).distinct()
-    rare = max(search.rare_documents, search.rare_share * docs.count())
     leaks = union_all(
-        scratch_table(_search_block(texts, block, rare, search), "leaks")
+        scratch_table(_search_block(texts, block, search), "leaks")
         for block in _blocks(scratch_table(items, "benchmark"), search.block_bytes)
     )
     return leaks.distinct().withColumn("similarity", F.col("score") / (MATCH * F.col("item_terms")))
@@ -148,16 +144,13 @@ def _blocks(items: DataFrame, limit: int, depth: int = 0) -> Iterator[DataFrame]
         yield from _blocks(items.where(part == number), limit, depth + 1)
 
 
-def _search_block(texts: DataFrame, block: DataFrame, rare: float, search: Search) -> DataFrame:
+def _search_block(texts: DataFrame, block: DataFrame, search: Search) -> DataFrame:
     table = block.toArrow()
     items = _Grams.of(table["text"].combine_chunks(), search.seed_terms)
     if not len(items.hashes):
         texts = texts.limit(0)
-    frequencies = _document_frequencies(texts, items.hashes, search.seed_terms)
-    seeds = items.only(_choose_seeds(items, frequencies, rare, search))
-    seeds = seeds.only(np.argsort(seeds.hashes, kind="stable"))
     shared = texts.sparkSession.sparkContext.broadcast(
-        (tuple(seeds), pd.Index(np.unique(seeds.hashes)), table["item_id"].combine_chunks())
+        (tuple(items), pd.Index(np.unique(items.hashes)), table["item_id"].combine_chunks())
     )
 
     def search_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,69 +169,50 @@ def _search_block(texts: DataFrame, block: DataFrame, rare: float, search: Searc
     return texts.mapInArrow(search_texts, schema)
 
 
-def _document_frequencies(texts: DataFrame, hashes: np.ndarray, size: int) -> np.ndarray:
-    """For each of the benchmark's n-grams, the number of documents in the corpus that have it."""
-    distinct, numbers = np.unique(hashes, return_inverse=True)
-    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(distinct))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = shared.value
-        totals = np.zeros(len(wanted), np.int64)
-        for chunk in chunks(batches):
-            grams = _Grams.of(chunk["text"], size)
-            found = wanted.get_indexer(grams.hashes)
-            once_per_text = np.unique(found[found >= 0] << 32 | grams.owners[found >= 0])
-            np.add.at(totals, once_per_text >> 32, 1)
-        yield pa.record_batch({"gram": np.flatnonzero(totals), "documents": totals[totals > 0]})
-
-    counted = texts.select("text").mapInArrow(count, "gram long, documents long")
-    counted = counted.groupBy("gram").agg(F.sum("documents").alias("documents")).toArrow()
-    frequencies = np.zeros(len(distinct), np.int64)
-    frequencies[counted["gram"].to_numpy()] = counted["documents"].to_numpy()
-    return frequencies[numbers]
-
-
-def _choose_seeds(
-    items: _Grams, frequencies: np.ndarray, rare: float, search: Search
-) -> np.ndarray:
-    """Mark the rare n-grams, and the rarest one in every ``min_terms`` terms of an item."""
-    chosen, window = frequencies <= rare, max(search.min_terms - search.seed_terms + 1, 1)
-    _, firsts, counts = np.unique(items.owners, return_index=True, return_counts=True)
-    for first, count in zip(firsts, counts):
-        stretches = sliding_window_view(frequencies[first : first + count], min(window, count))
-        chosen[first + np.arange(len(stretches)) + stretches.argmin(axis=1)] = True
-    return chosen
-
-
 def _leaks(hits: _Grams, seeds: _Grams, search: Search) -> Iterator[tuple[int, ...]]:
-    """Text number, item number and the figures of each leak among the texts' seed ``hits``."""
-    first_seed = np.searchsorted(seeds.hashes, hits.hashes)
-    end_seed = np.searchsorted(seeds.hashes, hits.hashes, "right")
-    for row, first, count in zip(*np.unique(hits.owners, return_index=True, return_counts=True)):
-        places = defaultdict(list)
-        for hit in range(first, first + count):
-            for item in set(seeds.owners[first_seed[hit] : end_seed[hit]].tolist()):
-                places[item].append(hits.places[hit] - hits.offsets[row])
-        for item, seeded in places.items():
-            terms = seeds.text(item)
-            needed = search.needed_score(len(terms))
-            best = _best_alignment(terms, hits.text(row), np.array(seeded), needed)
-            if best.score >= needed:
-                yield row, item, best.score, len(terms), best.start, best.end
-
-
-def _best_alignment(
-    item: np.ndarray, text: np.ndarray, seeded: np.ndarray, needed: float
-) -> Alignment:
-    """Align an item with the passages around its seeds, skipping those that can't be enough."""
+    """Text number, item number and the figures of each leak among the texts' seed ``hits``.
+
+    Items take turns, so that memory doesn't grow with the number of those that share a seed.
+    """
+    hits = hits.only(np.argsort(hits.hashes))
+    hashes, firsts, counts = np.unique(hits.hashes, return_index=True, return_counts=True)
+    numbers = pd.Index(hashes).get_indexer(seeds.hashes)
+    for item, met in groupby(np.flatnonzero(numbers >= 0), seeds.owners.item):
+        own, terms = np.unique(numbers[list(met)]), seeds.text(item)
+        seeded = hits.only(_ranges(firsts[own], counts[own]))
+        for row, best in _best_alignments(terms, seeded, search.needed_score(len(terms))):
+            yield row, item, best.score, len(terms), best.start, best.end
+
+
+def _best_alignments(
+    item: np.ndarray, hits: _Grams, needed: float
+) -> Iterator[tuple[int, Alignment]]:
+    """Number and best alignment of each text that scores enough around the item's ``hits``."""
     # Gaps cost half of what matches earn, so no alignment is three times as long as its item.
-    reach, best, vocabulary = 3 * len(item), Alignment(0, 0, 0), item.tolist()
-    for nearby in np.split(seeded, np.flatnonzero(np.diff(seeded) > 2 * reach) + 1):
-        start = max(nearby[0] - reach, 0)
-        passage = text[start : nearby[-1] + reach]
-        present = set(passage.tolist())
-        if MATCH * sum(term in present for term in vocabulary) >= max(needed, best.score + 1):
-            score, first, end = align(item, passage)
-            if score > best.score:
-                best = Alignment(score, start + first, start + end)
-    return best
+    rows, starts, lengths = _passages(hits, 3 * len(item))
+    bounds = score_bounds(item, hits.terms[_ranges(starts, lengths)], lengths)
+    for row, passages in groupby(np.flatnonzero(bounds >= needed), rows.item):
+        best = Alignment(0, 0, 0)
+        for passage in passages:
+            if bounds[passage] > best.score:
+                start = starts[passage] - hits.offsets[row]
+                score, first, end = align(item, hits.text(row)[start : start + lengths[passage]])
+                if score > best.score:
+                    best = Alignment(score, start + first, start + end)
+        if best.score >= needed:
+            yield row, best
+
+
+def _passages(hits: _Grams, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place and length of each unbroken stretch within ``reach`` of the ``hits``."""
+    hits = hits.only(np.argsort(hits.places))
+    starts = np.maximum(hits.places - reach, hits.offsets[hits.owners])
+    ends = np.minimum(hits.places + reach, hits.offsets[hits.owners + 1])
+    apart = (starts[1:] > ends[:-1]) | (hits.owners[1:] != hits.owners[:-1])
+    first, last = np.append(True, apart), np.append(apart, True)
+    return hits.owners[first], starts[first], ends[last] - starts[first]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, all in a row."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm import jobs
-from tallyworks.llm.alignment import align
+from tallyworks.llm.alignment import align, score_bounds
 from tallyworks.llm.decontamination import (
     Search,
     find_leaks,
@@ -51,6 +51,20 @@ def test_alignment_matches_the_full_table():
         assert score == smith_waterman(item, text) == smith_waterman(item, text[start:end])
 
 
+def test_no_alignment_exceeds_its_bound():
+    draw = np.random.default_rng(1)
+    for _ in range(500):
+        vocabulary = draw.integers(0, 2**64, draw.integers(2, 20), np.uint64)
+        item, *passages = (draw.choice(vocabulary, draw.integers(1, 25)) for _ in range(5))
+        bounds = score_bounds(item, np.concatenate(passages), np.array(list(map(len, passages))))
+        assert all(bounds >= [smith_waterman(item, passage) for passage in passages])
+
+
+def test_the_bound_charges_for_foreign_and_reordered_terms():
+    passages = np.array([[1, 2, 3, 4], [9, 9, 9, 9], [1, 2, 9, 4], [4, 3, 2, 1]])
+    assert list(score_bounds(passages[0], passages.ravel(), np.full(4, 4))) == [8, 0, 5, 5]
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_bytes=400)])
 def test_leaks_are_those_of_aligning_every_text_with_every_item(spark, benchmark, search):
     draw = random.Random(2)
@@ -76,6 +90,26 @@ def test_an_item_is_found_although_no_part_of_it_is_rare(spark, benchmark):
     assert rows(leaks, "first_term", "end_term") == [(10, 35)] * 149 + [(10, 55)]
 
 
+@pytest.mark.parametrize(("n_edited", "n_verbatim"), [(1000, 0), (1, 1000)])
+def test_an_edited_copy_is_found_however_often_its_item_leaked(
+    spark, benchmark, n_edited, n_verbatim
+):
+    # The copy is made up for the test: every seventh word of the item is replaced.
+    copy = ["other" if at % 7 == 6 else word for at, word in enumerate(ITEMS[4])]
+    quotes = [copy] * n_edited + [ITEMS[4]] * n_verbatim
+    texts = [(*words(n % 5, 1), *quote, *words(10, 2)) for n, quote in enumerate(quotes)]
+    scores = {text: [smith_waterman(item, text) for item in ITEMS] for text in set(texts)}
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, score in enumerate(scores[text])
+        if score >= Search().needed_score(len(ITEMS[item_id]))
+    ]
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), benchmark)
+    assert len(expected) == len(texts)
+    assert rows(leaks, "doc_id", "item_id", "score") == expected
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, odd_docs, no_docs):
     long_text = ODD_ROWS[-1][1]
     items = [(1, prose(60, 5)), (1, prose(60, 5)), (None, prose(50, 8)), (2, prose(70, 6))]
