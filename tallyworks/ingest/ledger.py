@@ -99,7 +99,8 @@ def import_subledger(
     """
     screened = screen_subledger(records, headers, known, exclude_years)
     own_header = ["own_document", "journal_id", "number", "dt", "description"]
-    lines = _number_lines(screened.select(*_LINE_COLUMNS, *own_header), after.line)
+    if_own = (F.when(F.col("own_document"), F.col(name)).alias(name) for name in own_header[1:])
+    lines = _number_lines(screened.select(*_LINE_COLUMNS, "own_document", *if_own), after.line)
 
     kept = accepted(lines.rows)
     opening = kept.where("own_document").drop("document_id")

@@ -23,7 +23,7 @@ from tallyworks.functions.parsing import (
 )
 from tallyworks.functions.periods import period_key
 from tallyworks.ingest.quarantine import raw_record
-from tallyworks.operators.keyed import join_summary
+from tallyworks.operators.keyed import join_summary, short_list
 from tallyworks.sources.feeds import ACCOUNTS, GENERAL_LEDGER, PARTIES, SUBLEDGER, Feeds
 
 DOCUMENT_KEY = ["hyear", "hdbk", "hdocno"]
@@ -83,11 +83,13 @@ def screen_general_ledger(
     """The records outside the excluded years, converted and with their document's header.
 
     ``reason`` is null for an accepted record; a rejected one also has its raw fields in ``record``.
+    ``headers`` must cover the documents of all records, as :func:`document_headers` does.
     """
     named = records.withColumns({"account_id": F.col("hid"), "party_id": blank_to_null("hcussup")})
     chart = known.accounts.selectExpr("id AS account_id", "true AS account_listed").distinct()
-    lines = _converted(named, headers, known.parties, exclude_years)
-    return _with_reason(join_summary(lines, chart, ["account_id"]), GENERAL_LEDGER)
+    converted = _converted(named, known.parties, exclude_years)
+    lines = join_summary(converted, short_list(chart), ["account_id"])
+    return _with_reason(_with_header(lines, headers, GENERAL_LEDGER, doubtful=F.lit(False)))
 
 
 def screen_subledger(
@@ -99,16 +101,23 @@ def screen_subledger(
     """
     own = F.col("header_pos").isNull()
     named = records.withColumn("party_id", F.col("hid"))
-    lines = _converted(named, headers, known.parties, exclude_years).withColumns(
+    converted = _converted(named, known.parties, exclude_years).withColumns(
+        {
+            "own_period_id": own_period(),
+            "own_dt": parse_date("hdocdate"),
+            "account_listed": F.lit(True),
+        }
+    )
+    doubtful = F.isnull("own_period_id") | F.isnull("own_dt") | parse_integer("hdocno").isNull()
+    lines = _with_header(converted, headers, SUBLEDGER, doubtful).withColumns(
         {
             "own_document": own,
-            "period_id": F.when(own, own_period()).otherwise(F.col("period_id")),
-            "dt": F.when(own, parse_date("hdocdate")).otherwise(F.col("dt")),
+            "period_id": F.when(own, F.col("own_period_id")).otherwise(F.col("period_id")),
+            "dt": F.when(own, F.col("own_dt")).otherwise(F.col("dt")),
             "description": F.when(own, F.col("hremint")),
-            "account_listed": F.lit(True),
         }
     )
-    return _with_reason(lines, SUBLEDGER)
+    return _with_reason(lines.drop("own_period_id", "own_dt"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -120,13 +129,11 @@ def _key_columns() -> dict[str, Column]:
     return {"journal_id": F.col("hdbk"), "number": parse_integer("hdocno")}
 
 
-def _converted(
-    records: DataFrame, headers: DataFrame, parties: DataFrame, exclude_years: Collection[int]
-) -> DataFrame:
-    """Add each kept record's values and header, and ``party_unlisted`` if its party is unknown.
+def _converted(records: DataFrame, parties: DataFrame, exclude_years: Collection[int]) -> DataFrame:
+    """Add each kept record's values, and ``party_unlisted`` if its party is unknown.
 
     The parties can be too many to broadcast, but the unknown ones rarely are. Joining with those
-    spares the records a second shuffle.
+    spares the records a shuffle.
     """
     kept = records.where(~in_excluded_year(exclude_years))
     named = kept.select("party_id").dropna().distinct()
@@ -137,20 +144,41 @@ def _converted(
         "tallied": F.expr("hstatus = 'T'"),
         "tally_number": parse_integer("hmatchno"),
     }
-    converted = kept.withColumns(values | _key_columns())
-    lines = join_summary(converted, headers.drop(*_key_columns(), "description"), DOCUMENT_KEY)
-    return join_summary(lines, unlisted.withColumn("party_unlisted", F.lit(True)), ["party_id"])
-
-
-def _with_reason(lines: DataFrame, feed: str) -> DataFrame:
-    first_fault = f"""CASE WHEN year IS NULL THEN 'year'
-                           WHEN NOT ({READABLE_HEADER}) THEN 'header'
-                           WHEN amount IS NULL THEN 'amount'
-                           WHEN tally_number IS NULL AND hmatchno != '' THEN 'tally'
-                           WHEN account_listed IS NULL THEN 'account'
-                           WHEN party_unlisted THEN 'party' END"""
+    marked = short_list(unlisted.withColumn("party_unlisted", F.lit(True)))
+    return join_summary(kept, marked, ["party_id"]).withColumns(values)
+
+
+def _with_header(lines: DataFrame, headers: DataFrame, feed: str, doubtful: Column) -> DataFrame:
+    """Add each line's header, and as ``reason`` the first fault that the line has by itself.
+
+    The raw fields are most of a record's bytes, and only quarantine needs them. So they go through
+    the join, in ``record``, only for lines that may be rejected: those with a fault, ``doubtful``
+    ones, and those whose key has the same hash as that of an unreadable header.
+    """
+    key_hash = F.xxhash64(*DOCUMENT_KEY)
+    unreadable = headers.withColumns(_key_columns()).where(f"NOT ({READABLE_HEADER})")
+    suspects = short_list(unreadable.select(key_hash.alias("suspect")).distinct())
+    own_fault = """CASE WHEN year IS NULL THEN 'year'
+                        WHEN amount IS NULL THEN 'amount'
+                        WHEN tally_number IS NULL AND hmatchno != '' THEN 'tally'
+                        WHEN account_listed IS NULL THEN 'account'
+                        WHEN party_unlisted THEN 'party' END"""
+    at_risk = F.isnotnull("reason") | F.isnotnull("suspect") | doubtful
+    judged = (
+        lines.join(suspects, key_hash == F.col("suspect"), "left")
+        .withColumn("reason", F.expr(own_fault))
+        .withColumn("record", F.when(at_risk, raw_record(feed)))
+        .drop("suspect")
+    )
+    joined = join_summary(judged, headers.drop(*_key_columns(), "description"), DOCUMENT_KEY)
+    return joined.withColumns(_key_columns())
+
+
+def _with_reason(lines: DataFrame) -> DataFrame:
+    """Settle ``reason``: an unreadable header goes before every fault but an unreadable year."""
+    first_fault = f"IF(reason <=> 'year' OR ({READABLE_HEADER}), reason, 'header')"
     return (
         lines.withColumns(debit_credit_split(F.col("amount")))
         .withColumn("reason", F.expr(first_fault))
-        .withColumn("record", F.when(F.col("reason").isNotNull(), raw_record(feed)))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
     )

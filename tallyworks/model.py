@@ -88,16 +88,18 @@ class Model:
     """One firm's books. Each table is opened on first use, so a job needs only those it reads.
 
     Where storage keeps each line's period, ``booked_lines`` opens the lines that have a document,
-    with ``period_id`` and ``period_year``.
+    with ``period_id`` and ``period_year``, and ``loose_lines`` opens the others.
     """
 
     def __init__(
         self,
         open_table: Callable[[str], DataFrame],
         booked_lines: Callable[[], DataFrame] | None = None,
+        loose_lines: Callable[[], DataFrame] | None = None,
     ):
         self.table = cache(open_table)
         self.booked_lines = booked_lines and cache(booked_lines)
+        self.loose_lines = loose_lines and cache(loose_lines)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Model:

@@ -9,7 +9,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.session import materialize
+
 _ID_RANGES = 32
+_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_FIELD = 24
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -52,6 +56,18 @@ def join_summary(
     return joined.drop(*theirs.values())
 
 
+def short_list(rows: DataFrame) -> DataFrame:
+    """Compute a table that is usually short, and mark it for broadcast if it turns out to be.
+
+    Left to itself, Spark may shuffle the long side of a join before it learns how short the other
+    one is. A list that is too long for a broadcast stays whole and is joined by shuffle.
+    """
+    listed = materialize(rows)
+    lengths = (F.coalesce(F.octet_length(F.col(x).cast("string")), F.lit(0)) for x in rows.columns)
+    (size,) = listed.agg(F.sum(sum(length + _BYTES_PER_FIELD for length in lengths))).first()
+    return F.broadcast(listed) if (size or 0) <= _BROADCAST_BYTES else listed
+
+
 def near_ids(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Narrow a table to a few ranges of ``id`` that hold all integers in the one-column ``wanted``.
 

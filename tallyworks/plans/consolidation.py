@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.config import Settings
@@ -23,52 +23,104 @@ from tallyworks.sources.store import TableStore
 # The columns that hold ids of journals and parties.
 _OWN_IDS = {"journal": "id", "party": "id", "document": "journal_id", "history": "party_id"}
 
+_HIGHEST_ID = 2**63 - 1
+
 
 def consolidate(store: TableStore, firms: Mapping[str, Model], settings: Settings) -> None:
     """Store one model of all ``firms``, whose own keys and references must be valid.
 
     Accounts with the same id become one, as the last firm that has it describes it. Journals and
-    parties get ids of the form ``<firm>/<id>``. Documents and lines are numbered anew, and
-    ``line_sources`` leads from each line back to its ``firm`` and ``original_id``.
+    parties get ids of the form ``<firm>/<id>``. Documents and lines get new ids from 1, firm after
+    firm and in their own order, possibly with gaps. ``line_sources`` leads from each line back to
+    its ``firm`` and ``original_id``.
     """
     if unusable := [firm for firm in firms if not re.fullmatch(r"[A-Za-z]\w*", firm)]:
         raise ConfigError(f"A firm's name must be a plain word: {unusable}")
 
+    dated = {firm: model.replace(history=_with_periods(model)) for firm, model in firms.items()}
+
     def stacked(table: str) -> DataFrame:
         rows = union_all(
             model.table(table).withColumns({"firm": F.lit(firm), "firm_no": F.lit(number)})
-            for number, (firm, model) in enumerate(firms.items())
+            for number, (firm, model) in enumerate(dated.items())
         )
         if column := _OWN_IDS.get(table):
             rows = rows.withColumn(column, F.concat("firm", F.lit("/"), column))
         return rows
 
-    def renumbered(table: str) -> DataFrame:
-        rows = stacked(table).withColumnRenamed("id", "original_id")
-        return number_rows(rows, ["firm_no", "original_id"], "id").rows
-
-    documents, lines = renumbered("document"), renumbered("history")
-    new_ids = documents.selectExpr("firm_no", "original_id AS document_id", "id AS new_id")
-    tables = {
-        "journal": stacked("journal"),
-        "account": last_per_key(stacked("account"), ["id"], "firm_no"),
-        "party": stacked("party"),
-        "document": documents,
-        "history": lines.join(new_ids, ["firm_no", "document_id"], "left").withColumn(
-            "document_id", F.col("new_id")
-        ),
-    }
-    merged = Model.of({table: conform(tables[table], table) for table in BOOK_TABLES})
+    document_blocks = _id_blocks(model.document for model in firms.values())
+    line_blocks = _id_blocks(model.history for model in firms.values())
+    documents = _renumbered(stacked("document"), document_blocks)
+    lines = _renumbered(stacked("history"), line_blocks)
+    if document_blocks:
+        linked = lines.withColumn("new_id", _moved("document_id", document_blocks))
+    else:
+        new_ids = documents.selectExpr("firm_no", "original_id AS document_id", "id AS new_id")
+        linked = lines.join(new_ids, ["firm_no", "document_id"], "left")
+    history = linked.withColumn("document_id", F.col("new_id"))
+    merged = Model.of(
+        {
+            "journal": conform(stacked("journal"), "journal"),
+            "account": conform(last_per_key(stacked("account"), ["id"], "firm_no"), "account"),
+            "party": conform(stacked("party"), "party"),
+            "document": conform(documents, "document"),
+            "history": conform(history, "history", "period_id", "isnotnull(new_id) AS documented"),
+        }
+    )
     save_model(store, merged, settings, {LINE_SOURCES: lines.select("id", "firm", "original_id")})
 
 
+def _with_periods(model: Model) -> DataFrame:
+    """All lines with their ``period_id``. Without a document, that and ``document_id`` are null."""
+    if model.loose_lines:
+        booked = model.booked_lines().drop("period_year")
+        return union_all([booked, model.loose_lines().drop("document_id")])
+    periods = model.document.selectExpr("id AS document_id", "period_id")
+    lines = model.history.withColumnRenamed("document_id", "wanted")
+    return lines.join(periods, F.expr("wanted = document_id"), "left").drop("wanted")
+
+
+def _id_blocks(tables: Iterable[DataFrame]) -> list[tuple[int, int]] | None:
+    """Each firm's lowest id and what it becomes when the firms' ids are laid end to end.
+
+    None if they lie too far apart for that, as hashes do.
+    """
+    blocks, last = [], 0
+    for rows in tables:
+        low, high = rows.selectExpr("coalesce(min(id), 1)", "coalesce(max(id), 0)").first()
+        blocks.append((low, last + 1))
+        last += high - low + 1
+    return blocks if last < _HIGHEST_ID else None
+
+
+def _moved(column: str, blocks: list[tuple[int, int]]) -> Column:
+    """An id's place in its firm's block."""
+    cases = (
+        f"WHEN {number} THEN {column} - ({low}L) + {first}L"
+        for number, (low, first) in enumerate(blocks)
+    )
+    return F.expr(f"CASE firm_no {' '.join(cases)} END")
+
+
+def _renumbered(rows: DataFrame, blocks: list[tuple[int, int]] | None) -> DataFrame:
+    """The rows with a new ``id`` beside their ``original_id``. Blocks spare them a shuffle."""
+    rows = rows.withColumnRenamed("id", "original_id")
+    if blocks:
+        return rows.withColumn("id", _moved("original_id", blocks))
+    return number_rows(rows, ["firm_no", "original_id"], "id").rows
+
+
 def group_trial_balance(store: TableStore, firms: Iterable[str]) -> DataFrame:
-    """Each account's net movement per period: by firm, for the group, and a year earlier."""
-    model = stored_model(store)
+    """Each account's net movement per period: by firm, for the group, and a year earlier.
+
+    :func:`consolidate` gives each firm's lines a range of ids, so a row per firm tells them apart.
+    """
+    model, sources = stored_model(store), store.read(LINE_SOURCES)
+    ranges = sources.groupBy("firm").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     by_firm = (total("net", F.col("firm") == firm).alias(f"{firm}_net") for firm in firms)
     totals = (
         account_postings(model)
-        .join(store.read(LINE_SOURCES), "id")
+        .join(F.broadcast(ranges), F.expr("id BETWEEN low AND high"))
         .groupBy("period_id", "account_id")
         .agg(F.count("*").alias("n_lines"), *by_firm, total("net").alias("group_net"))
         .withColumn("group_net1", a_year_earlier("group_net", "account_id"))

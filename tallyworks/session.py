@@ -40,6 +40,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Ledgers are full of ascending ids and positions. Parquet's second version stores those as
+# differences, which take next to no room.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,14 +88,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table.
+def scratch_table(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, written with ``options``.
 
     Readers then get only the columns they ask for, and Spark knows the table's true size: if it is
     small, a join broadcasts it without first shuffling the other side.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -21,12 +21,13 @@ _PERIOD, _DOCUMENTED = "_period_id", "_documented"
 def laid_out(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The tables as they are stored. Only ``document`` and ``history`` change.
 
-    Lines come with their documents. They get their periods from these, unless they all have a
-    document and bring its ``period_id`` along.
+    Lines come with their documents. They get their periods from these, unless they bring
+    ``period_id`` along. Then all have a document, except where a column ``documented`` is false.
     """
     tables = dict(tables)
     if "history" in tables:
-        lines, documented = tables["history"], F.lit(True)
+        lines = tables["history"]
+        documented = F.col("documented") if "documented" in lines.columns else F.lit(True)
         if "period_id" not in lines.columns:
             periods = tables["document"].selectExpr("id AS document_id", "period_id", "1 AS found")
             lines, documented = lines.join(periods, "document_id", "left"), F.isnotnull("found")
@@ -50,4 +51,7 @@ def stored_model(store: TableStore) -> Model:
         lines = store.read_partitioned("history").where(_DOCUMENTED).drop(_DOCUMENTED)
         return lines.withColumnsRenamed({_PERIOD: "period_id", PART: "period_year"})
 
-    return Model(store.read, booked_lines)
+    def loose_lines() -> DataFrame:
+        return store.read_parts("history").where(~F.col(_DOCUMENTED)).drop(_PERIOD, _DOCUMENTED)
+
+    return Model(store.read, booked_lines, loose_lines)

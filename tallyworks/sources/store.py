@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import StoreError
-from tallyworks.session import concurrently, scratch_folder, small_table
+from tallyworks.session import COMPACT_PARQUET, concurrently, scratch_folder, small_table
 from tallyworks.sources import files
 
 PART = "_part"
@@ -151,10 +151,11 @@ class TableStore:
         """Write rows that no reader sees until they are published."""
         folder = f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
+        writer = rows.write.options(**COMPACT_PARQUET)
         if PART not in rows.columns:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return StoredTable(rows.schema.jsonValue(), [folder])
-        rows.write.partitionBy(PART).parquet(path)
+        writer.partitionBy(PART).parquet(path)
         parts = files.glob(self.spark, f"{path}/{PART}=*")
         return StoredTable(rows.schema.jsonValue(), [f"{folder}/{part.name}" for part in parts])
 

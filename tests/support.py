@@ -92,6 +92,21 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffle_totals(result: DataFrame) -> tuple[int, int]:
+    """The rows and the bytes that running the query writes to all its shuffles."""
+    result.collect()
+    pending, records, size = [result._jdf.queryExecution().executedPlan().executedPlan()], 0, 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        if node.nodeName() == "Exchange":
+            records += node.metrics().apply("shuffleRecordsWritten").value()
+            size += node.metrics().apply("shuffleBytesWritten").value()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return records, size
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
