@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
 from tallyworks.functions.csv import split_fields
-from tallyworks.session import scratch_table, small_table
+from tallyworks.session import COMPACT_PARQUET, scratch_table, small_table
 from tallyworks.sources import files
 from tallyworks.sources.csv_lines import read_whole_records
 from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
@@ -107,4 +107,4 @@ def land_delivery(spark: SparkSession, source: CsvFeed, feed: str) -> Delivery:
         .join(small_table(spark, layouts, "file string, file_no int, places array<int>"), "file")
         .selectExpr("file_no", "pos", *fields)
     )
-    return Delivery(statuses, scratch_table(records, feed))
+    return Delivery(statuses, scratch_table(records, feed, **COMPACT_PARQUET))

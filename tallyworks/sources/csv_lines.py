@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.errors import FeedError
 from tallyworks.functions.csv import ends_in_quotes, split_fields
-from tallyworks.session import scratch_table
+from tallyworks.session import COMPACT_PARQUET, scratch_table
 from tallyworks.sources import files
 from tallyworks.sources.splits import (
     SPLIT,
@@ -45,7 +45,7 @@ def read_whole_records(
 ) -> WholeRecords:
     """Put the lines of a text scan together into records, with line breaks in them read as LF."""
     text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
-    lines = scratch_table(_traced(located(scan, text)), "lines")
+    lines = scratch_table(_traced(located(scan, text)), "lines", **COMPACT_PARQUET)
     splits = _summarize(lines)
     facts = "in_quotes boolean, before_file bigint, before_split bigint, unclosed bigint"
     placed = (
