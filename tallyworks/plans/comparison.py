@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import total
-from tallyworks.lines import documented_lines
+from tallyworks.functions.periods import period_year
+from tallyworks.lines import documented_lines, with_document
 from tallyworks.model import Model
+from tallyworks.operators.keyed import join_summary, short_list, union_all
 
 _ENTRY = ["period_year", "journal_id", "number"]
 _CONTENT = ["period_id", "dt", "description", "account_id", "party_id", "debit", "credit"]
 _CONTENT += ["tallied", "tally_number"]
 
+# An entry with more lines than this, in both models together, is spread over several tasks.
+_LONG_ENTRY = 10_000
+
 
 def changed_entries(earlier: Model, later: Model) -> DataFrame:
     """One row per entry that was ``added``, ``removed`` or ``changed``.
@@ -21,22 +26,40 @@ def changed_entries(earlier: Model, later: Model) -> DataFrame:
     but their ids cancel one for one; ``lines_added`` and ``lines_removed`` count the rest, and the
     two changes are the later sums minus the earlier.
 
-    The models are counted against each other, not joined, so a line that repeats a million times
-    is one row in the shuffle.
+    The models are counted against each other, not joined. The lines of an ordinary entry travel
+    together, so one shuffle serves both counts and their common header takes little room in it.
+    Those of a long entry are dealt out by content, and a line that repeats a million times is then
+    one row in the shuffle.
     """
 
     def signed(model: Model, sign: int) -> DataFrame:
         return documented_lines(model).selectExpr(*_ENTRY, *_CONTENT, f"{sign} AS sign")
 
+    lines, long = signed(earlier, -1).union(signed(later, 1)), _long_entries(earlier, later)
+    together = join_summary(lines, long, _ENTRY, "left_anti").repartition(*_ENTRY)
+    return _changes(together).union(_changes(join_summary(lines, long, _ENTRY, "left_semi")))
+
+
+def _long_entries(*models: Model) -> DataFrame:
+    """The entries that have too many lines to leave to one task."""
+    documents = union_all(
+        with_document(model.history.groupBy("document_id").count(), model.document)
+        for model in models
+    )
+    entries = documents.withColumn("period_year", period_year()).groupBy(*_ENTRY)
+    sizes = entries.agg(F.sum("count").alias("n_lines"))
+    return short_list(sizes.where(F.col("n_lines") > _LONG_ENTRY).select(*_ENTRY))
+
+
+def _changes(lines: DataFrame) -> DataFrame:
+    """Cancel equal lines of opposite ``sign``, and sum up what is left of each entry."""
     change = (
         F.when(F.min("lowest") > 0, "added")
         .when(F.max("highest") < 0, "removed")
         .otherwise("changed")
     )
     return (
-        signed(earlier, -1)
-        .union(signed(later, 1))
-        .groupBy(*_ENTRY, *_CONTENT)
+        lines.groupBy(*_ENTRY, *_CONTENT)
         .agg(
             F.sum("sign").alias("surplus"),
             F.min("sign").alias("lowest"),
