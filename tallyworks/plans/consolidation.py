@@ -116,11 +116,11 @@ def group_trial_balance(store: TableStore, firms: Iterable[str]) -> DataFrame:
     :func:`consolidate` gives each firm's lines a range of ids, so a row per firm tells them apart.
     """
     model, sources = stored_model(store), store.read(LINE_SOURCES)
-    ranges = sources.groupBy("firm").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    by_firm = (total("net", F.col("firm") == firm).alias(f"{firm}_net") for firm in firms)
+    ranges = sources.groupBy("firm").agg(F.min("id"), F.max("id")).collect()
+    owns = {firm: F.col("id").between(low, high) for firm, low, high in ranges}
+    by_firm = (total("net", owns.get(firm, F.lit(False))).alias(f"{firm}_net") for firm in firms)
     totals = (
         account_postings(model)
-        .join(F.broadcast(ranges), F.expr("id BETWEEN low AND high"))
         .groupBy("period_id", "account_id")
         .agg(F.count("*").alias("n_lines"), *by_firm, total("net").alias("group_net"))
         .withColumn("group_net1", a_year_earlier("group_net", "account_id"))
