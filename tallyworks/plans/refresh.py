refresh_restart: go on from the ledgers already parsed

Symptom: A restarted refresh parsed the CSV of every ledger it had yet to load, although its first step had done so already.
Evidence: the profiler on the small input shows 11 text scans for the five feeds of two refreshes; the extra parse read the sub-ledger's lines six times.
Fix: The draft notes where the parsed ledgers lie. A restart reads them there, and parses again only if a file of the copy is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4763 -> 3375 s, shuffle 5.85 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 5.06 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 16112 -> 14737 s, shuffle 35.67 -> 35.57 GB, spill 0.55 -> 0.60 GB, read 57.04 -> 30.51 GB, longest task 73 -> 80 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 3722 -> 3439 s, shuffle 5.80 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 5.05 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -6,9 +6,9 @@ import hashlib
 import logging
 from collections.abc import Collection
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.config import RefreshConfig, Settings, parse_config
@@ -26,8 +26,8 @@ from tallyworks.quality import feeds as checks
 from tallyworks.reports.views import register_model
 from tallyworks.session import concurrently
 from tallyworks.sources import files
-from tallyworks.sources.csv_feeds import read_csv_feeds
-from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER, SUBLEDGER, Feeds
+from tallyworks.sources.csv_feeds import WorkingCopy, read_csv_feeds
+from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER, LEDGER_FEEDS, SUBLEDGER, Feeds
 from tallyworks.sources.layout import laid_out, stored_model
 from tallyworks.sources.store import TableStore, open_store
 
@@ -96,19 +96,19 @@ class Refresh:
         """Step 1: open every feed, so that an unreadable one fails early, and load the masters."""
         if self._is_done(1):
             return
-        records_read = self._count_records()
+        about_feeds = self._open_feeds()
         imports = {
             table: import_master(self.feeds[feed], feed) for feed, table in MASTER_TABLES.items()
         }
         tables = {table: imported.table for table, imported in imports.items()}
         tables[QUARANTINE] = union_all(imported.rejected for imported in imports.values())
-        self._draft.save(tables, notes={"step": 1, "records_read": records_read})
+        self._draft.save(tables, notes={"step": 1, **about_feeds})
 
     def load_general_ledger(self) -> None:
         """Step 2: load the documents and lines of the general ledger."""
         if self._is_done(2):
             return
-        records = self.feeds[GENERAL_LEDGER]
+        records = self._ledger(GENERAL_LEDGER)
         ledger = import_general_ledger(records, self._known(), self.exclude_years)
         tables = {**laid_out(ledger.tables()), _HEADERS: ledger.headers}
         self._draft.save(append=tables, notes={"step": 2, "last_ids": ledger.last_ids})
@@ -119,7 +119,7 @@ class Refresh:
             return
         headers, after = self._draft.read(_HEADERS), LastIds(*self._draft.notes["last_ids"])
         ledger = import_subledger(
-            self.feeds[SUBLEDGER], headers, after, self._known(), self.exclude_years
+            self._ledger(SUBLEDGER), headers, after, self._known(), self.exclude_years
         )
         self._draft.save(append=laid_out(ledger.tables()), notes={"step": 3})
 
@@ -152,6 +152,13 @@ class Refresh:
     def _known(self) -> KnownIds:
         return KnownIds(self._draft.read("account"), self._draft.read("party"))
 
+    def _open_feeds(self) -> dict[str, Any]:
+        """Open every feed, and return what the draft keeps about them."""
+        return {"records_read": self._count_records()}
+
+    def _ledger(self, feed: str) -> DataFrame:
+        return self.feeds[feed]
+
     def _count_records(self) -> dict[str, int]:
         def count(feed: str) -> int:
             return self.feeds[feed].count()
@@ -159,10 +166,28 @@ class Refresh:
         return concurrently(self.spark, {feed: partial(count, feed) for feed in FIELDS})
 
 
+class _CsvRefresh(Refresh):
+    """A refresh from CSV files, whose restart goes on from the ledgers as step 1 parsed them.
+
+    The working copies are scratch tables and needn't outlive a failure. One that hasn't is parsed
+    again.
+    """
+
+    def _open_feeds(self) -> dict[str, Any]:
+        notes = super()._open_feeds()
+        copies = {feed: WorkingCopy.of(self.feeds[feed]) for feed in LEDGER_FEEDS}
+        return {**notes, "working_copies": copies}
+
+    def _ledger(self, feed: str) -> DataFrame:
+        noted = self._draft.notes.get("working_copies", {}).get(feed)
+        records = WorkingCopy(*noted).read(self.spark, feed) if noted else None
+        return self.feeds[feed] if records is None else records
+
+
 def plan_refresh(spark: SparkSession, config: RefreshConfig) -> Refresh:
     """The refresh that a configuration describes, not yet started."""
     feeds = read_csv_feeds(spark, config.feeds)
-    return Refresh(spark, feeds, config.target, config.settings, config.exclude_years)
+    return _CsvRefresh(spark, feeds, config.target, config.settings, config.exclude_years)
 
 
 def full_refresh(spark: SparkSession, config: RefreshConfig) -> TableStore:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallyworks.functions.csv import split_fields
 from tallyworks.session import COMPACT_PARQUET, scratch_table, small_table
 from tallyworks.sources import files
 from tallyworks.sources.csv_lines import read_whole_records
-from tallyworks.sources.feeds import FIELDS, Feeds, as_feed
+from tallyworks.sources.feeds import FIELDS, Feeds, as_feed, feed_schema
 
 EMPTY, REFUSED, READ = "empty", "refused", "read"
 
@@ -57,6 +59,27 @@ class Delivery(NamedTuple):
     records: DataFrame
 
 
+class WorkingCopy(NamedTuple):
+    """Where the parsed records of a feed lie in the shared folder, and in how many files."""
+
+    folder: str
+    parts: int
+
+    @classmethod
+    def of(cls, landed: DataFrame) -> WorkingCopy:
+        """The copy behind the records that :func:`land_csv_feed` returned."""
+        parts = landed.inputFiles()
+        return cls(unquote(parts[0].rpartition("/")[0]), len(parts))
+
+    def read(self, spark: SparkSession, feed: str) -> DataFrame | None:
+        """The records, or None if the folder is out of reach or has lost any of its files."""
+        try:
+            records = spark.read.schema(feed_schema(feed)).parquet(self.folder)
+        except (PySparkException, Py4JJavaError):
+            return None
+        return as_feed(records, feed) if len(records.inputFiles()) == self.parts else None
+
+
 def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds:
     """Open an export from the CSV files of each feed."""
 

@@ -1,11 +1,11 @@
-"""The room that reading a CSV feed takes in the shared folder."""
+"""The working copies that reading a CSV feed leaves in the shared folder."""
 
 import gzip
 
 import pytest
 
 from tallyworks import session
-from tallyworks.sources.csv_feeds import CsvFeed, land_csv_feed
+from tallyworks.sources.csv_feeds import CsvFeed, WorkingCopy, land_csv_feed
 from tallyworks.sources.feeds import JOURNALS
 from tests.support import rows
 
@@ -20,3 +20,16 @@ def test_working_copies_take_a_fraction_of_the_feeds_text(spark, tmp_path, monke
 
     assert rows(land_csv_feed(spark, CsvFeed(str(tmp_path / name)), JOURNALS)) == records
     assert 0 < sum(file.stat().st_size for file in scratch.rglob("*.parquet")) < len(text) / 2
+
+
+@pytest.mark.parametrize("records", ["", 'J,"a\nb",1\nJ,"a\nb",1\n\n,,\nK\n'])
+def test_a_working_copy_reopens_with_the_same_records(spark, tmp_path, monkeypatch, records):
+    (tmp_path / "feed.csv").write_text(f"DBID,HEADING1,DBTYPE\n{records}")
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared folder"))
+    landed = land_csv_feed(spark, CsvFeed(str(tmp_path / "feed.csv")), JOURNALS)
+    assert rows(WorkingCopy.of(landed).read(spark, JOURNALS)) == rows(landed)
+
+
+def test_a_working_copy_out_of_reach_is_none(spark, tmp_path):
+    for folder in (str(tmp_path / "gone"), "retired://cluster/shared"):
+        assert WorkingCopy(folder, 1).read(spark, JOURNALS) is None

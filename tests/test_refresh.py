@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyworks import session
 from tallyworks.__main__ import main
 from tallyworks.config import parse_config
 from tallyworks.errors import FeedError, StoreError
@@ -16,6 +17,7 @@ from tallyworks.model import SCHEMAS, Model
 from tallyworks.plans import jobs, refresh
 from tallyworks.plans.storage import count_rows, open_model
 from tallyworks.quality.model import broken_keys, control_totals, dangling_ids, key_checks
+from tallyworks.sources import csv_feeds
 from tallyworks.sources.csv_feeds import read_csv_feeds
 from tallyworks.sources.database import open_database
 from tallyworks.sources.feeds import ACCOUNTS, FIELDS, GENERAL_LEDGER, SUBLEDGER
@@ -196,6 +198,30 @@ def test_a_restart_resumes_where_the_refresh_failed(spark, small_firm, tmp_path,
     assert_same_model(refresh.full_refresh(spark, config), small_firm)
 
 
+def test_a_restart_parses_no_feed_again(spark, small_firm, tmp_path, monkeypatch):
+    config = parse_config(write_export(tmp_path, FAULTS).read_text())
+    refresh.plan_refresh(spark, config).load_masters()
+
+    monkeypatch.setattr(csv_feeds, "land_delivery", lambda *_: pytest.fail("parsed again"))
+    store = refresh.full_refresh(spark, config)
+    assert_same_model(store, small_firm)
+    assert rows(store.read(QUARANTINE), "feed", "pos", "reason", "record.hid") == [
+        (ACCOUNTS, 12, "repeated_id", None),
+        (GENERAL_LEDGER, 15, "account", "999999"),
+        (GENERAL_LEDGER, 16, "amount", "700000"),
+        (SUBLEDGER, 6, "party", ""),
+    ]
+
+
+def test_a_restart_does_without_a_lost_working_copy(spark, small_firm, tmp_path, monkeypatch):
+    config = parse_config(write_export(tmp_path).read_text())
+    with monkeypatch.context() as patch:
+        patch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared"))
+        refresh.plan_refresh(spark, config).load_masters()
+    next(tmp_path.glob(f"shared/{SUBLEDGER}-*/part-*")).unlink()
+    assert_same_model(refresh.full_refresh(spark, config), small_firm)
+
+
 def test_work_on_an_export_that_has_since_changed_is_not_resumed(spark, tmp_path):
     config = parse_config(write_export(tmp_path).read_text())
     refresh.plan_refresh(spark, config).load_masters()
