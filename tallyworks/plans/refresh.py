@@ -26,7 +26,7 @@ from tallyworks.quality import feeds as checks
 from tallyworks.reports.views import register_model
 from tallyworks.session import concurrently
 from tallyworks.sources import files
-from tallyworks.sources.csv_feeds import WorkingCopy, read_csv_feeds
+from tallyworks.sources.csv_feeds import CsvFeeds, WorkingCopy, read_csv_feeds
 from tallyworks.sources.feeds import FIELDS, GENERAL_LEDGER, LEDGER_FEEDS, SUBLEDGER, Feeds
 from tallyworks.sources.layout import laid_out, stored_model
 from tallyworks.sources.store import TableStore, open_store
@@ -173,6 +173,8 @@ class _CsvRefresh(Refresh):
     again.
     """
 
+    feeds: CsvFeeds
+
     def _open_feeds(self) -> dict[str, Any]:
         notes = super()._open_feeds()
         copies = {feed: WorkingCopy.of(self.feeds[feed]) for feed in LEDGER_FEEDS}
@@ -183,6 +185,9 @@ class _CsvRefresh(Refresh):
         records = WorkingCopy(*noted).read(self.spark, feed) if noted else None
         return self.feeds[feed] if records is None else records
 
+    def _count_records(self) -> dict[str, int]:
+        return concurrently(self.spark, {feed: partial(self.feeds.count, feed) for feed in FIELDS})
+
 
 def plan_refresh(spark: SparkSession, config: RefreshConfig) -> Refresh:
     """The refresh that a configuration describes, not yet started."""

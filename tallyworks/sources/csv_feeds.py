@@ -57,6 +57,7 @@ class Delivery(NamedTuple):
 
     files: list[FileStatus]
     records: DataFrame
+    n_records: int
 
 
 class WorkingCopy(NamedTuple):
@@ -80,23 +81,47 @@ class WorkingCopy(NamedTuple):
         return as_feed(records, feed) if len(records.inputFiles()) == self.parts else None
 
 
-def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> Feeds:
+class CsvFeeds(Feeds):
+    """An export's CSV feeds, whose records are counted as they are parsed."""
+
+    def __init__(
+        self, spark: SparkSession, sources: Mapping[str, CsvFeed], version: Callable[[], str]
+    ):
+        self._counts: dict[str, int] = {}
+        super().__init__(
+            lambda feed: land_csv_feed(spark, sources[feed], feed, self._counts), version
+        )
+
+    def count(self, feed: str) -> int:
+        """Open a feed, and tell how many records it holds without reading them again."""
+        self._open(feed)
+        return self._counts[feed]
+
+
+def read_csv_feeds(spark: SparkSession, sources: Mapping[str, CsvFeed]) -> CsvFeeds:
     """Open an export from the CSV files of each feed."""
 
     def version() -> str:
         return f"{sources} {files.fingerprint(spark, (each.path for each in sources.values()))}"
 
-    return Feeds(lambda feed: land_csv_feed(spark, sources[feed], feed), version)
+    return CsvFeeds(spark, sources, version)
+
 
+def land_csv_feed(
+    spark: SparkSession, source: CsvFeed, feed: str, counts: dict[str, int] | None = None
+) -> DataFrame:
+    """The records of a feed that must be complete, numbered from 1. A refused file is an error.
 
-def land_csv_feed(spark: SparkSession, source: CsvFeed, feed: str) -> DataFrame:
-    """The records of a feed that must be complete, numbered from 1. A refused file is an error."""
+    How many they are is entered in ``counts`` under the feed's name.
+    """
     delivery = land_delivery(spark, source, feed)
     if not delivery.files:
         raise FeedError(f"Can't read {feed} from {source.path}: there is no file")
     for file, status, missing in delivery.files:
         if status == REFUSED:
             raise FeedError(f"The header of {file} lacks columns of {feed}: {missing}")
+    if counts is not None:
+        counts[feed] = delivery.n_records
     return as_feed(delivery.records, feed)
 
 
@@ -130,4 +155,5 @@ def land_delivery(spark: SparkSession, source: CsvFeed, feed: str) -> Delivery:
         .join(small_table(spark, layouts, "file string, file_no int, places array<int>"), "file")
         .selectExpr("file_no", "pos", *fields)
     )
-    return Delivery(statuses, scratch_table(records, feed, **COMPACT_PARQUET))
+    n_records = sum(whole.counts[file] for file, status, _ in statuses if status == READ)
+    return Delivery(statuses, scratch_table(records, feed, **COMPACT_PARQUET), n_records)

@@ -38,6 +38,8 @@ class WholeRecords(NamedTuple):
     headers: dict[str, list[str] | None]
     #: ``file``, ``pos``, which counts the records of all files from 1, and the unsplit ``record``.
     records: DataFrame
+    #: The number of records in each file that isn't empty.
+    counts: dict[str, int]
 
 
 def read_whole_records(
@@ -46,10 +48,11 @@ def read_whole_records(
     """Put the lines of a text scan together into records, with line breaks in them read as LF."""
     text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
     lines = scratch_table(_traced(located(scan, text)), "lines", **COMPACT_PARQUET)
-    splits = _summarize(lines)
+    splits, headers = _summarize(lines)
+    beginnings, counts = _split_beginnings(scan.sparkSession, splits)
     facts = "in_quotes boolean, before_file bigint, before_split bigint, unclosed bigint"
     placed = (
-        with_split_facts(lines, _split_beginnings(scan.sparkSession, splits), facts)
+        with_split_facts(lines, beginnings, facts)
         .withColumn("trace", F.expr("IF(in_quotes, if_inside, if_outside)"))
         .withColumn("pos", F.expr("before_file + nullif(before_split + trace.before, 0)"))
         .withColumn("is_part", F.expr("trace.continues OR trace.open"))
@@ -58,14 +61,20 @@ def read_whole_records(
     if has_parts and not multiline:
         file = next(split.file for split in splits if split.opens_quotes)
         raise FeedError(f"A line of {file} ends inside quotes, but multiline is switched off")
-    if has_parts and sum(split.bytes for split in splits) > max_record_bytes:
+    if _bound_on_record_bytes(splits, beginnings) > max_record_bytes:
         _refuse_long_records(placed.where("is_part"), max_record_bytes)
 
+    if counts.keys() - headers.keys():
+        headers = _assembled_headers(placed, has_parts) | headers
+    records = _records(placed.where("pos IS NOT NULL"), has_parts)
+    return WholeRecords(dict.fromkeys(scanned_files(scan)) | headers, records, counts)
+
+
+def _assembled_headers(placed: DataFrame, has_parts: bool) -> dict[str, list[str]]:
+    """Each file's first record, also if it spans lines. This goes over all lines again."""
     first_lines = placed.where("pos IS NULL AND least(if_outside.before, if_inside.before) = 0")
     names = _records(first_lines, has_parts).select("file", split_fields(F.col("record")))
-    headers = dict.fromkeys(scanned_files(scan)) | dict(names.collect())
-    headers |= {split.file: [] for split in splits if split.start == 0 and split.begins_blank}
-    return WholeRecords(headers, _records(placed.where("pos IS NOT NULL"), has_parts))
+    return dict(names.collect())
 
 
 def _records(placed: DataFrame, has_parts: bool) -> DataFrame:
@@ -135,35 +144,69 @@ def _traced(lines: DataFrame) -> DataFrame:
     return marked.mapInArrow(trace_splits, f"{lines.schema.toNullable().toDDL()}, {traces}")
 
 
-def _summarize(lines: DataFrame) -> list[Row]:
+def _summarize(lines: DataFrame) -> tuple[list[Row], dict[str, list[str]]]:
+    """In one scan, a summary of each split and the headers that take a single line.
+
+    The lines at the top of a file form groups of their own, so that their text comes along as a
+    key. Picking a text with an aggregate would make Spark sort all lines.
+    """
+    is_part = {case: F.expr(f"{case}.continues OR {case}.open") for case in _CASES}
     outcomes = (
-        F.struct(F.max_by(f"{case}.open", "serial"), F.max(f"{case}.completed")).alias(case)
+        F.struct(
+            F.max_by(f"{case}.open", "serial").alias("open"),
+            F.max(f"{case}.completed").alias("completed"),
+            F.sum(is_part[case].cast("int") * (F.octet_length("text") + 1)).alias("part_bytes"),
+        ).alias(case)
         for case in _CASES
     )
-    return summarize_splits(
-        lines,
+    at_top = F.expr("start = 0 AND if_outside.before = 0") & ~is_part["if_outside"]
+    sections = summarize_splits(
+        lines.withColumns({"below": ~at_top, "top": F.when(at_top, F.col("text")).otherwise("")}),
         *outcomes,
         F.bool_or("if_outside.open").alias("opens_quotes"),
-        F.min_by(F.col("text") == "", "serial").alias("begins_blank"),
-        F.sum(F.octet_length("text") + 1).alias("bytes"),
+        split_fields(F.col("top")).alias("names"),
+        by=["below", "top"],
     )
-
-
-def _split_beginnings(spark: SparkSession, summaries: list[Row]) -> list[tuple]:
-    """Per split: whether it begins in quotes, and the records before its file and before itself.
-
-    Last comes the position of the record, if any, whose open quote takes in the line break that
-    ends the file. Lines don't show whether there is one, so the file's last byte is looked up.
+    splits, headers = {}, {}
+    for section in sections:
+        # Traces run on through a split, so its last section speaks for all of it.
+        splits[section.file, section.start] = section
+        if not section.below:
+            headers.setdefault(section.file, section.names if section.top else [])
+    return list(splits.values()), headers
+
+
+def _split_beginnings(
+    spark: SparkSession, summaries: list[Row]
+) -> tuple[list[tuple], dict[str, int]]:
+    """How each split begins, and the number of records in each file.
+
+    A beginning says whether it is in quotes, and how many records come before its file and before
+    itself. Last comes the position of the record, if any, whose open quote takes in the line break
+    that ends the file. Lines don't show whether there is one, so the file's last byte is looked up.
     """
-    beginnings, before_file = [], 0
+    beginnings, counts, before_file = [], {}, 0
     for file, splits in groupby(summaries, key=lambda split: split.file):
         in_quotes, records, of_file = False, 0, []
         for split in splits:
             of_file.append((file, split.start, in_quotes, before_file, records))
-            in_quotes, completed = split[_CASES[in_quotes]]
-            records += completed
+            outcome = split[_CASES[in_quotes]]
+            in_quotes, records = outcome.open, records + outcome.completed
         # A record whose quote is never closed counts, and the header doesn't.
-        before_file += max(records + in_quotes - 1, 0)
+        counts[file] = max(records + in_quotes - 1, 0)
+        before_file += counts[file]
         runs_on = in_quotes and files.last_byte(spark, file) in b"\r\n"
         beginnings += [(*facts, before_file if runs_on else None) for facts in of_file]
-    return beginnings
+    return beginnings, counts
+
+
+def _bound_on_record_bytes(summaries: list[Row], beginnings: list[tuple]) -> int:
+    """A size that no record of several lines exceeds.
+
+    A record only runs on into a split that begins in quotes, so any other starts the sum afresh.
+    """
+    bound = linked = 0
+    for split, (_, _, in_quotes, *_) in zip(summaries, beginnings, strict=True):
+        linked = split[_CASES[in_quotes]].part_bytes + (linked if in_quotes else 0)
+        bound = max(bound, linked)
+    return bound

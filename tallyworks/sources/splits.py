@@ -32,9 +32,12 @@ def scanned_files(scan: DataFrame) -> list[str]:
     return sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles())
 
 
-def summarize_splits(rows: DataFrame, *aggregates: Column) -> list[Row]:
-    """One row per split, in reading order: files by path, and each from its beginning."""
-    return sorted(rows.groupBy(*SPLIT).agg(*aggregates).collect())
+def summarize_splits(rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> list[Row]:
+    """One row per split, in reading order: files by path, and each from its beginning.
+
+    The columns ``by``, which must not be null, divide a split further and order its rows.
+    """
+    return sorted(rows.groupBy(*SPLIT, *by).agg(*aggregates).collect())
 
 
 def with_split_facts(rows: DataFrame, facts: Sequence[tuple], columns: str) -> DataFrame:

@@ -73,6 +73,12 @@ def test_excluded_records_are_counted_but_neither_loaded_nor_rejected(small_firm
     assert rows(small_firm.read(QUARANTINE)) == []
 
 
+def test_records_are_counted_without_reading_the_feeds_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("read again"))
+    store = refresh.run_from_config(spark, str(write_export(tmp_path, FAULTS)))
+    assert store.notes["records_read"] == dict(zip(FIELDS, (3, 12, 4, 16, 6)))
+
+
 def test_documents_take_the_header_of_their_first_record(query):
     assert query("SELECT id, period_id, journal_id, number, dt, description FROM document") == [
         (1, 202107, "SAL", 1, date(2021, 7, 5), "invoice"),
