@@ -2,8 +2,8 @@
 
 Spark reads such a file in one task, because a split can't know whether it begins inside a quoted
 field. Here each split is read as plain lines and traced for both cases. Going over the splits'
-summaries in order then tells which case holds for each. Only the lines of records that span
-several are shuffled.
+summaries in order then tells which case holds for each. Lines that belong together in both cases
+are joined as they are read. Only the few records that are then still in parts are shuffled.
 """
 
 from __future__ import annotations
@@ -47,15 +47,19 @@ def read_whole_records(
 ) -> WholeRecords:
     """Put the lines of a text scan together into records, with line breaks in them read as LF."""
     text = F.decode(F.col("value").cast("binary"), encoding).alias("text")
-    lines = scratch_table(_traced(located(scan, text)), "lines", **COMPACT_PARQUET)
+    traced = _traced(located(scan, text), max_record_bytes if multiline else 0)
+    lines = scratch_table(traced, "lines", **COMPACT_PARQUET)
     splits, headers = _summarize(lines)
     beginnings, counts = _split_beginnings(scan.sparkSession, splits)
     facts = "in_quotes boolean, before_file bigint, before_split bigint, unclosed bigint"
+    # In terms of stored columns, so that a scan for parts skips the Parquet pages without any.
+    inside = sorted({start for _, start, in_quotes, *_ in beginnings if in_quotes})
+    may_be_part = F.expr("if_outside.continues OR if_outside.open") | F.col("start").isin(inside)
     placed = (
         with_split_facts(lines, beginnings, facts)
         .withColumn("trace", F.expr("IF(in_quotes, if_inside, if_outside)"))
         .withColumn("pos", F.expr("before_file + nullif(before_split + trace.before, 0)"))
-        .withColumn("is_part", F.expr("trace.continues OR trace.open"))
+        .withColumn("is_part", may_be_part & F.expr("trace.continues OR trace.open"))
     )
     has_parts = any(split.opens_quotes for split in splits)
     if has_parts and not multiline:
@@ -71,7 +75,7 @@ def read_whole_records(
 
 
 def _assembled_headers(placed: DataFrame, has_parts: bool) -> dict[str, list[str]]:
-    """Each file's first record, also if it spans lines. This goes over all lines again."""
+    """Each file's first record, also if it is in parts. This goes over all lines again."""
     first_lines = placed.where("pos IS NULL AND least(if_outside.before, if_inside.before) = 0")
     names = _records(first_lines, has_parts).select("file", split_fields(F.col("record")))
     return dict(names.collect())
@@ -94,17 +98,21 @@ def _refuse_long_records(parts: DataFrame, limit: int) -> None:
         raise FeedError(f"{found.file} has a record of {found.bytes} bytes. Is a quote left open?")
 
 
-def _traced(lines: DataFrame) -> DataFrame:
+def _traced(lines: DataFrame, max_joined_bytes: int) -> DataFrame:
     """Add each line's trace ``if_outside`` and ``if_inside`` quotes is where its split begins.
 
     A line either passes the state on, flips it, or settles it whatever it was. So the state is that
     of the last line that settled it, or else the one carried in, flipped as often as it was since.
+
+    Within a batch, a line that continues the one before in both cases is joined to it. Where that
+    would give a row of over ``max_joined_bytes``, the lines stay apart for the caller to judge.
     """
 
     # Self-contained, so that executors needn't have this package installed.
     def trace_splits(batches):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         def trace(run, last):
             outside, inside, blank = map(np.array, (run["outside"], run["inside"], run["blank"]))
@@ -118,16 +126,35 @@ def _traced(lines: DataFrame) -> DataFrame:
                 ["continues", "open", "before", "completed"],
             )
 
+        def join_lines(run, traces):
+            joins = np.logical_and(*(np.array(each.field("continues")) for each in traces))[1:]
+            if not joins.any():
+                return run, traces
+            cuts = np.flatnonzero(np.concatenate([[True], ~joins, [True]]))
+            line_break = pa.scalar("\n", run["text"].type)
+            texts = pc.binary_join(pa.ListArray.from_arrays(cuts, run["text"]), line_break)
+            if pc.max(pc.binary_length(texts)).as_py() + 1 > max_joined_bytes:
+                return run, traces
+
+            def from_first_to_last(each):
+                ends = each.take(cuts[1:] - 1).flatten()[1:]
+                continues = each.field("continues").take(cuts[:-1])
+                return pa.StructArray.from_arrays([continues, *ends], fields=list(each.type))
+
+            # A run has one file and start, and its serial numbers only have to ascend.
+            joined = run[: len(texts)].drop_columns("text").append_column("text", texts)
+            return joined, [from_first_to_last(each) for each in traces]
+
         split, lasts = None, []
         for batch in batches:
             splits = np.array(batch["split"])
             cuts = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]
             for first, stop in zip(cuts, cuts[1:]):
-                if splits[first] != split:
-                    split = splits[first]
-                    lasts = [{"open": inside, "completed": 0} for inside in (False, True)]
                 run = batch[first:stop]
-                traces = [trace(run, last) for last in lasts]
+                if splits[first] != split:
+                    split, mid_file = splits[first], run["start"][0].as_py() > 0
+                    lasts = [{"open": inside, "completed": 0} for inside in (False, mid_file)]
+                run, traces = join_lines(run, [trace(run, last) for last in lasts])
                 lasts = [each[-1].as_py() for each in traces]
                 yield pa.record_batch([*run.select(kept).columns, *traces], [*kept, *_CASES])
 
@@ -145,7 +172,7 @@ def _traced(lines: DataFrame) -> DataFrame:
 
 
 def _summarize(lines: DataFrame) -> tuple[list[Row], dict[str, list[str]]]:
-    """In one scan, a summary of each split and the headers that take a single line.
+    """In one scan, a summary of each split and the headers that aren't in parts.
 
     The lines at the top of a file form groups of their own, so that their text comes along as a
     key. Picking a text with an aggregate would make Spark sort all lines.

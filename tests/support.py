@@ -107,6 +107,20 @@ def shuffle_totals(result: DataFrame) -> tuple[int, int]:
     return records, size
 
 
+def rows_scanned(result: DataFrame) -> list[int]:
+    """The rows that running the query reads in each of its Parquet scans."""
+    result.collect()
+    pending, scanned = [result._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            scanned.append(node.metrics().apply("numOutputRows").value())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return scanned
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
